@@ -1,0 +1,25 @@
+"""A Spark session with the settings that the jobs are run and tested under."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def get_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Return the session; without `master`, the cluster is the one spark-submit was given."""
+    builder = SparkSession.builder.appName("settlebook")
+    if master:
+        builder = builder.master(master)
+    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()

@@ -1,0 +1,35 @@
+"""The few file-system calls that Spark's readers and writers do not offer.
+
+They go through Hadoop, so they work on every file system that the session can write to.
+"""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders in `parent` that a Spark write has completed."""
+    file_system, pattern = _resolve(spark, f"{parent}/*/_SUCCESS")
+    markers = file_system.globStatus(pattern) or []
+    return sorted(marker.getPath().getParent().getName() for marker in markers)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.makeQualified(resolved).toString()
+
+
+def new_transient_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a uniquely named folder in `parent` that goes away when the application ends."""
+    path = f"{parent}/settlebook-{label}-{uuid.uuid4().hex}"
+    file_system, resolved = _resolve(spark, path)
+    file_system.mkdirs(resolved)
+    file_system.deleteOnExit(resolved)
+    return path
+
+
+def _resolve(spark: SparkSession, path: str):
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

@@ -1,0 +1,31 @@
+"""Intermediate results, kept on shared storage so that they outlive any executor."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from settlebook.sources.files import new_transient_folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
+    return new_transient_folder(spark, _shared_root(spark), label)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and read them back, which cuts their lineage and reveals their size."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="settlebook-"))
+    return context.getCheckpointDir()
