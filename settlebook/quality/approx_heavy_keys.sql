@@ -1,0 +1,14 @@
+-- The keys with half a percent of their table's rows or more, counted exactly.
+WITH keys (table_name, key_value) AS (
+    SELECT 'raw_charges', platform_customer_id FROM raw_charges
+    UNION ALL SELECT 'raw_activity', charge_id FROM raw_activity
+    UNION ALL SELECT 'raw_journal_entries', dbtenant_id FROM raw_journal_entries
+)
+SELECT
+    table_name, key_value,
+    count(*) AS estimated_rows,
+    (sum(count(*)) OVER (PARTITION BY table_name))::BIGINT AS total_rows
+FROM keys
+WHERE key_value IS NOT NULL
+GROUP BY table_name, key_value
+QUALIFY estimated_rows * 200 >= total_rows

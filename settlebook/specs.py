@@ -1,14 +1,14 @@
 """Executable specifications: a job's result stated in plain DuckDB SQL over the raw tables.
 
 Each `<name>.sql` file lies beside the code of its job and favours the obvious formulation over
-the scalable one, so that the tests can hold the two against each other. A line
-`-- uses: a, b` makes the results of other files available under their names.
+the scalable one, so that the tests can hold the two against each other. `${other}` stands for the
+result of another file, which reads whatever the table names mean at that place.
 """
 
 import re
 from pathlib import Path
 
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_PLACEHOLDER = re.compile(r"\$\{(\w+)\}")
 
 
 def spec_sql(name: str) -> str:
@@ -17,8 +17,4 @@ def spec_sql(name: str) -> str:
     if path is None:
         raise KeyError(f"no specification is named {name!r}")
     text = path.read_text(encoding="utf-8")
-    uses = _USES.search(text)
-    if not uses:
-        return text
-    inputs = ",\n".join(f"{used} AS (\n{spec_sql(used)})" for used in uses.group(1).split(", "))
-    return f"WITH {inputs}\nSELECT * FROM (\n{text})\n"
+    return _PLACEHOLDER.sub(lambda other: f"(\n{spec_sql(other[1])})", text)
