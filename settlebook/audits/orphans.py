@@ -9,8 +9,9 @@ from settlebook.functions.events import in_utc, is_subtype
 from settlebook.functions.money import cents, dollars
 from settlebook.functions.text import descending_key, first_label, normalized_id
 from settlebook.models.facts import distinct_charges, flag_charges_in
-from settlebook.operators.running import Ordering, previous_value, running_sum
+from settlebook.operators.running import previous_value, running_sum
 from settlebook.operators.skew import balanced_join, hot_keys
+from settlebook.operators.slices import Ordering
 from settlebook.sources.raw import read_table
 from settlebook.sources.scratch import materialize
 

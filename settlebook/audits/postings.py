@@ -7,8 +7,9 @@ from settlebook.functions.dates import date_of, seconds_between
 from settlebook.functions.events import signed
 from settlebook.functions.money import cents, cents_or_zero, dollars
 from settlebook.models.staging import CONVERSION_FAILED, DERIVED_FLOW
-from settlebook.operators.running import Ordering, previous_value, running_sum
+from settlebook.operators.running import previous_value, running_sum
 from settlebook.operators.skew import balanced_join
+from settlebook.operators.slices import Ordering
 from settlebook.sources.raw import read_table
 from settlebook.sources.scratch import materialize
 

@@ -9,3 +9,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Resolve a column name; pass a column through."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value as a generator, which the optimizer cannot copy into each later filter."""
+    return F.explode(F.array(value))

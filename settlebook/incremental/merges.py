@@ -15,6 +15,7 @@ from settlebook.operators.latest import latest_per_key
 from settlebook.sources.patched_table import PatchedTable
 from settlebook.sources.raw import read_table
 from settlebook.sources.schemas import ACTIVITY, CHARGES, JOURNAL
+from settlebook.sources.scratch import materialize
 from settlebook.sources.warehouse import Warehouse
 
 # Changes are ordered by their time; the id only breaks ties, since it does not follow time.
@@ -40,7 +41,8 @@ def start_from(table: PatchedTable, state: DataFrame, changes: DataFrame) -> Non
 
 def merge_changes(table: PatchedTable, changes: DataFrame, key: str) -> None:
     """Upsert one batch. A delete is stored too, so that an older change cannot undo it."""
-    stored = table.read().select(key, F.struct(*CHANGE_ORDER).alias("stored"))
+    changed_before = table.read().where(F.col("change_id").isNotNull())
+    stored = changed_before.select(key, F.struct(*CHANGE_ORDER).alias("stored"))
     is_newer = F.col("stored").isNull() | (F.struct(*CHANGE_ORDER) > F.col("stored"))
     winners = latest_changes(changes, key)
     table.upsert(winners.join(stored, key, "left").where(is_newer).select(*changes.columns))
@@ -53,10 +55,19 @@ def merge_loads(table: PatchedTable, activity: DataFrame) -> None:
         F.col("loaded_at").alias("first_loaded_at"),
         F.col("loaded_at").alias("last_loaded_at"),
     )
-    if table.last_batch() is not None:
-        reloaded = activity.select(_TRANSACTION).distinct()
-        rows = rows.unionByName(table.read().join(reloaded, _TRANSACTION, "left_semi"))
-    table.upsert(latest_per_key(rows, _TRANSACTION, ["last_loaded_at"], first_loaded_at=F.min))
+
+    def winners(versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, _TRANSACTION, ["last_loaded_at"], first_loaded_at=F.min)
+
+    if table.last_batch() is None:
+        table.append(winners(rows))
+        return
+    # Few ids come again. Finding them first keeps all other stored rows out of the shuffle.
+    stored = table.read()
+    loaded = rows.select(_TRANSACTION).distinct()
+    reloaded = materialize(stored.select(_TRANSACTION).join(loaded, _TRANSACTION, "left_semi"))
+    rivals = stored.join(reloaded, _TRANSACTION, "left_semi")
+    table.replace(reloaded, winners(rows.unionByName(rivals)))
 
 
 def _merge_feed(

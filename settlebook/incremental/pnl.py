@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.text import first_label, label_list
 from settlebook.incremental.merges import latest_changes
+from settlebook.models.facts import charge_ids_in
 from settlebook.models.pnl import build_pnl
 from settlebook.operators.skew import balanced_join, restrict
 from settlebook.operators.unions import union_all
@@ -36,7 +37,7 @@ def touched_charges(journal: DataFrame, feeds: ChangeFeeds) -> DataFrame:
     """The charge ids that a change names, and those that a changed entry used to belong to."""
     changed_entries = feeds.journal.select("journalentry_id").distinct()
     former = journal.join(changed_entries, "journalentry_id", "left_semi")
-    return union_all(rows.select("charge_id") for rows in (*feeds, former)).dropna().distinct()
+    return charge_ids_in(*feeds, former)
 
 
 def apply_changes(raw: RawTables, feeds: ChangeFeeds) -> RawTables:

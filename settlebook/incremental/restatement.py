@@ -11,7 +11,8 @@ from settlebook.domain import SUCCEEDED
 from settlebook.functions.dates import hours, month_start
 from settlebook.functions.money import cents_or_zero, dollars
 from settlebook.models.monthly import build_monthly, summarize_months
-from settlebook.models.pnl import charge_versions, event_totals, merge_event_totals, price_charges
+from settlebook.models.pnl import event_totals, price_charges
+from settlebook.models.staging import clean_charges
 from settlebook.operators.skew import balanced_join, hot_keys
 from settlebook.sources.raw import RawTables, read_raw
 
@@ -22,12 +23,11 @@ def monthly_at_close(raw: RawTables, grace_days: int) -> DataFrame:
     charges = raw.charges.where(F.col("charge_status") == SUCCEEDED)
 
     hot = hot_keys(charges, "charge_id")
-    versions = charge_versions(charges.where(first_close <= month_start("created_at")))
-    totals = event_totals(raw.activity, first_close.alias("first_close"))
-    in_time = balanced_join(versions, totals, "charge_id", hot=hot).where(
+    booked = clean_charges(charges.where(first_close <= month_start("created_at")))
+    totals = event_totals(raw.activity.withColumn("first_close", first_close), "first_close")
+    paired = balanced_join(booked, totals, "charge_id", hot=hot).where(
         F.col("first_close") <= month_start("charged_at")
     )
-    paired = merge_event_totals(in_time, *versions.drop("charge_id").columns)
 
     known_from = charges.groupBy("charge_id").agg(F.min(first_close).alias("known_from"))
     events = raw.activity.where(first_close <= month_start("event_at"))

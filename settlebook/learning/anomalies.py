@@ -19,7 +19,8 @@ from settlebook.learning.features import clamped
 from settlebook.models.enrichment import roll_up_journal
 from settlebook.models.facts import distinct_charges, distinct_events
 from settlebook.models.staging import CONVERSION_FAILED
-from settlebook.operators.running import Ordering, number_rows
+from settlebook.operators.running import number_rows
+from settlebook.operators.slices import Ordering
 from settlebook.sources.raw import RawTables, read_raw
 from settlebook.sources.scratch import materialize
 

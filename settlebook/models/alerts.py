@@ -24,16 +24,16 @@ class AlertRule:
     explanation: str
 
     def alert(self) -> Column:
-        """The alert's own columns as a struct, or null where the rule does not apply."""
+        """The alert's own columns as a struct, with whether the rule `applies`."""
         description = F.lit(self.explanation)
         if "{addon_types}" in self.explanation:
             description = F.replace(description, F.lit("{addon_types}"), F.col("addon_types"))
-        columns = F.struct(
+        return F.struct(
             F.lit(self.alert_type).alias("alert_type"),
             F.lit(self.severity).alias("severity"),
             description.alias("description"),
+            F.expr(self.condition).alias("applies"),
         )
-        return F.when(F.expr(self.condition), columns)
 
 
 ORPHAN = AlertRule(
@@ -80,7 +80,9 @@ def pnl_alerts(pnl: DataFrame, rules: Sequence[AlertRule] = (MULTI_ADDON, PENDIN
 
 def journal_alerts(charges: DataFrame, journal: DataFrame) -> DataFrame:
     """Alerts on succeeded charge rows without a journal entry, with or without events."""
-    enriched = enrich_charges(charges, journal)
+    # Such a charge has no tenants or addons. Saying so spares the plan from listing everyone's.
+    unknown = dict.fromkeys(["dbtenant_ids", "addon_types"], F.lit(None).cast("string"))
+    enriched = enrich_charges(charges, journal).withColumns(unknown)
     return _raise(_as_subject(enriched, "charge_amount"), [MISSING_JOURNAL])
 
 
@@ -109,10 +111,10 @@ def store_alerts(alerts: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def _raise(subjects: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
     """Apply all rules in one pass; a row gives one alert for each rule that it meets."""
-    raised = F.array_compact(F.array(*[rule.alert() for rule in rules]))
     return (
         subjects.where(" OR ".join(f"({rule.condition})" for rule in rules))
-        .select("*", F.inline(raised))
+        .select("*", F.inline(F.array(*[rule.alert() for rule in rules])))
+        .where("applies")
         .select(*MARTS["quality_alerts"].names)
     )
 

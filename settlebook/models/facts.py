@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from settlebook.domain import SUCCEEDED
 from settlebook.functions.events import is_subtype
 from settlebook.functions.money import cents
+from settlebook.operators.unions import union_all
 from settlebook.sources.schemas import ACTIVITY
 
 _GREATEST_OF = (
@@ -44,9 +45,9 @@ def posted_per_charge(activity: DataFrame, subtype: str) -> DataFrame:
     )
 
 
-def charge_ids_in(rows: DataFrame) -> DataFrame:
-    """The distinct non-null charge ids of any table."""
-    return rows.select("charge_id").dropna().distinct()
+def charge_ids_in(*tables: DataFrame) -> DataFrame:
+    """The distinct non-null charge ids of any tables."""
+    return union_all(rows.select("charge_id") for rows in tables).dropna().distinct()
 
 
 def flag_charges_in(charges: DataFrame, rows: DataFrame, flag: str) -> DataFrame:

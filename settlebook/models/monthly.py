@@ -29,6 +29,8 @@ _SUMMED_FROM = {
     "refunds": "refund_amount",
     "reversals": "reversal_amount",
 }
+# The only subtypes of orphan events that show in a column of their own as well as in the net.
+ORPHAN_COST_COLUMNS = {"dispute_fee": "dispute_fees", "refund": "refunds"}
 
 
 def revenue_terms() -> dict[str, Column]:
@@ -70,8 +72,7 @@ def unattributed_revenue(orphans: DataFrame) -> DataFrame:
     """Orphan events per month. All of their money counts as a settled cost, captures included."""
     months = orphans.groupBy(month_start("event_at").alias("recognized_month")).agg(
         F.lit(UNATTRIBUTED).alias("addon_type"),
-        money_sum(amount_of("dispute_fee")).alias("dispute_fees"),
-        money_sum(amount_of("refund")).alias("refunds"),
+        *[money_sum(amount_of(kind)).alias(name) for kind, name in ORPHAN_COST_COLUMNS.items()],
         money_sum(-F.col("amount")).alias("net_revenue_settled"),
         F.lit(None).cast("double").alias("net_take_rate_settled"),
     )

@@ -1,9 +1,9 @@
 """Profit and loss per charge: gross, six kinds of outflow, net revenue and settlement.
 
 By definition a row totals all pairs of an event and a succeeded charge row with one charge id
-and creation time. The pairs are never formed. Each side is reduced on its own, which collapses
-a charge with millions of events before the shuffle, and the event totals are then multiplied by
-the number of charge rows. Event totals can be merged, so streams keep them batch by batch.
+and creation time. The pairs are never formed: events are totalled per charge id first, which
+collapses a charge with millions of them before the shuffle. Every input is then shuffled once,
+on the charge id. Event totals can be merged, so streams keep them batch by batch.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,56 +23,53 @@ from settlebook.sources.raw import RawTables, read_raw
 from settlebook.sources.schemas import MARTS
 from settlebook.sources.warehouse import Warehouse
 
+PNL_TABLE = "marts/charge_pnl"
 OUTFLOW_COLUMNS = {subtype: f"{REVENUE_CATEGORIES[subtype]}_amount" for subtype in OUTFLOW_SUBTYPES}
 
+# The aggregate behind each event total. The same aggregate also merges its partial results.
+_TOTALS: dict[str, Callable[[ColumnOrName], Column]] = {
+    **{f"{subtype}_cents": F.sum for subtype in OUTFLOW_SUBTYPES},
+    "event_count": F.sum,
+    "is_settled": F.max,
+    "first_transfer_at": F.min,
+    "is_original_currency_amount_missing": F.max,
+}
 
-def _event_measures() -> dict[str, tuple[Callable[[ColumnOrName], Column], Column]]:
-    """Each total's aggregate and input. The same aggregate also merges its partial results."""
-    is_transfer = is_subtype(TRANSFER)
-    return {
-        **{f"{subtype}_cents": (F.sum, cents(amount_of(subtype))) for subtype in OUTFLOW_SUBTYPES},
-        "event_count": (F.sum, F.lit(1)),
-        "is_settled": (F.max, is_transfer.eqNullSafe(True)),
-        "first_transfer_at": (F.min, F.when(is_transfer, F.col("event_at"))),
-        "is_original_currency_amount_missing": (F.max, F.expr(CONVERSION_FAILED)),
-    }
+
+def _merged_totals() -> list[Column]:
+    return [total(name).alias(name) for name, total in _TOTALS.items()]
 
 
-def event_totals(activity: DataFrame, *also_by: ColumnOrName) -> DataFrame:
+def event_totals(activity: DataFrame, *also_by: str) -> DataFrame:
     """What each charge id's events add up to, with money in cents."""
-    totals = [total(value).alias(name) for name, (total, value) in _event_measures().items()]
-    return activity.groupBy("charge_id", *also_by).agg(*totals)
+    is_transfer = is_subtype(TRANSFER)
+    of_one_event = {
+        **{f"{subtype}_cents": cents(amount_of(subtype)) for subtype in OUTFLOW_SUBTYPES},
+        "event_count": F.lit(1),
+        "is_settled": is_transfer.eqNullSafe(True),
+        "first_transfer_at": F.when(is_transfer, F.col("event_at")),
+        "is_original_currency_amount_missing": F.expr(CONVERSION_FAILED),
+    }
+    return merge_event_totals(activity.withColumns(of_one_event), *also_by)
 
 
-def merge_event_totals(totals: DataFrame, *also_by: ColumnOrName) -> DataFrame:
+def merge_event_totals(totals: DataFrame, *also_by: str) -> DataFrame:
     """Combine `event_totals` of disjoint sets of events."""
-    merged = [total(name).alias(name) for name, (total, _) in _event_measures().items()]
-    return totals.groupBy("charge_id", *also_by).agg(*merged)
-
-
-def charge_versions(charges: DataFrame) -> DataFrame:
-    """Succeeded charges per id and creation time, with their greatest amounts and row count."""
-    return (
-        succeeded_charges(charges)
-        .groupBy("charge_id", "charged_at")
-        .agg(
-            F.count("*").alias("copies"),
-            F.max("charge_amount").alias("gross_charge_amount"),
-            F.max("expected_transfer_amount").alias("expected_transfer_amount"),
-        )
-    )
+    return totals.groupBy("charge_id", *also_by).agg(*_merged_totals())
 
 
 def price_charges(paired: DataFrame, journal: DataFrame, hot: Sequence[int]) -> DataFrame:
-    """Turn charge versions that carry their event totals into rows of the mart.
+    """Turn staged charge rows, each paired with event totals, into rows of the mart.
 
     Gross is the charge's own amount, not that of its capture events. Events of an unknown
     subtype are counted but reduce no revenue. A transfer of any amount settles a charge.
     """
-    outflows = {
-        column: F.col(f"{subtype}_cents") * F.col("copies")
-        for subtype, column in OUTFLOW_COLUMNS.items()
-    }
+    charges = paired.groupBy("charge_id", "charged_at").agg(
+        F.max("charge_amount").alias("gross_charge_amount"),
+        F.max("expected_transfer_amount").alias("expected_transfer_amount"),
+        *_merged_totals(),
+    )
+    outflows = {column: F.col(f"{subtype}_cents") for subtype, column in OUTFLOW_COLUMNS.items()}
     gross = cents("gross_charge_amount")
     net = gross - sum(outflows.values())
     derived = {
@@ -82,10 +79,9 @@ def price_charges(paired: DataFrame, journal: DataFrame, hot: Sequence[int]) ->
         "net_revenue": dollars(net),
         "net_take_rate": share_of(net, gross),
         "days_to_first_transfer": midnights_between("charged_at", "first_transfer_at"),
-        "event_count": F.col("event_count") * F.col("copies"),
     }
     return (
-        balanced_join(paired, roll_up_journal(journal), "charge_id", "left", hot=hot)
+        balanced_join(charges, roll_up_journal(journal), "charge_id", "left", hot=hot)
         .selectExpr("*", HAS_MULTIPLE_ADDONS)
         .withColumns(derived)
         .select(*MARTS["charge_pnl"].names)
@@ -94,9 +90,9 @@ def price_charges(paired: DataFrame, journal: DataFrame, hot: Sequence[int]) ->
 
 def pnl_from_totals(charges: DataFrame, totals: DataFrame, journal: DataFrame) -> DataFrame:
     """The mart's rows, given the `event_totals` of all events."""
-    hot = hot_keys(succeeded_charges(charges), "charge_id")
-    paired = balanced_join(charge_versions(charges), totals, "charge_id", hot=hot)
-    return price_charges(paired, journal, hot)
+    succeeded = succeeded_charges(charges)
+    hot = hot_keys(succeeded, "charge_id")
+    return price_charges(balanced_join(succeeded, totals, "charge_id", hot=hot), journal, hot)
 
 
 def build_pnl(raw: RawTables) -> DataFrame:
@@ -117,7 +113,7 @@ def in_flight_cents() -> Column:
 
 def store_pnl(pnl: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the stored charge mart."""
-    return warehouse.replace("marts/charge_pnl", pnl)
+    return warehouse.replace(PNL_TABLE, pnl)
 
 
 def charge_pnl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

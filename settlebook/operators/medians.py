@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.operators.running import Ordering, running_sum
+from settlebook.operators.running import running_sum
+from settlebook.operators.slices import Ordering
 
 # Twenty times the sketch's rank error on either side of the middle, so the median lies between.
 _SKETCH_ACCURACY = 10_000

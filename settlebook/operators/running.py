@@ -1,42 +1,20 @@
 """Running aggregates over groups of any size, a whole table included.
 
-A plain window sends each group to one task. Here a large group is cut into ordered slices at
-sampled positions; every slice is a window of its own, and a table with a few rows per cut
-carries in what came before it. Results are exact wherever the cuts happen to fall.
+A plain window sends each group to one task. Here a large group is cut into ordered slices; every
+slice is a window of its own, and a table with a few rows per cut carries in what came before it.
+Results are exact wherever the cuts happen to fall.
 
-Orders are ascending with nulls first. `rows` is evaluated more than once, so store it first if
-it is costly, or pass a cheap table with the same key distribution as `like`.
+`rows` is evaluated more than once, so store it first if it is costly.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from settlebook.functions import ColumnOrName, as_column
-from settlebook.operators.skew import is_small, scattering_salt, shuffle_partitions
-
-_SLICES_PER_PARTITION = 4
-_SAMPLED_ROWS_PER_SLICE = 20
-_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
-
-@dataclass(frozen=True)
-class Ordering:
-    """The groups within which an aggregate runs, and the order of their rows."""
-
-    order_by: Sequence[ColumnOrName]
-    partition_by: Sequence[ColumnOrName] = ()
-    like: DataFrame | None = None
-
-    def key(self) -> Column:
-        """A row's place among all rows, as one comparable value."""
-        return F.struct(
-            _struct(self.partition_by or [F.lit(0)]).alias("group"),
-            _struct(self.order_by).alias("position"),
-        )
+from settlebook.operators.skew import scattering_salt
+from settlebook.operators.slices import Ordering, assign_slices, choose_cuts
 
 
 def running_sum(
@@ -69,7 +47,7 @@ def previous_value(
     rows: DataFrame, name: str, value: ColumnOrName, ordering: Ordering
 ) -> DataFrame:
     """Add the `value` of the preceding row, null for the first. The order must not have ties."""
-    placed = F.struct(_struct(ordering.order_by).alias("position"), as_column(value).alias("value"))
+    placed = F.struct(ordering.position().alias("position"), as_column(value).alias("value"))
     latest = _running(rows, name, placed, ordering, F.max, F.greatest, inclusive=False)
     return latest.withColumn(name, F.col(name)["value"])
 
@@ -84,8 +62,10 @@ def _running(
     inclusive: bool = True,
     total: str | None = None,
 ) -> DataFrame:
+    """Run `aggregate` along the ordering; `merge` combines its results on two sets of rows."""
+
     def windowed(source: DataFrame, *slice_columns: str) -> DataFrame:
-        whole = Window.partitionBy(*ordering.partition_by, *slice_columns)
+        whole = Window.partitionBy(*slice_columns, *ordering.partition_by)
         so_far = whole.orderBy(*ordering.order_by)
         if not inclusive:
             so_far = so_far.rowsBetween(Window.unboundedPreceding, -1)
@@ -96,13 +76,13 @@ def _running(
     def outputs(so_far: Column, whole: Column) -> list[ColumnOrName]:
         return [*rows.columns, so_far.alias(name), *([whole.alias(total)] if total else [])]
 
-    cuts, cut_count = _choose_cuts(rows if ordering.like is None else ordering.like, ordering)
-    if cut_count == 0:
+    cuts = choose_cuts(rows, ordering)
+    if not cuts:
         return windowed(rows).select(*outputs(F.col("_so_far"), F.col("_whole")))
 
-    sliced = _assign_slices(rows.withColumn("_key", ordering.key()), cuts, cut_count).drop("_key")
-    # Odd slices hold the rows that equal a cut. They are all tied, so the carried value is
-    # their whole result and they can be scattered, however many copies there are.
+    sliced = assign_slices(rows, ordering, cuts)
+    # The rows that equal a cut are all tied, so the carried value is their whole result and they
+    # can be scattered, however many copies there are.
     on_cut = F.col("_slice").bitwiseAND(1) == 1
     group = Window.partitionBy("_cut_group")
     slices = group.orderBy("_slice")
@@ -124,54 +104,3 @@ def _running(
         .join(F.broadcast(carries), ["_cut_group", "_slice"], "left")
         .select(*outputs(so_far, F.coalesce("_all_parts", "_whole")))
     )
-
-
-def _choose_cuts(rows: DataFrame, ordering: Ordering) -> tuple[Column | None, int]:
-    """Evenly spaced keys of the groups that outgrow a slice, as a sorted constant array."""
-    if ordering.partition_by and is_small(rows):
-        return None, 0
-    keys = rows.select(ordering.key().alias("key"))
-    row_count = keys.count()
-    if row_count == 0:
-        return None, 0
-
-    step = _SAMPLED_ROWS_PER_SLICE
-    sample_size = step * _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sample = F.col("sample")
-
-    def ends_full_slice(key: Column, index: Column) -> Column:
-        return (F.pmod(index, step) == 0) & (F.get(sample, index - step)["group"] == key["group"])
-
-    chosen = (
-        keys.sample(fraction=min(1.0, sample_size / row_count), seed=0)
-        .agg(F.sort_array(F.collect_list("key")).alias("sample"))
-        .select(F.filter(sample, ends_full_slice).alias("cuts"))
-        .select(F.to_json("cuts", _EXACT_JSON).alias("json"), F.size("cuts").alias("size"))
-        .first()
-    )
-    cuts = F.from_json(F.lit(chosen.json), ArrayType(keys.schema["key"].dataType), _EXACT_JSON)
-    return F.sort_array(cuts), chosen.size
-
-
-def _assign_slices(rows: DataFrame, cuts: Column, cut_count: int) -> DataFrame:
-    """Add each `_key`'s `_slice` by binary search, and its `_cut_group` if its group is cut."""
-    key, passed = F.col("_key"), F.col("_passed")
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, count + stride - 1) < key, count + stride).otherwise(count)
-
-    strides = F.lit([1 << bit for bit in reversed(range(cut_count.bit_length()))])
-    # Produced by a generator, the search runs once instead of once per filter that uses it.
-    rows = rows.withColumn("_passed", F.explode(F.array(F.aggregate(strides, F.lit(0), advance))))
-    below, above = F.get(cuts, passed - 1), F.get(cuts, passed)
-    group_is_cut = (below["group"] == key["group"]) | (above["group"] == key["group"])
-    return rows.withColumns(
-        {
-            "_slice": passed * 2 + above.eqNullSafe(key).cast("int"),
-            "_cut_group": F.when(group_is_cut, key["group"]),
-        }
-    ).drop("_passed")
-
-
-def _struct(columns: Sequence[ColumnOrName]) -> Column:
-    return F.struct(*[as_column(column).alias(f"c{i}") for i, column in enumerate(columns)])

@@ -1,0 +1,33 @@
+"""What a session's settings and Spark's size estimates say about how to run an operator."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Inputs up to this estimated size are no burden for one task and are not examined for skew.
+SMALL_INPUT_BYTES = "spark.settlebook.skew.smallInputBytes"
+# Keys with about this many rows or more are spread over several tasks.
+HOT_KEY_ROWS = "spark.settlebook.skew.hotKeyRows"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is cut into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key counts as hot."""
+    return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are too few for skew to matter."""
+    return _estimated_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(2**24)))
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would, by its own size limit, join these rows without any shuffle."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that `explain("cost")` prints; PySpark has no other call that returns it."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Inputs up to this estimated size are no burden for one task and are not examined for skew.
-SMALL_INPUT_BYTES = "spark.settlebook.skew.smallInputBytes"
-# Keys with about this many rows or more are spread.
-HOT_KEY_ROWS = "spark.settlebook.skew.hotKeyRows"
+from settlebook.operators.sizing import (
+    hot_key_rows,
+    is_small,
+    shuffle_partitions,
+    will_be_broadcast,
+)
 
-_DEFAULTS = {SMALL_INPUT_BYTES: 16 * 1024 * 1024, HOT_KEY_ROWS: 100_000}
 # Only the heaviest keys are salted. Any other holds under 1/2000 of the rows and joins as usual.
 _MOST_HOT_KEYS = 2000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -24,22 +25,11 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 Key = str | Sequence[str]
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle is cut into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is too low for skew to matter."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= _setting(rows.sparkSession, SMALL_INPUT_BYTES)
-
-
 def hot_keys(rows: DataFrame, on: Key) -> list[int]:
     """Fingerprints of the key values, null included, that hold many of the rows."""
     if is_small(rows):
         return []
-    threshold = _setting(rows.sparkSession, HOT_KEY_ROWS)
+    threshold = hot_key_rows(rows.sparkSession)
     hits = min(threshold, _SAMPLED_ROWS_PER_HOT_KEY)
     heaviest = (
         rows.select(*_names(on))
@@ -72,7 +62,8 @@ def balanced_join(
     if how not in allowed:
         raise ValueError(f"cannot balance a {how!r} join; expected one of {allowed}")
     names = _names(on)
-    hot = hot_keys(left, on) if hot is None else hot
+    if hot is None:
+        hot = () if will_be_broadcast(right) else hot_keys(left, on)
     hot_right = sorted(set(hot_right) - set(hot))
     if not hot and not hot_right:
         return left.join(right, names, how)
@@ -132,7 +123,3 @@ def _fingerprint(on: Key) -> Column:
 
 def _names(on: Key) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
-
-
-def _setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))

@@ -16,6 +16,7 @@ from settlebook.operators.unions import union_all
 from settlebook.plans.catalog import publish_catalog
 from settlebook.plans.load import load_archived_feed, load_feed
 from settlebook.quality.suites import check_models, check_raw_tables
+from settlebook.sources.csv_feeds import CsvFiles
 from settlebook.sources.parallel import run_together
 from settlebook.sources.raw import RawTables, read_raw
 from settlebook.sources.schemas import FEEDS
@@ -61,9 +62,11 @@ def control_totals(marts: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def run_from_files(folders: Mapping[str, str], warehouse: Warehouse, prefix: str = "") -> DataFrame:
+def run_from_files(
+    files: Mapping[str, CsvFiles], warehouse: Warehouse, prefix: str = ""
+) -> DataFrame:
     """Load each feed's CSV files, build and test the marts, and return monthly revenue."""
-    run_together(warehouse.spark, *(partial(load_feed, f, folders[f], warehouse) for f in FEEDS))
+    run_together(warehouse.spark, *(partial(load_feed, f, files[f], warehouse) for f in FEEDS))
     return _build_and_test(warehouse, prefix)
 
 

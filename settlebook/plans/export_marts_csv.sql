@@ -1,13 +1,19 @@
--- The nulls and the empty texts in each column of the marts, provided that none of them is empty.
-WITH records (mart, record) AS (
-    SELECT 'ledger_events', to_json(mart) FROM ${ledger_events} AS mart
-    UNION ALL SELECT 'charge_pnl', to_json(mart) FROM ${charge_pnl} AS mart
-    UNION ALL SELECT 'revenue_monthly', to_json(mart) FROM ${revenue_monthly} AS mart
-    UNION ALL SELECT 'quality_alerts', to_json(mart) FROM ${quality_alerts} AS mart
+-- The nulls and the empty texts in each column of the marts.
+-- An empty mart is padded with a row that does not count, so that its columns are still listed.
+WITH ledger AS (SELECT *, true AS counts FROM ${ledger_events}),
+pnl AS (SELECT *, true AS counts FROM ${charge_pnl}),
+monthly AS (SELECT *, true AS counts FROM ${revenue_monthly}),
+alerts AS (SELECT *, true AS counts FROM ${quality_alerts}),
+records (mart, record) AS (
+    SELECT 'ledger_events', to_json(ledger) FROM (SELECT 1) LEFT JOIN ledger ON true
+    UNION ALL SELECT 'charge_pnl', to_json(pnl) FROM (SELECT 1) LEFT JOIN pnl ON true
+    UNION ALL SELECT 'revenue_monthly', to_json(monthly) FROM (SELECT 1) LEFT JOIN monthly ON true
+    UNION ALL SELECT 'quality_alerts', to_json(alerts) FROM (SELECT 1) LEFT JOIN alerts ON true
 ),
 cells AS (
     SELECT
         mart,
+        (record ->> 'counts') IS NOT NULL AS counts,
         unnest(json_keys(record)) AS column_name,
         generate_subscripts(json_keys(record), 1)::INTEGER AS column_no,
         unnest(record ->> '$.*') AS cell
@@ -15,8 +21,9 @@ cells AS (
 )
 SELECT
     mart, column_name, column_no,
-    count(*) AS row_count,
-    count(*) FILTER (cell IS NULL) AS null_count,
+    count(*) FILTER (counts) AS row_count,
+    count(*) FILTER (counts AND cell IS NULL) AS null_count,
     count(*) FILTER (cell = '') AS empty_count
 FROM cells
+WHERE column_name <> 'counts'
 GROUP BY ALL

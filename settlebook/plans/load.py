@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.operators.unions import union_all
-from settlebook.sources.csv_feeds import accepted_records, parse_lines, read_lines, rejected_lines
-from settlebook.sources.line_archive import UNPACKED_FORMAT, record_lines, unpack_feed
+from settlebook.sources.csv_feeds import CsvFiles, accepted_records, parse_lines, rejected_lines
+from settlebook.sources.line_archive import record_lines, unpack_feed
 from settlebook.sources.parallel import run_together
 from settlebook.sources.raw import RAW_TABLE_NAMES, read_table, table_path
 from settlebook.sources.schemas import FEEDS
@@ -13,13 +13,12 @@ from settlebook.sources.warehouse import Warehouse
 _RAW_TABLES = dict(zip(FEEDS, RAW_TABLE_NAMES))
 
 
-def load_feed(feed: str, folder: str, warehouse: Warehouse, **options) -> DataFrame:
+def load_feed(feed: str, files: CsvFiles, warehouse: Warehouse) -> DataFrame:
     """Replace a feed's raw table and its quarantine with the contents of the CSV files.
 
     The warehouse's `raw` layer is laid out like a `data_dir`, so other jobs can read from it.
     """
-    schema = FEEDS[feed]
-    parsed = parse_lines(read_lines(warehouse.spark, folder, schema, **options), schema)
+    parsed = parse_lines(files.read_lines(warehouse.spark), FEEDS[feed])
     table, _ = run_together(
         warehouse.spark,
         lambda: warehouse.replace(table_path("raw", _RAW_TABLES[feed]), accepted_records(parsed)),
@@ -30,8 +29,8 @@ def load_feed(feed: str, folder: str, warehouse: Warehouse, **options) -> DataFr
 
 def load_archived_feed(feed: str, data_dir: str, warehouse: Warehouse) -> DataFrame:
     """`load_feed` for the files that are archived in the `export_lines` table."""
-    folder = unpack_feed(read_table(warehouse.spark, data_dir, "export_lines"), feed)
-    return load_feed(feed, folder, warehouse, **UNPACKED_FORMAT)
+    files = unpack_feed(read_table(warehouse.spark, data_dir, "export_lines"), feed)
+    return load_feed(feed, files, warehouse)
 
 
 def validate_archive(archive: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 -- The keys that recur in a raw table, with their rows and their distinct versions.
 WITH records AS (
     SELECT table_name, row_no, record_id, list(cell ORDER BY column_name) AS version
-    FROM (SELECT * REPLACE (if(kind = 'DOUBLE' AND cell = '-0.0', '0.0', cell) AS cell)
-          FROM ${raw_cells})
+    FROM ${raw_cells}
     WHERE column_name <> 'loaded_at' AND record_id IS NOT NULL
     GROUP BY ALL
 )

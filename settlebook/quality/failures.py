@@ -53,16 +53,14 @@ def screen_rows(table_name: str, rows: DataFrame) -> DataFrame:
     """Add each row's `failed_tests` and its `verdict`. All rows of a repeated key fail."""
     key = record_key(table_name)
     recurring = _recurring(rows, key).withColumn("recurs", F.lit(True))
-    failed_tests = label_list(
-        {
-            f"{test.column}:{test.kind}": F.col("recurs") if test.kind == UNIQUE else test.suspects()
-            for test in RAW_TESTS[table_name]
-        }
-    )
+    failures = {
+        f"{test.column}:{test.kind}": F.col("recurs") if test.kind == UNIQUE else test.suspects()
+        for test in RAW_TESTS[table_name]
+    }
     verdict = F.when(F.col("failed_tests") == "", "passed").otherwise("quarantined")
     return (
         balanced_join(rows, recurring, key, "left")
-        .select(*rows.columns, failed_tests.alias("failed_tests"))
+        .select(*rows.columns, label_list(failures).alias("failed_tests"))
         .withColumn("verdict", verdict)
     )
 

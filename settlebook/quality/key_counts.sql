@@ -1,4 +1,4 @@
--- The keys with half a percent of their table's rows or more, counted exactly.
+-- The exact row count of every join key, which the heavy-key sketch approximates.
 WITH keys (table_name, key_value) AS (
     SELECT 'raw_charges', platform_customer_id FROM raw_charges
     UNION ALL SELECT 'raw_activity', charge_id FROM raw_activity
@@ -6,9 +6,8 @@ WITH keys (table_name, key_value) AS (
 )
 SELECT
     table_name, key_value,
-    count(*) AS estimated_rows,
+    count(*) AS row_count,
     (sum(count(*)) OVER (PARTITION BY table_name))::BIGINT AS total_rows
 FROM keys
 WHERE key_value IS NOT NULL
 GROUP BY table_name, key_value
-QUALIFY estimated_rows * 200 >= total_rows

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from settlebook.functions.money import zero_if_null
 from settlebook.sources.raw import read_raw
@@ -14,21 +15,21 @@ _JOIN_KEYS = {
     "raw_journal_entries": "dbtenant_id",
 }
 _VALUE_SLOTS = {"text": TEXT, "number": MONEY, "time": TIME}
+_SKETCH_ITEMS_PER_HEAVY_KEY = 50
+
+
+def _cell(column_no: int, field: StructField) -> Column:
+    """A value in the slot of its type, which is much cheaper than formatting it as text."""
+    slots = [
+        (F.col(field.name) if field.dataType == kind else F.lit(None).cast(kind)).alias(slot)
+        for slot, kind in _VALUE_SLOTS.items()
+    ]
+    return F.struct(F.lit(column_no).alias("column_no"), *slots)
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Exact null, distinct and top-value counts of every column, from one scan."""
-    # Each cell goes to the slot of its type, which is much cheaper than formatting it as text.
-    cells = [
-        F.struct(
-            F.lit(number).alias("column_no"),
-            *[
-                (F.col(field.name) if field.dataType == kind else F.lit(None).cast(kind)).alias(slot)
-                for slot, kind in _VALUE_SLOTS.items()
-            ],
-        )
-        for number, field in enumerate(rows.schema)
-    ]
+    cells = [_cell(number, field) for number, field in enumerate(rows.schema)]
     has_value = F.expr(" OR ".join(f"`{slot}` IS NOT NULL" for slot in _VALUE_SLOTS))
     counts = {
         "row_count": F.sum("count"),
@@ -54,22 +55,19 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def heavy_keys(rows: DataFrame, key: Column, one_in: int = 200) -> DataFrame:
+def heavy_keys(rows: DataFrame, key: str, one_in: int = 200) -> DataFrame:
     """The key values that hold at least one in `one_in` of the rows with a key.
 
-    A frequent-items summary of fixed size names the candidates, and only they are counted, so
-    the long tail of keys is never shuffled. It cannot miss a heavy key.
+    Each task keeps a frequent-items sketch of fixed size, so the long tail of keys is never
+    shuffled. A count is never too low, and too high by at most 7% of the threshold.
     """
-    keys = rows.select(key.alias("key_value")).dropna()
-    candidates = keys.freqItems(["key_value"], support=0.5 / one_in).first()[0]
-    counts = keys.groupBy(
-        F.when(F.col("key_value").isin(candidates), F.col("key_value")).alias("key_value")
-    ).agg(F.count("*").alias("estimated_rows"))
-    total = counts.agg(F.sum("estimated_rows")).scalar()
+    tracked = _SKETCH_ITEMS_PER_HEAVY_KEY * one_in
+    top = F.call_function("approx_top_k", F.col(key), F.lit(2 * one_in), F.lit(tracked))
     return (
-        counts.withColumn("total_rows", total)
+        rows.where(F.col(key).isNotNull())
+        .agg(top.alias("top"), F.count("*").alias("total_rows"))
+        .select(F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") * one_in >= F.col("total_rows"))
-        .dropna(subset="key_value")
     )
 
 
@@ -81,4 +79,4 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the billing accounts, charges and tenants with 0.5% or more of a raw table's rows."""
     raw = read_raw(spark, data_dir)
-    return raw.examine(lambda name, rows: heavy_keys(rows, F.col(_JOIN_KEYS[name])))
+    return raw.examine(lambda name, rows: heavy_keys(rows, _JOIN_KEYS[name]))

@@ -6,10 +6,12 @@ WITH records (table_name, record_id, record) AS (
     UNION ALL
     SELECT 'raw_journal_entries', journalentry_id, to_json(source)
     FROM raw_journal_entries AS source
+),
+cells AS (
+    SELECT
+        table_name, record_id, row_no,
+        unnest(json_keys(record)) AS column_name,
+        unnest(record -> '$.*') AS content
+    FROM (SELECT *, row_number() OVER () AS row_no FROM records)
 )
-SELECT
-    table_name, record_id, row_no,
-    unnest(json_keys(record)) AS column_name,
-    unnest(json_type(record, '$.*')) AS kind,
-    unnest(record ->> '$.*') AS cell
-FROM (SELECT *, row_number() OVER () AS row_no FROM records)
+SELECT * EXCLUDE (content), if(content = '-0.0', '0.0', content ->> '$') AS cell FROM cells

@@ -1,18 +1,17 @@
--- Nulls, distinct values, skew and length of each raw column, provided that no table is empty.
-WITH counts AS (
-    SELECT
-        table_name, column_name, kind,
-        if(kind = 'DOUBLE' AND cell = '-0.0', '0.0', cell) AS content,
-        count(*) AS copies
-    FROM ${raw_cells}
-    GROUP BY ALL
-)
+-- Nulls, distinct values, skew and length of each raw column.
+WITH declared AS (
+    SELECT 'raw_charges' AS table_name, * FROM (DESCRIBE raw_charges)
+    UNION ALL SELECT 'raw_activity', * FROM (DESCRIBE raw_activity)
+    UNION ALL SELECT 'raw_journal_entries', * FROM (DESCRIBE raw_journal_entries)
+),
+counts AS (SELECT table_name, column_name, cell, count(*) AS copies FROM ${raw_cells} GROUP BY ALL)
 SELECT
     table_name, column_name,
-    sum(copies)::BIGINT AS row_count,
-    sum(if(content IS NULL, copies, 0))::BIGINT AS null_count,
-    count(content) AS distinct_count,
-    max(if(content IS NULL, 0, copies)) AS top_count,
-    (max(length(content)) FILTER (kind = 'VARCHAR'))::INTEGER AS max_length
-FROM counts
+    coalesce(sum(copies), 0)::BIGINT AS row_count,
+    coalesce(sum(copies) FILTER (cell IS NULL), 0)::BIGINT AS null_count,
+    count(cell) AS distinct_count,
+    max(if(cell IS NULL, 0, copies)) AS top_count,
+    (max(length(cell)) FILTER (column_type = 'VARCHAR'))::INTEGER AS max_length
+FROM declared
+LEFT JOIN counts USING (table_name, column_name)
 GROUP BY ALL

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from settlebook.functions.money import cents, dollars, even_share, zero_if_null
 from settlebook.models.enrichment import succeeded_charges
 from settlebook.models.pnl import build_pnl, if_settled, in_flight_cents
-from settlebook.operators.running import Ordering, number_rows
+from settlebook.operators.running import number_rows
 from settlebook.operators.skew import balanced_join, hot_keys
+from settlebook.operators.slices import Ordering
 from settlebook.sources.raw import RawTables, read_raw
 
 

@@ -1,5 +1,6 @@
 """When money really moves: running balances, and costs that land months after their charge."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,12 +10,11 @@ from settlebook.domain import COST_SUBTYPES, OUTFLOW_SUBTYPES
 from settlebook.functions.dates import month_number, month_number_of, month_start
 from settlebook.functions.events import is_subtype, signed
 from settlebook.functions.money import cents, cents_or_zero, dollars, share_of, zero_if_null
-from settlebook.models.enrichment import succeeded_charges
-from settlebook.models.ledger import build_ledger
-from settlebook.models.pnl import build_pnl
-from settlebook.operators.running import Ordering, running_sum
-from settlebook.operators.skew import balanced_join
-from settlebook.sources.raw import read_raw, read_table
+from settlebook.models.enrichment import roll_up_journal, succeeded_charges
+from settlebook.operators.running import running_sum
+from settlebook.operators.skew import balanced_join, hot_keys
+from settlebook.operators.slices import Ordering
+from settlebook.sources.raw import RawTables, read_raw, read_table
 
 # Costs are expected for this many months after the month of their charge.
 _DEVELOPMENT_MONTHS = 3
@@ -70,32 +70,40 @@ def lag_triangle(charges: DataFrame, activity: DataFrame) -> DataFrame:
     ).drop("landed")
 
 
-def cost_reserves(ledger: DataFrame, pnl: DataFrame, last_month: date) -> DataFrame:
+def _cost_development(raw: RawTables, last: int, lags: Sequence[int]) -> DataFrame:
+    """Per month and addon list up to month number `last`: gross, cost, and cost at each lag."""
+    month, cost = F.col("month"), F.col("cost")
+    charges = succeeded_charges(raw.charges).where(month_number("charged_at") <= last)
+    hot = hot_keys(charges, "charge_id")
+    costs = raw.activity.groupBy("charge_id", month_number("event_at").alias("month")).agg(
+        F.sum(F.when(is_subtype(*COST_SUBTYPES), cents("amount"))).alias("cost")
+    )
+    landed, lag = F.when(month <= last, cost), month - month_number("charged_at")
+    figures = {
+        "gross": cents(F.max("charge_amount")),
+        "cost": F.sum(landed),
+        **{f"cost_{k}": F.sum(F.when(lag == k, landed)) for k in lags},
+    }
+    per_charge = (
+        balanced_join(charges, costs, "charge_id", hot=hot)
+        .groupBy("charge_id", "charged_at")
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+    )
+    return (
+        balanced_join(per_charge, roll_up_journal(raw.journal), "charge_id", "left", hot=hot)
+        .groupBy(month_start("charged_at").alias("charge_month"), "addon_types")
+        .agg(*[zero_if_null(F.sum(name)).alias(name) for name in figures])
+    )
+
+
+def cost_reserves(raw: RawTables, last_month: date) -> DataFrame:
     """The costs still to come for each month and addon list, as of the end of `last_month`.
 
     For each lag that a month has not reached, it is charged the cost per dollar of gross that
     the addon list's older months saw at that lag.
     """
     last = month_number_of(last_month)
-    has_landed = is_subtype(*COST_SUBTYPES) & (month_number("event_at") <= last)
-    costs = ledger.where(has_landed & ~F.col("is_orphan_activity")).select(
-        "charge_month",
-        "addon_types",
-        (month_number("event_at") - month_number("charge_month")).alias("lag"),
-        cents("amount").alias("cost"),
-    )
-    sales = pnl.select("charge_month", "addon_types", cents("gross_charge_amount").alias("gross"))
     age, lags = last - month_number("charge_month"), range(1, _DEVELOPMENT_MONTHS + 1)
-    months = (
-        sales.unionByName(costs, allowMissingColumns=True)
-        .where(age >= 0)
-        .groupBy("charge_month", "addon_types")
-        .agg(
-            zero_if_null(F.sum("gross")).alias("gross"),
-            zero_if_null(F.sum("cost")).alias("cost"),
-            *[F.sum(F.when(F.col("lag") == k, F.col("cost"))).alias(f"cost_{k}") for k in lags],
-        )
-    )
 
     def rate_to_come(lag: int) -> Column:
         def developed(name: str) -> Column:
@@ -104,7 +112,7 @@ def cost_reserves(ledger: DataFrame, pnl: DataFrame, last_month: date) -> DataFr
         rate = share_of(developed(f"cost_{lag}"), developed("gross"))
         return zero_if_null(F.when(age < lag, rate))
 
-    return months.select(
+    return _cost_development(raw, last, lags).select(
         "charge_month",
         "addon_types",
         dollars("gross").alias("gross_charges"),
@@ -128,5 +136,4 @@ def late_cost_reserve(
     spark: SparkSession, data_dir: str, last_month: date = date(2025, 12, 1)
 ) -> DataFrame:
     """Estimate the fees, refunds and disputes still to land on recent months' charges."""
-    raw = read_raw(spark, data_dir)
-    return cost_reserves(build_ledger(raw), build_pnl(raw), last_month)
+    return cost_reserves(read_raw(spark, data_dir), last_month)

@@ -14,7 +14,8 @@ from settlebook.functions.dates import (
     timestamp,
 )
 from settlebook.models.enrichment import succeeded_charges
-from settlebook.operators.running import Ordering, running_min
+from settlebook.operators.running import running_min
+from settlebook.operators.slices import Ordering
 from settlebook.sources.raw import read_table
 
 _PAYER = "tenant_customer_id"

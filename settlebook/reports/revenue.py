@@ -10,7 +10,8 @@ from settlebook.functions.money import cents, dollars, money_total, share_of, ze
 from settlebook.models.enrichment import orphan_events
 from settlebook.models.monthly import build_monthly, summarize_months
 from settlebook.models.pnl import build_pnl
-from settlebook.operators.running import Ordering, number_rows
+from settlebook.operators.running import number_rows
+from settlebook.operators.slices import Ordering
 from settlebook.sources.raw import RawTables, read_raw
 from settlebook.sources.scratch import materialize
 

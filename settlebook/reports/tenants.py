@@ -12,8 +12,9 @@ from settlebook.functions.events import is_subtype
 from settlebook.functions.money import cents, dollars, share_of, zero_if_null
 from settlebook.functions.text import first_label
 from settlebook.models.enrichment import succeeded_charges
-from settlebook.operators.running import Ordering, number_rows
+from settlebook.operators.running import number_rows
 from settlebook.operators.skew import balanced_join, hot_keys
+from settlebook.operators.slices import Ordering
 from settlebook.reports.allocation import allocate_to_tenants
 from settlebook.sources.raw import RawTables, read_raw, read_table
 from settlebook.sources.scratch import materialize

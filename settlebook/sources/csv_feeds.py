@@ -6,38 +6,58 @@ A record is one line; an empty field, quoted or not, is null; nothing is trimmed
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
-from settlebook.sources.schemas import MONEY, TEXT, TIME
+from settlebook.functions import computed_once
+from settlebook.sources.schemas import MONEY, TEXT
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_QUOTED = r'(?:[^"]++|"")*+'
+_BARE = r'[^",]*+'
+_WELL_QUOTED_FIELDS = rf'\A(?:(?:"{_QUOTED}"|{_BARE}),)++\z'
+_FIELD_CONTENT = rf'"?+((?<="){_QUOTED}|{_BARE})"?,'
 
 # How an amount and a time must be written.
-_FORMATS = {
-    MONEY: r"\A-?[0-9]{1,12}(\.[0-9]{1,2})?\z",
-    TIME: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
-}
+_AMOUNT_FORMAT = r"\A-?[0-9]{1,12}(\.[0-9]{1,2})?\z"
+_TIME_FORMAT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def header_of(schema: StructType) -> str:
-    """The first line of a feed's files."""
-    return ",".join(schema.names)
+@dataclass(frozen=True)
+class CsvFiles:
+    """One CSV file or all files under a folder. Without a `line_end`, any usual one is taken."""
 
+    path: str
+    has_header: bool = True
+    line_end: str | None = None
 
-def read_lines(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:
-    """The `file_name` and `line` of all lines under `folder` but the headers and empty ones."""
-    return _lines(lambda: spark.read.options(**options), folder, schema)
+    def read_lines(self, spark: SparkSession) -> DataFrame:
+        """The `file_name` and `line` of all lines but the headers and the empty ones."""
+        return self._lines(lambda: spark.read)
 
+    def stream_lines(self, spark: SparkSession) -> DataFrame:
+        """`read_lines` for files that keep arriving."""
+        return self._lines(lambda: spark.readStream)
 
-def stream_lines(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:
-    """`read_lines` for files that keep arriving."""
-    return _lines(lambda: spark.readStream.options(**options), folder, schema)
+    def _lines(self, new_reader: Callable[[], DataFrameReader | DataStreamReader]) -> DataFrame:
+        def load(source: str, **options: str | bool) -> DataFrame:
+            reader = new_reader().format(source).schema("line string")
+            if self.line_end:
+                reader = reader.option("lineSep", self.line_end)
+            lines = reader.options(recursiveFileLookup=True, **options).load(self.path)
+            return lines.select(F.col("_metadata.file_path").alias("file_name"), "line")
+
+        if not self.has_header:
+            return load("text").where(F.col("line") != "")
+        # Only the CSV reader can skip each file's first line while splitting large files. With a
+        # separator that no line contains, it hands over whole lines.
+        filled = load("csv", header=True, sep="\n\n", quote="", escape="")
+        # It also drops lines of nothing but blanks, which must be rejected rather than lost.
+        return filled.unionByName(load("text").where(F.col("line").rlike(r"\A[\x00-\x20]++\z")))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -46,23 +66,18 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     The reason is 'shape' for broken quoting or a wrong number of fields, and 'value' for a field
     that does not fit its type; `bad_field` is then the position of the first one, from 1.
     """
-    # Produced by a generator, the fields are split once instead of once per filter that uses them.
-    split = lines.withColumn("_fields", F.explode(F.array(_fields(F.col("line")))))
-    values, misfits = [], []
-    for position, field in enumerate(schema, start=1):
-        text = _unquoted(F.get("_fields", position - 1))
-        values.append(text.try_cast(field.dataType).alias(field.name))
-        if field.dataType in _FORMATS:
-            fits = text.rlike(_FORMATS[field.dataType]) & text.try_cast(field.dataType).isNotNull()
-            misfits.append(F.when(text.isNotNull() & ~fits, position))
-
-    well_shaped = F.array_size("_fields").eqNullSafe(len(schema))
-    bad_field = F.when(well_shaped, F.coalesce(*misfits, F.lit(None).cast("int")))
-    reason = F.when(~well_shaped, "shape").when(bad_field.isNotNull(), "value")
-    return split.select(
+    is_misshapen = ~F.array_size("_fields").eqNullSafe(len(schema))
+    values, bad_field = [], F.when(is_misshapen, F.lit(None).cast("int"))
+    for index, field in enumerate(schema):
+        text = F.get("_fields", index)
+        values.append(F.when(text != "", _typed(text, field.dataType)).alias(field.name))
+        if field.dataType != TEXT:
+            bad_field = bad_field.when((text != "") & ~_fits(text, field.dataType), index + 1)
+
+    return lines.withColumn("_fields", computed_once(_fields(F.col("line")))).select(
         *lines.columns,
         F.struct(*values).alias("record"),
-        reason.alias("reason"),
+        F.when(is_misshapen, "shape").when(bad_field.isNotNull(), "value").alias("reason"),
         bad_field.alias("bad_field"),
     )
 
@@ -77,38 +92,20 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).drop("record")
 
 
-def _lines(
-    new_reader: Callable[[], DataFrameReader | DataStreamReader], folder: str, schema: StructType
-) -> DataFrame:
-    # Only the CSV reader can skip each file's first line while splitting large files. With a
-    # separator that no line contains, it hands over whole lines.
-    filled = new_reader().csv(
-        folder,
-        schema=StructType([StructField(header_of(schema), TEXT)]),
-        header=True,
-        sep="\n\n",
-        quote="",
-        escape="",
-        recursiveFileLookup=True,
-    )
-    # It also drops lines of nothing but blanks, which must be rejected rather than lost.
-    blank = new_reader().text(folder, recursiveFileLookup=True)
-    blank = blank.where(F.col("value").rlike(r"\A[\x00-\x20]++\z"))
-    filled, blank = (
-        part.select(F.col("_metadata.file_path").alias("file_name"), part[0].alias("line"))
-        for part in (filled, blank)
-    )
-    return filled.unionByName(blank)
-
-
 def _fields(line: Column) -> Column:
-    """A line's fields as written; null if its quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    """A line's fields without their outer quotes; null if its quoting is broken."""
+    terminated = F.concat(line, F.lit(","))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED_LINE), quoted
+        terminated.rlike(_WELL_QUOTED_FIELDS),
+        F.regexp_extract_all(terminated, F.lit(_FIELD_CONTENT), 1),
     )
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def _typed(text: Column, kind: DataType) -> Column:
+    return F.replace(text, F.lit('""'), F.lit('"')) if kind == TEXT else text.try_cast(kind)
+
+
+def _fits(text: Column, kind: DataType) -> Column:
+    if kind == MONEY:
+        return text.rlike(_AMOUNT_FORMAT)
+    return text.rlike(_TIME_FORMAT) & text.try_cast(kind).isNotNull()

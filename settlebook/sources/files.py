@@ -9,12 +9,18 @@ from pyspark.sql import SparkSession
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders in `parent` that a Spark write has completed."""
+    """Names of the folders in `parent` that carry the marker of a completed write."""
     file_system, pattern = _resolve(spark, f"{parent}/*/_SUCCESS")
     markers = file_system.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Give a folder that several writes have filled the marker that Spark gives to a single one."""
+    file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")
+    file_system.create(marker).close()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, resolved = _resolve(spark, path)

@@ -3,41 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.sources.csv_feeds import header_of
-from settlebook.sources.schemas import FEEDS
+from settlebook.sources.csv_feeds import CsvFiles
 from settlebook.sources.scratch import scratch_folder
 
-# Reader options for unpacked files: a carriage return inside an archived line is data.
-UNPACKED_FORMAT = {"lineSep": "\n"}
-
-_LINES_PER_FILE = 1_000_000
-
 
 def record_lines(archive: DataFrame, feed: str) -> DataFrame:
     """A feed's archived lines, without headers and empty lines."""
     return archive.where((F.col("feed") == feed) & (F.col("line_no") != 1) & (F.col("line") != ""))
 
 
-def unpack_feed(archive: DataFrame, feed: str) -> str:
-    """Write a feed's CSV files to a scratch folder and return it.
+def unpacked_files(folder: str) -> CsvFiles:
+    """The files to which `record_lines` were written. A carriage return in a line is data."""
+    return CsvFiles(folder, has_header=False, line_end="\n")
+
+
+def unpack_feed(archive: DataFrame, feed: str) -> CsvFiles:
+    """Write a feed's records as CSV files in a scratch folder.
 
-    A very long file is written as several, each with the feed's header, so that no task has to
-    take it whole.
+    Each task writes one file, so a great many small exports become few large ones and no line is
+    shuffled.
     """
     folder = f"{scratch_folder(archive.sparkSession, 'landing')}/{feed}"
-    safe_name = F.left(F.regexp_replace("file_name", "[^A-Za-z0-9._]", "_"), F.lit(200))
-    part = F.floor(F.col("line_no") / _LINES_PER_FILE)
-    records = record_lines(archive, feed).select(
-        F.concat_ws("-", safe_name, part).alias("file"), "line_no", "line"
-    )
-    headers = records.select("file").distinct().withColumn("line", F.lit(header_of(FEEDS[feed])))
-    (
-        records.unionByName(headers, allowMissingColumns=True)
-        .repartition("file")
-        .sortWithinPartitions("file", F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.partitionBy("file")
-        .option("maxRecordsPerFile", 0)
-        .text(folder, **UNPACKED_FORMAT)
-    )
-    return folder
+    record_lines(archive, feed).select("line").write.text(folder)
+    return unpacked_files(folder)

@@ -1,65 +1,73 @@
 """Upserts on plain Parquet, at a cost that follows the batch and not the table.
 
-Each batch is written to a folder of its own, holding the rows it adds and the keys whose
-earlier rows it withdraws. A folder counts once Spark has marked it as complete, and is never
-touched again. So a stopped write leaves the table as it was, and a batch that is offered a
-second time is recognised by its number. A table has one writer at a time.
+Each batch is written to a new folder, holding the rows it adds and the keys whose earlier rows
+it withdraws. A folder counts once it is marked as finished, and is never touched again. So a
+stopped write leaves the table as it was, and a batch that is offered a second time is recognised
+by its number. A table has one writer at a time.
 """
 
+import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from settlebook.operators.skew import balanced_join
-from settlebook.sources.files import finished_folders
+from settlebook.sources.files import finished_folders, mark_finished
 
 _PATCHES_PER_SNAPSHOT = 24
-_MARKERS = ("_batch", "_is_row", "_withdraws")
+# The kinds of folder: only new rows, new rows and withdrawn keys, or the whole table.
+_APPEND, _PATCH, _SNAPSHOT = "append", "patch", "snapshot"
+
+
+class _Folder(NamedTuple):
+    batch: int
+    kind: str
+    path: str
 
 
 class PatchedTable:
-    """A table made of its newest snapshot and the patches since. Null keys equal each other.
+    """A table made of its newest snapshot and the batches since. Null keys equal each other.
 
     Batch numbers must grow. A write without one takes the next.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
         self._spark = spark
         self._path = path
         self._key = list(key)
         self._schema: StructType | None = None
 
     def last_batch(self) -> int | None:
-        """The number of the newest complete batch; None if nothing is stored yet."""
-        return max(map(_batch_of, finished_folders(self._spark, self._path)), default=None)
+        """The number of the newest finished batch; None if nothing is stored yet."""
+        return max((folder.batch for folder in self._folders()), default=None)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows."""
-        self._commit(_marked(rows, is_row=True, withdraws=False), batch)
+        self._commit(_APPEND, rows, None, batch)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows in place of the earlier rows with the same keys."""
-        self._commit(_marked(rows, is_row=True, withdraws=True), batch)
+        self._commit(_PATCH, rows, None, batch)
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
         """Withdraw the earlier rows of `keys` and add `rows`, in one step."""
-        withdrawn = _marked(keys.select(*self._key), is_row=False, withdraws=True)
-        added = _marked(rows, is_row=True, withdraws=False)
-        self._commit(added.unionByName(withdrawn, allowMissingColumns=True), batch)
+        self._commit(_PATCH, rows, keys, batch)
 
     def read(self) -> DataFrame:
         """The rows that no later batch has withdrawn."""
         folders = self._live_folders()
         if not folders:
             raise FileNotFoundError(f"nothing has been stored in {self._path}")
-        rows = self._scan(folders).where("_is_row")
-        if self._key and len(folders) > 1:
+        rows = self._scan_rows([folder.path for folder in folders])
+        patches = [f"{folder.path}/withdrawn" for folder in folders if folder.kind == _PATCH]
+        if patches:
             key = F.struct(*self._key).alias("_key")
             withdrawals = (
-                self._scan(folders[1:])
-                .where("_withdraws")
+                self._spark.read.schema(rows.select(*self._key, "_batch").schema)
+                .parquet(*patches)
                 .groupBy(*self._key)
                 .agg(F.max("_batch").alias("_withdrawn_in"))
                 .select(key, "_withdrawn_in")
@@ -69,56 +77,58 @@ class PatchedTable:
                 .where("_withdrawn_in IS NULL OR _withdrawn_in <= _batch")
                 .select(*rows.columns)
             )
-        return rows.drop(*_MARKERS)
-
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """`read`, or no rows with the columns of `like` if nothing is stored yet."""
-        return like.where(F.lit(False)) if self.last_batch() is None else self.read()
+        return rows.drop("_batch")
 
     def compact(self) -> None:
-        """Fold the patches into a snapshot, so that reading is a plain scan again."""
+        """Fold the batches into a snapshot, so that reading is a plain scan again."""
         folders = self._live_folders()
         if len(folders) > 1:
-            rows = _marked(self.read(), is_row=True, withdraws=False)
-            self._write("snapshot", _batch_of(folders[-1]), rows)
+            self._write(_SNAPSHOT, self.read(), None, folders[-1].batch)
 
     def superseded_folders(self) -> list[str]:
         """Folders that a snapshot has made redundant, for a retention policy to expire."""
-        finished = set(finished_folders(self._spark, self._path))
-        return [f"{self._path}/{name}" for name in sorted(finished - set(self._live_folders()))]
-
-    def _commit(self, patch: DataFrame, batch: int | None) -> None:
-        last = self.last_batch()
-        if batch is None:
-            batch = 0 if last is None else last + 1
-        if last is None or batch > last:
-            self._write("patch", batch, patch)
-        if len(self._live_folders()) > _PATCHES_PER_SNAPSHOT:
-            self.compact()
-
-    def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
-        stamped = rows.withColumn("_batch", F.lit(batch).cast("long"))
-        stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            f"{self._path}/{kind}_{batch}", mode="overwrite"
-        )
+        live = self._live_folders()
+        return [folder.path for folder in self._folders() if folder not in live]
+
+    def _commit(
+        self, kind: str, rows: DataFrame, keys: DataFrame | None, batch: int | None
+    ) -> None:
+        live = self._live_folders()
+        if not live:
+            self._write(_SNAPSHOT, rows, None, batch or 0)
+        elif batch is None or batch > live[-1].batch:
+            self._write(kind, rows, keys, live[-1].batch + 1 if batch is None else batch)
+            if len(live) >= _PATCHES_PER_SNAPSHOT:
+                self.compact()
+
+    def _write(self, kind: str, rows: DataFrame, keys: DataFrame | None, batch: int) -> None:
+        """Store a folder. A patch without `keys` withdraws those of its own rows."""
+        path = f"{self._path}/{batch}_{kind}_{uuid.uuid4().hex}"
+        stamp = F.lit(batch).cast("long").alias("_batch")
+        stamped = rows.select("*", stamp)
+        stamped.write.parquet(f"{path}/rows")
         self._schema = stamped.schema
-
-    def _live_folders(self) -> list[str]:
-        """The newest snapshot, if there is one, and the later patches, oldest first."""
-        names = sorted(finished_folders(self._spark, self._path), key=lambda n: (_batch_of(n), n))
-        snapshots = [i for i, name in enumerate(names) if name.startswith("snapshot")]
-        return names[max(snapshots, default=0) :]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if kind == _PATCH:
+            withdrawn = self._scan_rows([path]) if keys is None else keys
+            withdrawn.select(*self._key, stamp).write.parquet(f"{path}/withdrawn")
+        mark_finished(self._spark, path)
+
+    def _folders(self) -> list[_Folder]:
+        """All finished folders, oldest first."""
+        folders = []
+        for name in finished_folders(self._spark, self._path):
+            batch, kind, _ = name.split("_")
+            folders.append(_Folder(int(batch), kind, f"{self._path}/{name}"))
+        return sorted(folders, key=lambda folder: (folder.batch, folder.kind == _SNAPSHOT))
+
+    def _live_folders(self) -> list[_Folder]:
+        """The newest snapshot and the later batches."""
+        folders = self._folders()
+        snapshots = [i for i, folder in enumerate(folders) if folder.kind == _SNAPSHOT]
+        return folders[max(snapshots, default=0) :]
+
+    def _scan_rows(self, paths: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        rows = reader.parquet(*(f"{self._path}/{name}" for name in folders))
+        rows = reader.parquet(*(f"{path}/rows" for path in paths))
         self._schema = rows.schema
         return rows
-
-
-def _marked(rows: DataFrame, is_row: bool, withdraws: bool) -> DataFrame:
-    return rows.withColumns({"_is_row": F.lit(is_row), "_withdraws": F.lit(withdraws)})
-
-
-def _batch_of(folder: str) -> int:
-    return int(folder.partition("_")[2])

@@ -1,6 +1,6 @@
 """The input tables: `<data_dir>/<name>.parquet`, each a Parquet file or a folder of them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,8 @@ from settlebook.operators.unions import union_all
 from settlebook.sources.schemas import INPUT_TABLES
 
 RAW_TABLE_NAMES = ("raw_charges", "raw_activity", "raw_journal_entries")
+# The most files that a stream takes from a table at once; a longer backlog takes more batches.
+FILES_PER_BATCH = "spark.settlebook.stream.filesPerBatch"
 
 
 class RawTables(NamedTuple):
@@ -46,12 +48,15 @@ def read_raw(spark: SparkSession, data_dir: str) -> RawTables:
     return RawTables(*(read_table(spark, data_dir, name) for name in RAW_TABLE_NAMES))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the files of an input table as they arrive."""
     reader = spark.readStream.schema(INPUT_TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", spark.conf.get(FILES_PER_BATCH, "10000"))
     # A file stream wants a folder or a pattern; as a pattern, the name also finds a single file.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+
+
+def stream_raw(spark: SparkSession, data_dir: str, fixed: Collection[str] = ()) -> RawTables:
+    """Read charges, activity and journal as streams, except for the `fixed` tables."""
+    readers = {name: read_table if name in fixed else stream_table for name in RAW_TABLE_NAMES}
+    return RawTables(*(read(spark, data_dir, name) for name, read in readers.items()))

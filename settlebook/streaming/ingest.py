@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlebook.sources.csv_feeds import accepted_records, parse_lines, rejected_lines, stream_lines
-from settlebook.sources.line_archive import UNPACKED_FORMAT, unpack_feed
-from settlebook.sources.raw import read_table
+from settlebook.sources.csv_feeds import CsvFiles, accepted_records, parse_lines, rejected_lines
+from settlebook.sources.line_archive import record_lines, unpacked_files
+from settlebook.sources.raw import stream_table
 from settlebook.sources.schemas import ACTIVITY
 from settlebook.sources.warehouse import Warehouse
 from settlebook.streaming.runner import LiveTable, first_deliveries, start
 
 
 def ingest_activity_files(
-    folder: str, warehouse: Warehouse, interval: str | None = None, **options
+    files: CsvFiles, warehouse: Warehouse, interval: str | None = None
 ) -> LiveTable:
     """Append new records to `live/activity` and bad lines to `live/activity_rejects`."""
-    parsed = parse_lines(stream_lines(warehouse.spark, folder, ACTIVITY, **options), ACTIVITY)
+    parsed = parse_lines(files.stream_lines(warehouse.spark), ACTIVITY)
     outputs = {
         "activity": first_deliveries(accepted_records(parsed)),
         "activity_rejects": rejected_lines(parsed),
@@ -26,7 +26,16 @@ def ingest_activity_files(
     return LiveTable(lambda: warehouse.read("live/activity", ACTIVITY), queries)
 
 
+def unpack_new_lines(archive: DataFrame, feed: str, warehouse: Warehouse) -> CsvFiles:
+    """Add the lines of a streamed archive to the feed's landing folder, each of them once."""
+    folder = warehouse.path(f"landing/{feed}")
+    writer = record_lines(archive, feed).select("line").writeStream.format("text")
+    start(writer.option("path", folder), f"{feed}_landing", warehouse, None).awaitTermination()
+    return unpacked_files(folder)
+
+
 def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the archived activity files as a stream, dropping redeliveries and bad lines."""
-    folder = unpack_feed(read_table(spark, data_dir, "export_lines"), "activity")
-    return ingest_activity_files(folder, Warehouse.at(spark, out_dir), **UNPACKED_FORMAT).result()
+    warehouse = Warehouse.at(spark, out_dir)
+    files = unpack_new_lines(stream_table(spark, data_dir, "export_lines"), "activity", warehouse)
+    return ingest_activity_files(files, warehouse).result()

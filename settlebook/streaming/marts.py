@@ -2,21 +2,21 @@
 
 A stream-to-stream outer join would have to give up on a missing charge at some watermark. Here
 each batch instead recomputes the charges that it mentions, from its own rows and a stored digest
-of earlier batches. The result is committed first and the digest extended after it, so a batch
-that is computed again never finds itself in the digest and is never counted twice.
+of earlier batches. The digest holds totals per charge, so old events are never read again.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.domain import SUCCEEDED
 from settlebook.functions.dates import month_start
+from settlebook.functions.events import is_subtype
 from settlebook.functions.money import money_sum
 from settlebook.models import alerts
-from settlebook.models.enrichment import classify_activity, orphan_events, succeeded_charges
+from settlebook.models.enrichment import classify_activity, orphan_events
 from settlebook.models.facts import charge_ids_in
 from settlebook.models.monthly import (
+    ORPHAN_COST_COLUMNS,
     report_tallies,
     revenue_terms,
     tally_charges,
@@ -27,55 +27,27 @@ from settlebook.models.staging import CONVERSION_FAILED
 from settlebook.operators.skew import restrict
 from settlebook.operators.unions import union_all
 from settlebook.sources.parallel import run_together
-from settlebook.sources.raw import RAW_TABLE_NAMES, RawTables, read_table, stream_table
+from settlebook.sources.raw import RawTables, stream_raw
 from settlebook.sources.warehouse import Warehouse
-from settlebook.streaming.runner import LiveTable, batch_writer, interleave, rows_from, start
-
-
-class _Digest:
-    """What one batch adds to each of a job's append-only side tables, and what they hold."""
-
-    def __init__(self, warehouse: Warehouse, job: str, **new: DataFrame) -> None:
-        self._spark = warehouse.spark
-        self._new = new
-        self._tables = {name: warehouse.patched(f"digests/{job}/{name}") for name in new}
-
-    def earlier(self, name: str, charge_ids: DataFrame | None = None) -> DataFrame:
-        """The rows of earlier batches, for all charges or the given ones."""
-        rows = self._tables[name].read_or_empty(like=self._new[name])
-        return rows if charge_ids is None else restrict(rows, charge_ids)
-
-    def so_far(self, name: str, charge_ids: DataFrame | None = None) -> DataFrame:
-        """`earlier` and all of this batch's rows."""
-        return self.earlier(name, charge_ids).unionByName(self._new[name])
-
-    def extend(self, batch: int) -> None:
-        """Store this batch's rows."""
-        steps = [partial(table.append, self._new[n], batch) for n, table in self._tables.items()]
-        run_together(self._spark, *steps)
-
-
-def _mentioned(*frames: DataFrame) -> DataFrame:
-    return charge_ids_in(union_all(rows.select("charge_id") for rows in frames))
+from settlebook.streaming.digest import Digest
+from settlebook.streaming.runner import Interleaved, LiveTable, batch_writer, start
 
 
 def maintain_pnl(raw: RawTables, warehouse: Warehouse, interval: str | None = None) -> LiveTable:
     """Keep the charge mart from streams of charges and activity, and a fixed journal."""
     table = warehouse.patched("live/charge_pnl", "charge_id")
+    inputs = Interleaved(_succeeded(raw.charges), raw.activity)
 
     def apply(rows: DataFrame, batch: int) -> None:
-        charges, activity = rows_from(rows, "charges"), rows_from(rows, "activity")
-        digest = _Digest(warehouse, "charge_pnl", charges=charges, totals=event_totals(activity))
-        touched = _mentioned(charges, activity)
-        pnl = pnl_from_totals(
-            digest.so_far("charges", touched),
-            merge_event_totals(digest.so_far("totals", touched)),
-            restrict(raw.journal, touched),
+        charges, activity = inputs.split(rows)
+        digest = Digest.extend(
+            warehouse, "charge_pnl", batch, charges=charges, totals=event_totals(activity)
         )
+        totals = merge_event_totals(digest.so_far("totals"))
+        pnl = pnl_from_totals(digest.so_far("charges"), totals, digest.narrow(raw.journal))
         table.upsert(pnl, batch)
-        digest.extend(batch)
 
-    writer = batch_writer(interleave(charges=raw.charges, activity=raw.activity), apply)
+    writer = batch_writer(inputs.stream, apply)
     return LiveTable(table.read, [start(writer, "charge_pnl", warehouse, interval)])
 
 
@@ -89,26 +61,25 @@ def maintain_monthly(
     """
     table = warehouse.patched("live/revenue_monthly", "recognized_month", "addon_type")
     movements = warehouse.patched("digests/revenue_monthly/movements")
+    orphans = warehouse.patched("digests/revenue_monthly/orphans")
 
     def apply(activity: DataFrame, batch: int) -> None:
-        touched = _mentioned(activity)
-        charges, journal = restrict(raw.charges, touched), restrict(raw.journal, touched)
-        orphans = (
-            orphan_events(charges, activity)
-            .groupBy(month_start("event_at").alias("event_at"), "event_subtype")
-            .agg(money_sum("amount").alias("amount"))
-        )
-        digest = _Digest(
-            warehouse, "revenue_monthly", totals=event_totals(activity), orphans=orphans
+        digest = Digest.extend(warehouse, "revenue_monthly", batch, totals=event_totals(activity))
+        charges, journal = digest.narrow(raw.charges), digest.narrow(raw.journal)
+
+        def booked(totals: DataFrame, sign: int) -> DataFrame:
+            return _movements(pnl_from_totals(charges, merge_event_totals(totals), journal), sign)
+
+        moved = booked(digest.so_far("totals"), +1)
+        if digest.has_past:
+            moved = moved.unionByName(booked(digest.earlier("totals"), -1))
+        run_together(
+            warehouse.spark,
+            lambda: movements.append(moved, batch),
+            lambda: orphans.append(_condensed(orphan_events(charges, activity)), batch),
         )
-        before, after = (
-            pnl_from_totals(charges, merge_event_totals(totals("totals", touched)), journal)
-            for totals in (digest.earlier, digest.so_far)
-        )
-        movements.append(_movements(after, +1).unionByName(_movements(before, -1)), batch)
-        unattributed = unattributed_revenue(digest.so_far("orphans"))
+        unattributed = unattributed_revenue(orphans.read())
         table.upsert(_net_movements(movements.read()).unionByName(unattributed), batch)
-        digest.extend(batch)
 
     writer = batch_writer(raw.activity, apply)
     return LiveTable(table.read, [start(writer, "revenue_monthly", warehouse, interval)])
@@ -131,86 +102,87 @@ def _net_movements(movements: DataFrame) -> DataFrame:
     return report_tallies(tallies)
 
 
+def _condensed(orphans: DataFrame) -> DataFrame:
+    """A few events per month that the monthly mart cannot tell from the given ones."""
+    subtype = F.when(is_subtype(*ORPHAN_COST_COLUMNS), F.col("event_subtype"))
+    return orphans.groupBy(
+        month_start("event_at").alias("event_at"), subtype.alias("event_subtype")
+    ).agg(money_sum("amount").alias("amount"))
+
+
 def maintain_alerts(raw: RawTables, warehouse: Warehouse, interval: str | None = None) -> LiveTable:
     """Keep the open alerts from streams of charges, activity and journal entries."""
     table = warehouse.patched("live/quality_alerts", "charge_id", "alert_type")
+    inputs = Interleaved(_succeeded(raw.charges), raw.activity, raw.journal)
 
     def apply(rows: DataFrame, batch: int) -> None:
-        new = RawTables(*(rows_from(rows, name) for name in RawTables._fields))
-        digest = _Digest(
+        charges, activity, journal = inputs.split(rows)
+        digest = Digest.extend(
             warehouse,
             "quality_alerts",
-            charges=new.charges,
-            journal=new.journal,
-            totals=event_totals(new.activity),
-            unconverted=new.activity.where(CONVERSION_FAILED),
+            batch,
+            charges=charges,
+            journal=journal,
+            totals=event_totals(activity),
+            unconverted=activity.where(CONVERSION_FAILED),
         )
-        table.replace(*_alert_changes(new, digest), batch)
-        digest.extend(batch)
+        table.replace(*_alert_changes(activity, digest), batch)
 
-    writer = batch_writer(interleave(**raw._asdict()), apply)
+    writer = batch_writer(inputs.stream, apply)
     return LiveTable(table.read, [start(writer, "quality_alerts", warehouse, interval)])
 
 
-def _alert_changes(new: RawTables, digest: _Digest) -> tuple[DataFrame, DataFrame]:
+def _alert_changes(activity: DataFrame, digest: Digest) -> tuple[DataFrame, DataFrame]:
     """The alert keys that a batch makes obsolete, and the alerts that it raises or raises anew.
 
     Alerts on earlier events are only revisited when their charge or its entries change, so a
     charge that gets events in every batch does not have them rewritten every time.
     """
-    succeeded = succeeded_charges(new.charges)
-    touched, redescribed = _mentioned(*new), _mentioned(succeeded, new.journal)
-    charges, journal = digest.so_far("charges", touched), digest.so_far("journal", touched)
-    totals = merge_event_totals(digest.so_far("totals", touched))
+    charges, journal = digest.so_far("charges"), digest.so_far("journal")
+    totals = merge_event_totals(digest.so_far("totals"))
+    redescribed = charge_ids_in(digest.added("charges"), digest.added("journal"))
 
     def classified(events: DataFrame) -> DataFrame:
         return classify_activity(RawTables(charges, events, journal))
 
     raised = [
-        alerts.event_alerts(classified(new.activity)),
-        alerts.event_alerts(
-            classified(digest.earlier("unconverted", redescribed)), [alerts.CURRENCY]
-        ),
-        alerts.journal_alerts(restrict(charges, redescribed), journal),
+        alerts.event_alerts(classified(activity)),
+        alerts.journal_alerts(charges, journal),
         alerts.pnl_alerts(pnl_from_totals(charges, totals, journal)),
     ]
-    obsolete = {
-        alerts.ORPHAN: _mentioned(succeeded),
-        alerts.CURRENCY: redescribed,
-        alerts.MISSING_JOURNAL: redescribed,
-        alerts.MULTI_ADDON: touched,
-        alerts.PENDING: touched,
-    }
+    obsolete = {alerts.ORPHAN: charge_ids_in(digest.added("charges")), alerts.CURRENCY: redescribed}
+    if digest.has_past:
+        revisited = restrict(digest.earlier("unconverted"), redescribed)
+        raised.append(alerts.event_alerts(classified(revisited), [alerts.CURRENCY]))
+        for rule in (alerts.MISSING_JOURNAL, alerts.MULTI_ADDON, alerts.PENDING):
+            obsolete[rule] = digest.touched
     keys = (ids.withColumn("alert_type", F.lit(rule.alert_type)) for rule, ids in obsolete.items())
     return union_all(keys), union_all(raised)
 
 
-def _inputs(spark: SparkSession, data_dir: str, *streamed: str) -> RawTables:
-    return RawTables(
-        *(
-            (stream_table if name in streamed else read_table)(spark, data_dir, name)
-            for name in RAW_TABLE_NAMES
-        )
-    )
+def _succeeded(charges: DataFrame) -> DataFrame:
+    return charges.where(F.col("charge_status") == SUCCEEDED)
 
 
-def stream_charge_pnl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_charge_pnl(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the charge mart current while charges and their events arrive, weeks apart."""
-    raw = _inputs(spark, data_dir, "raw_charges", "raw_activity")
-    return maintain_pnl(raw, Warehouse.at(spark, out_dir)).result()
+    raw = stream_raw(spark, data_dir, fixed=["raw_journal_entries"])
+    return maintain_pnl(raw, Warehouse.at(spark, out_dir), interval).result()
 
 
 def stream_revenue_monthly(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep monthly revenue live, moving charges from in-flight to settled as transfers land."""
-    raw = _inputs(spark, data_dir, "raw_activity")
-    return maintain_monthly(raw, Warehouse.at(spark, out_dir)).result()
+    raw = stream_raw(spark, data_dir, fixed=["raw_charges", "raw_journal_entries"])
+    return maintain_monthly(raw, Warehouse.at(spark, out_dir), interval).result()
 
 
 def stream_quality_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the open alerts, withdrawing each when its charge, entry or transfer arrives."""
-    raw = _inputs(spark, data_dir, *RAW_TABLE_NAMES)
-    return maintain_alerts(raw, Warehouse.at(spark, out_dir)).result()
+    raw = stream_raw(spark, data_dir)
+    return maintain_alerts(raw, Warehouse.at(spark, out_dir), interval).result()

@@ -91,29 +91,30 @@ def watch_settlements(
 
 
 def stream_daily_cash_flow(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Total the money that moves each day by revenue category, on a cash basis."""
     activity = stream_table(spark, data_dir, "raw_activity")
-    return watch_cash_flow(activity, Warehouse.at(spark, out_dir)).result()
+    return watch_cash_flow(activity, Warehouse.at(spark, out_dir), interval).result()
 
 
 def stream_load_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Monitor the activity feed's volume, late rows and faults over sliding days."""
     activity = stream_table(spark, data_dir, "raw_activity")
-    return watch_loads(activity, Warehouse.at(spark, out_dir)).result()
+    return watch_loads(activity, Warehouse.at(spark, out_dir), interval).result()
 
 
 def stream_overdue_settlements(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    interval: str | None = None,
     as_of: datetime = datetime(2026, 1, 1),
 ) -> DataFrame:
     """List the succeeded charges whose transfer to the tenant did not land within seven days."""
     charges = stream_table(spark, data_dir, "raw_charges")
     activity = stream_table(spark, data_dir, "raw_activity")
-    watched = watch_settlements(charges, activity, Warehouse.at(spark, out_dir)).result()
+    watched = watch_settlements(charges, activity, Warehouse.at(spark, out_dir), interval).result()
     return watched.where(F.col("due_at") < timestamp(as_of))

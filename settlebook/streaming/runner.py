@@ -1,8 +1,9 @@
 """Starting streams so that they can be stopped at any point and resumed from a checkpoint."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -72,19 +73,32 @@ def batch_writer(stream: DataFrame, apply: Callable[[DataFrame, int], None]) ->
     return stream.writeStream.outputMode("update").foreachBatch(apply_once_read)
 
 
-def interleave(**streams: DataFrame) -> DataFrame:
+class Interleaved:
     """Several streams as one, so that they advance under a single checkpoint."""
-    wrapped = (rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
-    return union_all(wrapped, fill_missing=True)
 
+    def __init__(self, *streams: DataFrame) -> None:
+        self._columns = [stream.columns for stream in streams]
+        tagged = (stream.withColumn("_source", F.lit(i)) for i, stream in enumerate(streams))
+        self.stream = union_all(tagged, fill_missing=True)
 
-def rows_from(batch: DataFrame, name: str) -> DataFrame:
-    """The rows that one of the interleaved streams gave to a batch."""
-    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+    def split(self, batch: DataFrame) -> list[DataFrame]:
+        """The rows that each of the streams gave to a batch."""
+        return [
+            batch.where(F.col("_source") == i).select(*columns)
+            for i, columns in enumerate(self._columns)
+        ]
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Drop the rows that were seen before, in whichever batch."""
+
+    # A stream's `dropDuplicates` has no step before its shuffle, so without this one a flood of
+    # copies would all travel to the same task.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
     # The state store compares bytes; adding zero makes -0.0 and 0.0 the same amount.
     amounts = {f.name: F.col(f.name) + 0.0 for f in stream.schema if f.dataType == MONEY}
-    return stream.withColumns(amounts).dropDuplicates()
+    return stream.withColumns(amounts).mapInArrow(thin_out, stream.schema).dropDuplicates()
