@@ -66,14 +66,16 @@ PENDING = AlertRule(
     "NOT is_settled",
     "The tenant has not been paid out, so the net revenue of this charge is still too high.",
 )
+EVENT_RULES = (ORPHAN, CURRENCY)
+PNL_RULES = (MULTI_ADDON, PENDING)
 
 
-def event_alerts(events: DataFrame, rules: Sequence[AlertRule] = (ORPHAN, CURRENCY)) -> DataFrame:
+def event_alerts(events: DataFrame, rules: Sequence[AlertRule] = EVENT_RULES) -> DataFrame:
     """Alerts on classified events or ledger rows."""
     return _raise(events, rules)
 
 
-def pnl_alerts(pnl: DataFrame, rules: Sequence[AlertRule] = (MULTI_ADDON, PENDING)) -> DataFrame:
+def pnl_alerts(pnl: DataFrame, rules: Sequence[AlertRule] = PNL_RULES) -> DataFrame:
     """Alerts on rows of the charge mart, which only has charges with events."""
     return _raise(_as_subject(pnl, "gross_charge_amount"), rules)
 

@@ -6,7 +6,8 @@ The select lists are SQL so that the DataFrames and the catalog views share one
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.domain import CAPTURE
-from settlebook.sources.raw import read_table
+from settlebook.functions.events import in_utc
+from settlebook.sources.raw import RawTables, read_table
 from settlebook.sources.schemas import ACTIVITY, CHARGES, JOURNAL
 
 # The stored direction is unreliable, so it is derived: only captures bring money in.
@@ -39,6 +40,11 @@ def clean_journal(journal: DataFrame) -> DataFrame:
     return journal.selectExpr(*JOURNAL_COLUMNS)
 
 
+def with_events_in_utc(raw: RawTables) -> RawTables:
+    """The raw tables on one clock, for marts that should not compare EST with UTC as stored."""
+    return raw._replace(activity=raw.activity.withColumn("event_at", in_utc("event_at")))
+
+
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
     """Make `rows` available to the session's SQL under `name`."""
     rows.createOrReplaceTempView(name)

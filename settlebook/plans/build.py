@@ -1,24 +1,20 @@
 """The full rebuild. Every step replaces its output, so a stopped run is simply started again."""
 
 import logging
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.functions.money import money_total
-from settlebook.models.alerts import collect_alerts, store_alerts
-from settlebook.models.ledger import build_ledger, store_ledger
-from settlebook.models.monthly import in_report_order, store_monthly, summarize_months
-from settlebook.models.pnl import build_pnl, store_pnl
+from settlebook.models.marts import Marts, build_marts
+from settlebook.models.monthly import in_report_order
 from settlebook.operators.unions import union_all
 from settlebook.plans.catalog import publish_catalog
-from settlebook.plans.load import load_archived_feed, load_feed
+from settlebook.plans.load import load_archived_feed, load_files
 from settlebook.quality.suites import check_models, check_raw_tables
-from settlebook.sources.csv_feeds import CsvFiles
 from settlebook.sources.parallel import run_together
-from settlebook.sources.raw import RawTables, read_raw
+from settlebook.sources.raw import read_raw
 from settlebook.sources.schemas import FEEDS
 from settlebook.sources.warehouse import Warehouse
 
@@ -35,22 +31,7 @@ _CONTROL_COLUMNS = {
 _THROWAWAY_PREFIX = "scratch_"
 
 
-def build_marts(raw: RawTables, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace the four marts; the monthly and alert marts are built from the stored other two."""
-    ledger, pnl = run_together(
-        warehouse.spark,
-        lambda: store_ledger(build_ledger(raw), warehouse),
-        lambda: store_pnl(build_pnl(raw), warehouse),
-    )
-    monthly, alerts = run_together(
-        warehouse.spark,
-        lambda: store_monthly(summarize_months(pnl, ledger.where("is_orphan_activity")), warehouse),
-        lambda: store_alerts(collect_alerts(raw, ledger, pnl), warehouse),
-    )
-    return dict(zip(_CONTROL_COLUMNS, (ledger, pnl, monthly, alerts)))
-
-
-def control_totals(marts: Mapping[str, DataFrame]) -> DataFrame:
+def control_totals(marts: Marts) -> DataFrame:
     """Each mart's row count and money total, to tie one build to another."""
     return union_all(
         rows.agg(
@@ -58,25 +39,17 @@ def control_totals(marts: Mapping[str, DataFrame]) -> DataFrame:
             F.count("*").alias("row_count"),
             money_total(_CONTROL_COLUMNS[name]).alias("control_total"),
         )
-        for name, rows in marts.items()
+        for name, rows in marts._asdict().items()
     )
 
 
-def run_from_files(
-    files: Mapping[str, CsvFiles], warehouse: Warehouse, prefix: str = ""
-) -> DataFrame:
-    """Load each feed's CSV files, build and test the marts, and return monthly revenue."""
-    run_together(warehouse.spark, *(partial(load_feed, f, files[f], warehouse) for f in FEEDS))
-    return _build_and_test(warehouse, prefix)
-
-
 def _build_and_test(warehouse: Warehouse, prefix: str) -> DataFrame:
     """Build on the warehouse's own raw layer. Failed tests are stored and logged, not raised."""
     spark, data_dir = warehouse.spark, warehouse.path("raw")
     raw = read_raw(spark, data_dir)
     marts = build_marts(raw, warehouse)
     publish_catalog(data_dir, warehouse, prefix)
-    on_models = check_models(raw, marts["ledger_events"], marts["charge_pnl"])
+    on_models = check_models(raw, marts.ledger_events, marts.charge_pnl)
     reports = run_together(
         spark,
         lambda: warehouse.replace("tests/raw_table_tests", check_raw_tables(raw)),
@@ -85,7 +58,7 @@ def _build_and_test(warehouse: Warehouse, prefix: str) -> DataFrame:
     failed = union_all(report.select("status") for report in reports).where("status = 'fail'")
     if count := failed.count():
         logger.warning("%d declared tests failed; see %s", count, warehouse.path("tests"))
-    return in_report_order(marts["revenue_monthly"])
+    return in_report_order(marts.revenue_monthly)
 
 
 def build_all_marts(
@@ -98,6 +71,14 @@ def build_all_marts(
     return control_totals(marts)
 
 
+def run_from_files(
+    spark: SparkSession, charges: str, activity: str, journal: str, out_dir: str, prefix: str = ""
+) -> DataFrame:
+    """Load the three feeds' CSV files, build and test the marts, and return monthly revenue."""
+    load_files(spark, charges, activity, journal, out_dir)
+    return _build_and_test(Warehouse.at(spark, out_dir), prefix)
+
+
 def files_to_monthly_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, prefix: str = ""
 ) -> DataFrame:

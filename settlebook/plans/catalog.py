@@ -6,7 +6,7 @@ staging and intermediate models are views, which are recomputed on every read.
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from settlebook.domain import SUCCEEDED
@@ -35,6 +35,14 @@ def publish_catalog(data_dir: str, warehouse: Warehouse, prefix: str = "") -> No
         _register(spark, f"{databases['marts']}.{name}", warehouse.path(f"marts/{name}"), schema)
 
 
+def query_catalog(
+    spark: SparkSession, query: str, data_dir: str, out_dir: str, prefix: str = ""
+) -> DataFrame:
+    """Run SQL on the raw tables, the views and the marts stored in `out_dir`."""
+    publish_catalog(data_dir, Warehouse.at(spark, out_dir), prefix)
+    return spark.sql(query)
+
+
 def _views(databases: Mapping[str, str]) -> dict[str, str]:
     """The view definitions, each after those that it reads."""
     raw, staged, intermediate = (databases[layer] for layer in LAYERS[:3])

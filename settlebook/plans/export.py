@@ -1,13 +1,12 @@
 """Handing the marts to Finance as CSV files, with a manifest of what reads back from them."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.models.marts import Marts, build_marts
 from settlebook.operators.unions import union_all
-from settlebook.plans.build import build_marts
 from settlebook.sources.csv_export import read_csv, write_csv
 from settlebook.sources.parallel import run_together
 from settlebook.sources.raw import read_raw
@@ -15,11 +14,11 @@ from settlebook.sources.schemas import MARTS, TEXT
 from settlebook.sources.warehouse import Warehouse
 
 
-def export_marts(marts: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+def export_marts(marts: Marts, warehouse: Warehouse) -> DataFrame:
     """Write one folder per mart under `export`, then count what the files hold, per column."""
     spark = warehouse.spark
-    folders = {name: warehouse.path(f"export/{name}") for name in marts}
-    run_together(spark, *(partial(write_csv, marts[name], folders[name]) for name in marts))
+    folders = {name: warehouse.path(f"export/{name}") for name in Marts._fields}
+    run_together(spark, *(partial(write_csv, *job) for job in zip(marts, folders.values())))
     return union_all(
         _manifest(name, read_csv(spark, folder, MARTS[name])) for name, folder in folders.items()
     )

@@ -1,6 +1,9 @@
 """Loading the CSV feeds into typed raw tables, with a quarantine for the lines that do not fit."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from settlebook.operators.unions import union_all
 from settlebook.sources.csv_feeds import CsvFiles, accepted_records, parse_lines, rejected_lines
@@ -13,6 +16,10 @@ from settlebook.sources.warehouse import Warehouse
 _RAW_TABLES = dict(zip(FEEDS, RAW_TABLE_NAMES))
 
 
+def _quarantine_of(feed: str) -> str:
+    return f"quarantine/{feed}_lines"
+
+
 def load_feed(feed: str, files: CsvFiles, warehouse: Warehouse) -> DataFrame:
     """Replace a feed's raw table and its quarantine with the contents of the CSV files.
 
@@ -22,11 +29,28 @@ def load_feed(feed: str, files: CsvFiles, warehouse: Warehouse) -> DataFrame:
     table, _ = run_together(
         warehouse.spark,
         lambda: warehouse.replace(table_path("raw", _RAW_TABLES[feed]), accepted_records(parsed)),
-        lambda: warehouse.replace(f"quarantine/{feed}_lines", rejected_lines(parsed)),
+        lambda: warehouse.replace(_quarantine_of(feed), rejected_lines(parsed)),
     )
     return table
 
 
+def load_files(
+    spark: SparkSession, charges: str, activity: str, journal: str, out_dir: str
+) -> DataFrame:
+    """Load the three feeds' CSV files or folders into `<out_dir>/raw`, and count their lines."""
+    warehouse = Warehouse.at(spark, out_dir)
+
+    def load(feed: str, path: str) -> DataFrame:
+        accepted = load_feed(feed, CsvFiles(path), warehouse)
+        rejected = spark.read.parquet(warehouse.path(_quarantine_of(feed)))
+        return accepted.agg(F.lit(feed).alias("feed"), F.count("*").alias("accepted_count")).select(
+            "*", rejected.agg(F.count("*")).scalar().alias("rejected_count")
+        )
+
+    paths = {"charges": charges, "activity": activity, "journal": journal}
+    return union_all(run_together(spark, *(partial(load, *feed) for feed in paths.items())))
+
+
 def load_archived_feed(feed: str, data_dir: str, warehouse: Warehouse) -> DataFrame:
     """`load_feed` for the files that are archived in the `export_lines` table."""
     files = unpack_feed(read_table(warehouse.spark, data_dir, "export_lines"), feed)
@@ -41,6 +65,24 @@ def validate_archive(archive: DataFrame) -> DataFrame:
     )
 
 
+def summarize_files(archive: DataFrame, feed: str) -> DataFrame:
+    """Per archived file of a feed, its header's soundness and what would become of its lines."""
+    is_header, line = F.col("line_no") == 1, F.col("line")
+    is_record = ~is_header & (line != "")
+    names_columns = F.replace(line, F.lit('"')) == ",".join(FEEDS[feed].names)
+    return (
+        parse_lines(archive.where(F.col("feed") == feed), FEEDS[feed])
+        .groupBy("feed", "file_name")
+        .agg(
+            F.bool_or(is_header & names_columns).alias("has_declared_header"),
+            F.count("*").alias("line_count"),
+            F.count_if(~is_header & ~is_record).alias("empty_count"),
+            F.count_if(is_record & F.col("reason").isNull()).alias("accepted_count"),
+            F.count_if(is_record & F.col("reason").isNotNull()).alias("rejected_count"),
+        )
+    )
+
+
 def load_charges_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the archived charge files into the raw charges table and return it."""
     return load_archived_feed("charges", data_dir, Warehouse.at(spark, out_dir))
@@ -59,3 +101,9 @@ def load_journal_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every archived line that cannot be loaded, and why, without loading anything."""
     return validate_archive(read_table(spark, data_dir, "export_lines"))
+
+
+def csv_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every line of each archived file, to find garbled files and changed headers."""
+    archive = read_table(spark, data_dir, "export_lines")
+    return union_all(summarize_files(archive, feed) for feed in FEEDS)

@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.models.enrichment import classify_activity, enrich_charges
-from settlebook.models.ledger import build_ledger, store_ledger
-from settlebook.models.pnl import build_pnl, store_pnl
+from settlebook.models.marts import build_detail_marts
 from settlebook.models.staging import clean_activity, clean_charges, clean_journal
 from settlebook.operators.unions import union_all
 from settlebook.quality.declared import MODEL_TESTS, NOT_NULL, RAW_TESTS, UNIQUE, ColumnTest
-from settlebook.sources.parallel import run_together
 from settlebook.sources.raw import RawTables, read_raw
 from settlebook.sources.warehouse import Warehouse
 
@@ -94,10 +92,6 @@ def model_tests(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Test the views and the marts stored in `out_dir`, or else a fresh build of them."""
     raw, warehouse = read_raw(spark, data_dir), Warehouse.at(spark, out_dir)
     if not out_dir:
-        run_together(
-            spark,
-            lambda: store_ledger(build_ledger(raw), warehouse),
-            lambda: store_pnl(build_pnl(raw), warehouse),
-        )
+        build_detail_marts(raw, warehouse)
     ledger, pnl = warehouse.read_mart("ledger_events"), warehouse.read_mart("charge_pnl")
     return check_models(raw, ledger, pnl)

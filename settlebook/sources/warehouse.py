@@ -1,5 +1,6 @@
 """The output location of the jobs: one folder per layer, one Parquet table per folder in it."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from settlebook.sources.patched_table import PatchedTable
 from settlebook.sources.schemas import MARTS
 from settlebook.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -32,6 +35,7 @@ class Warehouse:
         rows.write.option("partitionOverwriteMode", "static").parquet(
             self.path(table), mode="overwrite", partitionBy=partition_by
         )
+        logger.info("stored %s", self.path(table))
         return self.read(table, rows.schema)
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> None:

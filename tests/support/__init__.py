@@ -1 +1,5 @@
 """Builders and assertions that the tests share."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")

@@ -114,7 +114,9 @@ def land(data_dir: str, **tables: Sequence[dict]) -> str:
         if name in given or not folder.exists():
             folder.mkdir(parents=True, exist_ok=True)
             rows = pa.Table.from_pylist(list(given.get(name, ())), to_arrow_schema(schema))
-            pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+            # Spark ignores hidden files, so a running stream never sees half of one.
+            pq.write_table(rows, folder / ".landing")
+            (folder / ".landing").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
     return data_dir
 
 
