@@ -25,6 +25,11 @@ def dollars(amount_cents: ColumnOrName) -> Column:
     return as_column(amount_cents) / 100.0
 
 
+def as_decimal(amount: ColumnOrName) -> Column:
+    """Dollars as a decimal with two places."""
+    return as_column(amount).cast("decimal(18,2)")
+
+
 def zero_if_null(value: ColumnOrName) -> Column:
     """A number, with null as 0."""
     return F.coalesce(as_column(value), F.lit(0))

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from settlebook.functions.dates import month_from_number, month_number_of, timestamp
 from settlebook.functions.money import money_total
 from settlebook.models.enrichment import succeeded_charges
+from settlebook.models.facts import charge_ids_in
 from settlebook.models.ledger import LEDGER_TABLE, build_ledger, in_month_files, store_ledger
 from settlebook.operators.skew import restrict
+from settlebook.sources.parallel import run_together
 from settlebook.sources.patched_table import PatchedTable
 from settlebook.sources.raw import RawTables, read_raw
 from settlebook.sources.scratch import materialize
@@ -48,15 +50,16 @@ def advance_ledger(ledger: PatchedTable, raw: RawTables, until: datetime) -> Non
         return
 
     new = landed_between(raw, since, until)
-    with_events = materialize(new.activity.select("charge_id").distinct())
-    succeeded = materialize(succeeded_charges(new.charges).select("charge_id").distinct())
-    earlier_events = landed_between(raw, datetime.min, since).activity
-    of_new_events = RawTables(
-        restrict(known.charges, with_events), new.activity, restrict(raw.journal, with_events)
-    )
-    of_new_charges = RawTables(
-        new.charges, restrict(earlier_events, succeeded), restrict(raw.journal, succeeded)
+    new_charges = succeeded_charges(new.charges)
+    touched, succeeded = run_together(
+        new_charges.sparkSession,
+        lambda: materialize(charge_ids_in(new_charges, new.activity)),
+        lambda: materialize(charge_ids_in(new_charges)),
     )
+    journal = restrict(raw.journal, touched)
+    earlier_events = landed_between(raw, datetime.min, since).activity
+    of_new_events = RawTables(restrict(known.charges, touched), new.activity, journal)
+    of_new_charges = RawTables(new.charges, restrict(earlier_events, succeeded), journal)
     ledger.replace(
         succeeded.withColumn("is_orphan_activity", F.lit(True)),
         build_ledger(of_new_events).unionByName(build_ledger(of_new_charges)),
@@ -69,7 +72,7 @@ def backfill_month(raw: RawTables, warehouse: Warehouse, month: date) -> None:
     number = month_number_of(month)
     start, end = month_from_number(F.lit(number)), month_from_number(F.lit(number + 1))
     events = raw.activity.where((F.col("event_at") >= start) & (F.col("event_at") < end))
-    charge_ids = materialize(events.select("charge_id").distinct())
+    charge_ids = materialize(charge_ids_in(events))
     rows = build_ledger(
         RawTables(restrict(raw.charges, charge_ids), events, restrict(raw.journal, charge_ids))
     )

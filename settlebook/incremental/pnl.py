@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from settlebook.functions.text import first_label, label_list
 from settlebook.incremental.merges import latest_changes
 from settlebook.models.facts import charge_ids_in
-from settlebook.models.pnl import build_pnl
+from settlebook.models.pnl import build_pnl, event_totals, pnl_from_totals
 from settlebook.operators.skew import balanced_join, restrict
 from settlebook.operators.unions import union_all
 from settlebook.sources.patched_table import PatchedTable
@@ -40,21 +40,35 @@ def touched_charges(journal: DataFrame, feeds: ChangeFeeds) -> DataFrame:
     return charge_ids_in(*feeds, former)
 
 
-def apply_changes(raw: RawTables, feeds: ChangeFeeds) -> RawTables:
-    """The raw tables in which every changed charge or entry gives way to its latest change."""
+class _PnlInputs(NamedTuple):
+    """What the mart's rows for some charges are computed from."""
+
+    charges: DataFrame
+    totals: DataFrame
+    journal: DataFrame
+
+
+def _inputs_of(raw: RawTables, charge_ids: DataFrame) -> _PnlInputs:
+    # Spark moves the semi-join ahead of the totals if the ids are few enough to broadcast.
+    totals = event_totals(raw.activity).join(charge_ids, "charge_id", "left_semi")
+    return _PnlInputs(restrict(raw.charges, charge_ids), totals, restrict(raw.journal, charge_ids))
+
+
+def _changed(inputs: _PnlInputs, feeds: ChangeFeeds) -> _PnlInputs:
+    """The inputs in which every changed charge or entry gives way to its latest change."""
 
     def unchanged(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
         return balanced_join(rows, changes.select(key).distinct(), key, "left_anti")
 
     charges = [
-        unchanged(raw.charges, feeds.charges, "charge_id"),
+        unchanged(inputs.charges, feeds.charges, "charge_id"),
         latest_changes(feeds.charges, "charge_id"),
     ]
     entries = [
-        unchanged(raw.journal, feeds.journal, "journalentry_id"),
+        unchanged(inputs.journal, feeds.journal, "journalentry_id"),
         latest_changes(feeds.journal, "journalentry_id").where(F.col("change_type") != "delete"),
     ]
-    return raw._replace(
+    return inputs._replace(
         charges=union_all(rows.select(*CHARGES.names) for rows in charges),
         journal=union_all(rows.select(*JOURNAL.names) for rows in entries),
     )
@@ -63,7 +77,14 @@ def apply_changes(raw: RawTables, feeds: ChangeFeeds) -> RawTables:
 def refresh_pnl(table: PatchedTable, raw: RawTables, feeds: ChangeFeeds) -> None:
     """Recompute the touched charges and put them in place of their stored rows."""
     touched = materialize(touched_charges(raw.journal, feeds))
-    table.replace(touched, build_pnl(apply_changes(_rows_of(raw, touched), feeds)))
+    table.replace(touched, pnl_from_totals(*_changed(_inputs_of(raw, touched), feeds)))
+
+
+def preview_refresh(raw: RawTables, feeds: ChangeFeeds) -> DataFrame:
+    """How the touched charges' rows differ before and after a refresh; no other row can."""
+    inputs = _inputs_of(raw, materialize(touched_charges(raw.journal, feeds)))
+    inputs = inputs._replace(totals=materialize(inputs.totals))
+    return compare_pnl(pnl_from_totals(*inputs), pnl_from_totals(*_changed(inputs, feeds)))
 
 
 def compare_pnl(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -93,10 +114,6 @@ def compare_pnl(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _rows_of(raw: RawTables, charge_ids: DataFrame) -> RawTables:
-    return RawTables(*(restrict(rows, charge_ids) for rows in raw))
-
-
 def incremental_charge_pnl(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -111,6 +128,4 @@ def incremental_charge_pnl(
 
 def charge_pnl_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which charges the change feeds would add, remove or change, before publishing."""
-    raw, feeds = read_raw(spark, data_dir), read_change_feeds(spark, data_dir)
-    touched = _rows_of(raw, materialize(touched_charges(raw.journal, feeds)))
-    return compare_pnl(build_pnl(touched), build_pnl(apply_changes(touched, feeds)))
+    return preview_refresh(read_raw(spark, data_dir), read_change_feeds(spark, data_dir))

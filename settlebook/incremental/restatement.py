@@ -4,7 +4,7 @@ A month closes five days into the next. Instead of rebuilding the marts once per
 is tagged with the first month whose close it made, and all closes are computed in one pass.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.domain import SUCCEEDED
@@ -43,7 +43,7 @@ def compare_closes(closed: DataFrame, current: DataFrame) -> DataFrame:
         current.withColumn("side", F.lit("current"))
     )
 
-    def figure(side: str, column: str):
+    def figure(side: str, column: str) -> Column:
         return F.sum(cents_or_zero(F.when(F.col("side") == side, F.col(column))))
 
     was_settled, settled = (figure(s, "net_revenue_settled") for s in ("closed", "current"))

@@ -49,8 +49,8 @@ def segment_tenants(tenant_months: DataFrame, segment_count: int) -> DataFrame:
     if not scaled:
         return tenants.withColumn("segment", F.lit(0))
     points = tenants.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segment_count, predictionCol="segment", maxIter=60, seed=1).fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=segment_count, predictionCol="segment", maxIter=60, tol=0.01, seed=1)
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def tenant_segments(spark: SparkSession, data_dir: str, segment_count: int = 5) -> DataFrame:

@@ -24,7 +24,6 @@ from settlebook.sources.scratch import materialize
 
 _EXPECTED = "expected_transfer_amount"
 _LEAST_PEERS = 3
-_SKETCH_ACCURACY = 100
 
 
 class _Peers(NamedTuple):
@@ -91,7 +90,7 @@ def predict_transfers(raw: RawTables, cutoff: date) -> DataFrame:
 
 
 def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5, _SKETCH_ACCURACY)
+    return F.percentile_approx(value, 0.5)
 
 
 def _typical_ratio(basis: str) -> Column:

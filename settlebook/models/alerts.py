@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from settlebook.models.enrichment import classify_activity, enrich_charges
 from settlebook.models.pnl import build_pnl
+from settlebook.operators.skew import scattering_salt
 from settlebook.operators.unions import union_all
 from settlebook.sources.raw import RawTables, read_raw
 from settlebook.sources.schemas import MARTS
@@ -102,8 +103,9 @@ def build_alerts(raw: RawTables) -> DataFrame:
 
 def in_triage_order(alerts: DataFrame) -> DataFrame:
     """Warnings first, then by alert type and event time, with nulls last."""
-    is_warning = F.col("severity") == "warning"
-    return alerts.orderBy(is_warning.desc(), "alert_type", F.asc_nulls_last("event_at"))
+    order = [F.col("severity") != "warning", "alert_type", F.asc_nulls_last("event_at")]
+    # A sort cannot divide tied rows among its tasks, and undated or repeated alerts all tie.
+    return alerts.orderBy(*order, scattering_salt(alerts.sparkSession))
 
 
 def store_alerts(alerts: DataFrame, warehouse: Warehouse) -> DataFrame:

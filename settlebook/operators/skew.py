@@ -17,6 +17,7 @@ from settlebook.operators.sizing import (
     shuffle_partitions,
     will_be_broadcast,
 )
+from settlebook.sources.scratch import materialize
 
 # Only the heaviest keys are salted. Any other holds under 1/2000 of the rows and joins as usual.
 _MOST_HOT_KEYS = 2000
@@ -79,8 +80,12 @@ def balanced_join(
 
 
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of `keys` in all of its columns."""
-    return balanced_join(rows, keys, keys.columns, "left_semi").select(*rows.columns)
+    """The rows that match a row of `keys` in all of its columns, in a form that is cheap to reuse.
+
+    Few keys merely filter the scan. Many take a shuffle, whose result is stored.
+    """
+    matching = balanced_join(rows, keys, keys.columns, "left_semi").select(*rows.columns)
+    return matching if will_be_broadcast(keys) else materialize(matching)
 
 
 def scattering_salt(spark: SparkSession) -> Column:

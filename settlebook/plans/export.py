@@ -2,15 +2,16 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.functions.money import as_decimal
 from settlebook.models.marts import Marts, build_marts
 from settlebook.operators.unions import union_all
 from settlebook.sources.csv_export import read_csv, write_csv
 from settlebook.sources.parallel import run_together
 from settlebook.sources.raw import read_raw
-from settlebook.sources.schemas import MARTS, TEXT
+from settlebook.sources.schemas import MARTS, RATE_COLUMNS, TEXT
 from settlebook.sources.warehouse import Warehouse
 
 
@@ -18,14 +19,24 @@ def export_marts(marts: Marts, warehouse: Warehouse) -> DataFrame:
     """Write one folder per mart under `export`, then count what the files hold, per column."""
     spark = warehouse.spark
     folders = {name: warehouse.path(f"export/{name}") for name in Marts._fields}
-    run_together(spark, *(partial(write_csv, *job) for job in zip(marts, folders.values())))
+    writes = [
+        partial(write_csv, _with_plain_amounts(rows), folders[name])
+        for name, rows in marts._asdict().items()
+    ]
+    run_together(spark, *writes)
     return union_all(
         _manifest(name, read_csv(spark, folder, MARTS[name])) for name, folder in folders.items()
     )
 
 
+def _with_plain_amounts(rows: DataFrame) -> DataFrame:
+    """Money with two decimals; as a double, ten million would be written as 1.0E7."""
+    amounts = [name for name, kind in rows.dtypes if kind == "double" and name not in RATE_COLUMNS]
+    return rows.withColumns({name: as_decimal(name) for name in amounts})
+
+
 def _manifest(mart: str, rows: DataFrame) -> DataFrame:
-    def describe(number: int, name: str, is_text: bool):
+    def describe(number: int, name: str, is_text: bool) -> Column:
         return F.struct(
             F.lit(mart).alias("mart"),
             F.lit(name).alias("column_name"),

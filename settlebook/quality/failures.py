@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.functions.text import label_list
-from settlebook.operators.skew import balanced_join, restrict
+from settlebook.operators.skew import balanced_join
 from settlebook.operators.unions import union_all
 from settlebook.quality.declared import (
     ACCEPTED_VALUES,
@@ -25,7 +25,7 @@ def repeated_keys(table_name: str, rows: DataFrame) -> DataFrame:
     """Keys that recur. One version means a harmless redelivery; more mean a conflict."""
     key = record_key(table_name)
     # Finding the few repeated keys first spares the shuffle of every whole row.
-    repeats = restrict(rows.drop("loaded_at"), _recurring(rows, key))
+    repeats = balanced_join(rows.drop("loaded_at"), _recurring(rows, key), key, "left_semi")
     return (
         repeats.groupBy(*repeats.columns)
         .count()

@@ -27,13 +27,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(resolved).toString()
 
 
-def new_transient_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a uniquely named folder in `parent` that goes away when the application ends."""
-    path = f"{parent}/settlebook-{label}-{uuid.uuid4().hex}"
-    file_system, resolved = _resolve(spark, path)
-    file_system.mkdirs(resolved)
-    file_system.deleteOnExit(resolved)
-    return path
+class TransientFolder:
+    """A new, uniquely named folder in `parent` that goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = f"{parent}/settlebook-{label}-{uuid.uuid4().hex}"
+        self._file_system, self._made = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Let the folder go now."""
+        self._file_system.delete(self._made, True)
+        self._file_system.cancelDeleteOnExit(self._made)
 
 
 def _resolve(spark: SparkSession, path: str):

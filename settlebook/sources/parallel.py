@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,7 +12,10 @@ Result = TypeVar("Result")
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
-    """Run the steps under the caller's job group, wait for all, and return their results."""
+    """Run the steps in the caller's job group and context, and return all their results."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [step.result() for step in running]

@@ -59,6 +59,9 @@ INPUT_TABLES = {
     "export_lines": _schema(line_id=WHOLE, feed=TEXT, file_name=TEXT, line_no=WHOLE, line=TEXT),
 }
 
+# The doubles of the marts that are not money.
+RATE_COLUMNS = ("net_take_rate", "net_take_rate_settled")
+
 MARTS = {
     "ledger_events": _schema(
         balance_transaction_id=TEXT,

@@ -1,25 +1,43 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlebook.sources.files import new_transient_folder
+from settlebook.sources.files import TransientFolder
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
-    return new_transient_folder(spark, _shared_root(spark), label)
+    return TransientFolder(spark, _shared_root(spark), label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back, which cuts their lineage and reveals their size."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    spark, scope = rows.sparkSession, _scope.get()
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else f"{scratch_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard what the block has materialized when it ends, for applications that never do."""
+    folder = TransientFolder(spark, _shared_root(spark), "scope")
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -70,9 +70,12 @@ def maintain_monthly(
         def booked(totals: DataFrame, sign: int) -> DataFrame:
             return _movements(pnl_from_totals(charges, merge_event_totals(totals), journal), sign)
 
-        moved = booked(digest.so_far("totals"), +1)
+        added = digest.added("totals")
         if digest.has_past:
-            moved = moved.unionByName(booked(digest.earlier("totals"), -1))
+            earlier = digest.earlier("totals")
+            moved = booked(earlier.unionByName(added), +1).unionByName(booked(earlier, -1))
+        else:
+            moved = booked(added, +1)
         run_together(
             warehouse.spark,
             lambda: movements.append(moved, batch),

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from settlebook.operators.unions import union_all
 from settlebook.sources.schemas import MONEY
+from settlebook.sources.scratch import scratch_scope
 from settlebook.sources.warehouse import Warehouse
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -66,7 +67,8 @@ def batch_writer(stream: DataFrame, apply: Callable[[DataFrame, int], None]) ->
         try:
             # State is only committed if the whole batch is read, even when `apply` skips a replay.
             batch.count()
-            apply(batch, number)
+            with scratch_scope(batch.sparkSession):
+                apply(batch, number)
         finally:
             batch.unpersist()
 

@@ -29,7 +29,6 @@ def default_spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSes
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },

@@ -2,12 +2,13 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from settlebook.sources import patched_table
 from settlebook.sources.parallel import run_together
-from settlebook.sources.scratch import materialize, scratch_folder
+from settlebook.sources.scratch import materialize, scratch_folder, scratch_scope
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.sessions import stopped_at_commit
 
@@ -77,6 +78,18 @@ def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark, frame):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_discards_only_what_was_stored_inside_it(spark, frame):
+    def stored_file() -> Path:
+        return Path(urlparse(materialize(frame(("a", 1))).inputFiles()[0]).path)
+
+    before = stored_file()
+    with scratch_scope(spark):
+        inside = [stored_file(), *run_together(spark, stored_file)]
+        assert all(file.exists() for file in inside)
+    assert before.exists() and stored_file().exists()
+    assert not any(file.exists() for file in inside)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
