@@ -8,8 +8,8 @@ from settlebook.functions.text import first_label
 from settlebook.models.facts import distinct_charges
 from settlebook.operators.components import connected_components
 from settlebook.operators.skew import balanced_join, hot_keys
+from settlebook.runtime.scratch import materialize
 from settlebook.sources.raw import read_table
-from settlebook.sources.scratch import materialize
 
 _ACCOUNT = "platform_customer_id"
 _PAYER = "tenant_customer_id"

@@ -14,8 +14,8 @@ from settlebook.functions.money import cents, dollars, zero_if_null
 from settlebook.functions.text import first_label
 from settlebook.models.facts import distinct_charges, flag_charges_in, posted_per_charge
 from settlebook.operators.medians import by_group, exact_medians
+from settlebook.runtime.scratch import materialize
 from settlebook.sources.raw import read_table
-from settlebook.sources.scratch import materialize
 
 # The gross in dollars below which a charge falls into each band; all others are 'large'.
 _SIZE_BANDS = {"small": 50, "medium": 200}

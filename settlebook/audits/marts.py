@@ -17,8 +17,8 @@ from settlebook.models.monthly import build_monthly, summarize_months
 from settlebook.models.pnl import build_pnl, in_flight_cents
 from settlebook.operators.skew import balanced_join
 from settlebook.operators.unions import union_all
+from settlebook.runtime.scratch import materialize
 from settlebook.sources.raw import RawTables, read_raw, read_table
-from settlebook.sources.scratch import materialize
 
 
 def bridge_to_report(ledger: DataFrame, pnl: DataFrame, monthly: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from settlebook.models.facts import distinct_charges, flag_charges_in
 from settlebook.operators.running import previous_value, running_sum
 from settlebook.operators.skew import balanced_join, hot_keys
 from settlebook.operators.slices import Ordering
+from settlebook.runtime.scratch import materialize
 from settlebook.sources.raw import read_table
-from settlebook.sources.scratch import materialize
 
 _EVENT_COLUMNS = ("balance_transaction_id", "charge_id", "event_at", "event_subtype", "amount")
 

@@ -10,8 +10,8 @@ from settlebook.models.staging import CONVERSION_FAILED, DERIVED_FLOW
 from settlebook.operators.running import previous_value, running_sum
 from settlebook.operators.skew import balanced_join
 from settlebook.operators.slices import Ordering
+from settlebook.runtime.scratch import materialize
 from settlebook.sources.raw import read_table
-from settlebook.sources.scratch import materialize
 
 _TRANSACTION = "balance_transaction_id"
 

@@ -13,9 +13,17 @@ from settlebook.jobs import Job, find_jobs
 from settlebook.plans.build import run_from_files
 from settlebook.plans.catalog import query_catalog
 from settlebook.plans.load import load_files
-from settlebook.session import get_session
-from settlebook.sources.scratch import materialize
-
+from settlebook.runtime.scratch import materialize
+from settlebook.runtime.session import get_session
+from settlebook.streaming.ingest import ingest_folder
+
+# The commands that start from CSV files or SQL text instead of a folder of tables.
+_COMMANDS = {
+    "run": run_from_files,
+    "load": load_files,
+    "ingest": ingest_folder,
+    "sql": query_catalog,
+}
 _FAILING_STATUSES = ("fail", "error")
 
 
@@ -35,15 +43,14 @@ _OPTION_STYLES = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser, with the commands on CSV files and SQL first and then the jobs."""
+    """The parser for all commands and jobs."""
     parser = argparse.ArgumentParser(
         prog="settlebook",
         description="Revenue reporting, reconciliation and data-quality jobs on Spark.",
         epilog="The exit status is 1 if a test fails or a feed is stale.",
     )
     subcommands = parser.add_subparsers(metavar="COMMAND", required=True)
-    commands = {"load": load_files, "run": run_from_files, "sql": query_catalog, **find_jobs()}
-    for name, job in commands.items():
+    for name, job in (_COMMANDS | find_jobs()).items():
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0].replace("%", "%%")
         _add_options(subcommands.add_parser(name, help=summary, description=purpose), job)

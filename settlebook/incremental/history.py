@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from settlebook.incremental.merges import CHANGE_ORDER, latest_loads
 from settlebook.operators.running import number_rows, previous_value
 from settlebook.operators.slices import Ordering
+from settlebook.runtime.scratch import materialize
 from settlebook.sources.raw import read_table
-from settlebook.sources.scratch import materialize
 from settlebook.sources.warehouse import Warehouse
 
 

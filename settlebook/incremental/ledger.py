@@ -12,10 +12,10 @@ from settlebook.models.enrichment import succeeded_charges
 from settlebook.models.facts import charge_ids_in
 from settlebook.models.ledger import LEDGER_TABLE, build_ledger, in_month_files, store_ledger
 from settlebook.operators.skew import restrict
-from settlebook.sources.parallel import run_together
+from settlebook.runtime.parallel import run_together
+from settlebook.runtime.scratch import materialize
 from settlebook.sources.patched_table import PatchedTable
 from settlebook.sources.raw import RawTables, read_raw
-from settlebook.sources.scratch import materialize
 from settlebook.sources.warehouse import Warehouse
 
 _TICK = timedelta(microseconds=1)
@@ -50,21 +50,24 @@ def advance_ledger(ledger: PatchedTable, raw: RawTables, until: datetime) -> Non
         return
 
     new = landed_between(raw, since, until)
-    new_charges = succeeded_charges(new.charges)
-    touched, succeeded = run_together(
-        new_charges.sparkSession,
-        lambda: materialize(charge_ids_in(new_charges, new.activity)),
-        lambda: materialize(charge_ids_in(new_charges)),
-    )
-    journal = restrict(raw.journal, touched)
     earlier_events = landed_between(raw, datetime.min, since).activity
-    of_new_events = RawTables(restrict(known.charges, touched), new.activity, journal)
-    of_new_charges = RawTables(new.charges, restrict(earlier_events, succeeded), journal)
-    ledger.replace(
-        succeeded.withColumn("is_orphan_activity", F.lit(True)),
-        build_ledger(of_new_events).unionByName(build_ledger(of_new_charges)),
-        batch,
+    succeeded = charge_ids_in(succeeded_charges(new.charges))
+    # Few charges land after their events. Finding them by id spares the shuffle of whole events.
+    with_events, late = run_together(
+        succeeded.sparkSession,
+        lambda: materialize(charge_ids_in(new.activity)),
+        lambda: materialize(charge_ids_in(earlier_events).join(succeeded, "charge_id", "semi")),
     )
+    of_new_events = _ledger_of(new.activity, with_events, known)
+    of_late_charges = _ledger_of(restrict(earlier_events, late), late, new)
+    adopted = late.withColumn("is_orphan_activity", F.lit(True))
+    ledger.replace(adopted, of_new_events.unionByName(of_late_charges), batch)
+
+
+def _ledger_of(events: DataFrame, charge_ids: DataFrame, context: RawTables) -> DataFrame:
+    """The ledger rows of some events, whose `charge_ids` narrow down the charges and entries."""
+    charges, journal = (restrict(rows, charge_ids) for rows in (context.charges, context.journal))
+    return build_ledger(RawTables(charges, events, journal))
 
 
 def backfill_month(raw: RawTables, warehouse: Warehouse, month: date) -> None:
@@ -72,10 +75,7 @@ def backfill_month(raw: RawTables, warehouse: Warehouse, month: date) -> None:
     number = month_number_of(month)
     start, end = month_from_number(F.lit(number)), month_from_number(F.lit(number + 1))
     events = raw.activity.where((F.col("event_at") >= start) & (F.col("event_at") < end))
-    charge_ids = materialize(charge_ids_in(events))
-    rows = build_ledger(
-        RawTables(restrict(raw.charges, charge_ids), events, restrict(raw.journal, charge_ids))
-    )
+    rows = _ledger_of(events, materialize(charge_ids_in(events)), raw)
     warehouse.replace_partitions(LEDGER_TABLE, in_month_files(rows), "event_month")
 
 

@@ -5,17 +5,18 @@ between batches do not matter, and a stopped run is resumed by starting it again
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.functions.dates import date_of
+from settlebook.functions.dates import date_of, timestamp
 from settlebook.incremental.batches import in_batches
 from settlebook.operators.latest import latest_per_key
+from settlebook.runtime.scratch import materialize
 from settlebook.sources.patched_table import PatchedTable
 from settlebook.sources.raw import read_table
 from settlebook.sources.schemas import ACTIVITY, CHARGES, JOURNAL
-from settlebook.sources.scratch import materialize
 from settlebook.sources.warehouse import Warehouse
 
 # Changes are ordered by their time; the id only breaks ties, since it does not follow time.
@@ -112,6 +113,10 @@ def upsert_activity(
     """Keep one stored row per balance transaction, although loads repeat and correct rows."""
     table = Warehouse.at(spark, out_dir).patched("current/activity", _TRANSACTION)
     activity = read_table(spark, data_dir, "raw_activity")
+    if table.last_batch() is not None:
+        # Loads are applied in order, so only the last one that was stored can be incomplete.
+        stored_through = table.read().agg(F.max("last_loaded_at")).first()[0] or datetime.min
+        activity = activity.where(F.col("loaded_at") >= timestamp(stored_through))
     for batch in in_batches(activity, F.unix_date(date_of("loaded_at")), batch_count):
         merge_loads(table, batch)
     return table.read()

@@ -11,10 +11,10 @@ from settlebook.models.facts import charge_ids_in
 from settlebook.models.pnl import build_pnl, event_totals, pnl_from_totals
 from settlebook.operators.skew import balanced_join, restrict
 from settlebook.operators.unions import union_all
+from settlebook.runtime.scratch import materialize
 from settlebook.sources.patched_table import PatchedTable
 from settlebook.sources.raw import RawTables, read_raw, read_table
 from settlebook.sources.schemas import CHARGES, JOURNAL
-from settlebook.sources.scratch import materialize
 from settlebook.sources.warehouse import Warehouse
 
 _KEY = ("charge_id", "charged_at")

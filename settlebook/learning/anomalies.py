@@ -21,8 +21,8 @@ from settlebook.models.facts import distinct_charges, distinct_events
 from settlebook.models.staging import CONVERSION_FAILED
 from settlebook.operators.running import number_rows
 from settlebook.operators.slices import Ordering
+from settlebook.runtime.scratch import materialize
 from settlebook.sources.raw import RawTables, read_raw
-from settlebook.sources.scratch import materialize
 
 # The subtypes whose money is compared with gross together.
 _MONEY_FLOWS = {

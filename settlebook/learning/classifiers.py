@@ -17,8 +17,8 @@ from settlebook.learning.features import dated_charges, log_gross, quoted_share
 from settlebook.models.enrichment import roll_up_journal
 from settlebook.models.facts import flag_charges_in
 from settlebook.operators.skew import balanced_join, hot_keys
+from settlebook.runtime.scratch import materialize
 from settlebook.sources.raw import RawTables, read_raw, read_table
-from settlebook.sources.scratch import materialize
 
 # A category's record is shrunk towards the overall rate by adding a typical set of rows that is
 # just large enough to hold this many of the rarer label.

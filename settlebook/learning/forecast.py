@@ -14,8 +14,8 @@ from settlebook.functions.dates import month_from_number, month_number, month_nu
 from settlebook.functions.money import cents, dollars, money_total, share_of, zero_if_null
 from settlebook.learning.features import clamped
 from settlebook.reports.allocation import allocate_to_tenants
+from settlebook.runtime.scratch import materialize
 from settlebook.sources.raw import read_raw
-from settlebook.sources.scratch import materialize
 
 # The weight of a month relative to the one after it.
 _DECAY = 0.7

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from settlebook.functions.money import cents, dollars
 from settlebook.learning.features import clamped
 from settlebook.reports.allocation import allocate_to_tenants
+from settlebook.runtime.scratch import materialize
 from settlebook.sources.raw import read_raw
-from settlebook.sources.scratch import materialize
 
 _TRAITS = ("log_charges", "log_average_charge", "margin")
 # A trait that varies less than this is constant but for floating-point noise.

@@ -19,8 +19,8 @@ from settlebook.learning.features import dated_charges, quoted_share
 from settlebook.models.enrichment import roll_up_journal
 from settlebook.models.facts import posted_per_charge
 from settlebook.operators.skew import balanced_join, hot_keys
+from settlebook.runtime.scratch import materialize
 from settlebook.sources.raw import RawTables, read_raw
-from settlebook.sources.scratch import materialize
 
 _EXPECTED = "expected_transfer_amount"
 _LEAST_PEERS = 3

@@ -8,7 +8,7 @@ from settlebook.models.alerts import collect_alerts, store_alerts
 from settlebook.models.ledger import build_ledger, store_ledger
 from settlebook.models.monthly import store_monthly, summarize_months
 from settlebook.models.pnl import build_pnl, store_pnl
-from settlebook.sources.parallel import run_together
+from settlebook.runtime.parallel import run_together
 from settlebook.sources.raw import RawTables
 from settlebook.sources.warehouse import Warehouse
 

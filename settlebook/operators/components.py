@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.operators.skew import balanced_join
-from settlebook.sources.scratch import materialize
+from settlebook.runtime.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -11,13 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.operators.sizing import (
-    hot_key_rows,
-    is_small,
-    shuffle_partitions,
-    will_be_broadcast,
-)
-from settlebook.sources.scratch import materialize
+from settlebook.runtime.scratch import materialize
+from settlebook.runtime.sizing import hot_key_rows, is_small, shuffle_partitions, will_be_broadcast
 
 # Only the heaviest keys are salted. Any other holds under 1/2000 of the rows and joins as usual.
 _MOST_HOT_KEYS = 2000

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from settlebook.functions import ColumnOrName, as_column, computed_once
-from settlebook.operators.sizing import is_small, shuffle_partitions
+from settlebook.runtime.sizing import is_small, shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SLICE = 20

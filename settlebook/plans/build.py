@@ -13,7 +13,7 @@ from settlebook.operators.unions import union_all
 from settlebook.plans.catalog import publish_catalog
 from settlebook.plans.load import load_archived_feed, load_files
 from settlebook.quality.suites import check_models, check_raw_tables
-from settlebook.sources.parallel import run_together
+from settlebook.runtime.parallel import run_together
 from settlebook.sources.raw import read_raw
 from settlebook.sources.schemas import FEEDS
 from settlebook.sources.warehouse import Warehouse

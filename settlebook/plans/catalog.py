@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from settlebook.domain import SUCCEEDED
 from settlebook.models import enrichment, staging
-from settlebook.sources.files import qualified
+from settlebook.runtime.files import qualified
 from settlebook.sources.raw import RAW_TABLE_NAMES, table_path
 from settlebook.sources.schemas import INPUT_TABLES, MARTS
 from settlebook.sources.warehouse import Warehouse

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from settlebook.functions.money import as_decimal
 from settlebook.models.marts import Marts, build_marts
 from settlebook.operators.unions import union_all
+from settlebook.runtime.parallel import run_together
 from settlebook.sources.csv_export import read_csv, write_csv
-from settlebook.sources.parallel import run_together
 from settlebook.sources.raw import read_raw
 from settlebook.sources.schemas import MARTS, RATE_COLUMNS, TEXT
 from settlebook.sources.warehouse import Warehouse

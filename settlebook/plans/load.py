@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.operators.unions import union_all
+from settlebook.runtime.parallel import run_together
 from settlebook.sources.csv_feeds import CsvFiles, accepted_records, parse_lines, rejected_lines
 from settlebook.sources.line_archive import record_lines, unpack_feed
-from settlebook.sources.parallel import run_together
 from settlebook.sources.raw import RAW_TABLE_NAMES, read_table, table_path
 from settlebook.sources.schemas import FEEDS
 from settlebook.sources.warehouse import Warehouse

@@ -16,7 +16,7 @@ from settlebook.quality.declared import (
     raw_tests_of_kind,
     record_key,
 )
-from settlebook.sources.parallel import run_together
+from settlebook.runtime.parallel import run_together
 from settlebook.sources.raw import RawTables, read_raw
 from settlebook.sources.warehouse import Warehouse
 

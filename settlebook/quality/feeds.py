@@ -55,23 +55,24 @@ def arrival_delays(activity: DataFrame) -> DataFrame:
     )
 
 
-def volume_anomalies(rows: DataFrame, time_column: str) -> DataFrame:
-    """Each day's row count, silent days included, against the four weeks before it."""
-    # From here on there is one row per calendar day, so unpartitioned windows stay tiny.
-    counts = rows.groupBy(date_of(time_column).alias("busy_date")).count().dropna()
-    day_before_next = F.date_sub(F.lead("busy_date").over(Window.orderBy("busy_date")), 1)
+def volume_anomalies(dated: DataFrame) -> DataFrame:
+    """Per `table_name`, each `day`'s rows, silent days included, against the four weeks before."""
+    calendar = Window.partitionBy("table_name").orderBy("activity_date")
+    counts = dated.groupBy("table_name", "day").count().dropna()
+    day_before_next = F.date_sub(F.lead("day").over(calendar.orderBy("day")), 1)
     days = (
-        counts.withColumn("until", F.coalesce(day_before_next, "busy_date"))
-        .withColumn("activity_date", F.explode(F.sequence("busy_date", "until")))
+        counts.withColumn("until", F.coalesce(day_before_next, "day"))
+        .withColumn("activity_date", F.explode(F.sequence("day", "until")))
         .select(
+            "table_name",
             "activity_date",
-            F.when(F.col("activity_date") == F.col("busy_date"), F.col("count"))
+            F.when(F.col("activity_date") == F.col("day"), F.col("count"))
             .otherwise(0)
             .alias("row_count"),
         )
     )
 
-    baseline = Window.orderBy("activity_date").rowsBetween(-_BASELINE_DAYS, -1)
+    baseline = calendar.rowsBetween(-_BASELINE_DAYS, -1)
     is_complete = F.count("*").over(baseline) == _BASELINE_DAYS
     excess = F.col("row_count") - F.col("baseline_mean")
     leaves_flat_baseline = (F.col("baseline_stddev") == 0) & (excess != 0)
@@ -84,22 +85,18 @@ def volume_anomalies(rows: DataFrame, time_column: str) -> DataFrame:
     )
 
 
-def _for_each_feed(spark: SparkSession, data_dir: str, check, *arguments) -> DataFrame:
+def source_freshness(
+    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2026, 1, 1, 22)
+) -> DataFrame:
+    """Check the age of the newest charge and event: over 24 hours warns, over 48 is an error."""
     return union_all(
-        check(read_table(spark, data_dir, name), time_column, *arguments).select(
+        freshness(read_table(spark, data_dir, name), time_column, as_of).select(
             F.lit(name).alias("table_name"), "*"
         )
         for name, time_column in _FEED_TIMES.items()
     )
 
 
-def source_freshness(
-    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2026, 1, 1, 22)
-) -> DataFrame:
-    """Check the age of the newest charge and event: over 24 hours warns, over 48 is an error."""
-    return _for_each_feed(spark, data_dir, freshness, as_of)
-
-
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long events take to land, to choose how long a month must stay open."""
     return arrival_delays(read_table(spark, data_dir, "raw_activity"))
@@ -107,4 +104,10 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which a feed's volume hints at a gap or a flood."""
-    return _for_each_feed(spark, data_dir, volume_anomalies)
+    dated = union_all(
+        read_table(spark, data_dir, name).select(
+            F.lit(name).alias("table_name"), date_of(time_column).alias("day")
+        )
+        for name, time_column in _FEED_TIMES.items()
+    )
+    return volume_anomalies(dated)

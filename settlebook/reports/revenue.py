@@ -12,8 +12,8 @@ from settlebook.models.monthly import build_monthly, summarize_months
 from settlebook.models.pnl import build_pnl
 from settlebook.operators.running import number_rows
 from settlebook.operators.slices import Ordering
+from settlebook.runtime.scratch import materialize
 from settlebook.sources.raw import RawTables, read_raw
-from settlebook.sources.scratch import materialize
 
 _SUBTOTALLED = (
     "gross_charges",

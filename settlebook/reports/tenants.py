@@ -16,8 +16,8 @@ from settlebook.operators.running import number_rows
 from settlebook.operators.skew import balanced_join, hot_keys
 from settlebook.operators.slices import Ordering
 from settlebook.reports.allocation import allocate_to_tenants
+from settlebook.runtime.scratch import materialize
 from settlebook.sources.raw import RawTables, read_raw, read_table
-from settlebook.sources.scratch import materialize
 
 _TRAILING_MONTHS = 3
 # The charge status and the event subtype that stand for the same kind of trouble.

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlebook.sources.files import TransientFolder
+from settlebook.runtime.files import TransientFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 

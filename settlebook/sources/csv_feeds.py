@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType
 
 from settlebook.functions import computed_once
+from settlebook.sources.raw import file_stream_reader
 from settlebook.sources.schemas import MONEY, TEXT
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
@@ -41,7 +42,7 @@ class CsvFiles:
 
     def stream_lines(self, spark: SparkSession) -> DataFrame:
         """`read_lines` for files that keep arriving."""
-        return self._lines(lambda: spark.readStream)
+        return self._lines(lambda: file_stream_reader(spark))
 
     def _lines(self, new_reader: Callable[[], DataFrameReader | DataStreamReader]) -> DataFrame:
         def load(source: str, **options: str | bool) -> DataFrame:

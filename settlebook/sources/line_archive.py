@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.runtime.scratch import scratch_folder
 from settlebook.sources.csv_feeds import CsvFiles
-from settlebook.sources.scratch import scratch_folder
 
 
 def record_lines(archive: DataFrame, feed: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from settlebook.operators.skew import balanced_join
-from settlebook.sources.files import finished_folders, mark_finished
+from settlebook.runtime.files import finished_folders, mark_finished
 
 _PATCHES_PER_SNAPSHOT = 24
 # The kinds of folder: only new rows, new rows and withdrawn keys, or the whole table.
@@ -31,10 +31,11 @@ class _Folder(NamedTuple):
 class PatchedTable:
     """A table made of its newest snapshot and the batches since. Null keys equal each other.
 
-    Batch numbers must grow. A write without one takes the next.
+    Batch numbers must grow; a write without one takes the next. `key` is only needed for
+    replacing rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
         self._spark = spark
         self._path = path
         self._key = list(key)
@@ -63,21 +64,7 @@ class PatchedTable:
             raise FileNotFoundError(f"nothing has been stored in {self._path}")
         rows = self._scan_rows([folder.path for folder in folders])
         patches = [f"{folder.path}/withdrawn" for folder in folders if folder.kind == _PATCH]
-        if patches:
-            key = F.struct(*self._key).alias("_key")
-            withdrawals = (
-                self._spark.read.schema(rows.select(*self._key, "_batch").schema)
-                .parquet(*patches)
-                .groupBy(*self._key)
-                .agg(F.max("_batch").alias("_withdrawn_in"))
-                .select(key, "_withdrawn_in")
-            )
-            rows = (
-                balanced_join(rows.select("*", key), withdrawals, "_key", "left")
-                .where("_withdrawn_in IS NULL OR _withdrawn_in <= _batch")
-                .select(*rows.columns)
-            )
-        return rows.drop("_batch")
+        return (self._without(rows, patches) if patches else rows).drop("_batch")
 
     def compact(self) -> None:
         """Fold the batches into a snapshot, so that reading is a plain scan again."""
@@ -90,9 +77,24 @@ class PatchedTable:
         live = self._live_folders()
         return [folder.path for folder in self._folders() if folder not in live]
 
+    def _without(self, rows: DataFrame, withdrawn_paths: Sequence[str]) -> DataFrame:
+        reader = self._spark.read
+        if self._key:
+            reader = reader.schema(rows.select(*self._key, "_batch").schema)
+        withdrawn = reader.parquet(*withdrawn_paths)
+        key = F.struct(*withdrawn.drop("_batch").columns).alias("_key")
+        latest = withdrawn.groupBy(key).agg(F.max("_batch").alias("_withdrawn_in"))
+        return (
+            balanced_join(rows.select("*", key), latest, "_key", "left")
+            .where("_withdrawn_in IS NULL OR _withdrawn_in <= _batch")
+            .select(*rows.columns)
+        )
+
     def _commit(
         self, kind: str, rows: DataFrame, keys: DataFrame | None, batch: int | None
     ) -> None:
+        if kind == _PATCH and not self._key:
+            raise ValueError(f"rows of {self._path} cannot be replaced without naming a key")
         live = self._live_folders()
         if not live:
             self._write(_SNAPSHOT, rows, None, batch or 0)

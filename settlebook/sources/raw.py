@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from settlebook.operators.unions import union_all
 from settlebook.sources.schemas import INPUT_TABLES
@@ -48,10 +49,15 @@ def read_raw(spark: SparkSession, data_dir: str) -> RawTables:
     return RawTables(*(read_table(spark, data_dir, name) for name in RAW_TABLE_NAMES))
 
 
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every arriving file; by default Spark skips those with old dates."""
+    files_per_batch = spark.conf.get(FILES_PER_BATCH, "10000")
+    return spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the files of an input table as they arrive."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    reader = reader.option("maxFilesPerTrigger", spark.conf.get(FILES_PER_BATCH, "10000"))
+    reader = file_stream_reader(spark).schema(INPUT_TABLES[name])
     # A file stream wants a folder or a pattern; as a pattern, the name also finds a single file.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 

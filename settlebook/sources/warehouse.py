@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from settlebook.sources.files import finished_folders
+from settlebook.runtime.files import finished_folders
+from settlebook.runtime.scratch import scratch_folder
 from settlebook.sources.patched_table import PatchedTable
 from settlebook.sources.schemas import MARTS
-from settlebook.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 

@@ -2,4 +2,5 @@
 
 Fees and disputes land weeks after their charge and still change its month, so no job sets a
 watermark: nothing is dropped for being late, and the result never depends on arrival order.
+A job runs until it has caught up or, given an `interval` such as '5 minutes', until it is stopped.
 """

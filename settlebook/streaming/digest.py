@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from settlebook.models.facts import charge_ids_in
 from settlebook.operators.skew import restrict
-from settlebook.sources.parallel import run_together
-from settlebook.sources.scratch import materialize
+from settlebook.runtime.parallel import run_together
+from settlebook.runtime.scratch import materialize
 from settlebook.sources.warehouse import Warehouse
 
 

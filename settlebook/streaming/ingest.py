@@ -34,6 +34,14 @@ def unpack_new_lines(archive: DataFrame, feed: str, warehouse: Warehouse) -> Csv
     return unpacked_files(folder)
 
 
+def ingest_folder(
+    spark: SparkSession, activity: str, out_dir: str, interval: str | None = None
+) -> DataFrame:
+    """Ingest a folder's new activity CSV files, once or every `interval`, such as '5 minutes'."""
+    warehouse = Warehouse.at(spark, out_dir)
+    return ingest_activity_files(CsvFiles(activity), warehouse, interval).result()
+
+
 def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the archived activity files as a stream, dropping redeliveries and bad lines."""
     warehouse = Warehouse.at(spark, out_dir)

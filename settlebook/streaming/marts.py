@@ -26,7 +26,7 @@ from settlebook.models.pnl import event_totals, merge_event_totals, pnl_from_tot
 from settlebook.models.staging import CONVERSION_FAILED
 from settlebook.operators.skew import restrict
 from settlebook.operators.unions import union_all
-from settlebook.sources.parallel import run_together
+from settlebook.runtime.parallel import run_together
 from settlebook.sources.raw import RawTables, stream_raw
 from settlebook.sources.warehouse import Warehouse
 from settlebook.streaming.digest import Digest

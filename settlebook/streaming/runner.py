@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from settlebook.operators.unions import union_all
+from settlebook.runtime.scratch import scratch_scope
 from settlebook.sources.schemas import MONEY
-from settlebook.sources.scratch import scratch_scope
 from settlebook.sources.warehouse import Warehouse
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from settlebook.session import get_session
+from settlebook.runtime.session import get_session
 from settlebook.sources.warehouse import Warehouse
 from tests.support.messy import messy_tables
 from tests.support.rows import land, land_in_parts

@@ -7,18 +7,19 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from settlebook.operators.sizing import HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from settlebook.runtime.sizing import HOT_KEY_ROWS, SMALL_INPUT_BYTES
 from settlebook.sources import patched_table
 from settlebook.sources.raw import FILES_PER_BATCH
 
 # Compiling and replanning take longer than running on tiny tables. The zone has daylight saving
-# time, so that any result that depends on the session's zone comes out wrong.
+# time, so that a result that depends on it comes out wrong, and a cross join is an error.
 QUICK = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.codegen.wholeStage": "false",
     "spark.sql.codegen.factoryMode": "NO_CODEGEN",
     "spark.sql.shuffle.partitions": "2",
     "spark.sql.session.timeZone": "America/Los_Angeles",
+    "spark.sql.crossJoin.enabled": "false",
 }
 # Nothing is small enough to broadcast, and three rows make a key hot.
 SPREADING = {

@@ -6,9 +6,9 @@ from urllib.parse import urlparse
 
 import pytest
 
+from settlebook.runtime.parallel import run_together
+from settlebook.runtime.scratch import materialize, scratch_folder, scratch_scope
 from settlebook.sources import patched_table
-from settlebook.sources.parallel import run_together
-from settlebook.sources.scratch import materialize, scratch_folder, scratch_scope
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.sessions import stopped_at_commit
 
@@ -29,7 +29,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys_even_null(table, frame, warehou
     table.upsert(frame(("a", 2), (None, 2), ("c", 2)))
     table.append(frame(("a", 3)))
     expected = [("a", 2), ("a", 3), ("b", 1), ("c", 2), (None, 2)]
-    assert_same_rows(rows_of(warehouse.patched("table", "key").read()), expected)
+    assert_same_rows(rows_of(warehouse.patched("table").read()), expected)
 
 
 def test_keys_can_be_withdrawn_without_successors(table, frame):
@@ -67,6 +67,11 @@ def test_reading_before_the_first_write_is_an_error(warehouse):
         warehouse.patched("table", "key").read()
 
 
+def test_replacing_rows_needs_a_key(warehouse, frame):
+    with pytest.raises(ValueError, match="key"):
+        warehouse.patched("table").upsert(frame(("a", 1)))
+
+
 def test_replacing_a_partitioned_table_drops_its_old_partitions(warehouse, frame):
     warehouse.replace("layer/table", frame(("a", 1), (None, 2)), partition_by="key")
     assert warehouse.holds("layer/table") and not warehouse.holds("layer/other")

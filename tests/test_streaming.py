@@ -1,10 +1,11 @@
 """Live tables as files arrive one after another, and across stops."""
 
+import os
+
 import pytest
 
-from settlebook.sources.csv_feeds import CsvFiles
 from settlebook.sources.raw import stream_table
-from settlebook.streaming.ingest import ingest_activity_files, stream_csv_ingest
+from settlebook.streaming.ingest import ingest_folder, stream_csv_ingest
 from settlebook.streaming.marts import (
     stream_charge_pnl,
     stream_quality_alerts,
@@ -110,8 +111,11 @@ def test_ingest_drops_redeliveries_however_they_are_written(warehouse, tmp_path)
         [activity_line('"t1"', "5.50"), activity_line("t2", "-0"), activity_line("t1", "6")],
     ]
     for number, lines in enumerate(deliveries):
-        (folder / f"{number}.csv").write_text("\n".join(["header", *lines]))
-        stored = ingest_activity_files(CsvFiles(str(folder)), warehouse).result()
+        path = folder / f"{number}.csv"
+        path.write_text("\n".join(["header", *lines]))
+        # The second file carries a date long before that of the first.
+        os.utime(path, (0, path.stat().st_mtime - number * 1e8))
+        stored = ingest_folder(warehouse.spark, str(folder), warehouse.root)
     records = rows_of(stored, "balance_transaction_id", "amount")
     assert_same_rows(records, [("t1", 5.5), ("t1", 6.0), ("t2", 0.0)])
     rejects = warehouse.spark.read.parquet(warehouse.path("live/activity_rejects"))
