@@ -10,6 +10,10 @@ _SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build or a micro-batch generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds jars to its session, and per-session class loaders slow every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
