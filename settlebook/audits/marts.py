@@ -13,7 +13,7 @@ from settlebook.functions.money import cents, cents_or_zero, dollars, zero_if_nu
 from settlebook.incremental.merges import latest_loads
 from settlebook.models.facts import distinct_charges
 from settlebook.models.ledger import build_ledger
-from settlebook.models.monthly import build_monthly, summarize_months
+from settlebook.models.monthly import build_monthly, summarize_months, tally_orphans
 from settlebook.models.pnl import build_pnl, in_flight_cents
 from settlebook.operators.skew import balanced_join
 from settlebook.operators.unions import union_all
@@ -128,8 +128,9 @@ def _in_dollars(months: DataFrame, sums: Sequence[str], **derived: Column) -> Da
 def ledger_to_monthly_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bridge the ledger's signed total to the monthly mart's revenue, naming each difference."""
     raw = read_raw(spark, data_dir)
-    ledger, pnl = build_ledger(raw), materialize(build_pnl(raw))
-    return bridge_to_report(ledger, pnl, summarize_months(pnl, ledger.where("is_orphan_activity")))
+    pnl = materialize(build_pnl(raw))
+    monthly = summarize_months(pnl, tally_orphans(raw.charges, raw.activity))
+    return bridge_to_report(build_ledger(raw), pnl, monthly)
 
 
 def repeated_row_impact(spark: SparkSession, data_dir: str) -> DataFrame:

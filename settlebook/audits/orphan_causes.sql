@@ -26,7 +26,7 @@ SELECT
     END AS cause,
     charge_status,
     if(cause = 'misspelt_id', lookalike, NULL) AS suggested_charge_id
-FROM ${orphan_events}
+FROM ${orphaned_activity}
 LEFT JOIN statuses USING (charge_id)
 LEFT JOIN spellings USING (charge_id)
 LEFT JOIN lookalikes USING (spelling)

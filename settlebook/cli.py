@@ -70,7 +70,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
             help="default: %(default)s" if default else None,
             **_OPTION_STYLES.get(parameter.annotation, {}),
         )
-    parser.add_argument("--show", type=int, default=25, metavar="ROWS", help="rows to print")
+    parser.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print")
     parser.add_argument("--save", metavar="FOLDER", help="a new folder for the result as Parquet")
 
 

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from settlebook.domain import SUCCEEDED
 from settlebook.functions.dates import hours, month_start
 from settlebook.functions.money import cents_or_zero, dollars
-from settlebook.models.monthly import build_monthly, summarize_months
+from settlebook.models.monthly import (
+    build_monthly,
+    merge_orphan_tallies,
+    summarize_months,
+    tally_as_orphans,
+)
 from settlebook.models.pnl import event_totals, price_charges
 from settlebook.models.staging import clean_charges
 from settlebook.operators.skew import balanced_join, hot_keys
@@ -31,10 +36,12 @@ def monthly_at_close(raw: RawTables, grace_days: int) -> DataFrame:
 
     known_from = charges.groupBy("charge_id").agg(F.min(first_close).alias("known_from"))
     events = raw.activity.where(first_close <= month_start("event_at"))
-    orphans = balanced_join(events, known_from, "charge_id", "left").where(
-        F.col("known_from").isNull() | (F.col("known_from") > month_start("event_at"))
+    orphans = (
+        tally_as_orphans(events, "charge_id")
+        .join(known_from, "charge_id", "left")
+        .where("known_from IS NULL OR known_from > recognized_month")
     )
-    return summarize_months(price_charges(paired, raw.journal, hot), orphans)
+    return summarize_months(price_charges(paired, raw.journal, hot), merge_orphan_tallies(orphans))
 
 
 def compare_closes(closed: DataFrame, current: DataFrame) -> DataFrame:

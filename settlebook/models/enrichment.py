@@ -90,12 +90,6 @@ def classify_activity(raw: RawTables) -> DataFrame:
     return joined.selectExpr(*CLASSIFIED_COLUMNS)
 
 
-def orphan_events(charges: DataFrame, activity: DataFrame) -> DataFrame:
-    """The rows of `activity` that have no succeeded charge."""
-    known = succeeded_charges(charges).select("charge_id").distinct()
-    return balanced_join(activity, known, "charge_id", "left_anti")
-
-
 def journal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse the journal to one row per charge, with its tenants and addon types."""
     return roll_up_journal(read_table(spark, data_dir, "raw_journal_entries"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from settlebook.models.alerts import collect_alerts, store_alerts
 from settlebook.models.ledger import build_ledger, store_ledger
-from settlebook.models.monthly import store_monthly, summarize_months
+from settlebook.models.monthly import monthly_from_marts, store_monthly
 from settlebook.models.pnl import build_pnl, store_pnl
 from settlebook.runtime.parallel import run_together
 from settlebook.sources.raw import RawTables
@@ -36,7 +36,7 @@ def build_marts(raw: RawTables, warehouse: Warehouse) -> Marts:
     ledger, pnl = build_detail_marts(raw, warehouse)
     monthly, alerts = run_together(
         warehouse.spark,
-        lambda: store_monthly(summarize_months(pnl, ledger.where("is_orphan_activity")), warehouse),
+        lambda: store_monthly(monthly_from_marts(ledger, pnl), warehouse),
         lambda: store_alerts(collect_alerts(raw, ledger, pnl), warehouse),
     )
     return Marts(ledger, pnl, monthly, alerts)

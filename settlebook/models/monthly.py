@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from settlebook.domain import UNATTRIBUTED
 from settlebook.functions.dates import month_start
 from settlebook.functions.events import amount_of
-from settlebook.functions.money import cents, dollars, money_sum, share_of
-from settlebook.models.enrichment import orphan_events
+from settlebook.functions.money import cents, dollars, share_of
+from settlebook.models.enrichment import succeeded_charges
+from settlebook.models.facts import charge_ids_in
 from settlebook.models.pnl import build_pnl, if_settled, in_flight_cents
 from settlebook.sources.raw import RawTables, read_raw, read_table
-from settlebook.sources.schemas import MARTS
+from settlebook.sources.schemas import MARTS, MONEY, RATE, WHOLE
 from settlebook.sources.warehouse import Warehouse
 
 _SCHEMA = MARTS["revenue_monthly"]
@@ -29,8 +30,6 @@ _SUMMED_FROM = {
     "refunds": "refund_amount",
     "reversals": "reversal_amount",
 }
-# The only subtypes of orphan events that show in a column of their own as well as in the net.
-ORPHAN_COST_COLUMNS = {"dispute_fee": "dispute_fees", "refund": "refunds"}
 
 
 def revenue_terms() -> dict[str, Column]:
@@ -68,26 +67,58 @@ def attributed_revenue(pnl: DataFrame) -> DataFrame:
     return report_tallies(tally_charges(pnl))
 
 
-def unattributed_revenue(orphans: DataFrame) -> DataFrame:
-    """Orphan events per month. All of their money counts as a settled cost, captures included."""
-    months = orphans.groupBy(month_start("event_at").alias("recognized_month")).agg(
-        F.lit(UNATTRIBUTED).alias("addon_type"),
-        *[money_sum(amount_of(kind)).alias(name) for kind, name in ORPHAN_COST_COLUMNS.items()],
-        money_sum(-F.col("amount")).alias("net_revenue_settled"),
-        F.lit(None).cast("double").alias("net_take_rate_settled"),
-    )
-    zeros = {f.name: F.lit(0).cast(f.dataType) for f in _SCHEMA if f.name not in months.columns}
-    return months.withColumns(zeros).select(*_SCHEMA.names)
+def _orphan_terms() -> dict[str, Column]:
+    """What an orphan event adds, in cents. All of its money is a settled cost, even a capture's."""
+    return {
+        "dispute_fees": cents(amount_of("dispute_fee")),
+        "refunds": cents(amount_of("refund")),
+        "net_revenue_settled": -cents("amount"),
+    }
+
+
+def tally_as_orphans(events: DataFrame, *also_by: str) -> DataFrame:
+    """Sum per month what the events add if they are orphans."""
+    terms = {"recognized_month": month_start("event_at"), **_orphan_terms()}
+    return merge_orphan_tallies(events.withColumns(terms), *also_by)
+
+
+def merge_orphan_tallies(tallies: DataFrame, *also_by: str) -> DataFrame:
+    """Combine tallies of disjoint sets of events."""
+    sums = [F.sum(name).alias(name) for name in _orphan_terms()]
+    return tallies.groupBy("recognized_month", *also_by).agg(*sums)
+
+
+def tally_orphans(charges: DataFrame, activity: DataFrame) -> DataFrame:
+    """Tally the events without a succeeded charge. Only sums per charge id are shuffled."""
+    succeeded = charge_ids_in(succeeded_charges(charges))
+    per_charge = tally_as_orphans(activity, "charge_id")
+    return merge_orphan_tallies(per_charge.join(succeeded, "charge_id", "left_anti"))
+
+
+def unattributed_revenue(tallies: DataFrame) -> DataFrame:
+    """Turn one orphan tally per month into rows of the mart, whose other figures are 0."""
+    figures = {
+        **{f.name: F.lit(0).cast(f.dataType) for f in _SCHEMA if f.dataType in (WHOLE, MONEY)},
+        **{name: dollars(name) for name in _orphan_terms()},
+        "addon_type": F.lit(UNATTRIBUTED),
+        "net_take_rate_settled": F.lit(None).cast(RATE),
+    }
+    return tallies.withColumns(figures).select(*_SCHEMA.names)
+
+
+def summarize_months(pnl: DataFrame, orphan_tallies: DataFrame) -> DataFrame:
+    """The monthly mart's rows, from the charge mart and the orphans' monthly tallies."""
+    return attributed_revenue(pnl).unionByName(unattributed_revenue(orphan_tallies))
 
 
-def summarize_months(pnl: DataFrame, orphans: DataFrame) -> DataFrame:
-    """The monthly mart's rows, from the charge mart and the orphan events."""
-    return attributed_revenue(pnl).unionByName(unattributed_revenue(orphans))
+def monthly_from_marts(ledger: DataFrame, pnl: DataFrame) -> DataFrame:
+    """The monthly mart's rows, from the event ledger and the charge mart."""
+    return summarize_months(pnl, tally_as_orphans(ledger.where("is_orphan_activity")))
 
 
 def build_monthly(raw: RawTables) -> DataFrame:
     """The monthly mart's rows, straight from the raw tables."""
-    return summarize_months(build_pnl(raw), orphan_events(raw.charges, raw.activity))
+    return summarize_months(build_pnl(raw), tally_orphans(raw.charges, raw.activity))
 
 
 def in_report_order(monthly: DataFrame) -> DataFrame:
@@ -115,4 +146,4 @@ def revenue_monthly_orphan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the part of monthly revenue that no succeeded charge accounts for."""
     charges = read_table(spark, data_dir, "raw_charges")
     activity = read_table(spark, data_dir, "raw_activity")
-    return unattributed_revenue(orphan_events(charges, activity))
+    return unattributed_revenue(tally_orphans(charges, activity))

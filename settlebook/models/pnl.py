@@ -26,6 +26,15 @@ from settlebook.sources.warehouse import Warehouse
 PNL_TABLE = "marts/charge_pnl"
 OUTFLOW_COLUMNS = {subtype: f"{REVENUE_CATEGORIES[subtype]}_amount" for subtype in OUTFLOW_SUBTYPES}
 
+# All that the totals need of an event. Streams must say so, as nothing is pruned from a batch.
+TOTALLED_COLUMNS = (
+    "charge_id",
+    "event_at",
+    "event_subtype",
+    "amount",
+    "currency",
+    "amount_original_currency",
+)
 # The aggregate behind each event total. The same aggregate also merges its partial results.
 _TOTALS: dict[str, Callable[[ColumnOrName], Column]] = {
     **{f"{subtype}_cents": F.sum for subtype in OUTFLOW_SUBTYPES},

@@ -10,5 +10,5 @@ SELECT
     0::DOUBLE AS reversals,
     sum(-cents) / 100 AS net_revenue_settled,
     0::DOUBLE AS net_revenue_in_flight, NULL::DOUBLE AS net_take_rate_settled
-FROM (SELECT *, round(100 * amount) AS cents FROM ${orphan_events})
+FROM (SELECT *, round(100 * amount) AS cents FROM ${orphaned_activity})
 GROUP BY recognized_month

@@ -1,7 +1,8 @@
 """The model in the SQL catalog, so that anyone can `SELECT * FROM marts.revenue_monthly`.
 
 There is one database per layer. Raw tables and marts are external tables over their files;
-staging and intermediate models are views, which are recomputed on every read.
+staging and intermediate models are views, which are recomputed on every read. A view cannot
+salt hot keys, so read the stored ledger rather than all of `activity_classified`.
 """
 
 from collections.abc import Mapping

@@ -95,3 +95,11 @@ def model_tests(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         build_detail_marts(raw, warehouse)
     ledger, pnl = warehouse.read_mart("ledger_events"), warehouse.read_mart("charge_pnl")
     return check_models(raw, ledger, pnl)
+
+
+def declared_test_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Report all declared tests at once: those on the raw tables, the views and the marts."""
+    on_models = model_tests(spark, data_dir, out_dir).withColumnRenamed("model", "table_name")
+    return raw_table_tests(spark, data_dir).unionByName(on_models)

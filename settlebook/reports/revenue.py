@@ -7,8 +7,7 @@ from settlebook.domain import COLLECTED_STATUSES, SUCCEEDED
 from settlebook.functions.dates import month_from_number, month_number, period_start
 from settlebook.functions.events import signed
 from settlebook.functions.money import cents, dollars, money_total, share_of, zero_if_null
-from settlebook.models.enrichment import orphan_events
-from settlebook.models.monthly import build_monthly, summarize_months
+from settlebook.models.monthly import build_monthly, summarize_months, tally_orphans
 from settlebook.models.pnl import build_pnl
 from settlebook.operators.running import number_rows
 from settlebook.operators.slices import Ordering
@@ -31,7 +30,7 @@ def corrected_monthly(raw: RawTables) -> DataFrame:
     collected = raw.charges.where(F.col("charge_status").isin(*COLLECTED_STATUSES))
     charges = collected.withColumn("charge_status", F.lit(SUCCEEDED))
     # Orphans are booked as costs, so a capture enters as a negative one.
-    orphans = orphan_events(charges, raw.activity).withColumn("amount", -signed("amount"))
+    orphans = tally_orphans(charges, raw.activity.withColumn("amount", -signed("amount")))
     return summarize_months(build_pnl(raw._replace(charges=charges)), orphans)
 
 

@@ -57,15 +57,20 @@ class PatchedTable:
         """Withdraw the earlier rows of `keys` and add `rows`, in one step."""
         self._commit(_PATCH, rows, keys, batch)
 
-    def read(self) -> DataFrame:
-        """The rows that no later batch has withdrawn."""
-        folders = self._live_folders()
+    def read(self, through: int | None = None) -> DataFrame:
+        """The rows that have not been withdrawn: now, or as they stood after batch `through`."""
+        folders = self._live_folders(through)
         if not folders:
             raise FileNotFoundError(f"nothing has been stored in {self._path}")
         rows = self._scan_rows([folder.path for folder in folders])
         patches = [f"{folder.path}/withdrawn" for folder in folders if folder.kind == _PATCH]
         return (self._without(rows, patches) if patches else rows).drop("_batch")
 
+    def added_by(self, batch: int) -> DataFrame:
+        """The rows that one stored batch has added."""
+        paths = [folder.path for folder in self._folders() if folder.batch == batch]
+        return self._scan_rows(paths[:1]).drop("_batch")
+
     def compact(self) -> None:
         """Fold the batches into a snapshot, so that reading is a plain scan again."""
         folders = self._live_folders()
@@ -99,9 +104,9 @@ class PatchedTable:
         if not live:
             self._write(_SNAPSHOT, rows, None, batch or 0)
         elif batch is None or batch > live[-1].batch:
-            self._write(kind, rows, keys, live[-1].batch + 1 if batch is None else batch)
-            if len(live) >= _PATCHES_PER_SNAPSHOT:
+            if len(live) > _PATCHES_PER_SNAPSHOT:
                 self.compact()
+            self._write(kind, rows, keys, live[-1].batch + 1 if batch is None else batch)
 
     def _write(self, kind: str, rows: DataFrame, keys: DataFrame | None, batch: int) -> None:
         """Store a folder. A patch without `keys` withdraws those of its own rows."""
@@ -123,9 +128,9 @@ class PatchedTable:
             folders.append(_Folder(int(batch), kind, f"{self._path}/{name}"))
         return sorted(folders, key=lambda folder: (folder.batch, folder.kind == _SNAPSHOT))
 
-    def _live_folders(self) -> list[_Folder]:
+    def _live_folders(self, through: int | None = None) -> list[_Folder]:
         """The newest snapshot and the later batches."""
-        folders = self._folders()
+        folders = [f for f in self._folders() if through is None or f.batch <= through]
         snapshots = [i for i, folder in enumerate(folders) if folder.kind == _SNAPSHOT]
         return folders[max(snapshots, default=0) :]
 

@@ -4,38 +4,34 @@ from collections.abc import Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from settlebook.models.facts import charge_ids_in
 from settlebook.operators.skew import restrict
 from settlebook.runtime.parallel import run_together
 from settlebook.runtime.scratch import materialize
+from settlebook.sources.patched_table import PatchedTable
 from settlebook.sources.warehouse import Warehouse
 
 
 class Digest:
-    """A job's side tables as one batch sees them. Each has a `charge_id` and a folder per batch.
+    """A job's append-only side tables, each with a `charge_id`, as one batch sees them.
 
-    A batch that is run again replaces its own folders and only reads those of lower numbers as
-    the past, so it is never counted twice.
+    A batch that is run again finds its rows already stored and still takes only lower batch
+    numbers for the past, so it is never counted twice.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, job: str, batch: int, added: Mapping[str, DataFrame]
-    ) -> None:
-        self._warehouse = warehouse
-        self._job = job
+    def __init__(self, tables: Mapping[str, PatchedTable], batch: int) -> None:
+        self._tables = tables
         self._batch = batch
-        self._added = added
+        self._added = {name: table.added_by(batch) for name, table in tables.items()}
 
     @classmethod
     def extend(cls, warehouse: Warehouse, job: str, batch: int, **rows: DataFrame) -> "Digest":
         """Store what the batch adds to each side table."""
-        steps = [
-            partial(warehouse.replace, f"digests/{job}/{name}/batch={batch}", added)
-            for name, added in rows.items()
-        ]
-        return cls(warehouse, job, batch, dict(zip(rows, run_together(warehouse.spark, *steps))))
+        tables = {name: warehouse.patched(f"digests/{job}/{name}") for name in rows}
+        appends = [partial(tables[name].append, added, batch) for name, added in rows.items()]
+        run_together(warehouse.spark, *appends)
+        return cls(tables, batch)
 
     @property
     def has_past(self) -> bool:
@@ -53,9 +49,7 @@ class Digest:
 
     def earlier(self, name: str) -> DataFrame:
         """What earlier batches stored about the touched charges."""
-        added, path = self._added[name], self._warehouse.path(f"digests/{self._job}/{name}")
-        stored = self._warehouse.spark.read.schema(added.schema).parquet(path)
-        return self.narrow(stored.where(F.col("batch") < self._batch).drop("batch"))
+        return self.narrow(self._tables[name].read(through=self._batch - 1))
 
     def so_far(self, name: str) -> DataFrame:
         """All that is known about the touched charges."""

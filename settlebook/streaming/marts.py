@@ -9,20 +9,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.domain import SUCCEEDED
-from settlebook.functions.dates import month_start
-from settlebook.functions.events import is_subtype
-from settlebook.functions.money import money_sum
 from settlebook.models import alerts
-from settlebook.models.enrichment import classify_activity, orphan_events
+from settlebook.models.enrichment import classify_activity
 from settlebook.models.facts import charge_ids_in
 from settlebook.models.monthly import (
-    ORPHAN_COST_COLUMNS,
+    merge_orphan_tallies,
     report_tallies,
     revenue_terms,
     tally_charges,
+    tally_orphans,
     unattributed_revenue,
 )
-from settlebook.models.pnl import event_totals, merge_event_totals, pnl_from_totals
+from settlebook.models.pnl import (
+    TOTALLED_COLUMNS,
+    event_totals,
+    merge_event_totals,
+    pnl_from_totals,
+)
 from settlebook.models.staging import CONVERSION_FAILED
 from settlebook.operators.skew import restrict
 from settlebook.operators.unions import union_all
@@ -30,13 +33,13 @@ from settlebook.runtime.parallel import run_together
 from settlebook.sources.raw import RawTables, stream_raw
 from settlebook.sources.warehouse import Warehouse
 from settlebook.streaming.digest import Digest
-from settlebook.streaming.runner import Interleaved, LiveTable, batch_writer, start
+from settlebook.streaming.runner import Interleaved, LiveTable, batch_writer, read_once, start
 
 
 def maintain_pnl(raw: RawTables, warehouse: Warehouse, interval: str | None = None) -> LiveTable:
     """Keep the charge mart from streams of charges and activity, and a fixed journal."""
     table = warehouse.patched("live/charge_pnl", "charge_id")
-    inputs = Interleaved(_succeeded(raw.charges), raw.activity)
+    inputs = Interleaved(_succeeded(raw.charges), raw.activity.select(*TOTALLED_COLUMNS))
 
     def apply(rows: DataFrame, batch: int) -> None:
         charges, activity = inputs.split(rows)
@@ -79,12 +82,12 @@ def maintain_monthly(
         run_together(
             warehouse.spark,
             lambda: movements.append(moved, batch),
-            lambda: orphans.append(_condensed(orphan_events(charges, activity)), batch),
+            lambda: orphans.append(tally_orphans(charges, activity), batch),
         )
-        unattributed = unattributed_revenue(orphans.read())
+        unattributed = unattributed_revenue(merge_orphan_tallies(orphans.read()))
         table.upsert(_net_movements(movements.read()).unionByName(unattributed), batch)
 
-    writer = batch_writer(raw.activity, apply)
+    writer = batch_writer(raw.activity.select(*TOTALLED_COLUMNS), apply)
     return LiveTable(table.read, [start(writer, "revenue_monthly", warehouse, interval)])
 
 
@@ -105,14 +108,6 @@ def _net_movements(movements: DataFrame) -> DataFrame:
     return report_tallies(tallies)
 
 
-def _condensed(orphans: DataFrame) -> DataFrame:
-    """A few events per month that the monthly mart cannot tell from the given ones."""
-    subtype = F.when(is_subtype(*ORPHAN_COST_COLUMNS), F.col("event_subtype"))
-    return orphans.groupBy(
-        month_start("event_at").alias("event_at"), subtype.alias("event_subtype")
-    ).agg(money_sum("amount").alias("amount"))
-
-
 def maintain_alerts(raw: RawTables, warehouse: Warehouse, interval: str | None = None) -> LiveTable:
     """Keep the open alerts from streams of charges, activity and journal entries."""
     table = warehouse.patched("live/quality_alerts", "charge_id", "alert_type")
@@ -131,7 +126,7 @@ def maintain_alerts(raw: RawTables, warehouse: Warehouse, interval: str | None =
         )
         table.replace(*_alert_changes(activity, digest), batch)
 
-    writer = batch_writer(inputs.stream, apply)
+    writer = batch_writer(inputs.stream, read_once(apply))
     return LiveTable(table.read, [start(writer, "quality_alerts", warehouse, interval)])
 
 

@@ -15,7 +15,7 @@ from settlebook.models.staging import CONVERSION_FAILED, DERIVED_FLOW
 from settlebook.sources.raw import stream_table
 from settlebook.sources.schemas import ACTIVITY
 from settlebook.sources.warehouse import Warehouse
-from settlebook.streaming.runner import LiveTable, batch_writer, first_deliveries, start
+from settlebook.streaming.runner import LiveTable, batch_writer, first_deliveries, read_once, start
 
 _SETTLEMENT_TERM_HOURS = 168
 _LATE_AFTER_HOURS = 24
@@ -33,8 +33,8 @@ def watch_cash_flow(
         .agg(F.count("*").alias("event_count"), money_total(signed("amount")).alias("net_amount"))
     )
     table = warehouse.patched("live/daily_cash_flow", "event_date", "revenue_category")
-    query = start(batch_writer(totals, table.upsert), "daily_cash_flow", warehouse, interval)
-    return LiveTable(table.read, [query])
+    writer = batch_writer(totals, read_once(table.upsert))
+    return LiveTable(table.read, [start(writer, "daily_cash_flow", warehouse, interval)])
 
 
 def watch_loads(
@@ -54,8 +54,8 @@ def watch_loads(
         .select(F.col("window.start").alias("window_start"), "row_count", *faults)
     )
     table = warehouse.patched("live/load_monitor", "window_start")
-    query = start(batch_writer(counts, table.upsert), "load_monitor", warehouse, interval)
-    return LiveTable(table.read, [query])
+    writer = batch_writer(counts, read_once(table.upsert))
+    return LiveTable(table.read, [start(writer, "load_monitor", warehouse, interval)])
 
 
 def watch_settlements(
@@ -86,8 +86,8 @@ def watch_settlements(
     def apply(updated: DataFrame, batch: int) -> None:
         table.replace(updated, updated.dropna(subset="settlement_state"), batch)
 
-    query = start(batch_writer(progress, apply), "open_settlements", warehouse, interval)
-    return LiveTable(table.read, [query])
+    writer = batch_writer(progress, read_once(apply))
+    return LiveTable(table.read, [start(writer, "open_settlements", warehouse, interval)])
 
 
 def stream_daily_cash_flow(

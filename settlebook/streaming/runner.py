@@ -13,6 +13,8 @@ from settlebook.runtime.scratch import scratch_scope
 from settlebook.sources.schemas import MONEY
 from settlebook.sources.warehouse import Warehouse
 
+BatchStep = Callable[[DataFrame, int], None]
+
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -59,20 +61,31 @@ def start(
         settings.unset(_STATE_PROVIDER)
 
 
-def batch_writer(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def batch_writer(stream: DataFrame, apply: BatchStep) -> DataStreamWriter:
     """A writer that hands each micro-batch's new or updated rows, and its number, to `apply`."""
 
-    def apply_once_read(batch: DataFrame, number: int) -> None:
+    def apply_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply(batch, number)
+
+    return stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy)
+
+
+def read_once(apply: BatchStep) -> BatchStep:
+    """Read the whole batch exactly once, however often `apply` uses it.
+
+    A stateful stream needs this to commit its state, also when `apply` skips a replayed batch.
+    """
+
+    def apply_to_cached(batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
-            # State is only committed if the whole batch is read, even when `apply` skips a replay.
             batch.count()
-            with scratch_scope(batch.sparkSession):
-                apply(batch, number)
+            apply(batch, number)
         finally:
             batch.unpersist()
 
-    return stream.writeStream.outputMode("update").foreachBatch(apply_once_read)
+    return apply_to_cached
 
 
 class Interleaved:

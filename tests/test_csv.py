@@ -1,6 +1,7 @@
 """Reading the CSV feeds and writing the exports. All lines are made up, many corrupt on purpose."""
 
 import gzip
+from itertools import product
 
 import pytest
 
@@ -39,6 +40,32 @@ def test_broken_quoting_and_wrong_field_counts_are_faults_of_shape(spark):
     assert verdicts == [("shape", None)] * len(lines)
 
 
+def read_by_hand(line: str) -> tuple | None:
+    """A line's fields, found one character at a time; None if its quoting is broken."""
+    fields, state = [""], "start"
+    for character in line:
+        if state == "quoted":
+            state = "closed" if character == '"' else "quoted"
+            fields[-1] += character.strip('"')
+        elif character == ",":
+            fields, state = [*fields, ""], "start"
+        elif character == '"' and state != "bare":
+            fields[-1] += '"' if state == "closed" else ""
+            state = "quoted"
+        elif character == '"' or state == "closed":
+            return None
+        else:
+            fields[-1], state = fields[-1] + character, "bare"
+    return None if state == "quoted" else tuple(field or None for field in fields)
+
+
+def test_every_short_mix_of_quotes_and_commas_is_read_as_by_hand(spark):
+    lines = ["".join(mix) for size in range(1, 9) for mix in product('a,"', repeat=size)]
+    expected = {line: fields for line in lines if len(fields := read_by_hand(line) or ()) == 2}
+    accepted = parse(spark, lines, JOURNAL[:2]).where("reason IS NULL")
+    assert {row[0]: row[1:] for row in rows_of(accepted, "line", "record.*")} == expected
+
+
 def test_amounts_and_times_must_be_written_exactly(spark):
     good = [charge_line(amount) for amount in ("-0", '"7.25"', "9" * 12, "", '""')]
     amounts = ["1e3", "NaN", "+1", ".5", "5.", "1.234", " 1", "$41.00", "9" * 13, "١"]
