@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from settlebook.runtime.scratch import materialize
 from settlebook.runtime.session import get_session
 from settlebook.streaming.ingest import ingest_folder
 
+logger = logging.getLogger(__name__)
+
 # The commands that start from CSV files or SQL text instead of a folder of tables.
 _COMMANDS = {
     "run": run_from_files,
@@ -47,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="settlebook",
         description="Revenue reporting, reconciliation and data-quality jobs on Spark.",
-        epilog="The exit status is 1 if a test fails or a feed is stale.",
+        epilog="The exit status is 1 if a check finds a fault, and 2 if a job cannot finish.",
     )
     subcommands = parser.add_subparsers(metavar="COMMAND", required=True)
     for name, job in (_COMMANDS | find_jobs()).items():
@@ -80,7 +83,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     job, show, save = (options.pop(name) for name in ("job", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("settlebook").setLevel(logging.INFO)
-    return _report(job(spark or get_session(), **options), show, save)
+    try:
+        return _report(job(spark or get_session(), **options), show, save)
+    except AnalysisException as error:
+        logger.error("%s could not run: %s", job.__name__, error)
+    except Exception:
+        logger.exception("%s did not finish", job.__name__)
+    return 2
 
 
 def _report(result: DataFrame, show: int, save: str | None) -> int:

@@ -35,11 +35,6 @@ def zero_if_null(value: ColumnOrName) -> Column:
     return F.coalesce(as_column(value), F.lit(0))
 
 
-def money_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the exact sum in dollars, null if every amount is null."""
-    return dollars(F.sum(cents(amount)))
-
-
 def money_total(amount: ColumnOrName) -> Column:
     """Aggregate: the exact sum in dollars, 0 if there is nothing to add."""
     return dollars(zero_if_null(F.sum(cents(amount))))

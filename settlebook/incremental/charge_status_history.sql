@@ -3,7 +3,9 @@ WITH states AS (
     SELECT DISTINCT charge_id, charge_status, changed_at, change_id FROM charge_changes
     UNION ALL BY NAME
     SELECT charge_id, charge_status FROM raw_charges
-    QUALIFY 1 = row_number() OVER (PARTITION BY charge_id ORDER BY loaded_at DESC, charge_status DESC)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY charge_id ORDER BY loaded_at DESC, charge_status DESC
+    )
 ),
 starts AS (
     FROM states

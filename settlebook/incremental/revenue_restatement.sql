@@ -18,8 +18,9 @@ known_activity AS (
 known_journal AS (
     SELECT * REPLACE (charge_id || closed_at AS charge_id)
     FROM raw_journal_entries
-    JOIN (SELECT DISTINCT charge_id, date_trunc('month', created_at) AS month_start FROM raw_charges)
-        USING (charge_id)
+    JOIN (
+        SELECT DISTINCT charge_id, date_trunc('month', created_at) AS month_start FROM raw_charges
+    ) USING (charge_id)
     JOIN closes USING (month_start)
 ),
 closed_attributed AS (

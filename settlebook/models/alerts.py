@@ -41,7 +41,7 @@ ORPHAN = AlertRule(
     "orphan_activity",
     "warning",
     "is_orphan_activity",
-    "No succeeded charge has this event's charge id, so its money is booked as unattributed.",
+    "No succeeded charge has this charge id, so the money is booked as unattributed.",
 )
 CURRENCY = AlertRule(
     "currency_conversion_failed",

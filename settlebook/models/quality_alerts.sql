@@ -2,7 +2,7 @@
 WITH kinds (alert_type, severity, explanation) AS (
     VALUES
         ('orphan_activity', 'warning',
-         'No succeeded charge has this event''s charge id, so its money is booked as unattributed.'),
+         'No succeeded charge has this charge id, so the money is booked as unattributed.'),
         ('currency_conversion_failed', 'warning',
          'The foreign-currency amount was not recorded, so the dollar amount cannot be verified.'),
         ('missing_journal_entry', 'warning',

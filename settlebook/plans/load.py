@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from settlebook.operators.unions import union_all
 from settlebook.runtime.parallel import run_together
-from settlebook.sources.csv_feeds import CsvFiles, accepted_records, parse_lines, rejected_lines
+from settlebook.sources.csv_feeds import (
+    CsvFiles,
+    accepted_records,
+    header_of,
+    parse_lines,
+    rejected_lines,
+)
 from settlebook.sources.line_archive import record_lines, unpack_feed
 from settlebook.sources.raw import RAW_TABLE_NAMES, read_table, table_path
 from settlebook.sources.schemas import FEEDS
@@ -25,7 +31,8 @@ def load_feed(feed: str, files: CsvFiles, warehouse: Warehouse) -> DataFrame:
 
     The warehouse's `raw` layer is laid out like a `data_dir`, so other jobs can read from it.
     """
-    parsed = parse_lines(files.read_lines(warehouse.spark), FEEDS[feed])
+    schema = FEEDS[feed]
+    parsed = parse_lines(files.read_lines(warehouse.spark, schema), schema)
     table, _ = run_together(
         warehouse.spark,
         lambda: warehouse.replace(table_path("raw", _RAW_TABLES[feed]), accepted_records(parsed)),
@@ -69,7 +76,7 @@ def summarize_files(archive: DataFrame, feed: str) -> DataFrame:
     """Per archived file of a feed, its header's soundness and what would become of its lines."""
     is_header, line = F.col("line_no") == 1, F.col("line")
     is_record = ~is_header & (line != "")
-    names_columns = F.replace(line, F.lit('"')) == ",".join(FEEDS[feed].names)
+    names_columns = F.replace(line, F.lit('"')) == header_of(FEEDS[feed])
     return (
         parse_lines(archive.where(F.col("feed") == feed), FEEDS[feed])
         .groupBy("feed", "file_name")

@@ -6,5 +6,6 @@ WITH newest (table_name, newest_at) AS (
 SELECT
     *,
     epoch(TIMESTAMP '2026-01-01 22:00:00' - newest_at) / 3600 AS age_hours,
-    CASE WHEN age_hours <= 24 THEN 'pass' WHEN age_hours <= 48 THEN 'warn' ELSE 'error' END AS status
+    CASE WHEN age_hours <= 24 THEN 'pass' WHEN age_hours <= 48 THEN 'warn' ELSE 'error' END
+        AS status
 FROM newest

@@ -28,6 +28,11 @@ _AMOUNT_FORMAT = r"\A-?[0-9]{1,12}(\.[0-9]{1,2})?\z"
 _TIME_FORMAT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+def header_of(schema: StructType) -> str:
+    """The first line that a feed's files should have."""
+    return ",".join(schema.names)
+
+
 @dataclass(frozen=True)
 class CsvFiles:
     """One CSV file or all files under a folder. Without a `line_end`, any usual one is taken."""
@@ -36,21 +41,28 @@ class CsvFiles:
     has_header: bool = True
     line_end: str | None = None
 
-    def read_lines(self, spark: SparkSession) -> DataFrame:
-        """The `file_name` and `line` of all lines but the headers and the empty ones."""
-        return self._lines(lambda: spark.read)
+    def read_lines(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The `file_name` and `line` of all lines but the headers and the empty ones.
 
-    def stream_lines(self, spark: SparkSession) -> DataFrame:
+        Fields are taken by position. Spark logs a warning for a header with other names.
+        """
+        return self._lines(lambda: spark.read, schema)
+
+    def stream_lines(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """`read_lines` for files that keep arriving."""
-        return self._lines(lambda: file_stream_reader(spark))
+        return self._lines(lambda: file_stream_reader(spark), schema)
+
+    def _lines(
+        self, new_reader: Callable[[], DataFrameReader | DataStreamReader], schema: StructType
+    ) -> DataFrame:
+        whole_line = StructType().add(header_of(schema), TEXT)
 
-    def _lines(self, new_reader: Callable[[], DataFrameReader | DataStreamReader]) -> DataFrame:
         def load(source: str, **options: str | bool) -> DataFrame:
-            reader = new_reader().format(source).schema("line string")
+            reader = new_reader().format(source).schema(whole_line)
             if self.line_end:
                 reader = reader.option("lineSep", self.line_end)
             lines = reader.options(recursiveFileLookup=True, **options).load(self.path)
-            return lines.select(F.col("_metadata.file_path").alias("file_name"), "line")
+            return lines.select("_metadata.file_path", "*").toDF("file_name", "line")
 
         if not self.has_header:
             return load("text").where(F.col("line") != "")

@@ -14,7 +14,7 @@ def ingest_activity_files(
     files: CsvFiles, warehouse: Warehouse, interval: str | None = None
 ) -> LiveTable:
     """Append new records to `live/activity` and bad lines to `live/activity_rejects`."""
-    parsed = parse_lines(files.stream_lines(warehouse.spark), ACTIVITY)
+    parsed = parse_lines(files.stream_lines(warehouse.spark, ACTIVITY), ACTIVITY)
     outputs = {
         "activity": first_deliveries(accepted_records(parsed)),
         "activity_rejects": rejected_lines(parsed),

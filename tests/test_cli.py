@@ -48,6 +48,11 @@ def test_a_stale_feed_fails_the_command(spark, messy_dir, as_of, status):
     assert main(command, spark) == status
 
 
+def test_missing_input_is_reported_with_a_status_of_its_own(spark, data_dir, caplog):
+    assert main(["charge_pnl", f"--data-dir={data_dir}"], spark) == 2
+    assert "raw_charges.parquet" in caplog.text
+
+
 def test_every_job_is_a_documented_command():
     help_text = build_parser().format_help()
     assert all(name in help_text for name in find_jobs())

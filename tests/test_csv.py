@@ -98,7 +98,7 @@ def test_a_file_that_is_split_among_tasks_loses_only_its_header(spark, tmp_path)
     path = tmp_path / "large.csv"
     path.write_text("\n".join(["header", *map(str, range(2000))]))
     session = session_with(spark, QUICK | {"spark.sql.files.maxPartitionBytes": "1000"})
-    lines = CsvFiles(str(path)).read_lines(session)
+    lines = CsvFiles(str(path)).read_lines(session, JOURNAL)
     assert_same_rows(rows_of(lines, "line"), [(str(n),) for n in range(2000)])
 
 

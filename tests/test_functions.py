@@ -11,13 +11,12 @@ from tests.support.rows import at
 def test_money_totals_are_exact_however_the_rows_are_partitioned(spark):
     amounts = spark.createDataFrame([(0.1,)] * 300 + [(1e12,), (1.15,), (-1e12,)], "amount double")
     for partitions in (1, 7):
-        assert amounts.repartition(partitions).agg(money.money_sum("amount")).first()[0] == 31.15
+        assert amounts.repartition(partitions).agg(money.money_total("amount")).first()[0] == 31.15
 
 
-def test_a_sum_of_nothing_is_null_but_a_total_is_zero(spark):
+def test_a_total_of_nothing_is_zero(spark):
     amounts = spark.createDataFrame([(None,)], "amount double")
-    sums = amounts.agg(money.money_sum("amount").alias("a"), money.money_total("amount").alias("b"))
-    assert rows_of(sums) == [(None, 0.0)]
+    assert rows_of(amounts.agg(money.money_total("amount"))) == [(0.0,)]
 
 
 @pytest.mark.parametrize(
