@@ -105,17 +105,29 @@ def cluster_accounts(charges: DataFrame) -> DataFrame:
 
 
 def journal_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the journal key that charges carry from their creation against today's journal."""
+    """Audit the journal key that charges carry from their creation against today's journal.
+
+    Only faulty links are listed: no key, a key without an entry, an entry without a charge, or an
+    entry of another charge. They are why the marts match the journal by charge id.
+    """
     charges = read_table(spark, data_dir, "raw_charges")
     return faulty_links(charges, read_table(spark, data_dir, "raw_journal_entries"))
 
 
 def recover_missing_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a tenant for each succeeded charge without a journal entry."""
+    """Suggest a tenant for each succeeded charge without a journal entry.
+
+    The other charges of its billing account vote with their tenants, and `vote_share` says how
+    clear the result is.
+    """
     charges = read_table(spark, data_dir, "raw_charges")
     return suggest_tenants(charges, read_table(spark, data_dir, "raw_journal_entries"))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the billing accounts that shared payers link, directly or through others."""
+    """Group the billing accounts that shared payers link, directly or through others.
+
+    Related accounts can then be looked at together. A cluster is named after its least account id;
+    an account without shared payers is a cluster of its own.
+    """
     return cluster_accounts(read_table(spark, data_dir, "raw_charges"))

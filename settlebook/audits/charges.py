@@ -122,15 +122,26 @@ def charges_without_activity(
 
 
 def gross_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile each charge's gross with its capture events, and list the breaks."""
+    """Reconcile each charge's gross with its capture events, and list the breaks.
+
+    A break is a charge without a capture, without a gross, or captured over or under it. Split
+    captures that add up are none.
+    """
     return gross_breaks(*_read(spark, data_dir))
 
 
 def transfer_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per account how far transfers are from the estimates behind in-flight revenue."""
+    """Measure per account how far transfers are from the estimates behind in-flight revenue.
+
+    An error is the actual less the expected transfer, over the charges that have both.
+    """
     return transfer_errors(*_read(spark, data_dir))
 
 
 def fee_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List charges with an unusually high processing fee, as candidates for a claim."""
+    """List charges with an unusually high processing fee, as candidates for a claim.
+
+    A fee rate is compared with the exact median of charges of similar size, and listed if its
+    modified z-score exceeds 3.5.
+    """
     return excessive_fees(*_read(spark, data_dir))

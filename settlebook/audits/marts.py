@@ -126,7 +126,11 @@ def _in_dollars(months: DataFrame, sums: Sequence[str], **derived: Column) -> Da
 
 
 def ledger_to_monthly_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bridge the ledger's signed total to the monthly mart's revenue, naming each difference."""
+    """Bridge the ledger's signed total to the monthly mart's revenue, naming each difference.
+
+    In each month, `ledger_net` and the four differences after it add up to `reported_net`, but for
+    what nulls and conflicting repeats leave `unexplained`.
+    """
     raw = read_raw(spark, data_dir)
     pnl = materialize(build_pnl(raw))
     monthly = summarize_months(pnl, tally_orphans(raw.charges, raw.activity))
@@ -134,12 +138,19 @@ def ledger_to_monthly_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_row_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantify how much repeated charge and transaction ids distort the monthly report."""
+    """Quantify how much repeated charge and transaction ids distort the monthly report.
+
+    The clean figures keep only the last-loaded row of each charge and transaction.
+    """
     raw = read_raw(spark, data_dir)
     return compare_to_clean(build_monthly(raw), build_monthly(without_repeats(raw)))
 
 
 def timezone_cutoff_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what moves across month ends when event times are put into UTC like charge times."""
+    """Show what moves across month ends when event times are put into UTC like charge times.
+
+    Each month has its events, their signed money and those dated before their charge, once by each
+    clock.
+    """
     charges = read_table(spark, data_dir, "raw_charges")
     return compare_clocks(charges, read_table(spark, data_dir, "raw_activity"))

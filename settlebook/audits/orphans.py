@@ -103,12 +103,20 @@ def _timeline(charges: DataFrame, activity: DataFrame) -> DataFrame:
 
 
 def orphan_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each orphan: no charge id, an unsuccessful charge, a misspelt or an unknown id."""
+    """Explain each orphan: no charge id, an unsuccessful charge, a misspelt or an unknown id.
+
+    An id is misspelt if it matches a charge but for outer spaces and the case of ASCII letters;
+    that charge is then suggested.
+    """
     charges = read_table(spark, data_dir, "raw_charges")
     return explain_orphans(charges, read_table(spark, data_dir, "raw_activity"))
 
 
 def orphan_transfer_matches(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
-    """Propose one-to-one matches between lost transfers and charges that look unsettled."""
+    """Propose one-to-one matches between lost transfers and charges that look unsettled.
+
+    A transfer matches a charge whose expected transfer it equals to the cent and which it follows
+    within `within_days`. The closest pairs are taken first.
+    """
     charges = read_table(spark, data_dir, "raw_charges")
     return match_lost_transfers(charges, read_table(spark, data_dir, "raw_activity"), within_days)

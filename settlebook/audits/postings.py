@@ -105,22 +105,38 @@ def monetary_unit_sample(activity: DataFrame, draws: int) -> DataFrame:
 
 
 def flow_direction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where the source's flow direction is wrong, and what trusting it would misstate."""
+    """Show where the source's flow direction is wrong, and what trusting it would misstate.
+
+    There is one row per event type, subtype and stored direction. `misstatement` is its money
+    signed as stored, less the same money signed as derived.
+    """
     return compare_flows(read_table(spark, data_dir, "raw_activity"))
 
 
 def suspected_double_postings(
     spark: SparkSession, data_dir: str, within_seconds: int = 120
 ) -> DataFrame:
-    """Find events posted twice under different ids, which the uniqueness test cannot see."""
+    """Find events posted twice under different ids, which the uniqueness test cannot see.
+
+    An event is suspected if the one before it with the same charge, subtype and amount has another
+    id and is at most `within_seconds` earlier.
+    """
     return double_postings(read_table(spark, data_dir, "raw_activity"), within_seconds)
 
 
 def fx_missing_amount_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the original-currency amount of the events whose conversion failed."""
+    """Estimate the original-currency amount of the events whose conversion failed.
+
+    The rate is the one implied by that currency's other events on the latest day that has any, up
+    to the event's own day.
+    """
     return estimate_original_amounts(read_table(spark, data_dir, "raw_activity"))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, draws: int = 500) -> DataFrame:
-    """Draw a repeatable sample of transactions in which every cent has the same weight."""
+    """Draw a repeatable sample of transactions in which every cent has the same weight.
+
+    A large transaction can be hit by several of the `draws`, and is certain to be drawn once it
+    holds one part in `draws` of all money.
+    """
     return monetary_unit_sample(read_table(spark, data_dir, "raw_activity"), draws)

@@ -56,7 +56,13 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in (_COMMANDS | find_jobs()).items():
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0].replace("%", "%%")
-        _add_options(subcommands.add_parser(name, help=summary, description=purpose), job)
+        command = subcommands.add_parser(
+            name,
+            help=summary,
+            description=purpose,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        _add_options(command, job)
     return parser
 
 

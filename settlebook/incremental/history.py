@@ -46,7 +46,11 @@ def status_periods(charges: DataFrame, changes: DataFrame) -> DataFrame:
 def charge_status_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the history of every charge as periods of one status, and return it."""
+    """Store the history of every charge as periods of one status, and return it.
+
+    The stored status comes first, with an unknown start; each notice of another status opens the
+    next period. Redelivered notices do not matter.
+    """
     charges = read_table(spark, data_dir, "raw_charges")
     changes = read_table(spark, data_dir, "charge_changes")
     warehouse = Warehouse.at(spark, out_dir)

@@ -28,16 +28,16 @@ def landed_between(raw: RawTables, since: datetime, until: datetime) -> RawTable
 
 
 def open_ledger(warehouse: Warehouse) -> PatchedTable:
-    """The incrementally kept ledger. Only a charge's orphan rows are ever withdrawn from it."""
-    return warehouse.patched("current/ledger_events", "charge_id", "is_orphan_activity")
+    """The incrementally kept ledger."""
+    return warehouse.patched("current/ledger_events", "charge_id")
 
 
 def advance_ledger(ledger: PatchedTable, raw: RawTables, until: datetime) -> None:
     """Apply the rows that landed since the ledger's last batch and before `until`.
 
-    New events are joined with all charges so far, and new charges with the earlier events, whose
-    orphan rows they replace. Nothing else is rewritten, not even for a charge that gets events
-    in every load. The batch number is `until` itself, so a window is never applied twice.
+    New events are added. Earlier events are only rewritten if a succeeded row of their charge has
+    just landed, so a charge that gets events in every load keeps its old ones. The batch number
+    is `until` itself: a window is never applied twice, and all its loads must be complete.
     """
     last = ledger.last_batch()
     since = datetime.min + (last or 0) * _TICK
@@ -53,15 +53,13 @@ def advance_ledger(ledger: PatchedTable, raw: RawTables, until: datetime) -> Non
     earlier_events = landed_between(raw, datetime.min, since).activity
     succeeded = charge_ids_in(succeeded_charges(new.charges))
     # Few charges land after their events. Finding them by id spares the shuffle of whole events.
-    with_events, late = run_together(
+    touched, late = run_together(
         succeeded.sparkSession,
-        lambda: materialize(charge_ids_in(new.activity)),
+        lambda: materialize(charge_ids_in(new.activity, succeeded)),
         lambda: materialize(charge_ids_in(earlier_events).join(succeeded, "charge_id", "semi")),
     )
-    of_new_events = _ledger_of(new.activity, with_events, known)
-    of_late_charges = _ledger_of(restrict(earlier_events, late), late, new)
-    adopted = late.withColumn("is_orphan_activity", F.lit(True))
-    ledger.replace(adopted, of_new_events.unionByName(of_late_charges), batch)
+    events = new.activity.unionByName(restrict(earlier_events, late))
+    ledger.replace(late, _ledger_of(events, touched, known), batch)
 
 
 def _ledger_of(events: DataFrame, charge_ids: DataFrame, context: RawTables) -> DataFrame:
@@ -89,7 +87,11 @@ def incremental_ledger_events(
         datetime(2025, 12, 1),
     ),
 ) -> DataFrame:
-    """Bring the stored ledger up to each cutoff and then to the newest load, repairing orphans."""
+    """Bring the stored ledger up to each cutoff and then to the newest load, repairing orphans.
+
+    The result equals a full rebuild. A later run with the same `out_dir` only applies the loads
+    that have landed since.
+    """
     raw, ledger = read_raw(spark, data_dir), open_ledger(Warehouse.at(spark, out_dir))
     loads = raw.charges.select("loaded_at").unionByName(raw.activity.select("loaded_at"))
     end = (loads.agg(F.max("loaded_at")).first()[0] or datetime.min) + _TICK

@@ -37,7 +37,8 @@ def latest_changes(changes: DataFrame, key: str) -> DataFrame:
 
 def start_from(table: PatchedTable, state: DataFrame, changes: DataFrame) -> None:
     """Store the starting state, as rows that any change beats, unless that has been done."""
-    table.append(state.to(changes.schema), batch=0)
+    if table.last_batch() is None:
+        table.append(state.to(changes.schema))
 
 
 def merge_changes(table: PatchedTable, changes: DataFrame, key: str) -> None:
@@ -87,7 +88,11 @@ def _with_last_change(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def merge_charge_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_count: int = 3
 ) -> DataFrame:
-    """Upsert the processor's change notices into the stored table of current charges."""
+    """Upsert the processor's change notices into the stored table of current charges.
+
+    A charge is as its latest notice has it or, without any, as it was last loaded. An older notice
+    never overwrites a newer one.
+    """
     table = Warehouse.at(spark, out_dir).patched("current/charges", "charge_id")
     state = latest_loads(read_table(spark, data_dir, "raw_charges"), "charge_id").drop("loaded_at")
     changes = read_table(spark, data_dir, "charge_changes")
@@ -98,7 +103,11 @@ def merge_charge_changes(
 def merge_journal_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_count: int = 3
 ) -> DataFrame:
-    """Apply the document store's inserts, updates and deletes to the stored journal."""
+    """Apply the document store's inserts, updates and deletes to the stored journal.
+
+    Each entry's latest change wins, so an older change that arrives after a delete does not bring
+    the entry back.
+    """
     table = Warehouse.at(spark, out_dir).patched("current/journal", "journalentry_id")
     state = read_table(spark, data_dir, "raw_journal_entries")
     changes = read_table(spark, data_dir, "journal_changes")
@@ -110,7 +119,11 @@ def merge_journal_changes(
 def upsert_activity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_count: int = 3
 ) -> DataFrame:
-    """Keep one stored row per balance transaction, although loads repeat and correct rows."""
+    """Keep one stored row per balance transaction, although loads repeat and correct rows.
+
+    The last-loaded row wins whole, and keeps the times of its first and last load. A later run with
+    the same `out_dir` resumes from the last stored load.
+    """
     table = Warehouse.at(spark, out_dir).patched("current/activity", _TRANSACTION)
     activity = read_table(spark, data_dir, "raw_activity")
     if table.last_batch() is not None:

@@ -117,7 +117,11 @@ def compare_pnl(before: DataFrame, after: DataFrame) -> DataFrame:
 def incremental_charge_pnl(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply both change feeds to the stored charge mart, recomputing only what they touch."""
+    """Apply both change feeds to the stored charge mart, recomputing only what they touch.
+
+    The mart is built first if it is not stored yet. Charges appear or disappear with their status,
+    and a moved journal entry changes both its old and its new charge.
+    """
     raw = read_raw(spark, data_dir)
     table = Warehouse.at(spark, out_dir).patched("current/charge_pnl", "charge_id")
     if table.last_batch() is None:
@@ -127,5 +131,9 @@ def incremental_charge_pnl(
 
 
 def charge_pnl_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which charges the change feeds would add, remove or change, before publishing."""
+    """Show which charges the change feeds would add, remove or change, before publishing.
+
+    Each row names the columns that differ and gives net revenue before and after. Nothing is
+    stored.
+    """
     return preview_refresh(read_raw(spark, data_dir), read_change_feeds(spark, data_dir))

@@ -69,6 +69,10 @@ def compare_closes(closed: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str, grace_days: int = 5) -> DataFrame:
-    """Show how much late fees, transfers and charges have moved each month since its close."""
+    """Show how much late fees, transfers and charges have moved each month since its close.
+
+    A month closes `grace_days` after its end. There is one row per month and addon type, with
+    settled and in-flight revenue as known then and as known now.
+    """
     raw = read_raw(spark, data_dir)
     return compare_closes(monthly_at_close(raw, grace_days), build_monthly(raw))

@@ -103,6 +103,7 @@ def score_anomalies(raw: RawTables) -> DataFrame:
     binned = _describe_charges(raw).select(*shown, F.array(*traits.values()).alias("bins"))
     charges = materialize(binned)
 
+    # At most one row per trait and bin is collected, however many charges there are.
     histograms = [[0] * _BINS for _ in traits]
     counts = charges.select(F.posexplode("bins")).groupBy("pos", "col").count()
     for trait_no, bin_no, count in counts.collect():
@@ -132,5 +133,9 @@ def _surprise_per_bin(histogram: list[int]) -> Column:
 
 
 def ledger_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank charges by how unusual their events are, to surface what the five alerts miss."""
+    """Rank charges by how unusual their events are, to surface what the five alerts miss.
+
+    `main_reason` names the trait that stands out most, and `has_alert` says whether the charge is
+    already known from the alert mart.
+    """
     return score_anomalies(read_raw(spark, data_dir))

@@ -123,7 +123,11 @@ def _seasonal_factors(history: DataFrame) -> list[float]:
 def revenue_forecast(
     spark: SparkSession, data_dir: str, last_month: date = date(2025, 12, 1), horizon: int = 3
 ) -> DataFrame:
-    """Forecast each tenant's gross charges and settled net revenue for the coming months."""
+    """Forecast each tenant's gross charges and settled net revenue for the coming months.
+
+    There is one row per tenant and each of the `horizon` months after `last_month`.
+    `months_observed` says how much history a forecast rests on.
+    """
     tenant_months = materialize(allocate_to_tenants(read_raw(spark, data_dir)))
     return forecast_tenants(tenant_months, last_month, horizon)
 
@@ -131,6 +135,10 @@ def revenue_forecast(
 def revenue_forecast_backtest(
     spark: SparkSession, data_dir: str, last_month: date = date(2025, 9, 1), horizon: int = 3
 ) -> DataFrame:
-    """Show how far an earlier forecast would have been off, so that budgets can allow for it."""
+    """Show how far an earlier forecast would have been off, so that budgets can allow for it.
+
+    Errors are the tenants' absolute misses as a share of their actual figures. The naive ones are
+    those of simply repeating `last_month`.
+    """
     tenant_months = materialize(allocate_to_tenants(read_raw(spark, data_dir)))
     return backtest(tenant_months, last_month, horizon)

@@ -54,5 +54,9 @@ def segment_tenants(tenant_months: DataFrame, segment_count: int) -> DataFrame:
 
 
 def tenant_segments(spark: SparkSession, data_dir: str, segment_count: int = 5) -> DataFrame:
-    """Group tenants into segments by volume, charge size and margin, for pricing decisions."""
+    """Group tenants into segments by volume, charge size and margin, for pricing decisions.
+
+    Tenants with positive gross are clustered by k-means on those three traits, each divided by its
+    standard deviation.
+    """
     return segment_tenants(allocate_to_tenants(read_raw(spark, data_dir)), segment_count)

@@ -105,5 +105,9 @@ def _scaled(basis: str, ratio: Column) -> Column:
 def transfer_amount_prediction(
     spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1)
 ) -> DataFrame:
-    """Predict each charge's transfer to the tenant, to sharpen in-flight revenue."""
+    """Predict each charge's transfer to the tenant, to sharpen in-flight revenue.
+
+    The model learns from the settled charges before `cutoff` and scores all others.
+    `actual_transfer` is shown to judge it by and does not enter a prediction.
+    """
     return predict_transfers(read_raw(spark, data_dir), cutoff)

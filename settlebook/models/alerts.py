@@ -137,7 +137,11 @@ def _as_subject(charges: DataFrame, amount: str) -> DataFrame:
 
 
 def quality_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the alert mart and return it with the warnings first."""
+    """Rebuild the alert mart and return it with the warnings first.
+
+    Orphan events, failed currency conversions and missing journal entries are warnings; multi-addon
+    and unsettled charges are for information. A row raises every alert that applies.
+    """
     alerts = build_alerts(read_raw(spark, data_dir))
     return in_triage_order(store_alerts(alerts, Warehouse.at(spark, out_dir)))
 

@@ -91,7 +91,11 @@ def classify_activity(raw: RawTables) -> DataFrame:
 
 
 def journal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse the journal to one row per charge, with its tenants and addon types."""
+    """Collapse the journal to one row per charge, with its tenants and addon types.
+
+    Each list holds the distinct non-null values in byte order, joined by commas, and is empty text
+    if there are none. Entries without a charge id form one row.
+    """
     return roll_up_journal(read_table(spark, data_dir, "raw_journal_entries"))
 
 

@@ -36,5 +36,9 @@ def store_ledger(ledger: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def ledger_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the event ledger mart and return it."""
+    """Rebuild the event ledger mart and return it.
+
+    No event is lost: it appears once per succeeded row of its charge, or else once as an orphan
+    without charge context.
+    """
     return store_ledger(build_ledger(read_raw(spark, data_dir)), Warehouse.at(spark, out_dir))

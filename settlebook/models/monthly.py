@@ -132,7 +132,11 @@ def store_monthly(monthly: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def revenue_monthly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the monthly revenue mart and return it in report order."""
+    """Rebuild the monthly revenue mart and return it in report order.
+
+    `net_revenue_settled` is the figure to cite. `net_revenue_in_flight` projects the charges that
+    still await their transfer, as gross less the expected transfer.
+    """
     monthly = build_monthly(read_raw(spark, data_dir))
     return in_report_order(store_monthly(monthly, Warehouse.at(spark, out_dir)))
 

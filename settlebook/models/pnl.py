@@ -126,5 +126,9 @@ def store_pnl(pnl: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def charge_pnl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the charge-level profit and loss mart and return it."""
+    """Rebuild the charge-level profit and loss mart and return it.
+
+    There is one row per id and creation time of a succeeded charge that has events. Its net revenue
+    is too high until `is_settled`, because the tenant has not been paid yet.
+    """
     return store_pnl(build_pnl(read_raw(spark, data_dir)), Warehouse.at(spark, out_dir))

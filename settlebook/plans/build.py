@@ -64,7 +64,11 @@ def _build_and_test(warehouse: Warehouse, prefix: str) -> DataFrame:
 def build_all_marts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, prefix: str = ""
 ) -> DataFrame:
-    """Rebuild the views and the four marts, publish them, and report what was stored."""
+    """Rebuild the views and the four marts, publish them, and report what was stored.
+
+    Returns each mart's row count and a control total of its main amount, by which two builds can be
+    compared. Nothing of an earlier build survives.
+    """
     warehouse = Warehouse.at(spark, out_dir)
     marts = build_marts(read_raw(spark, data_dir), warehouse)
     publish_catalog(data_dir, warehouse, prefix if out_dir else _THROWAWAY_PREFIX)
@@ -82,7 +86,11 @@ def run_from_files(
 def files_to_monthly_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, prefix: str = ""
 ) -> DataFrame:
-    """Load the three archived CSV feeds, build and test the marts, and return monthly revenue."""
+    """Load the three archived CSV feeds, build and test the marts, and return monthly revenue.
+
+    Rejected lines are quarantined and contribute nothing, so the events of a rejected charge become
+    orphans. Failed tests are stored under `tests`, and neither remove rows nor stop the run.
+    """
     warehouse = Warehouse.at(spark, out_dir)
     run_together(spark, *(partial(load_archived_feed, f, data_dir, warehouse) for f in FEEDS))
     return _build_and_test(warehouse, prefix if out_dir else _THROWAWAY_PREFIX)

@@ -51,6 +51,10 @@ def _manifest(mart: str, rows: DataFrame) -> DataFrame:
 
 
 def export_marts_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the four marts, export them as CSV and describe what reads back."""
+    """Rebuild the four marts, export them as CSV and describe what reads back.
+
+    Returns one row per mart and column with the rows, nulls and empty texts found in the files, so
+    that the receiver can check a delivery.
+    """
     warehouse = Warehouse.at(spark, out_dir)
     return export_marts(build_marts(read_raw(spark, data_dir), warehouse), warehouse)

@@ -106,11 +106,19 @@ def load_journal_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every archived line that cannot be loaded, and why, without loading anything."""
+    """List every archived line that cannot be loaded, and why, without loading anything.
+
+    The reason is 'shape' for broken quoting or a wrong number of fields, and 'value' for an amount
+    or a time that does not fit; `bad_field` then gives its position, from 1.
+    """
     return validate_archive(read_table(spark, data_dir, "export_lines"))
 
 
 def csv_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every line of each archived file, to find garbled files and changed headers."""
+    """Account for every line of each archived file, to find garbled files and changed headers.
+
+    Fields are loaded by position, so a file without the declared header may load into the wrong
+    columns. A file's lines are its header and its empty, accepted and rejected lines.
+    """
     archive = read_table(spark, data_dir, "export_lines")
     return union_all(summarize_files(archive, feed) for feed in FEEDS)

@@ -98,23 +98,39 @@ def _failures(table_name: str, rows: DataFrame, kind: str) -> DataFrame:
 
 
 def duplicate_key_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys that fail a uniqueness test, telling reloads from conflicting versions."""
+    """List the keys that fail a uniqueness test, telling reloads from conflicting versions.
+
+    `version_count` is the number of different rows under a key when the load time is ignored; 1
+    means that the same record was only delivered again.
+    """
     return read_raw(spark, data_dir).examine(repeated_keys)
 
 
 def null_value_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the raw records that fail a not-null test."""
+    """List the raw records that fail a not-null test.
+
+    There is one row per table, column and record id, so that each can be fixed at its source. Empty
+    text is not null.
+    """
     return read_raw(spark, data_dir).examine(null_records)
 
 
 def accepted_value_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the unexpected values in enumerated raw columns, with how often each occurs."""
+    """List the unexpected values in enumerated raw columns, with how often each occurs.
+
+    Other case, stray blanks and empty text are unexpected; null is not. `example_id` is the least
+    id of a record with the value.
+    """
     return read_raw(spark, data_dir).examine(unexpected_values)
 
 
 def quarantine_failing_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the raw rows as passed or quarantined, and list the latter with their failures."""
+    """Store the raw rows as passed or quarantined, and list the latter with their failures.
+
+    The two parts together are the input, and the passed part meets every declared test. Failures
+    read like 'charge_id:unique,created_at:not_null'.
+    """
     screened = quarantine(read_raw(spark, data_dir), Warehouse.at(spark, out_dir))
     return screened.examine(_quarantined_records)

@@ -88,7 +88,11 @@ def volume_anomalies(dated: DataFrame) -> DataFrame:
 def source_freshness(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2026, 1, 1, 22)
 ) -> DataFrame:
-    """Check the age of the newest charge and event: over 24 hours warns, over 48 is an error."""
+    """Check the age of the newest charge and event: over 24 hours warns, over 48 is an error.
+
+    Ages run from the rows' own times, as stored, to `as_of`. The journal has no time and is not
+    checked.
+    """
     return union_all(
         freshness(read_table(spark, data_dir, name), time_column, as_of).select(
             F.lit(name).alias("table_name"), "*"
@@ -98,12 +102,20 @@ def source_freshness(
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long events take to land, to choose how long a month must stay open."""
+    """Measure how long events take to land, to choose how long a month must stay open.
+
+    Each month's transactions are counted by whether their first delivery took up to an hour, a day,
+    a week, a month or longer.
+    """
     return arrival_delays(read_table(spark, data_dir, "raw_activity"))
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which a feed's volume hints at a gap or a flood."""
+    """Flag the days on which a feed's volume hints at a gap or a flood.
+
+    A day is anomalous if it is more than three standard deviations from the mean of the 28 days
+    before it. Days without rows are reported too.
+    """
     dated = union_all(
         read_table(spark, data_dir, name).select(
             F.lit(name).alias("table_name"), date_of(time_column).alias("day")

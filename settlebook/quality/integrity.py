@@ -58,5 +58,8 @@ def check_integrity(raw: RawTables) -> DataFrame:
 
 
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the null and dangling keys between the raw tables, in both directions."""
+    """Count the null and dangling keys between the raw tables, in both directions.
+
+    A key dangles if the table it refers to does not have it. Charges of every status count.
+    """
     return check_integrity(read_raw(spark, data_dir))

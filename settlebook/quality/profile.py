@@ -72,11 +72,17 @@ def heavy_keys(rows: DataFrame, key: str, one_in: int = 200) -> DataFrame:
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every raw column for nulls, distinct values, skew and length."""
+    """Profile every raw column for nulls, distinct values, skew and length.
+
+    All counts are exact. `top_count` is the number of rows with a column's most frequent value.
+    """
     return read_raw(spark, data_dir).examine(lambda _, rows: profile_columns(rows))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the billing accounts, charges and tenants with 0.5% or more of a raw table's rows."""
+    """Find the billing accounts, charges and tenants with 0.5% or more of a raw table's rows.
+
+    These are the keys that joins and groupings must be ready for. Their row counts are estimates.
+    """
     raw = read_raw(spark, data_dir)
     return raw.examine(lambda name, rows: heavy_keys(rows, _JOIN_KEYS[name]))

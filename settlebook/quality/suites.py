@@ -84,7 +84,11 @@ def check_models(raw: RawTables, ledger: DataFrame, pnl: DataFrame) -> DataFrame
 
 
 def raw_table_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the uniqueness, not-null and accepted-value tests on the raw tables."""
+    """Run the uniqueness, not-null and accepted-value tests on the raw tables.
+
+    `failures` counts null rows for `not_null`, and distinct offending values for the other tests. A
+    failed test is a row of the result and stops no other.
+    """
     return check_raw_tables(read_raw(spark, data_dir))
 
 

@@ -93,7 +93,11 @@ def tie_out(marts: Marts) -> DataFrame:
 
 
 def mart_tie_outs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check that the marts stored in `out_dir`, or else a fresh build, agree with each other."""
+    """Check that the marts stored in `out_dir`, or else a fresh build, agree with each other.
+
+    There is one row per shared figure, with its value in the mart it comes from and in the mart
+    derived from that.
+    """
     warehouse = Warehouse.at(spark, out_dir)
     if out_dir:
         return tie_out(read_marts(warehouse))

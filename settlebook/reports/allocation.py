@@ -67,10 +67,18 @@ def allocate_to_tenants(raw: RawTables) -> DataFrame:
 
 
 def addon_revenue_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each charge evenly over its addons, so that all can be reported per addon."""
+    """Split each charge evenly over its addons, so that all can be reported per addon.
+
+    A charge's shares add up to its amounts exactly: leftover cents go to its first addons in byte
+    order.
+    """
     return allocate_to_addons(read_raw(spark, data_dir))
 
 
 def tenant_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report gross, settled and in-flight revenue per tenant and month."""
+    """Report gross, settled and in-flight revenue per tenant and month.
+
+    A charge of several tenants is split evenly to the cent, and one without any goes to the null
+    tenant. So each month adds up to the attributed part of the monthly mart.
+    """
     return allocate_to_tenants(read_raw(spark, data_dir))

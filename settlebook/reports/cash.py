@@ -122,12 +122,19 @@ def cost_reserves(raw: RawTables, last_month: date) -> DataFrame:
 
 
 def ledger_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the platform's and each charge's balance after every event, like a bank statement."""
+    """Give the platform's and each charge's balance after every event, like a bank statement.
+
+    Events run by time and then transaction id, with undated ones last. Orphans and repeats count.
+    """
     return running_balances(read_table(spark, data_dir, "raw_activity"))
 
 
 def recognition_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which later months each charge month's outflows land, linking revenue to cash."""
+    """Show in which later months each charge month's outflows land, linking revenue to cash.
+
+    There is one row per charge month, subtype and lag in months, with the share of the total that
+    had landed by then.
+    """
     charges = read_table(spark, data_dir, "raw_charges")
     return lag_triangle(charges, read_table(spark, data_dir, "raw_activity"))
 
@@ -135,5 +142,9 @@ def recognition_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_cost_reserve(
     spark: SparkSession, data_dir: str, last_month: date = date(2025, 12, 1)
 ) -> DataFrame:
-    """Estimate the fees, refunds and disputes still to land on recent months' charges."""
+    """Estimate the fees, refunds and disputes still to land on recent months' charges.
+
+    A month is reserved for what older months of its addons still cost in the first three months
+    after their own. From the age of three months its reserve is 0.
+    """
     return cost_reserves(read_raw(spark, data_dir), last_month)

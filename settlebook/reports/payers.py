@@ -104,10 +104,17 @@ def count_payers(charges: DataFrame) -> DataFrame:
 def failed_charge_recovery(
     spark: SparkSession, data_dir: str, within_hours: int = 168
 ) -> DataFrame:
-    """Find out whether failed charges were paid after all, to size the revenue really lost."""
+    """Find out whether failed charges were paid after all, to size the revenue really lost.
+
+    A failure is recovered by its payer's next success of the same amount, if that comes within
+    `within_hours`. One success may recover several failures.
+    """
     return find_recoveries(read_table(spark, data_dir, "raw_charges"), within_hours)
 
 
 def approx_distinct_payers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the number of paying customers per month and over the trailing twelve months."""
+    """Estimate the number of paying customers per month and over the trailing twelve months.
+
+    The estimates have a standard error under 1%; `row_count` is exact.
+    """
     return count_payers(read_table(spark, data_dir, "raw_charges"))

@@ -119,17 +119,27 @@ def take_rate_percentiles(pnl: DataFrame) -> DataFrame:
 
 
 def revenue_monthly_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restate the monthly report with refunded and disputed charges, and orphan income."""
+    """Restate the monthly report with refunded and disputed charges, and orphan income.
+
+    The monthly mart treats the events of refunded and disputed charges as orphans, and an orphan
+    capture as a cost. This has the same columns without either convention.
+    """
     return corrected_monthly(read_raw(spark, data_dir))
 
 
 def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report revenue by quarter, by year and overall, with take rates recomputed at each level."""
+    """Report revenue by quarter, by year and overall, with take rates recomputed at each level.
+
+    Rows with `is_all_addons` are totals, which tells them from the rows of a null addon type.
+    """
     return subtotal(build_monthly(read_raw(spark, data_dir)))
 
 
 def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track settled net revenue against the previous month and year, with year-to-date totals."""
+    """Track settled net revenue against the previous month and year, with year-to-date totals.
+
+    Months without revenue count as 0. A growth is null if the earlier figure is 0 or unknown.
+    """
     return growth(build_monthly(read_raw(spark, data_dir)))
 
 
@@ -139,5 +149,9 @@ def charge_pnl_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_take_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distribution of take rates on settled charges, per addon type."""
+    """Estimate the distribution of take rates on settled charges, per addon type.
+
+    Seven percentiles from the 1st to the 99th are given, each off by at most 0.05% of the rows in
+    rank.
+    """
     return take_rate_percentiles(build_pnl(read_raw(spark, data_dir)))

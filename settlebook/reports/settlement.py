@@ -111,15 +111,26 @@ def lag_percentiles(pnl: DataFrame) -> DataFrame:
 def unsettled_aging(
     spark: SparkSession, data_dir: str, as_of: date = date(2026, 1, 1)
 ) -> DataFrame:
-    """Age the charges that await their transfer, with the money owed and the revenue in flight."""
+    """Age the charges that await their transfer, with the money owed and the revenue in flight.
+
+    There is one row per tenant list and band of days before `as_of`: up to 7, 30, 90, and beyond.
+    """
     return age_unsettled(build_pnl(read_raw(spark, data_dir)), as_of)
 
 
 def in_flight_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll unsettled charges forward to show what was in flight at each past month end."""
+    """Roll unsettled charges forward to show what was in flight at each past month end.
+
+    Opening plus added less released equals closing, both in charges and in their value, which is
+    gross less the expected transfer.
+    """
     return roll_forward(build_pnl(read_raw(spark, data_dir)))
 
 
 def settlement_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report exact percentiles of the days from charge to first transfer, per month and addon."""
+    """Report exact percentiles of the days from charge to first transfer, per month and addon.
+
+    A percentile is the least number of days that at least that share of the measured charges did
+    not exceed.
+    """
     return lag_percentiles(build_pnl(read_raw(spark, data_dir)))

@@ -187,21 +187,37 @@ def trouble_rates(raw: RawTables) -> DataFrame:
 
 
 def top_tenants_monthly(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """Rank each month's largest tenants and show how concentrated revenue is."""
+    """Rank each month's largest tenants and show how concentrated revenue is.
+
+    Tenants are ranked by settled net revenue. Shares are of the month's total over all tenants, and
+    `previous_rank` may lie beyond the `places` that are shown.
+    """
     return rank_tenants(allocate_to_tenants(read_raw(spark, data_dir)), places)
 
 
 def tenant_revenue_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain the monthly change in gross as new, returning, growing, shrinking or lost tenants."""
+    """Explain the monthly change in gross as new, returning, growing, shrinking or lost tenants.
+
+    A month without positive gross counts as 0, so a tenant is lost when it falls silent and has
+    returned when it charges again.
+    """
     return explain_movements(allocate_to_tenants(read_raw(spark, data_dir)))
 
 
 def tenant_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow tenants from their first use of an addon, and show what share still uses it."""
+    """Follow tenants from their first use of an addon, and show what share still uses it.
+
+    There is one row per addon, month of first use and month since, whether or not anyone was active
+    in it.
+    """
     charges = read_table(spark, data_dir, "raw_charges")
     return follow_cohorts(charges, read_table(spark, data_dir, "raw_journal_entries"))
 
 
 def tenant_dispute_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each tenant's dispute and refund rates over three trailing months."""
+    """Track each tenant's dispute and refund rates over three trailing months.
+
+    Refunded and disputed charges, which the marts leave out, count here. A charge is in trouble by
+    its status or by a dispute fee or refund at any time.
+    """
     return trouble_rates(read_raw(spark, data_dir))

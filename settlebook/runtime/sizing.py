@@ -20,7 +20,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows are too few for skew to matter."""
-    return _estimated_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(2**24)))
+    return _estimated_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(2**23)))
 
 
 def will_be_broadcast(rows: DataFrame) -> bool:

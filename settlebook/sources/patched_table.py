@@ -31,8 +31,8 @@ class _Folder(NamedTuple):
 class PatchedTable:
     """A table made of its newest snapshot and the batches since. Null keys equal each other.
 
-    Batch numbers must grow; a write without one takes the next. `key` is only needed for
-    replacing rows.
+    A write without a batch number takes the next. Repeating the last number does nothing, and
+    going back further is an error. `key` is only needed for replacing rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
@@ -103,10 +103,15 @@ class PatchedTable:
         live = self._live_folders()
         if not live:
             self._write(_SNAPSHOT, rows, None, batch or 0)
-        elif batch is None or batch > live[-1].batch:
+            return
+        last = live[-1].batch
+        batch = last + 1 if batch is None else batch
+        if batch < last:
+            raise ValueError(f"{self._path} is past batch {batch}; was its checkpoint lost?")
+        if batch > last:
             if len(live) > _PATCHES_PER_SNAPSHOT:
                 self.compact()
-            self._write(kind, rows, keys, live[-1].batch + 1 if batch is None else batch)
+            self._write(kind, rows, keys, batch)
 
     def _write(self, kind: str, rows: DataFrame, keys: DataFrame | None, batch: int) -> None:
         """Store a folder. A patch without `keys` withdraws those of its own rows."""

@@ -43,7 +43,11 @@ def ingest_folder(
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest the archived activity files as a stream, dropping redeliveries and bad lines."""
+    """Ingest the archived activity files as a stream, dropping redeliveries and bad lines.
+
+    Records are the same if all their typed values are, however they were written. Records that only
+    share an id both stay.
+    """
     warehouse = Warehouse.at(spark, out_dir)
     files = unpack_new_lines(stream_table(spark, data_dir, "export_lines"), "activity", warehouse)
     return ingest_activity_files(files, warehouse).result()

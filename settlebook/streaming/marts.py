@@ -165,7 +165,11 @@ def _succeeded(charges: DataFrame) -> DataFrame:
 def stream_charge_pnl(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep the charge mart current while charges and their events arrive, weeks apart."""
+    """Keep the charge mart current while charges and their events arrive, weeks apart.
+
+    Events that precede their charge count once it arrives. Once caught up, the result equals
+    `charge_pnl`.
+    """
     raw = stream_raw(spark, data_dir, fixed=["raw_journal_entries"])
     return maintain_pnl(raw, Warehouse.at(spark, out_dir), interval).result()
 
@@ -173,7 +177,11 @@ def stream_charge_pnl(
 def stream_revenue_monthly(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep monthly revenue live, moving charges from in-flight to settled as transfers land."""
+    """Keep monthly revenue live, moving charges from in-flight to settled as transfers land.
+
+    Only activity is streamed; charges and journal must not change between runs. Once caught up, the
+    result equals `revenue_monthly`.
+    """
     raw = stream_raw(spark, data_dir, fixed=["raw_charges", "raw_journal_entries"])
     return maintain_monthly(raw, Warehouse.at(spark, out_dir), interval).result()
 
@@ -181,6 +189,9 @@ def stream_revenue_monthly(
 def stream_quality_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep the open alerts, withdrawing each when its charge, entry or transfer arrives."""
+    """Keep the open alerts, withdrawing each when its charge, entry or transfer arrives.
+
+    Once caught up, the result equals `quality_alerts`.
+    """
     raw = stream_raw(spark, data_dir)
     return maintain_alerts(raw, Warehouse.at(spark, out_dir), interval).result()

@@ -93,7 +93,11 @@ def watch_settlements(
 def stream_daily_cash_flow(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Total the money that moves each day by revenue category, on a cash basis."""
+    """Total the money that moves each day by revenue category, on a cash basis.
+
+    Unlike the marts, this counts an event on its own day and a redelivered one once. Orphans count;
+    undated events do not.
+    """
     activity = stream_table(spark, data_dir, "raw_activity")
     return watch_cash_flow(activity, Warehouse.at(spark, out_dir), interval).result()
 
@@ -101,7 +105,11 @@ def stream_daily_cash_flow(
 def stream_load_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Monitor the activity feed's volume, late rows and faults over sliding days."""
+    """Monitor the activity feed's volume, late rows and faults over sliding days.
+
+    Windows of load time last 24 hours and start every six. A row is late if it lands more than a
+    day after its event.
+    """
     activity = stream_table(spark, data_dir, "raw_activity")
     return watch_loads(activity, Warehouse.at(spark, out_dir), interval).result()
 
@@ -113,7 +121,11 @@ def stream_overdue_settlements(
     interval: str | None = None,
     as_of: datetime = datetime(2026, 1, 1),
 ) -> DataFrame:
-    """List the succeeded charges whose transfer to the tenant did not land within seven days."""
+    """List the succeeded charges whose transfer to the tenant did not land within seven days.
+
+    Of the charges that were due before `as_of`, those without any transfer are 'missing' and the
+    others 'late'.
+    """
     charges = stream_table(spark, data_dir, "raw_charges")
     activity = stream_table(spark, data_dir, "raw_activity")
     watched = watch_settlements(charges, activity, Warehouse.at(spark, out_dir), interval).result()

@@ -37,9 +37,11 @@ def test_keys_can_be_withdrawn_without_successors(table, frame):
     assert_same_rows(rows_of(table.read()), [("b", 1), ("b", 2)])
 
 
-def test_a_batch_number_is_applied_once(table, frame):
-    for batch in (5, 5, 4):
-        table.append(frame(("c", batch)), batch)
+def test_a_replayed_batch_is_ignored_and_an_older_one_refused(table, frame):
+    for _ in range(2):
+        table.append(frame(("c", 5)), batch=5)
+    with pytest.raises(ValueError, match="past batch 4"):
+        table.append(frame(("c", 4)), batch=4)
     assert table.last_batch() == 5 and table.read().count() == 5
 
 
