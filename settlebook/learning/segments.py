@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.money import cents, dollars
 from settlebook.learning.features import clamped
-from settlebook.reports.allocation import allocate_to_tenants
+from settlebook.reports.allocation import tenant_monthly_revenue
 from settlebook.runtime.scratch import materialize
-from settlebook.sources.raw import read_raw
 
 _TRAITS = ("log_charges", "log_average_charge", "margin")
 # A trait that varies less than this is constant but for floating-point noise.
@@ -53,10 +52,12 @@ def segment_tenants(tenant_months: DataFrame, segment_count: int) -> DataFrame:
     return k_means.fit(points).transform(points).drop("features")
 
 
-def tenant_segments(spark: SparkSession, data_dir: str, segment_count: int = 5) -> DataFrame:
+def tenant_segments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, segment_count: int = 5
+) -> DataFrame:
     """Group tenants into segments by volume, charge size and margin, for pricing decisions.
 
     Tenants with positive gross are clustered by k-means on those three traits, each divided by its
     standard deviation.
     """
-    return segment_tenants(allocate_to_tenants(read_raw(spark, data_dir)), segment_count)
+    return segment_tenants(tenant_monthly_revenue(spark, data_dir, out_dir), segment_count)

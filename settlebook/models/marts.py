@@ -2,16 +2,23 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from settlebook.models.alerts import collect_alerts, store_alerts
+from settlebook.models.alerts import build_alerts, collect_alerts, store_alerts
 from settlebook.models.ledger import build_ledger, store_ledger
-from settlebook.models.monthly import monthly_from_marts, store_monthly
+from settlebook.models.monthly import build_monthly, monthly_from_marts, store_monthly
 from settlebook.models.pnl import build_pnl, store_pnl
 from settlebook.runtime.parallel import run_together
-from settlebook.sources.raw import RawTables
+from settlebook.sources.raw import RawTables, read_raw
 from settlebook.sources.warehouse import Warehouse
 
+_FROM_RAW = {
+    "ledger_events": build_ledger,
+    "charge_pnl": build_pnl,
+    "revenue_monthly": build_monthly,
+    "quality_alerts": build_alerts,
+}
+
 
 class Marts(NamedTuple):
     """The marts under the names of their tables."""
@@ -45,3 +52,10 @@ def build_marts(raw: RawTables, warehouse: Warehouse) -> Marts:
 def read_marts(warehouse: Warehouse) -> Marts:
     """The marts as an earlier build has stored them."""
     return Marts(*map(warehouse.read_mart, Marts._fields))
+
+
+def open_mart(name: str, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    """A mart as it is stored in `out_dir` or, without one, as the raw tables give it now."""
+    if out_dir:
+        return Warehouse.at(spark, out_dir).read_mart(name)
+    return _FROM_RAW[name](read_raw(spark, data_dir))

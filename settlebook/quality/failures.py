@@ -17,6 +17,7 @@ from settlebook.quality.declared import (
     record_key,
 )
 from settlebook.runtime.parallel import run_together
+from settlebook.runtime.scratch import materialize
 from settlebook.sources.raw import RawTables, read_raw
 from settlebook.sources.warehouse import Warehouse
 
@@ -24,7 +25,6 @@ from settlebook.sources.warehouse import Warehouse
 def repeated_keys(table_name: str, rows: DataFrame) -> DataFrame:
     """Keys that recur. One version means a harmless redelivery; more mean a conflict."""
     key = record_key(table_name)
-    # Finding the few repeated keys first spares the shuffle of every whole row.
     repeats = balanced_join(rows.drop("loaded_at"), _recurring(rows, key), key, "left_semi")
     return (
         repeats.groupBy(*repeats.columns)
@@ -82,7 +82,9 @@ def _quarantined_records(table_name: str, screened: DataFrame) -> DataFrame:
 
 
 def _recurring(rows: DataFrame, key: str) -> DataFrame:
-    return rows.dropna(subset=key).groupBy(key).count().where(F.col("count") > 1).select(key)
+    """The repeated keys, stored so that Spark sees when they are too few to shuffle rows for."""
+    counts = rows.dropna(subset=key).groupBy(key).count()
+    return materialize(counts.where(F.col("count") > 1).select(key))
 
 
 def _failures(table_name: str, rows: DataFrame, kind: str) -> DataFrame:

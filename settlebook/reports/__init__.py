@@ -1 +1,4 @@
-"""Finance reports on top of the marts: revenue, cash, settlement, tenants and payers."""
+"""Finance reports on top of the marts: revenue, cash, settlement, tenants and payers.
+
+A report that is given an `out_dir` reads the marts stored there instead of computing them anew.
+"""

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.dates import month_start
 from settlebook.functions.money import money_total
-from settlebook.models.alerts import build_alerts
-from settlebook.sources.raw import read_raw
+from settlebook.models.marts import open_mart
 
 
 def summarize_alerts(alerts: DataFrame) -> DataFrame:
@@ -20,6 +19,6 @@ def summarize_alerts(alerts: DataFrame) -> DataFrame:
     )
 
 
-def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show how many issues of each kind every month has, and how much money they touch."""
-    return summarize_alerts(build_alerts(read_raw(spark, data_dir)))
+    return summarize_alerts(open_mart("quality_alerts", spark, data_dir, out_dir))

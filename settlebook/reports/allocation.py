@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.money import cents, dollars, even_share, zero_if_null
 from settlebook.models.enrichment import succeeded_charges
-from settlebook.models.pnl import build_pnl, if_settled, in_flight_cents
+from settlebook.models.marts import open_mart
+from settlebook.models.pnl import if_settled, in_flight_cents
 from settlebook.operators.running import number_rows
 from settlebook.operators.skew import balanced_join, hot_keys
 from settlebook.operators.slices import Ordering
 from settlebook.sources.raw import RawTables, read_raw
 
 
-def _per_party(raw: RawTables, party: str) -> DataFrame:
+def _per_party(pnl: DataFrame, raw: RawTables, party: str) -> DataFrame:
     """Each charge mart row once per distinct `party` of its entries, or once with a null party.
 
     Parties come from the journal rather than the mart's lists, as their names may hold commas.
@@ -21,7 +22,7 @@ def _per_party(raw: RawTables, party: str) -> DataFrame:
     in_byte_order = Ordering([party], ["charge_id"], like=named)
     parties = number_rows(named.distinct(), "position", in_byte_order, total="party_count")
     return balanced_join(
-        build_pnl(raw),
+        pnl,
         parties,
         "charge_id",
         "left",
@@ -34,9 +35,9 @@ def _share(amount_cents: Column) -> Column:
     return even_share(amount_cents, "position", "party_count")
 
 
-def allocate_to_addons(raw: RawTables) -> DataFrame:
+def allocate_to_addons(pnl: DataFrame, raw: RawTables) -> DataFrame:
     """Each addon's even share of a charge's gross and net revenue."""
-    return _per_party(raw, "addon_type").select(
+    return _per_party(pnl, raw, "addon_type").select(
         "charge_id",
         "charged_at",
         "addon_type",
@@ -47,7 +48,7 @@ def allocate_to_addons(raw: RawTables) -> DataFrame:
     )
 
 
-def allocate_to_tenants(raw: RawTables) -> DataFrame:
+def allocate_to_tenants(pnl: DataFrame, raw: RawTables) -> DataFrame:
     """Each tenant's even shares of its charges, summed per charge month."""
     amounts = {
         "gross_charges": cents("gross_charge_amount"),
@@ -55,7 +56,7 @@ def allocate_to_tenants(raw: RawTables) -> DataFrame:
         "net_revenue_in_flight": in_flight_cents(),
     }
     return (
-        _per_party(raw, "dbtenant_id")
+        _per_party(pnl, raw, "dbtenant_id")
         .withColumns({name: zero_if_null(amount) for name, amount in amounts.items()})
         .groupBy("dbtenant_id", "charge_month")
         .agg(
@@ -66,19 +67,25 @@ def allocate_to_tenants(raw: RawTables) -> DataFrame:
     )
 
 
-def addon_revenue_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def addon_revenue_allocation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Split each charge evenly over its addons, so that all can be reported per addon.
 
     A charge's shares add up to its amounts exactly: leftover cents go to its first addons in byte
     order.
     """
-    return allocate_to_addons(read_raw(spark, data_dir))
+    pnl = open_mart("charge_pnl", spark, data_dir, out_dir)
+    return allocate_to_addons(pnl, read_raw(spark, data_dir))
 
 
-def tenant_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def tenant_monthly_revenue(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Report gross, settled and in-flight revenue per tenant and month.
 
     A charge of several tenants is split evenly to the cent, and one without any goes to the null
     tenant. So each month adds up to the attributed part of the monthly mart.
     """
-    return allocate_to_tenants(read_raw(spark, data_dir))
+    pnl = open_mart("charge_pnl", spark, data_dir, out_dir)
+    return allocate_to_tenants(pnl, read_raw(spark, data_dir))

@@ -7,7 +7,8 @@ from settlebook.domain import COLLECTED_STATUSES, SUCCEEDED
 from settlebook.functions.dates import month_from_number, month_number, period_start
 from settlebook.functions.events import signed
 from settlebook.functions.money import cents, dollars, money_total, share_of, zero_if_null
-from settlebook.models.monthly import build_monthly, summarize_months, tally_orphans
+from settlebook.models.marts import open_mart
+from settlebook.models.monthly import summarize_months, tally_orphans
 from settlebook.models.pnl import build_pnl
 from settlebook.operators.running import number_rows
 from settlebook.operators.slices import Ordering
@@ -127,31 +128,34 @@ def revenue_monthly_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrected_monthly(read_raw(spark, data_dir))
 
 
-def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_subtotals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report revenue by quarter, by year and overall, with take rates recomputed at each level.
 
     Rows with `is_all_addons` are totals, which tells them from the rows of a null addon type.
     """
-    return subtotal(build_monthly(read_raw(spark, data_dir)))
+    return subtotal(open_mart("revenue_monthly", spark, data_dir, out_dir))
 
 
-def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_growth(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track settled net revenue against the previous month and year, with year-to-date totals.
 
     Months without revenue count as 0. A growth is null if the earlier figure is 0 or unknown.
     """
-    return growth(build_monthly(read_raw(spark, data_dir)))
+    return growth(open_mart("revenue_monthly", spark, data_dir, out_dir))
 
 
-def charge_pnl_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def charge_pnl_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the whole charge mart in order of charge time, numbered so that it can be paged."""
-    return numbered_by_time(materialize(build_pnl(read_raw(spark, data_dir))))
+    pnl = open_mart("charge_pnl", spark, data_dir, out_dir)
+    return numbered_by_time(pnl if out_dir else materialize(pnl))
 
 
-def approx_take_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_take_rate_quantiles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Estimate the distribution of take rates on settled charges, per addon type.
 
     Seven percentiles from the 1st to the 99th are given, each off by at most 0.05% of the rows in
     rank.
     """
-    return take_rate_percentiles(build_pnl(read_raw(spark, data_dir)))
+    return take_rate_percentiles(open_mart("charge_pnl", spark, data_dir, out_dir))

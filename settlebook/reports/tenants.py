@@ -15,7 +15,7 @@ from settlebook.models.enrichment import succeeded_charges
 from settlebook.operators.running import number_rows
 from settlebook.operators.skew import balanced_join, hot_keys
 from settlebook.operators.slices import Ordering
-from settlebook.reports.allocation import allocate_to_tenants
+from settlebook.reports.allocation import tenant_monthly_revenue
 from settlebook.runtime.scratch import materialize
 from settlebook.sources.raw import RawTables, read_raw, read_table
 
@@ -186,22 +186,26 @@ def trouble_rates(raw: RawTables) -> DataFrame:
     )
 
 
-def top_tenants_monthly(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def top_tenants_monthly(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, places: int = 10
+) -> DataFrame:
     """Rank each month's largest tenants and show how concentrated revenue is.
 
     Tenants are ranked by settled net revenue. Shares are of the month's total over all tenants, and
     `previous_rank` may lie beyond the `places` that are shown.
     """
-    return rank_tenants(allocate_to_tenants(read_raw(spark, data_dir)), places)
+    return rank_tenants(tenant_monthly_revenue(spark, data_dir, out_dir), places)
 
 
-def tenant_revenue_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+def tenant_revenue_movement(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Explain the monthly change in gross as new, returning, growing, shrinking or lost tenants.
 
     A month without positive gross counts as 0, so a tenant is lost when it falls silent and has
     returned when it charges again.
     """
-    return explain_movements(allocate_to_tenants(read_raw(spark, data_dir)))
+    return explain_movements(tenant_monthly_revenue(spark, data_dir, out_dir))
 
 
 def tenant_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,12 @@ from settlebook.sources.schemas import MARTS
 
 logger = logging.getLogger(__name__)
 
+# Whatever the cluster's defaults, a replaced table loses all old partitions and is marked as done.
+_WHOLE_TABLE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -32,7 +38,7 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store `rows` in place of the table's earlier contents and read them back."""
-        rows.write.option("partitionOverwriteMode", "static").parquet(
+        rows.write.options(**_WHOLE_TABLE_OPTIONS).parquet(
             self.path(table), mode="overwrite", partitionBy=partition_by
         )
         logger.info("stored %s", self.path(table))

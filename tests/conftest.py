@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import SparkSession
 
 from settlebook.runtime.session import get_session
@@ -34,6 +35,8 @@ def default_spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSes
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Streams that are started side by side would otherwise race to set this up.
+    ensure_callback_server_started(session.sparkContext._gateway)
     yield session
     session.stop()
 

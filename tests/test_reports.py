@@ -6,14 +6,18 @@ from datetime import timedelta
 import pytest
 
 from settlebook.functions.dates import month_number_of
+from settlebook.jobs import find_jobs
 from settlebook.models.enrichment import succeeded_charges
+from settlebook.models.marts import build_marts
 from settlebook.models.pnl import build_pnl
 from settlebook.reports.allocation import addon_revenue_allocation
 from settlebook.reports.payers import approx_distinct_payers, failed_charge_recovery
 from settlebook.reports.revenue import approx_take_rate_quantiles, charge_pnl_report
 from settlebook.reports.tenants import tenant_revenue_movement
 from settlebook.sources.raw import read_raw, read_table
+from settlebook.sources.warehouse import Warehouse
 from tests.support.compare import assert_meets_spec, assert_same_rows, rows_of
+from tests.support.messy import messy_tables
 from tests.support.rows import at, charge, entry, event, land, transfer
 
 
@@ -22,6 +26,22 @@ def any_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def built_dir(spark, messy_dir, tmp_path_factory) -> str:
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("built")))
+    build_marts(read_raw(spark, messy_dir), warehouse)
+    return warehouse.root
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["alert_summary", "revenue_growth", "charge_pnl_report", "top_tenants_monthly"],
+)
+def test_reports_on_stored_marts_need_no_events(spark, messy_dir, built_dir, data_dir, name):
+    land(data_dir, **(messy_tables(seed=1) | {"activity": []}))
+    assert_meets_spec(find_jobs()[name](spark, data_dir, built_dir), name, messy_dir)
+
+
 def test_payer_estimates_are_close_to_the_exact_counts(spark, any_dir):
     charges = succeeded_charges(read_table(spark, any_dir, "raw_charges"))
     payers = defaultdict(list)
