@@ -95,7 +95,8 @@ def compare_clocks(charges: DataFrame, activity: DataFrame) -> DataFrame:
         return zero_if_null(F.sum(F.when(F.col("clock") == clock, value)))
 
     net, early = cents(signed("amount")), F.col("is_before_charge").cast("int")
-    events = activity.dropna(subset="event_at")
+    columns = ("event_at", "charge_id", "event_subtype", "amount")
+    events = activity.select(*columns).dropna(subset="event_at")
     return (
         balanced_join(events, distinct_charges(charges), "charge_id", "left")
         .select("*", F.inline(F.array(*readings)))

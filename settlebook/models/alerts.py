@@ -105,7 +105,7 @@ def in_triage_order(alerts: DataFrame) -> DataFrame:
     """Warnings first, then by alert type and event time, with nulls last."""
     order = [F.col("severity") != "warning", "alert_type", F.asc_nulls_last("event_at")]
     # A sort cannot divide tied rows among its tasks, and undated or repeated alerts all tie.
-    return alerts.orderBy(*order, scattering_salt(alerts.sparkSession))
+    return alerts.orderBy(*order, scattering_salt(alerts.sparkSession, "balance_transaction_id"))
 
 
 def store_alerts(alerts: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -17,6 +17,8 @@ from settlebook.runtime.sizing import hot_key_rows, is_small, shuffle_partitions
 # Only the heaviest keys are salted. Any other holds under 1/2000 of the rows and joins as usual.
 _MOST_HOT_KEYS = 2000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+# With fewer salts, too many of them would happen to share a task.
+_FEWEST_SALTS = 64
 
 Key = str | Sequence[str]
 
@@ -83,12 +85,16 @@ def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return matching if will_be_broadcast(keys) else materialize(matching)
 
 
-def scattering_salt(spark: SparkSession) -> Column:
-    """A salt that separates even identical rows, by the task that produced them.
+def scattering_salt(spark: SparkSession, *columns: str) -> Column:
+    """A salt from these columns and the task that produced the row, so even copies are separated.
 
     Unlike a random number it comes out the same when a lost task is run again.
     """
-    return F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(spark)))
+    return F.pmod(F.hash(F.spark_partition_id(), *columns), F.lit(_salt_count(spark)))
+
+
+def _salt_count(spark: SparkSession) -> int:
+    return max(shuffle_partitions(spark), _FEWEST_SALTS)
 
 
 def _salt(rows: DataFrame, on: Key, scatter: Sequence[int], repeat: Sequence[int]) -> DataFrame:
@@ -96,11 +102,13 @@ def _salt(rows: DataFrame, on: Key, scatter: Sequence[int], repeat: Sequence[int
     spark = rows.sparkSession
     salt = F.lit(0)
     if scatter:
-        salt = F.when(_is_among(on, scatter), scattering_salt(spark)).otherwise(salt)
+        # Tables start with their id. Hashing all columns would keep any from being pruned.
+        row_id = [name for name in rows.columns if name not in _names(on)][:1]
+        salt = F.when(_is_among(on, scatter), scattering_salt(spark, *row_id)).otherwise(salt)
     salted = rows.withColumn("_salt", salt)
     if not repeat:
         return salted
-    every_salt = F.sequence(F.lit(0), F.lit(shuffle_partitions(spark) - 1))
+    every_salt = F.sequence(F.lit(0), F.lit(_salt_count(spark) - 1))
     salts = F.when(_is_repeated(on, repeat), every_salt).otherwise(F.array("_salt"))
     return salted.withColumn("_salt", F.explode_outer(salts))
 

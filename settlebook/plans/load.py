@@ -26,19 +26,25 @@ def _quarantine_of(feed: str) -> str:
     return f"quarantine/{feed}_lines"
 
 
+def _store(feed: str, lines: DataFrame, traceable: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store the good `lines`, and the bad ones from `traceable`, which says where they stood."""
+    accepted = accepted_records(parse_lines(lines, FEEDS[feed]))
+    rejected = rejected_lines(parse_lines(traceable, FEEDS[feed]))
+    table, _ = run_together(
+        warehouse.spark,
+        lambda: warehouse.replace(table_path("raw", _RAW_TABLES[feed]), accepted),
+        lambda: warehouse.replace(_quarantine_of(feed), rejected),
+    )
+    return table
+
+
 def load_feed(feed: str, files: CsvFiles, warehouse: Warehouse) -> DataFrame:
     """Replace a feed's raw table and its quarantine with the contents of the CSV files.
 
     The warehouse's `raw` layer is laid out like a `data_dir`, so other jobs can read from it.
     """
-    schema = FEEDS[feed]
-    parsed = parse_lines(files.read_lines(warehouse.spark, schema), schema)
-    table, _ = run_together(
-        warehouse.spark,
-        lambda: warehouse.replace(table_path("raw", _RAW_TABLES[feed]), accepted_records(parsed)),
-        lambda: warehouse.replace(_quarantine_of(feed), rejected_lines(parsed)),
-    )
-    return table
+    lines = files.read_lines(warehouse.spark, FEEDS[feed])
+    return _store(feed, lines, lines, warehouse)
 
 
 def load_files(
@@ -59,9 +65,10 @@ def load_files(
 
 
 def load_archived_feed(feed: str, data_dir: str, warehouse: Warehouse) -> DataFrame:
-    """`load_feed` for the files that are archived in the `export_lines` table."""
-    files = unpack_feed(read_table(warehouse.spark, data_dir, "export_lines"), feed)
-    return load_feed(feed, files, warehouse)
+    """`load_feed` for the files in `export_lines`, whose rejects keep their line numbers."""
+    archive = read_table(warehouse.spark, data_dir, "export_lines")
+    lines = unpack_feed(archive, feed).read_lines(warehouse.spark, FEEDS[feed])
+    return _store(feed, lines, record_lines(archive, feed), warehouse)
 
 
 def validate_archive(archive: DataFrame) -> DataFrame:

@@ -43,7 +43,11 @@ def running_balances(activity: DataFrame) -> DataFrame:
 
 def lag_triangle(charges: DataFrame, activity: DataFrame) -> DataFrame:
     """Each charge month's outflows by subtype and by the months they took to land."""
-    outflows = activity.where(is_subtype(*OUTFLOW_SUBTYPES)).dropna(subset="event_at")
+    outflows = (
+        activity.select("event_at", "charge_id", "event_subtype", "amount")
+        .where(is_subtype(*OUTFLOW_SUBTYPES))
+        .dropna(subset="event_at")
+    )
     charge_months = (
         succeeded_charges(charges)
         .dropna(subset="charged_at")

@@ -75,10 +75,11 @@ def test_a_month_of_the_ledger_is_read_alone(spark, messy_dir, plan_of):
     assert re.search(r"PartitionFilters: \[.*event_month", plan_of(june))
 
 
-def test_a_hot_key_does_not_pile_up_in_a_join(skewed):
+def test_a_hot_key_does_not_pile_up_in_a_join_even_from_one_task_or_as_copies(skewed):
     details = skewed.sparkSession.range(ROW_COUNT).selectExpr("id AS key", "-id AS detail")
     assert largest_task_share(skewed.join(details, "key")) > 1 / 3
-    assert largest_task_share(balanced_join(skewed, details, "key")) < 1 / 8
+    for rows in (skewed, skewed.coalesce(1), skewed.select("key")):
+        assert largest_task_share(balanced_join(rows, details, "key")) < 1 / 8
 
 
 @pytest.mark.parametrize(
@@ -91,5 +92,6 @@ def test_a_running_sum_does_not_pile_up(skewed, ordering):
 
 
 def test_tied_alerts_do_not_pile_up_in_their_sort(skewed):
-    alerts = skewed.selectExpr("'info' AS severity", "'any' AS alert_type", "key AS event_at")
+    alike = dict.fromkeys(["severity", "alert_type", "balance_transaction_id"], F.lit("same"))
+    alerts = skewed.selectExpr("key AS event_at").withColumns(alike)
     assert largest_task_share(in_triage_order(alerts)) < 1 / 8

@@ -7,7 +7,7 @@ from settlebook.plans.build import build_all_marts, files_to_monthly_report
 from settlebook.plans.export import export_marts_csv
 from settlebook.sources.csv_export import read_csv
 from settlebook.sources.schemas import MARTS
-from tests.support.compare import assert_meets_spec, assert_same_rows, rows_of, specified_rows
+from tests.support.compare import assert_meets_spec
 from tests.support.rows import charge, event, land
 
 CATALOG = {
@@ -57,8 +57,7 @@ def test_a_run_from_files_stores_rejects_and_test_results(spark, messy_dir, ware
     def stored(pattern: str):
         return spark.read.parquet(warehouse.path(pattern))
 
-    rejects = [row[-2:] for row in specified_rows("csv_rejected_lines", messy_dir)]
-    assert_same_rows(rows_of(stored("quarantine/*"), "reason", "bad_field"), rejects)
+    assert_meets_spec(stored("quarantine/*").drop("line"), "csv_rejected_lines", messy_dir)
     assert_meets_spec(stored("raw/raw_charges.parquet"), "load_charges_csv", messy_dir)
     assert_meets_spec(stored("tests/raw_table_tests"), "raw_table_tests", warehouse.path("raw"))
     assert stored("tests/model_tests").count() == 21

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from settlebook.sources import patched_table
 from settlebook.sources.raw import stream_table
 from settlebook.streaming.ingest import ingest_folder, stream_csv_ingest
 from settlebook.streaming.marts import (
@@ -18,14 +19,15 @@ from settlebook.streaming.monitors import (
     watch_cash_flow,
 )
 from tests.support.compare import assert_meets_spec, assert_same_rows, rows_of
-from tests.support.rows import charge, entry, event, export, land, transfer
+from tests.support.messy import messy_tables
+from tests.support.rows import charge, entry, event, export, land, land_in_parts, transfer
 from tests.support.sessions import FILE_BY_FILE, QUICK, session_with, stopped_at_commit
 
 # Each stream with its specification and the commits that one batch makes.
 STREAMS = {
-    stream_charge_pnl: ("charge_pnl", 1),
-    stream_revenue_monthly: ("revenue_monthly", 3),
-    stream_quality_alerts: ("quality_alerts", 1),
+    stream_charge_pnl: ("charge_pnl", 3),
+    stream_revenue_monthly: ("revenue_monthly", 4),
+    stream_quality_alerts: ("quality_alerts", 5),
     stream_daily_cash_flow: ("stream_daily_cash_flow", 1),
     stream_load_monitor: ("stream_load_monitor", 1),
     stream_overdue_settlements: ("stream_overdue_settlements", 1),
@@ -40,13 +42,28 @@ def activity_line(transaction: str, amount: str) -> str:
 def test_a_batch_that_is_replayed_after_a_stop_counts_once(spark, messy_dir, warehouse, job):
     spec, commits = STREAMS[job]
     session = session_with(spark, QUICK | FILE_BY_FILE)
-    with stopped_at_commit(commits + 1):
+    # The second batch dies just before its last commit, and on the next attempt just after it.
+    with stopped_at_commit(2 * commits):
         job(session, messy_dir, warehouse.root)
     with stopped_at_commit(1, after=True):
         job(session, messy_dir, warehouse.root)
     assert_meets_spec(job(session, messy_dir, warehouse.root), spec, messy_dir)
 
 
+@pytest.mark.parametrize("job", [stream_charge_pnl, stream_revenue_monthly])
+def test_a_stream_can_stop_while_its_tables_are_being_compacted(
+    spark, data_dir, warehouse, monkeypatch, job
+):
+    spec, commits = STREAMS[job]
+    monkeypatch.setattr(patched_table, "_PATCHES_PER_SNAPSHOT", 1)
+    session = session_with(spark, QUICK | FILE_BY_FILE)
+    land_in_parts(data_dir, messy_tables(seed=2), 3)
+    with stopped_at_commit(2 * commits + 1, after=True):
+        job(session, data_dir, warehouse.root)
+    assert_meets_spec(job(session, data_dir, warehouse.root), spec, data_dir)
+    assert warehouse.patched(f"digests/{spec}/totals").superseded_folders()
+
+
 def test_events_that_precede_their_charge_count_once_it_arrives(spark, data_dir, warehouse):
     def after(**arrived) -> list[tuple]:
         pnl = stream_charge_pnl(spark, land(data_dir, **arrived), warehouse.root)
