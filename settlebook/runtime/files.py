@@ -15,6 +15,19 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def folder_names(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders in `parent`; none if it does not exist."""
+    file_system, pattern = _resolve(spark, f"{parent}/*")
+    found = file_system.globStatus(pattern) or []
+    return sorted(entry.getPath().getName() for entry in found if entry.isDirectory())
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    file_system, folder = _resolve(spark, path)
+    file_system.mkdirs(folder)
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Give a folder that several writes have filled the marker that Spark gives to a single one."""
     file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")

@@ -1,8 +1,7 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -10,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.runtime.files import TransientFolder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -20,10 +21,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back, which cuts their lineage and reveals their size."""
-    spark, scope = rows.sparkSession, _scope.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _new_path(rows.sparkSession))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `steps` returns, and keep nothing that it has stored on the way.
+
+    The shuffle files of each step are freed as soon as its result is stored.
+    """
+    path, setting = _new_path(spark), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with scratch_scope(spark):
+            return _store(steps(), path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, setting)
 
 
 @contextmanager
@@ -38,12 +50,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _new_path(spark: SparkSession) -> str:
+    scope = _scope.get()
+    return f"{scope}/{uuid.uuid4().hex}" if scope else f"{scratch_folder(spark, 'step')}/rows"
+
+
 def _shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder; on a single machine, the session's warehouse will do instead."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="settlebook-"))
-    return context.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir")
