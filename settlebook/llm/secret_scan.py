@@ -66,16 +66,10 @@ def scan_secrets(docs: DataFrame, ranks_path: str, max_chars_per_token: float =
 
     def scan(chunk: pa.RecordBatch) -> list:
         spans = [[] for _ in range(chunk.num_rows)]
-        # For each row and end of a finding, where the longest one that ends there starts.
-        reach: dict[tuple[int, int], int] = {}
         for row, kind, match in _matches(chunk["text"]):
-            start, end = match.span()
-            is_new = start < reach.get((row, end), end)
-            if kind != RANDOM or (is_new and looks_random(match[1])):
-                spans[row].append({"kind": kind, "start": start, "end": end})
-                if is_new:
-                    reach[row, end] = start
-        return [chunk["doc_id"], [sorted(found, key=lambda s: s["start"]) for found in spans]]
+            if kind != RANDOM or looks_random(match[1]):
+                spans[row].append({"kind": kind, "start": match.start(), "end": match.end()})
+        return [chunk["doc_id"], [list(_in_order(found)) for found in spans]]
 
     schema = "doc_id long, spans array<struct<kind string, start int, end int>>"
     return map_chunks(texts_of(docs), scan, schema, LARGE_CHUNK)
@@ -90,6 +84,15 @@ def _matches(texts: pa.Array) -> Iterator[tuple[int, str, re.Match]]:
                     yield row, kind, match
 
 
+def _in_order(spans: list[dict]) -> Iterator[dict]:
+    """The spans by start, without the random strings that lie within a finding of another kind."""
+    covered = 0
+    for span in sorted(spans, key=lambda span: span["start"]):
+        if span["kind"] != RANDOM or span["end"] > covered:
+            yield span
+        covered = max(covered, span["end"])
+
+
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     lines = map(bytes.split, ranks.splitlines())
     merges = {base64.b64decode(token): int(rank) for token, rank in lines}
