@@ -6,6 +6,9 @@ Texts are never shuffled.
 """
 
 import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,15 +40,8 @@ class DigestIndex:
             raise ValueError(f"the index in {path} has {stored} buckets, not {buckets}")
         self._spark = spark
         self._buckets = stored or buckets or shuffle_partitions(spark)
-        location = qualified(spark, f"{path}/{_LAYOUT_PREFIX}{self._buckets}")
-        self._table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
-        make_folder(spark, location)
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} (digest binary, keep_id long) USING parquet"
-            f" CLUSTERED BY (digest) SORTED BY (digest) INTO {self._buckets} BUCKETS"
-            f" LOCATION '{quoted}'"
-        )
+        self._location = qualified(spark, f"{path}/{_LAYOUT_PREFIX}{self._buckets}")
+        make_folder(spark, self._location)
 
     @classmethod
     def at(cls, spark: SparkSession, path: str | None) -> "DigestIndex":
@@ -54,8 +50,8 @@ class DigestIndex:
 
     def entries(self) -> DataFrame:
         """The stored rows, which joins on `digest` read bucket by bucket."""
-        self._spark.catalog.refreshTable(self._table)
-        return self._spark.table(self._table)
+        with self._as_table() as table:
+            return self._spark.table(table)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose `digest` is not in the index, by a sort-merge anti-join."""
@@ -78,7 +74,8 @@ class DigestIndex:
             )
             groups = materialize(groups)
             fresh = self.unseen(groups.select("digest", F.col("largest_id").alias("keep_id")))
-            fresh.write.insertInto(self._table)
+            with self._as_table() as table:
+                fresh.write.insertInto(table)
             verdicts = materialize(self._merge(groups.drop("largest_id"), "inner"))
             kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
             judged = balanced_join(digests, verdicts, "digest")
@@ -91,6 +88,21 @@ class DigestIndex:
         dealt = rows.repartition(self._buckets, "digest")
         return dealt.join(self.entries().hint("merge"), "digest", how)
 
+    @contextmanager
+    def _as_table(self) -> Iterator[str]:
+        """Name the files as an external table for a moment; only a catalog can declare buckets."""
+        table = f"digest_index_{uuid.uuid4().hex}"
+        self._spark.sql(
+            f"CREATE TABLE {table} (digest binary, keep_id long) USING parquet"
+            f" CLUSTERED BY (digest) SORTED BY (digest) INTO {self._buckets} BUCKETS"
+            " LOCATION {location}",
+            location=self._location,
+        )
+        try:
+            yield table
+        finally:
+            self._spark.sql(f"DROP TABLE {table}")
+
 
 def drop_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Admit the documents and return those that stay, once each and with all their columns."""

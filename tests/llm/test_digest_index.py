@@ -29,8 +29,7 @@ def test_the_largest_id_of_equal_texts_stays(spreading_spark, index):
 
 def test_a_later_application_finds_the_earlier_texts(spark, index, tmp_path):
     index.admit(table(spark, [(1, "old"), (2, "other")]))
-    for stored in spark.sql("SHOW TABLES LIKE 'digest_index_*'").collect():
-        spark.sql(f"DROP TABLE {stored.tableName}")
+    assert spark.sql("SHOW TABLES LIKE 'digest_index_*'").isEmpty()
     reopened = DigestIndex(spark, str(tmp_path / "it's an index"))
     delivery = table(spark, [(7, "OLD"), (8, "new"), (9, "new")])
     for _ in range(2):
