@@ -14,6 +14,7 @@ from settlebook.functions.money import cents, dollars, zero_if_null
 from settlebook.functions.text import first_label
 from settlebook.models.facts import distinct_charges, flag_charges_in, posted_per_charge
 from settlebook.operators.medians import by_group, exact_medians
+from settlebook.runtime import clock
 from settlebook.runtime.scratch import materialize
 from settlebook.sources.raw import read_table
 
@@ -115,10 +116,13 @@ def _read(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def charges_without_activity(
-    spark: SparkSession, data_dir: str, as_of: date = date(2026, 1, 1)
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
-    """Find the succeeded charges that have no event, and so are missing from the marts."""
-    return silent_charges(*_read(spark, data_dir), as_of)
+    """Find the succeeded charges that have no event, and so are missing from the marts.
+
+    Their ages run to `as_of`, by default today.
+    """
+    return silent_charges(*_read(spark, data_dir), as_of or clock.today())
 
 
 def gross_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from settlebook.jobs import Job, find_jobs
 from settlebook.plans.build import run_from_files
 from settlebook.plans.catalog import query_catalog
 from settlebook.plans.load import load_files
+from settlebook.runtime import clock
 from settlebook.runtime.scratch import materialize
 from settlebook.runtime.session import get_session
 from settlebook.streaming.ingest import ingest_folder
@@ -27,20 +28,22 @@ _COMMANDS = {
     "ingest": ingest_folder,
     "sql": query_catalog,
 }
-_FAILING_STATUSES = ("fail", "error")
+# The columns in which a result reports a fault, and the values that say so.
+_FAULTS = {"status": ("fail", "error"), "outcome": ("failed",)}
 
 
 def moment(text: str) -> datetime:
     """A zoneless UTC time from ISO text, or the present one for 'now'."""
-    parsed = datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text)
-    return parsed.astimezone(timezone.utc).replace(tzinfo=None) if parsed.tzinfo else parsed
+    parsed = clock.now() if text == "now" else datetime.fromisoformat(text)
+    return parsed.astimezone(UTC).replace(tzinfo=None) if parsed.tzinfo else parsed
 
 
 # How argparse reads a parameter of each type; all others are text.
 _OPTION_STYLES = {
     int: {"type": int},
     date: {"type": date.fromisoformat},
-    datetime: {"type": moment},
+    date | None: {"type": date.fromisoformat},
+    datetime | None: {"type": moment},
     Sequence[datetime]: {"type": moment, "nargs": "*"},
 }
 
@@ -91,7 +94,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("settlebook").setLevel(logging.INFO)
     try:
         return _report(job(spark or get_session(), **options), show, save)
-    except AnalysisException as error:
+    except (AnalysisException, FileNotFoundError) as error:
         logger.error("%s could not run: %s", job.__name__, error)
     except Exception:
         logger.exception("%s did not finish", job.__name__)
@@ -99,11 +102,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _report(result: DataFrame, show: int, save: str | None) -> int:
-    is_check = "status" in result.columns
+    faults = [F.col(name).isin(*bad) for name, bad in _FAULTS.items() if name in result.columns]
     if save:
         result.write.parquet(save)
         result = result.sparkSession.read.schema(result.schema).parquet(save)
-    elif is_check:
+    elif faults:
         result = materialize(result)
     result.show(show, truncate=60)
-    return int(is_check and not result.where(F.col("status").isin(*_FAILING_STATUSES)).isEmpty())
+    if "is_open" in result.columns:
+        result = result.where("is_open")
+    return int(any(not result.where(fault).isEmpty() for fault in faults))

@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from settlebook.functions import ColumnOrName, as_column
 
+# The option with which Spark's JSON functions keep a time's microseconds.
+EXACT_JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def timestamp(moment: date) -> Column:
     """A date or naive datetime as a zoneless literal."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def as_utc(instant: ColumnOrName) -> Column:
+    """A zoned timestamp as the zoneless one that a UTC clock shows."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), timestamp(date(1970, 1, 1)))
+
+
 def hours(count: int) -> Column:
     """An interval of whole hours."""
     return F.make_dt_interval(hours=F.lit(count))

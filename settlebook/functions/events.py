@@ -33,3 +33,9 @@ def revenue_category() -> Column:
 def in_utc(event_at: ColumnOrName) -> Column:
     """A stored event time on the clock of the charge and load times."""
     return as_column(event_at) + hours(EVENT_HOURS_BEHIND_UTC)
+
+
+def load_time() -> Column:
+    """A raw row's `loaded_at`, for the jobs whose answer would be false without it."""
+    complaint = "this job needs to know when each raw row was loaded, but a loaded_at is null"
+    return F.coalesce("loaded_at", F.raise_error(complaint))

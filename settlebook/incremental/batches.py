@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 
 def in_batches(rows: DataFrame, position: Column, batch_count: int) -> list[DataFrame]:
-    """All rows, in up to `batch_count` consecutive and equally wide ranges of a whole number."""
+    """All rows, in up to `batch_count` equally wide ranges of a whole number; nulls come first."""
     if batch_count < 1:
         raise ValueError("batch_count must be at least 1")
     low, high = rows.agg(F.min(position), F.max(position)).first()
     if low is None:
         return [rows]
     width = (high - low) // batch_count + 1
-    return [
-        rows.where(position.between(start, min(start + width - 1, high)))
-        for start in range(low, high + 1, width)
-    ]
+    starts = range(low, high + 1, width)
+    first, *later = (position.between(start, min(start + width - 1, high)) for start in starts)
+    return [rows.where(condition) for condition in (first | position.isNull(), *later)]

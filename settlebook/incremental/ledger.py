@@ -1,29 +1,30 @@
 """Maintaining the stored event ledger: load by load, or by rebuilding a single month."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.functions.dates import month_from_number, month_number_of, timestamp
+from settlebook.functions.events import load_time
 from settlebook.functions.money import money_total
+from settlebook.incremental.arrivals import Arrivals, Delivery
 from settlebook.models.enrichment import succeeded_charges
 from settlebook.models.facts import charge_ids_in
-from settlebook.models.ledger import LEDGER_TABLE, build_ledger, in_month_files, store_ledger
+from settlebook.models.ledger import build_ledger, in_month_files, store_ledger
 from settlebook.operators.skew import restrict
 from settlebook.runtime.parallel import run_together
-from settlebook.runtime.scratch import materialize
+from settlebook.runtime.scratch import materialize, scratch_scope
 from settlebook.sources.patched_table import PatchedTable
-from settlebook.sources.raw import RawTables, read_raw
+from settlebook.sources.raw import RAW_TABLE_NAMES, RawTables, read_raw
+from settlebook.sources.schemas import MARTS
 from settlebook.sources.warehouse import Warehouse
 
-_TICK = timedelta(microseconds=1)
 
-
-def landed_between(raw: RawTables, since: datetime, until: datetime) -> RawTables:
-    """The charges and events with `since <= loaded_at < until`, and the whole journal."""
-    landed = (F.col("loaded_at") >= timestamp(since)) & (F.col("loaded_at") < timestamp(until))
+def landed_before(raw: RawTables, until: datetime) -> RawTables:
+    """The charges and events that had been loaded before a time, and the whole journal."""
+    landed = load_time() < timestamp(until)
     return raw._replace(charges=raw.charges.where(landed), activity=raw.activity.where(landed))
 
 
@@ -32,34 +33,29 @@ def open_ledger(warehouse: Warehouse) -> PatchedTable:
     return warehouse.patched("current/ledger_events", "charge_id")
 
 
-def advance_ledger(ledger: PatchedTable, raw: RawTables, until: datetime) -> None:
-    """Apply the rows that landed since the ledger's last batch and before `until`.
+def advance_ledger(ledger: PatchedTable, delivery: Delivery) -> None:
+    """Apply a delivery of the three raw tables, in one step with its receipt.
 
-    New events are added. Earlier events are only rewritten if a succeeded row of their charge has
-    just landed, so a charge that gets events in every load keeps its old ones. The batch number
-    is `until` itself: a window is never applied twice, and all its loads must be complete.
+    New events are added. Earlier events are only rewritten if a succeeded row or a journal entry of
+    their charge has just landed, so a charge that gets events in every load keeps its old ones.
     """
-    last = ledger.last_batch()
-    since = datetime.min + (last or 0) * _TICK
-    if until <= since:
-        return
-    batch = (until - datetime.min) // _TICK
-    known = landed_between(raw, datetime.min, until)
-    if last is None:
-        ledger.append(build_ledger(known), batch)
+    new = RawTables(*map(delivery.new.get, RAW_TABLE_NAMES))
+    if ledger.last_batch() is None:
+        ledger.append(build_ledger(new), receipt=delivery.receipt)
         return
 
-    new = landed_between(raw, since, until)
-    earlier_events = landed_between(raw, datetime.min, since).activity
-    succeeded = charge_ids_in(succeeded_charges(new.charges))
-    # Few charges land after their events. Finding them by id spares the shuffle of whole events.
-    touched, late = run_together(
-        succeeded.sparkSession,
-        lambda: materialize(charge_ids_in(new.activity, succeeded)),
-        lambda: materialize(charge_ids_in(earlier_events).join(succeeded, "charge_id", "semi")),
-    )
-    events = new.activity.unionByName(restrict(earlier_events, late))
-    ledger.replace(late, _ledger_of(events, touched, known), batch)
+    earlier_events = delivery.earlier["raw_activity"]
+    described = charge_ids_in(succeeded_charges(new.charges), new.journal)
+    with scratch_scope(ledger.spark):
+        # Few charges land after their events. Finding them by id spares a shuffle of whole events.
+        touched, late = run_together(
+            ledger.spark,
+            lambda: materialize(charge_ids_in(new.activity, described)),
+            lambda: materialize(charge_ids_in(earlier_events).join(described, "charge_id", "semi")),
+        )
+        events = new.activity.unionByName(restrict(earlier_events, late))
+        known = RawTables(*map(delivery.so_far, RAW_TABLE_NAMES))
+        ledger.replace(late, _ledger_of(events, touched, known), receipt=delivery.receipt)
 
 
 def _ledger_of(events: DataFrame, charge_ids: DataFrame, context: RawTables) -> DataFrame:
@@ -70,34 +66,33 @@ def _ledger_of(events: DataFrame, charge_ids: DataFrame, context: RawTables) ->
 
 def backfill_month(raw: RawTables, warehouse: Warehouse, month: date) -> None:
     """Rebuild the ledger mart's partition for one event month; no other file is touched."""
-    number = month_number_of(month)
+    number, table = month_number_of(month), warehouse.mart_table("ledger_events")
     start, end = month_from_number(F.lit(number)), month_from_number(F.lit(number + 1))
     events = raw.activity.where((F.col("event_at") >= start) & (F.col("event_at") < end))
-    rows = _ledger_of(events, materialize(charge_ids_in(events)), raw)
-    warehouse.replace_partitions(LEDGER_TABLE, in_month_files(rows), "event_month")
+    if events.isEmpty():
+        first_moment = str(datetime(month.year, month.month, 1))
+        warehouse.empty_partition(table, MARTS["ledger_events"], "event_month", first_moment)
+        return
+    with scratch_scope(warehouse.spark):
+        rows = _ledger_of(events, materialize(charge_ids_in(events)), raw)
+        warehouse.replace_partitions(table, in_month_files(rows), "event_month")
 
 
 def incremental_ledger_events(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    cutoffs: Sequence[datetime] = (
-        datetime(2025, 10, 1),
-        datetime(2025, 11, 1),
-        datetime(2025, 12, 1),
-    ),
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoffs: Sequence[datetime] = ()
 ) -> DataFrame:
-    """Bring the stored ledger up to each cutoff and then to the newest load, repairing orphans.
+    """Apply newly landed files to the stored ledger, repairing orphans whose charge has come.
 
-    The result equals a full rebuild. A later run with the same `out_dir` only applies the loads
-    that have landed since.
+    The result equals a full rebuild, whatever load times the new rows carry, and a run without new
+    files writes nothing. A backlog can be cut into batches at the load times in `cutoffs`. Input
+    files may only be added: if an applied one changes or goes, the job refuses to run.
     """
-    raw, ledger = read_raw(spark, data_dir), open_ledger(Warehouse.at(spark, out_dir))
-    loads = raw.charges.select("loaded_at").unionByName(raw.activity.select("loaded_at"))
-    end = (loads.agg(F.max("loaded_at")).first()[0] or datetime.min) + _TICK
-    # Stopping at the newest load leaves later windows open for the rows that are still to come.
-    for until in [*sorted(cutoff for cutoff in cutoffs if cutoff < end), end]:
-        advance_ledger(ledger, raw, until)
+    ledger = open_ledger(Warehouse.at(spark, out_dir))
+    arrivals = Arrivals(ledger, data_dir, RAW_TABLE_NAMES)
+    arrivals.require_only_additions()
+    for until in [*sorted(cutoffs), datetime.max]:
+        if delivery := arrivals.next_delivery(until):
+            advance_ledger(ledger, delivery)
     return ledger.read()
 
 
@@ -105,16 +100,18 @@ def backfill_ledger_month(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    month: date = date(2025, 6, 1),
-    first_built_at: datetime = datetime(2025, 7, 1),
+    *,
+    month: date,
+    first_built_at: datetime | None = None,
 ) -> DataFrame:
     """Rebuild one month of the ledger mart after late rows have landed, and total each month.
 
-    If no ledger is stored yet, it is first built as it stood at `first_built_at`.
+    A month that no longer has events is emptied. If no ledger is stored yet, `first_built_at` has
+    it built first as it stood at that time.
     """
     raw, warehouse = read_raw(spark, data_dir), Warehouse.at(spark, out_dir)
-    if not warehouse.holds(LEDGER_TABLE):
-        store_ledger(build_ledger(landed_between(raw, datetime.min, first_built_at)), warehouse)
+    if first_built_at and not warehouse.edition("ledger_events"):
+        store_ledger(build_ledger(landed_before(raw, first_built_at)), warehouse)
     backfill_month(raw, warehouse, month)
     return (
         warehouse.read_mart("ledger_events")

@@ -1,28 +1,33 @@
 """Stored tables with one current row per key, fed by change notices and repeated loads.
 
-A row is only written if it beats the stored one, so redeliveries, their order and the borders
-between batches do not matter, and a stopped run is resumed by starting it again.
+A run reads only the files that are new to its table. Their rows compete with the stored ones, so
+redeliveries, their order and the borders between batches do not matter, and a stopped run is
+resumed by starting it again.
 """
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from settlebook.functions.dates import date_of, timestamp
+from settlebook.functions.dates import date_of
+from settlebook.incremental.arrivals import Arrivals
 from settlebook.incremental.batches import in_batches
-from settlebook.operators.latest import latest_per_key
-from settlebook.runtime.scratch import materialize
-from settlebook.sources.patched_table import PatchedTable
-from settlebook.sources.raw import read_table
-from settlebook.sources.schemas import ACTIVITY, CHARGES, JOURNAL
+from settlebook.operators.latest import among, latest_per_key
+from settlebook.runtime.scratch import materialize, scratch_scope
+from settlebook.sources.patched_table import PatchedTable, Receipt, Reshaping
+from settlebook.sources.schemas import ACTIVITY, CHARGES, INPUT_TABLES, JOURNAL, TIME
 from settlebook.sources.warehouse import Warehouse
 
 # Changes are ordered by their time; the id only breaks ties, since it does not follow time.
 CHANGE_ORDER = ("changed_at", "change_id")
 
 _TRANSACTION = "balance_transaction_id"
+# Raw rows and notices in one shape. A raw row has no change time, so any notice beats it.
+_CHARGE_VERSIONS = StructType([*INPUT_TABLES["charge_changes"]]).add("loaded_at", TIME)
 
 
 def latest_loads(rows: DataFrame, key: str) -> DataFrame:
@@ -35,50 +40,60 @@ def latest_changes(changes: DataFrame, key: str) -> DataFrame:
     return latest_per_key(changes, key, CHANGE_ORDER)
 
 
-def start_from(table: PatchedTable, state: DataFrame, changes: DataFrame) -> None:
-    """Store the starting state, as rows that any change beats, unless that has been done."""
-    if table.last_batch() is None:
-        table.append(state.to(changes.schema))
+def current_charges(charges: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each charge as its latest notice has it or, without any, as it was last loaded."""
+    return _latest_charges(_as_versions(charges).unionByName(_as_versions(changes)))
 
 
-def merge_changes(table: PatchedTable, changes: DataFrame, key: str) -> None:
-    """Upsert one batch. A delete is stored too, so that an older change cannot undo it."""
-    changed_before = table.read().where(F.col("change_id").isNotNull())
-    stored = changed_before.select(key, F.struct(*CHANGE_ORDER).alias("stored"))
-    is_newer = F.col("stored").isNull() | (F.struct(*CHANGE_ORDER) > F.col("stored"))
-    winners = latest_changes(changes, key)
-    table.upsert(winners.join(stored, key, "left").where(is_newer).select(*changes.columns))
+def _as_versions(rows: DataFrame) -> DataFrame:
+    return rows.to(_CHARGE_VERSIONS)
 
 
-def merge_loads(table: PatchedTable, activity: DataFrame) -> None:
-    """Upsert one load of balance transactions, keeping when each was first and last loaded."""
-    rows = activity.select(
-        *ACTIVITY.names,
-        F.col("loaded_at").alias("first_loaded_at"),
-        F.col("loaded_at").alias("last_loaded_at"),
-    )
+def _latest_charges(versions: DataFrame) -> DataFrame:
+    return latest_per_key(versions, "charge_id", [*CHANGE_ORDER, "loaded_at"])
 
-    def winners(versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, _TRANSACTION, ["last_loaded_at"], first_loaded_at=F.min)
 
-    if table.last_batch() is None:
-        table.append(winners(rows))
-        return
-    # Few ids come again. Finding them first keeps all other stored rows out of the shuffle.
-    stored = table.read()
-    loaded = rows.select(_TRANSACTION).distinct()
-    reloaded = materialize(stored.select(_TRANSACTION).join(loaded, _TRANSACTION, "left_semi"))
-    rivals = stored.join(reloaded, _TRANSACTION, "left_semi")
-    table.replace(reloaded, winners(rows.unionByName(rivals)))
+@dataclass(frozen=True)
+class CurrentRows:
+    """A stored table with one row per `key`.
 
+    `as_versions` gives input rows the table's columns, and `winners` keeps one version per key.
+    """
 
-def _merge_feed(
-    table: PatchedTable, state: DataFrame, changes: DataFrame, key: str, batch_count: int
-) -> DataFrame:
-    start_from(table, state, changes)
-    for batch in in_batches(changes, F.col("change_id"), batch_count):
-        merge_changes(table, batch, key)
-    return table.read()
+    table: PatchedTable
+    key: str
+    as_versions: Reshaping
+    winners: Reshaping
+
+    def merge(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
+        """Upsert one batch."""
+        table, versions = self.table, self.as_versions(rows)
+        with scratch_scope(table.spark):
+            if table.last_batch() is None:
+                table.append(self.winners(versions), receipt=receipt)
+                return
+            # Finding the keys that come again keeps all other stored rows out of the shuffle.
+            stored, offered = table.read(), versions.select(self.key).distinct()
+            known = materialize(among(stored.select(self.key), offered))
+            winners = self.winners(versions.unionByName(materialize(among(stored, known))))
+            table.replace(known, winners, receipt=receipt)
+
+    def merge_new_files(
+        self,
+        data_dir: str,
+        name: str,
+        cut: Callable[[DataFrame], Sequence[DataFrame]] = lambda rows: [rows],
+    ) -> None:
+        """Upsert an input table's new files in batches; only the last one carries the receipt."""
+        if delivery := Arrivals(self.table, data_dir, [name]).next_delivery():
+            *leading, last = cut(delivery.new[name])
+            for batch in leading:
+                self.merge(batch)
+            self.merge(last, delivery.receipt)
+
+
+def _by_change_id(batch_count: int) -> Callable[[DataFrame], Sequence[DataFrame]]:
+    return lambda changes: in_batches(changes, F.col("change_id"), batch_count)
 
 
 def _with_last_change(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -91,13 +106,13 @@ def merge_charge_changes(
     """Upsert the processor's change notices into the stored table of current charges.
 
     A charge is as its latest notice has it or, without any, as it was last loaded. An older notice
-    never overwrites a newer one.
+    never overwrites a newer one. A later run with the same `out_dir` reads only new files.
     """
     table = Warehouse.at(spark, out_dir).patched("current/charges", "charge_id")
-    state = latest_loads(read_table(spark, data_dir, "raw_charges"), "charge_id").drop("loaded_at")
-    changes = read_table(spark, data_dir, "charge_changes")
-    current = _merge_feed(table, state, changes, "charge_id", batch_count)
-    return _with_last_change(current, CHARGES.names)
+    charges = CurrentRows(table, "charge_id", _as_versions, _latest_charges)
+    charges.merge_new_files(data_dir, "raw_charges")
+    charges.merge_new_files(data_dir, "charge_changes", _by_change_id(batch_count))
+    return _with_last_change(table.read(), CHARGES.names)
 
 
 def merge_journal_changes(
@@ -105,14 +120,16 @@ def merge_journal_changes(
 ) -> DataFrame:
     """Apply the document store's inserts, updates and deletes to the stored journal.
 
-    Each entry's latest change wins, so an older change that arrives after a delete does not bring
-    the entry back.
+    Each entry's latest change wins. Deletes are stored too, so an older change that arrives after
+    one does not bring the entry back. A later run with the same `out_dir` reads only new files.
     """
-    table = Warehouse.at(spark, out_dir).patched("current/journal", "journalentry_id")
-    state = read_table(spark, data_dir, "raw_journal_entries")
-    changes = read_table(spark, data_dir, "journal_changes")
-    current = _merge_feed(table, state, changes, "journalentry_id", batch_count)
-    present = current.where(~F.col("change_type").eqNullSafe("delete"))
+    key, schema = "journalentry_id", INPUT_TABLES["journal_changes"]
+    table = Warehouse.at(spark, out_dir).patched("current/journal", key)
+    winners = partial(latest_changes, key=key)
+    entries = CurrentRows(table, key, lambda rows: rows.to(schema), winners)
+    entries.merge_new_files(data_dir, "raw_journal_entries")
+    entries.merge_new_files(data_dir, "journal_changes", _by_change_id(batch_count))
+    present = table.read().where(~F.col("change_type").eqNullSafe("delete"))
     return _with_last_change(present, JOURNAL.names)
 
 
@@ -121,15 +138,22 @@ def upsert_activity(
 ) -> DataFrame:
     """Keep one stored row per balance transaction, although loads repeat and correct rows.
 
-    The last-loaded row wins whole, and keeps the times of its first and last load. A later run with
-    the same `out_dir` resumes from the last stored load.
+    The last-loaded row wins whole, and keeps the times of its first and last load; a row without a
+    load time counts as the oldest. A later run with the same `out_dir` reads only new files,
+    whatever load times they carry.
     """
+
+    def as_versions(activity: DataFrame) -> DataFrame:
+        times = (F.col("loaded_at").alias(f"{end}_loaded_at") for end in ("first", "last"))
+        return activity.select(*ACTIVITY.names, *times)
+
+    def winners(versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, _TRANSACTION, ["last_loaded_at"], first_loaded_at=F.min)
+
+    def by_load_day(activity: DataFrame) -> list[DataFrame]:
+        return in_batches(activity, F.unix_date(date_of("loaded_at")), batch_count)
+
     table = Warehouse.at(spark, out_dir).patched("current/activity", _TRANSACTION)
-    activity = read_table(spark, data_dir, "raw_activity")
-    if table.last_batch() is not None:
-        # Loads are applied in order, so only the last one that was stored can be incomplete.
-        stored_through = table.read().agg(F.max("last_loaded_at")).first()[0] or datetime.min
-        activity = activity.where(F.col("loaded_at") >= timestamp(stored_through))
-    for batch in in_batches(activity, F.unix_date(date_of("loaded_at")), batch_count):
-        merge_loads(table, batch)
+    transactions = CurrentRows(table, _TRANSACTION, as_versions, winners)
+    transactions.merge_new_files(data_dir, "raw_activity", by_load_day)
     return table.read()

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.functions.text import first_label, label_list
+from settlebook.incremental.arrivals import Arrivals, Delivery
 from settlebook.incremental.merges import latest_changes
 from settlebook.models.facts import charge_ids_in
 from settlebook.models.pnl import build_pnl, event_totals, pnl_from_totals
 from settlebook.operators.skew import balanced_join, restrict
 from settlebook.operators.unions import union_all
-from settlebook.runtime.scratch import materialize
+from settlebook.runtime.scratch import materialize, scratch_scope
 from settlebook.sources.patched_table import PatchedTable
-from settlebook.sources.raw import RawTables, read_raw, read_table
+from settlebook.sources.raw import RAW_TABLE_NAMES, RawTables, read_raw, read_table
 from settlebook.sources.schemas import CHARGES, JOURNAL
 from settlebook.sources.warehouse import Warehouse
 
 _KEY = ("charge_id", "charged_at")
+_FEED_NAMES = ("charge_changes", "journal_changes")
 
 
 class ChangeFeeds(NamedTuple):
@@ -29,8 +31,7 @@ class ChangeFeeds(NamedTuple):
 
 def read_change_feeds(spark: SparkSession, data_dir: str) -> ChangeFeeds:
     """Read the processor's notices and the document store's changes."""
-    names = ("charge_changes", "journal_changes")
-    return ChangeFeeds(*(read_table(spark, data_dir, name) for name in names))
+    return ChangeFeeds(*(read_table(spark, data_dir, name) for name in _FEED_NAMES))
 
 
 def touched_charges(journal: DataFrame, feeds: ChangeFeeds) -> DataFrame:
@@ -74,10 +75,20 @@ def _changed(inputs: _PnlInputs, feeds: ChangeFeeds) -> _PnlInputs:
     )
 
 
-def refresh_pnl(table: PatchedTable, raw: RawTables, feeds: ChangeFeeds) -> None:
-    """Recompute the touched charges and put them in place of their stored rows."""
-    touched = materialize(touched_charges(raw.journal, feeds))
-    table.replace(touched, pnl_from_totals(*_changed(_inputs_of(raw, touched), feeds)))
+def refresh_pnl(table: PatchedTable, delivery: Delivery) -> None:
+    """Recompute the charges that new raw rows or changes touch, in place of their stored rows."""
+    raw = RawTables(*map(delivery.so_far, RAW_TABLE_NAMES))
+    feeds = ChangeFeeds(*map(delivery.so_far, _FEED_NAMES))
+    # An entry may owe its last charge to an earlier change as well as to the raw journal.
+    link = ("journalentry_id", "charge_id")
+    links = raw.journal.select(*link).unionByName(feeds.journal.select(*link))
+    changed = touched_charges(links, ChangeFeeds(*map(delivery.new.get, _FEED_NAMES)))
+    with scratch_scope(table.spark):
+        touched = materialize(charge_ids_in(changed, *map(delivery.new.get, RAW_TABLE_NAMES)))
+        entries = materialize(restrict(links, touched).select("journalentry_id").distinct())
+        relevant = ChangeFeeds(restrict(feeds.charges, touched), restrict(feeds.journal, entries))
+        rows = pnl_from_totals(*_changed(_inputs_of(raw, touched), relevant))
+        table.replace(touched, rows, receipt=delivery.receipt)
 
 
 def preview_refresh(raw: RawTables, feeds: ChangeFeeds) -> DataFrame:
@@ -120,13 +131,18 @@ def incremental_charge_pnl(
     """Apply both change feeds to the stored charge mart, recomputing only what they touch.
 
     The mart is built first if it is not stored yet. Charges appear or disappear with their status,
-    and a moved journal entry changes both its old and its new charge.
+    and a moved journal entry changes both its old and its new charge. A later run applies the new
+    files of the feeds and of the raw tables alike, and writes nothing if there are none. If an
+    applied file changes or goes, the job refuses to run.
     """
-    raw = read_raw(spark, data_dir)
     table = Warehouse.at(spark, out_dir).patched("current/charge_pnl", "charge_id")
     if table.last_batch() is None:
-        table.append(build_pnl(raw))
-    refresh_pnl(table, raw, read_change_feeds(spark, data_dir))
+        first = Arrivals(table, data_dir, RAW_TABLE_NAMES).next_delivery()
+        table.append(build_pnl(RawTables(*first.new.values())), receipt=first.receipt)
+    arrivals = Arrivals(table, data_dir, [*RAW_TABLE_NAMES, *_FEED_NAMES])
+    arrivals.require_only_additions()
+    if delivery := arrivals.next_delivery():
+        refresh_pnl(table, delivery)
     return table.read()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from settlebook.domain import SUCCEEDED
 from settlebook.functions.dates import hours, month_start
+from settlebook.functions.events import load_time
 from settlebook.functions.money import cents_or_zero, dollars
 from settlebook.models.monthly import (
     build_monthly,
@@ -24,7 +25,7 @@ from settlebook.sources.raw import RawTables, read_raw
 
 def monthly_at_close(raw: RawTables, grace_days: int) -> DataFrame:
     """The monthly mart in which each month only knows the rows that landed before its close."""
-    first_close = month_start(F.col("loaded_at") - hours(24 * grace_days))
+    first_close = month_start(load_time() - hours(24 * grace_days))
     charges = raw.charges.where(F.col("charge_status") == SUCCEEDED)
 
     hot = hot_keys(charges, "charge_id")

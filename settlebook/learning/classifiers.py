@@ -124,9 +124,7 @@ def predict_addons(charges: DataFrame, journal: DataFrame, cutoff: date) -> Data
     )
 
 
-def dispute_risk_scores(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 4, 1)
-) -> DataFrame:
+def dispute_risk_scores(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
     """Learn from older charges which ones draw a dispute fee, and score the newer ones.
 
     Charges from `cutoff` on are scored by their size, time of day, addon and seller's record.
@@ -135,9 +133,7 @@ def dispute_risk_scores(
     return score_dispute_risk(read_raw(spark, data_dir), cutoff)
 
 
-def addon_type_prediction(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1)
-) -> DataFrame:
+def addon_type_prediction(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
     """Tell payments from screening by the charge alone, to attribute those without an entry.
 
     The model learns from charges before `cutoff`. Later charges with a `known_addon` are scored

@@ -14,6 +14,7 @@ from settlebook.functions.dates import month_from_number, month_number, month_nu
 from settlebook.functions.money import cents, dollars, money_total, share_of, zero_if_null
 from settlebook.learning.features import clamped
 from settlebook.reports.allocation import tenant_monthly_revenue
+from settlebook.runtime import clock
 from settlebook.runtime.scratch import materialize
 
 # The weight of a month relative to the one after it.
@@ -123,29 +124,29 @@ def revenue_forecast(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    last_month: date = date(2025, 12, 1),
+    last_month: date | None = None,
     horizon: int = 3,
 ) -> DataFrame:
     """Forecast each tenant's gross charges and settled net revenue for the coming months.
 
-    There is one row per tenant and each of the `horizon` months after `last_month`.
-    `months_observed` says how much history a forecast rests on.
+    There is one row per tenant and each of the `horizon` months after `last_month`, by default the
+    last one that is over. `months_observed` says how much history a forecast rests on.
     """
     tenant_months = materialize(tenant_monthly_revenue(spark, data_dir, out_dir))
-    return forecast_tenants(tenant_months, last_month, horizon)
+    return forecast_tenants(tenant_months, last_month or clock.months_ago(1), horizon)
 
 
 def revenue_forecast_backtest(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    last_month: date = date(2025, 9, 1),
+    last_month: date | None = None,
     horizon: int = 3,
 ) -> DataFrame:
     """Show how far an earlier forecast would have been off, so that budgets can allow for it.
 
     Errors are the tenants' absolute misses as a share of their actual figures. The naive ones are
-    those of simply repeating `last_month`.
+    those of simply repeating `last_month`, by default the latest whose `horizon` is over.
     """
     tenant_months = materialize(tenant_monthly_revenue(spark, data_dir, out_dir))
-    return backtest(tenant_months, last_month, horizon)
+    return backtest(tenant_months, last_month or clock.months_ago(1 + horizon), horizon)

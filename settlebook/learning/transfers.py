@@ -102,9 +102,7 @@ def _scaled(basis: str, ratio: Column) -> Column:
     return F.when(F.col(basis) > 0, F.col(basis) * ratio)
 
 
-def transfer_amount_prediction(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1)
-) -> DataFrame:
+def transfer_amount_prediction(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
     """Predict each charge's transfer to the tenant, to sharpen in-flight revenue.
 
     The model learns from the settled charges before `cutoff` and scores all others.

@@ -6,11 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.models.enrichment import classify_activity, enrich_charges
+from settlebook.domain import TRANSFER
+from settlebook.models.enrichment import classify_activity, enrich_charges, succeeded_charges
+from settlebook.models.facts import charge_ids_in
 from settlebook.models.pnl import build_pnl
-from settlebook.operators.skew import scattering_salt
+from settlebook.models.staging import CONVERSION_FAILED, clean_activity
+from settlebook.operators.skew import balanced_join, hot_keys, look_up, scattering_salt
 from settlebook.operators.unions import union_all
-from settlebook.sources.raw import RawTables, read_raw
+from settlebook.runtime.scratch import materialize
+from settlebook.sources.raw import RawTables, read_raw, read_table
 from settlebook.sources.schemas import MARTS
 from settlebook.sources.warehouse import Warehouse
 
@@ -70,6 +74,9 @@ PENDING = AlertRule(
 EVENT_RULES = (ORPHAN, CURRENCY)
 PNL_RULES = (MULTI_ADDON, PENDING)
 
+_JOURNAL_LISTS = ("dbtenant_ids", "addon_types")
+_IS_ORPHAN = "charge_id IS NULL OR is_unclaimed AS is_orphan_activity"
+
 
 def event_alerts(events: DataFrame, rules: Sequence[AlertRule] = EVENT_RULES) -> DataFrame:
     """Alerts on classified events or ledger rows."""
@@ -84,11 +91,18 @@ def pnl_alerts(pnl: DataFrame, rules: Sequence[AlertRule] = PNL_RULES) -> DataFr
 def journal_alerts(charges: DataFrame, journal: DataFrame) -> DataFrame:
     """Alerts on succeeded charge rows without a journal entry, with or without events."""
     # Such a charge has no tenants or addons. Saying so spares the plan from listing everyone's.
-    unknown = dict.fromkeys(["dbtenant_ids", "addon_types"], F.lit(None).cast("string"))
-    enriched = enrich_charges(charges, journal).withColumns(unknown)
+    enriched = _unattributed(enrich_charges(charges, journal))
     return _raise(_as_subject(enriched, "charge_amount"), [MISSING_JOURNAL])
 
 
+def orphan_alerts(charges: DataFrame, activity: DataFrame) -> DataFrame:
+    """Alerts on events without a succeeded charge, whose ids are found before any event moves."""
+    claimed = charge_ids_in(succeeded_charges(charges))
+    unclaimed = materialize(charge_ids_in(activity).join(claimed, "charge_id", "left_anti"))
+    events = look_up(activity, unclaimed.withColumn("is_unclaimed", F.lit(True)), "charge_id")
+    return event_alerts(_unattributed(events.selectExpr("*", _IS_ORPHAN)), [ORPHAN])
+
+
 def collect_alerts(raw: RawTables, events: DataFrame, pnl: DataFrame) -> DataFrame:
     """The alert mart's rows, given the events and the charge mart built from `raw`."""
     return union_all(
@@ -97,8 +111,52 @@ def collect_alerts(raw: RawTables, events: DataFrame, pnl: DataFrame) -> DataFra
 
 
 def build_alerts(raw: RawTables) -> DataFrame:
-    """The alert mart's rows, straight from the raw tables."""
-    return collect_alerts(raw, classify_activity(raw), build_pnl(raw))
+    """The alert mart's rows, straight from the raw tables.
+
+    One pass by charge id keeps the charges and ids that have any issue. Those are a small share,
+    and all that the events have to be joined to.
+    """
+    troubled = materialize(_troubled_charges(raw))
+    hot = hot_keys(troubled, "charge_id")
+    events = look_up(clean_activity(raw.activity), troubled, "charge_id", hot)
+    facts = [*_JOURNAL_LISTS, "has_multiple_addon_types", "is_settled"]
+    priced = (
+        troubled.where("is_settled IS NOT NULL AND NOT is_unclaimed")
+        .groupBy("charge_id", "charged_at", *facts)
+        .agg(F.max("charge_amount").alias("gross_charge_amount"))
+    )
+    return union_all(
+        [
+            event_alerts(events.selectExpr("*", _IS_ORPHAN)),
+            pnl_alerts(priced),
+            _raise(_as_subject(troubled, "charge_amount"), [MISSING_JOURNAL]),
+        ]
+    )
+
+
+def _troubled_charges(raw: RawTables) -> DataFrame:
+    """The enriched charge rows that an alert needs, and a row for each id that `is_unclaimed`.
+
+    `is_settled` is null for a charge without events.
+    """
+    succeeded = succeeded_charges(raw.charges)
+    signs = raw.activity.where("charge_id IS NOT NULL").selectExpr(
+        "charge_id",
+        f"event_subtype <=> '{TRANSFER}' AS is_settled",
+        f"{CONVERSION_FAILED} AS has_failed_conversion",
+    )
+    # With the charges' ids among those of the events, a left join loses neither side's.
+    ids = union_all([signs, succeeded.select("charge_id")], fill_missing=True)
+    facts = ids.groupBy("charge_id").agg(*[F.max(name).alias(name) for name in signs.columns[1:]])
+    hot = hot_keys(succeeded, "charge_id")
+    charges = enrich_charges(raw.charges, raw.journal, hot)
+    issues = [rule.condition for rule in (MISSING_JOURNAL, *PNL_RULES)]
+    return (
+        balanced_join(facts, charges, "charge_id", "left", hot=(), hot_right=hot)
+        .withColumn("is_unclaimed", F.isnull("charge_status"))
+        .where(" OR ".join(["is_unclaimed", "has_failed_conversion", *issues]))
+        .drop("platform_customer_id", "tenant_customer_id", "expected_transfer_amount")
+    )
 
 
 def in_triage_order(alerts: DataFrame) -> DataFrame:
@@ -110,7 +168,7 @@ def in_triage_order(alerts: DataFrame) -> DataFrame:
 
 def store_alerts(alerts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the stored alert mart."""
-    return warehouse.replace("marts/quality_alerts", alerts)
+    return warehouse.publish_mart("quality_alerts", alerts)
 
 
 def _raise(subjects: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
@@ -123,6 +181,10 @@ def _raise(subjects: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
     )
 
 
+def _unattributed(subjects: DataFrame) -> DataFrame:
+    return subjects.withColumns(dict.fromkeys(_JOURNAL_LISTS, F.lit(None).cast("string")))
+
+
 def _as_subject(charges: DataFrame, amount: str) -> DataFrame:
     """Give charges the columns by which an alert points to an event."""
     nothing = F.lit(None).cast("string")
@@ -148,12 +210,15 @@ def quality_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def alert_orphan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the alerts on events without a succeeded charge."""
-    return event_alerts(classify_activity(read_raw(spark, data_dir)), [ORPHAN])
+    charges = read_table(spark, data_dir, "raw_charges")
+    return orphan_alerts(charges, read_table(spark, data_dir, "raw_activity"))
 
 
 def alert_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the alerts on foreign-currency events that lack their original amount."""
-    return event_alerts(classify_activity(read_raw(spark, data_dir)), [CURRENCY])
+    raw = read_raw(spark, data_dir)
+    unconverted = raw._replace(activity=raw.activity.where(CONVERSION_FAILED))
+    return event_alerts(classify_activity(unconverted), [CURRENCY])
 
 
 def alert_missing_journal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from settlebook.domain import SUCCEEDED
 from settlebook.models.staging import clean_activity, clean_charges, clean_journal, publish_view
-from settlebook.operators.skew import balanced_join, hot_keys
+from settlebook.operators.skew import balanced_join, hot_keys, look_up
 from settlebook.sources.raw import RawTables, read_raw, read_table
 
 ROLLUP_AGGREGATES = [
@@ -84,9 +84,7 @@ def classify_activity(raw: RawTables) -> DataFrame:
     """Every event with its signed amount and, unless it is an orphan, its charge's context."""
     hot_charges = hot_keys(succeeded_charges(raw.charges), "charge_id")
     charges = enrich_charges(raw.charges, raw.journal, hot_charges)
-    joined = balanced_join(
-        clean_activity(raw.activity), charges, "charge_id", "left", hot_right=hot_charges
-    )
+    joined = look_up(clean_activity(raw.activity), charges, "charge_id", hot_charges)
     return joined.selectExpr(*CLASSIFIED_COLUMNS)
 
 

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from settlebook.functions.dates import midnights_between, month_start
 from settlebook.functions.events import revenue_category
 from settlebook.models.enrichment import classify_activity
+from settlebook.runtime.sizing import shuffle_partitions
 from settlebook.sources.raw import RawTables, read_raw
 from settlebook.sources.schemas import MARTS
 from settlebook.sources.warehouse import Warehouse
 
-LEDGER_TABLE = "marts/ledger_events"
+# About as many months as hold the bulk of a ledger.
+_BUSY_MONTHS = 24
 
 
 def build_ledger(raw: RawTables) -> DataFrame:
@@ -27,12 +29,14 @@ def build_ledger(raw: RawTables) -> DataFrame:
 
 def in_month_files(ledger: DataFrame) -> DataFrame:
     """Regroup rows into evenly sized tasks per month, or every task would write to every month."""
-    return ledger.hint("rebalance", "event_month")
+    shares = max(shuffle_partitions(ledger.sparkSession) // _BUSY_MONTHS, 1)
+    shared = ledger.withColumn("_share", F.pmod(F.hash("balance_transaction_id"), F.lit(shares)))
+    return shared.hint("rebalance", "event_month", "_share").drop("_share")
 
 
 def store_ledger(ledger: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the stored ledger, partitioned so that one month can be read or rebuilt alone."""
-    return warehouse.replace(LEDGER_TABLE, in_month_files(ledger), partition_by="event_month")
+    return warehouse.publish_mart("ledger_events", in_month_files(ledger), "event_month")
 
 
 def ledger_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

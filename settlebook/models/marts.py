@@ -1,23 +1,40 @@
 """The four marts together, built in the order in which they depend on each other."""
 
+import logging
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.models.alerts import build_alerts, collect_alerts, store_alerts
+from settlebook.models.enrichment import classify_activity, enrich_charges, roll_up_journal
 from settlebook.models.ledger import build_ledger, store_ledger
 from settlebook.models.monthly import build_monthly, monthly_from_marts, store_monthly
 from settlebook.models.pnl import build_pnl, store_pnl
+from settlebook.models.staging import clean_activity, clean_charges, clean_journal
 from settlebook.runtime.parallel import run_together
-from settlebook.sources.raw import RawTables, read_raw
+from settlebook.runtime.scratch import scratch_scope
+from settlebook.sources.raw import RawTables, read_raw, read_table
+from settlebook.sources.schemas import INPUT_TABLES, MARTS
 from settlebook.sources.warehouse import Warehouse
 
-_FROM_RAW = {
+logger = logging.getLogger(__name__)
+
+# How each view and mart derives from the raw tables.
+MODELS: dict[str, Callable[[RawTables], DataFrame]] = {
+    "stage_charges": lambda raw: clean_charges(raw.charges),
+    "stage_activity": lambda raw: clean_activity(raw.activity),
+    "stage_journal": lambda raw: clean_journal(raw.journal),
+    "journal_rollup": lambda raw: roll_up_journal(raw.journal),
+    "charges_enriched": lambda raw: enrich_charges(raw.charges, raw.journal),
+    "activity_classified": classify_activity,
     "ledger_events": build_ledger,
     "charge_pnl": build_pnl,
     "revenue_monthly": build_monthly,
     "quality_alerts": build_alerts,
 }
+TABLE_NAMES = (*INPUT_TABLES, *MODELS)
 
 
 class Marts(NamedTuple):
@@ -29,24 +46,68 @@ class Marts(NamedTuple):
     quality_alerts: DataFrame
 
 
+class Run(NamedTuple):
+    """What became of a rebuild: the marts that it has stored, and the errors of those it tried."""
+
+    number: int
+    published: dict[str, DataFrame]
+    failed: dict[str, Exception]
+
+    def outcome(self, mart: str) -> str:
+        """'published', 'failed' or 'skipped'."""
+        if mart in self.published:
+            return "published"
+        return "failed" if mart in self.failed else "skipped"
+
+
 def build_detail_marts(raw: RawTables, warehouse: Warehouse) -> list[DataFrame]:
     """Replace the event ledger and the charge mart, which do not depend on each other."""
-    return run_together(
-        warehouse.spark,
-        lambda: store_ledger(build_ledger(raw), warehouse),
-        lambda: store_pnl(build_pnl(raw), warehouse),
-    )
+    return run_together(warehouse.spark, *_detail_steps(raw, warehouse).values())
+
+
+def attempt_marts(raw: RawTables, warehouse: Warehouse) -> Run:
+    """Publish each mart that can be built; one that fails keeps its last edition.
+
+    The monthly and alert marts are built from the stored other two, and are skipped unless this run
+    has published both.
+    """
+    warehouse = warehouse.for_next_run()
+    run = Run(warehouse.run_no, {}, {})
+
+    def attempt(mart: str, step: Callable[[], DataFrame]) -> None:
+        try:
+            run.published[mart] = step()
+        except Exception as error:
+            logger.error("%s was not published: %s", mart, error)
+            run.failed[mart] = error
+
+    def attempt_together(**steps: Callable[[], DataFrame]) -> None:
+        run_together(warehouse.spark, *(partial(attempt, *step) for step in steps.items()))
+
+    with scratch_scope(warehouse.spark):
+        attempt_together(**_detail_steps(raw, warehouse))
+        if not run.failed:
+            ledger, pnl = run.published["ledger_events"], run.published["charge_pnl"]
+            attempt_together(
+                revenue_monthly=lambda: store_monthly(monthly_from_marts(ledger, pnl), warehouse),
+                quality_alerts=lambda: store_alerts(collect_alerts(raw, ledger, pnl), warehouse),
+            )
+    return run
 
 
 def build_marts(raw: RawTables, warehouse: Warehouse) -> Marts:
-    """Replace the four marts; the monthly and alert marts are built from the stored other two."""
-    ledger, pnl = build_detail_marts(raw, warehouse)
-    monthly, alerts = run_together(
-        warehouse.spark,
-        lambda: store_monthly(monthly_from_marts(ledger, pnl), warehouse),
-        lambda: store_alerts(collect_alerts(raw, ledger, pnl), warehouse),
-    )
-    return Marts(ledger, pnl, monthly, alerts)
+    """Replace the four marts, or raise the error of the first that fails."""
+    run = attempt_marts(raw, warehouse)
+    if run.failed:
+        raise next(iter(run.failed.values()))
+    return Marts(**run.published)
+
+
+def _detail_steps(raw: RawTables, warehouse: Warehouse) -> dict[str, Callable[[], DataFrame]]:
+    return {
+        "ledger_events": lambda: store_ledger(build_ledger(raw), warehouse),
+        "charge_pnl": lambda: store_pnl(build_pnl(raw), warehouse),
+    }
 
 
 def read_marts(warehouse: Warehouse) -> Marts:
@@ -54,8 +115,10 @@ def read_marts(warehouse: Warehouse) -> Marts:
     return Marts(*map(warehouse.read_mart, Marts._fields))
 
 
-def open_mart(name: str, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    """A mart as it is stored in `out_dir` or, without one, as the raw tables give it now."""
-    if out_dir:
+def open_table(name: str, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    """An input table or a model. Marts are read from `out_dir` if there is one, else computed."""
+    if name in INPUT_TABLES:
+        return read_table(spark, data_dir, name)
+    if out_dir and name in MARTS:
         return Warehouse.at(spark, out_dir).read_mart(name)
-    return _FROM_RAW[name](read_raw(spark, data_dir))
+    return MODELS[name](read_raw(spark, data_dir))

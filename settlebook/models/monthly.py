@@ -4,6 +4,8 @@ Charges count in the month in which they were made, whenever their fees land. Or
 in their own month, under the addon type 'unattributed', so that their cost is never left out.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from settlebook.functions.events import amount_of
 from settlebook.functions.money import cents, dollars, share_of
 from settlebook.models.enrichment import succeeded_charges
 from settlebook.models.facts import charge_ids_in
-from settlebook.models.pnl import build_pnl, if_settled, in_flight_cents
+from settlebook.models.pnl import build_pnl, event_totals, if_settled, in_flight_cents, price_groups
+from settlebook.operators.skew import balanced_join, hot_keys
 from settlebook.sources.raw import RawTables, read_raw, read_table
 from settlebook.sources.schemas import MARTS, MONEY, RATE, WHOLE
 from settlebook.sources.warehouse import Warehouse
@@ -30,6 +33,8 @@ _SUMMED_FROM = {
     "refunds": "refund_amount",
     "reversals": "reversal_amount",
 }
+# The only monthly columns to which orphans add anything.
+_ORPHAN_COLUMNS = ("dispute_fees", "refunds", "net_revenue_settled")
 
 
 def revenue_terms() -> dict[str, Column]:
@@ -67,24 +72,21 @@ def attributed_revenue(pnl: DataFrame) -> DataFrame:
     return report_tallies(tally_charges(pnl))
 
 
-def _orphan_terms() -> dict[str, Column]:
-    """What an orphan event adds, in cents. All of its money is a settled cost, even a capture's."""
-    return {
-        "dispute_fees": cents(amount_of("dispute_fee")),
-        "refunds": cents(amount_of("refund")),
-        "net_revenue_settled": -cents("amount"),
-    }
+def _orphan_terms(cents_of: Callable[[str], Column], all_cents: Column) -> dict[str, Column]:
+    """What orphans add, given their cents by subtype. All is a settled cost, even a capture."""
+    return dict(zip(_ORPHAN_COLUMNS, [cents_of("dispute_fee"), cents_of("refund"), -all_cents]))
 
 
 def tally_as_orphans(events: DataFrame, *also_by: str) -> DataFrame:
     """Sum per month what the events add if they are orphans."""
-    terms = {"recognized_month": month_start("event_at"), **_orphan_terms()}
-    return merge_orphan_tallies(events.withColumns(terms), *also_by)
+    terms = _orphan_terms(lambda subtype: cents(amount_of(subtype)), cents("amount"))
+    dated = events.withColumns({"recognized_month": month_start("event_at"), **terms})
+    return merge_orphan_tallies(dated, *also_by)
 
 
 def merge_orphan_tallies(tallies: DataFrame, *also_by: str) -> DataFrame:
     """Combine tallies of disjoint sets of events."""
-    sums = [F.sum(name).alias(name) for name in _orphan_terms()]
+    sums = [F.sum(name).alias(name) for name in _ORPHAN_COLUMNS]
     return tallies.groupBy("recognized_month", *also_by).agg(*sums)
 
 
@@ -99,7 +101,7 @@ def unattributed_revenue(tallies: DataFrame) -> DataFrame:
     """Turn one orphan tally per month into rows of the mart, whose other figures are 0."""
     figures = {
         **{f.name: F.lit(0).cast(f.dataType) for f in _SCHEMA if f.dataType in (WHOLE, MONEY)},
-        **{name: dollars(name) for name in _orphan_terms()},
+        **{name: dollars(name) for name in _ORPHAN_COLUMNS},
         "addon_type": F.lit(UNATTRIBUTED),
         "net_take_rate_settled": F.lit(None).cast(RATE),
     }
@@ -117,8 +119,34 @@ def monthly_from_marts(ledger: DataFrame, pnl: DataFrame) -> DataFrame:
 
 
 def build_monthly(raw: RawTables) -> DataFrame:
-    """The monthly mart's rows, straight from the raw tables."""
-    return summarize_months(build_pnl(raw), tally_orphans(raw.charges, raw.activity))
+    """The monthly mart's rows, from one scan of each raw table.
+
+    Events are totalled per charge id and month. Totals without a succeeded charge travel along
+    with the charges, dated by their own month, and only differ in what they add at the end.
+    """
+    succeeded, is_orphan = succeeded_charges(raw.charges), F.col("is_orphan")
+    hot = hot_keys(succeeded, "charge_id")
+    totals = event_totals(raw.activity.withColumn("month", month_start("event_at")), "month")
+    paired = balanced_join(totals, succeeded, "charge_id", "left", hot=(), hot_right=hot)
+    paired = paired.withColumn("is_orphan", F.isnull("charge_status")).withColumn(
+        "charged_at", F.when(is_orphan, F.col("month")).otherwise(F.col("charged_at"))
+    )
+
+    as_orphan = _orphan_terms(lambda subtype: F.col(f"{subtype}_cents"), F.col("all_cents"))
+    as_charge = {**revenue_terms(), "settled_charge_count": F.col("is_settled").cast("int")}
+    sums = [
+        F.sum(F.when(is_orphan, as_orphan.get(name, 0)).otherwise(term)).alias(name)
+        for name, term in as_charge.items()
+    ]
+    month = F.col("charge_month").alias("recognized_month")
+    addon = F.when(is_orphan, UNATTRIBUTED).otherwise(F.col("addon_types")).alias("addon_type")
+    # The rows still lie by charge id, so this step to a distinct count of ids costs no shuffle.
+    priced = price_groups(paired, raw.journal, hot, "is_orphan")
+    per_charge = priced.groupBy("charge_id", month, addon, is_orphan).agg(*sums)
+    tallies = per_charge.groupBy("recognized_month", "addon_type", is_orphan).agg(
+        F.count_if(~is_orphan).alias("charge_count"), *[F.sum(n).alias(n) for n in as_charge]
+    )
+    return report_tallies(tallies)
 
 
 def in_report_order(monthly: DataFrame) -> DataFrame:
@@ -128,7 +156,7 @@ def in_report_order(monthly: DataFrame) -> DataFrame:
 
 def store_monthly(monthly: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the stored monthly mart."""
-    return warehouse.replace("marts/revenue_monthly", monthly)
+    return warehouse.publish_mart("revenue_monthly", monthly)
 
 
 def revenue_monthly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -23,7 +23,6 @@ from settlebook.sources.raw import RawTables, read_raw
 from settlebook.sources.schemas import MARTS
 from settlebook.sources.warehouse import Warehouse
 
-PNL_TABLE = "marts/charge_pnl"
 OUTFLOW_COLUMNS = {subtype: f"{REVENUE_CATEGORIES[subtype]}_amount" for subtype in OUTFLOW_SUBTYPES}
 
 # All that the totals need of an event. Streams must say so, as nothing is pruned from a batch.
@@ -38,6 +37,7 @@ TOTALLED_COLUMNS = (
 # The aggregate behind each event total. The same aggregate also merges its partial results.
 _TOTALS: dict[str, Callable[[ColumnOrName], Column]] = {
     **{f"{subtype}_cents": F.sum for subtype in OUTFLOW_SUBTYPES},
+    "all_cents": F.sum,
     "event_count": F.sum,
     "is_settled": F.max,
     "first_transfer_at": F.min,
@@ -54,6 +54,7 @@ def event_totals(activity: DataFrame, *also_by: str) -> DataFrame:
     is_transfer = is_subtype(TRANSFER)
     of_one_event = {
         **{f"{subtype}_cents": cents(amount_of(subtype)) for subtype in OUTFLOW_SUBTYPES},
+        "all_cents": cents("amount"),
         "event_count": F.lit(1),
         "is_settled": is_transfer.eqNullSafe(True),
         "first_transfer_at": F.when(is_transfer, F.col("event_at")),
@@ -73,7 +74,14 @@ def price_charges(paired: DataFrame, journal: DataFrame, hot: Sequence[int]) ->
     Gross is the charge's own amount, not that of its capture events. Events of an unknown
     subtype are counted but reduce no revenue. A transfer of any amount settles a charge.
     """
-    charges = paired.groupBy("charge_id", "charged_at").agg(
+    return price_groups(paired, journal, hot).selectExpr(*MARTS["charge_pnl"].names)
+
+
+def price_groups(
+    paired: DataFrame, journal: DataFrame, hot: Sequence[int], *also_by: str
+) -> DataFrame:
+    """`price_charges` for groups that further columns divide, with their event totals kept."""
+    charges = paired.groupBy("charge_id", "charged_at", *also_by).agg(
         F.max("charge_amount").alias("gross_charge_amount"),
         F.max("expected_transfer_amount").alias("expected_transfer_amount"),
         *_merged_totals(),
@@ -93,7 +101,6 @@ def price_charges(paired: DataFrame, journal: DataFrame, hot: Sequence[int]) ->
         balanced_join(charges, roll_up_journal(journal), "charge_id", "left", hot=hot)
         .selectExpr("*", HAS_MULTIPLE_ADDONS)
         .withColumns(derived)
-        .select(*MARTS["charge_pnl"].names)
     )
 
 
@@ -122,7 +129,7 @@ def in_flight_cents() -> Column:
 
 def store_pnl(pnl: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the stored charge mart."""
-    return warehouse.replace(PNL_TABLE, pnl)
+    return warehouse.publish_mart("charge_pnl", pnl)
 
 
 def charge_pnl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

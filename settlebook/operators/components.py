@@ -4,11 +4,13 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The e
 grows, and the number of passes grows with the logarithm of a chain's length, not the length.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.operators.skew import balanced_join
-from settlebook.runtime.scratch import materialize
+from settlebook.runtime.scratch import materialize, materialize_steps
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,10 +22,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.where("high <> low").distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize_steps(links.sparkSession, partial(_both_stars, edges))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
+def _both_stars(edges: DataFrame) -> DataFrame:
+    return _small_star(materialize(_large_star(edges)))
+
+
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
 

@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.runtime.scratch import materialize
+from settlebook.runtime.sizing import is_small, will_be_broadcast
+
 
 def latest_per_key(
     rows: DataFrame, key: str, recency: Sequence[str], **aggregated: Callable[[str], Column]
@@ -15,10 +18,28 @@ def latest_per_key(
     so the choice never depends on row order. Columns named in `aggregated` take no part in it
     and are aggregated over all of the key's rows instead. Being an aggregate rather than a
     window, this reduces a hot key to one row per task before the shuffle.
+
+    Where the repeated keys are few enough to broadcast, all other rows are neither sorted nor
+    shuffled.
     """
-    others = [name for name in rows.columns if name not in (key, *recency, *aggregated)]
-    winners = rows.groupBy(key).agg(
-        F.max(F.struct(*recency, *others)).alias("_row"),
-        *[aggregate(name).alias(name) for name, aggregate in aggregated.items()],
-    )
-    return winners.select(key, "_row.*", *aggregated).select(*rows.columns)
+
+    def resolve(rivals: DataFrame) -> DataFrame:
+        others = [name for name in rows.columns if name not in (key, *recency, *aggregated)]
+        winners = rivals.groupBy(key).agg(
+            F.max(F.struct(*recency, *others)).alias("_row"),
+            *[aggregate(name).alias(name) for name, aggregate in aggregated.items()],
+        )
+        return winners.select(key, "_row.*", *aggregated).select(*rows.columns)
+
+    if is_small(rows):
+        return resolve(rows)
+    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key))
+    if not will_be_broadcast(repeated):
+        return resolve(rows)
+    return among(rows, repeated, "left_anti").unionByName(resolve(among(rows, repeated)))
+
+
+def among(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose value is in the one column of `keys`, null included; or with `how`, is not."""
+    (name,) = keys.columns
+    return rows.join(keys.toDF("_key"), F.col(name).eqNullSafe(F.col("_key")), how)

@@ -12,13 +12,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.runtime.scratch import materialize
-from settlebook.runtime.sizing import hot_key_rows, is_small, shuffle_partitions, will_be_broadcast
+from settlebook.runtime.sizing import (
+    fits_in_every_task,
+    hot_key_rows,
+    is_small,
+    shuffle_partitions,
+    will_be_broadcast,
+)
 
 # Only the heaviest keys are salted. Any other holds under 1/2000 of the rows and joins as usual.
 _MOST_HOT_KEYS = 2000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # With fewer salts, too many of them would happen to share a task.
 _FEWEST_SALTS = 64
+# The most keys that are spelt out in a filter, each of which Parquet checks against its statistics.
+_MOST_KEYS_IN_A_FILTER = 256
 
 Key = str | Sequence[str]
 
@@ -76,13 +84,58 @@ def balanced_join(
     return joined.drop("_salt", "_matched")
 
 
+def look_up(left: DataFrame, right: DataFrame, on: Key, hot_right: Sequence[int] = ()) -> DataFrame:
+    """A balanced left join in which the rows of hot keys are not shuffled at all.
+
+    They meet a broadcast of their own few partners, and all other rows are joined on the key alone.
+    Unlike salting, this keeps the right side's partitioning and lets filters reach the scans. Keys
+    are only salted if the partners turn out to be too many.
+    """
+    hot = () if will_be_broadcast(right) else hot_keys(left, on)
+    if hot:
+        is_hot = _is_among(on, hot)
+        partners = materialize(right.where(is_hot))
+        if fits_in_every_task(partners):
+            others = sorted(set(hot_right) - set(hot))
+            rest = balanced_join(left.where(~is_hot), right, on, "left", hot=(), hot_right=others)
+            busy = left.where(is_hot).join(F.broadcast(partners), _names(on), "left")
+            return rest.unionByName(busy)
+    return balanced_join(left, right, on, "left", hot=hot, hot_right=hot_right)
+
+
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of `keys` in all of its columns, in a form that is cheap to reuse.
+    """The rows that match a row of `keys` in its one column, in a form that is cheap to reuse.
 
-    Few keys merely filter the scan. Many take a shuffle, whose result is stored.
+    A handful of keys lets the scan skip files and pages, and a moderate number merely filters it.
+    Many take a shuffle, whose result is stored.
     """
-    matching = balanced_join(rows, keys, keys.columns, "left_semi").select(*rows.columns)
-    return matching if will_be_broadcast(keys) else materialize(matching)
+    (name,), are_few = keys.columns, will_be_broadcast(keys)
+    if are_few and not is_small(rows):
+        values = [row[0] for row in keys.limit(_MOST_KEYS_IN_A_FILTER + 1).collect()]
+        if len(values) <= _MOST_KEYS_IN_A_FILTER:
+            return materialize(rows.where(_equals_any(name, values)))
+    matching = balanced_join(rows, keys, name, "left_semi").select(*rows.columns)
+    return matching if are_few else materialize(matching)
+
+
+def _equals_any(name: str, values: Sequence) -> Column:
+    """A shallow tree of comparisons; of a long IN list, Parquet would only use the two extremes."""
+    if len(values) > 1:
+        half = len(values) // 2
+        return _equals_any(name, values[:half]) | _equals_any(name, values[half:])
+    return F.col(name) == values[0] if values else F.lit(False)
+
+
+def salted_left_join_sql(spark: SparkSession, left: str, right: str, key: str, row_id: str) -> str:
+    """The FROM clause of a view that left-joins two tables, salting the keys that are hot today."""
+    hot = hot_keys(spark.table(left), key)
+    if not hot:
+        return f"{left} LEFT JOIN {right} USING ({key})"
+    salts = f"if(xxhash64({key}) IN ({', '.join(map(str, hot))}), {_salt_count(spark)}, 1)"
+    return f"""
+        (SELECT *, pmod(hash({row_id}), {salts}) AS _salt FROM {left})
+        LEFT JOIN (SELECT *, explode(sequence(0, {salts} - 1)) AS _salt FROM {right})
+        USING ({key}, _salt)"""
 
 
 def scattering_salt(spark: SparkSession, *columns: str) -> Column:

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from settlebook.functions import ColumnOrName, as_column, computed_once
+from settlebook.functions.dates import EXACT_JSON_TIMES
 from settlebook.runtime.sizing import is_small, shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SLICE = 20
-_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -53,10 +53,11 @@ def choose_cuts(rows: DataFrame, ordering: Ordering) -> list[str]:
     def ends_full_slice(key: Column, index: Column) -> Column:
         return (F.pmod(index, step) == 0) & (F.get(sample, index - step)["group"] == key["group"])
 
+    cuts = F.filter(sample, ends_full_slice)
     return (
         keys.sample(fraction=sample_size / max(keys.count(), sample_size), seed=0)
         .agg(F.sort_array(F.collect_list("key")).alias("sample"))
-        .select(F.transform(F.filter(sample, ends_full_slice), lambda k: F.to_json(k, _EXACT_JSON)))
+        .select(F.transform(cuts, lambda key: F.to_json(key, EXACT_JSON_TIMES)))
         .first()[0]
     )
 
@@ -71,7 +72,8 @@ def assign_slices(rows: DataFrame, ordering: Ordering, cuts: Sequence[str]) -> D
     keys_type = ArrayType(keyed.schema["_key"].dataType)
 
     def pick(choices: Sequence[str], index: Column) -> Column:
-        return F.get(F.from_json(F.lit(f"[{','.join(choices)}]"), keys_type, _EXACT_JSON), index)
+        listed = F.lit(f"[{','.join(choices)}]")
+        return F.get(F.from_json(listed, keys_type, EXACT_JSON_TIMES), index)
 
     # A binary search for the number of cuts below the key. With one projection per step it stays
     # in generated code, which a loop in a lambda function would not.

@@ -1,4 +1,7 @@
-"""The full rebuild. Every step replaces its output, so a stopped run is simply started again."""
+"""The full rebuild. Every step replaces its output, so a stopped run is simply started again.
+
+Each mart is built beside its published edition, which stays readable until the new one is whole.
+"""
 
 import logging
 from functools import partial
@@ -7,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.functions.money import money_total
-from settlebook.models.marts import Marts, build_marts
+from settlebook.models.marts import Marts, Run, attempt_marts, build_marts
 from settlebook.models.monthly import in_report_order
 from settlebook.operators.unions import union_all
 from settlebook.plans.catalog import publish_catalog
 from settlebook.plans.load import load_archived_feed, load_files
 from settlebook.quality.suites import check_models, check_raw_tables
 from settlebook.runtime.parallel import run_together
-from settlebook.sources.raw import read_raw
-from settlebook.sources.schemas import FEEDS
+from settlebook.runtime.scratch import materialize
+from settlebook.sources.raw import RawTables, no_rows, read_raw
+from settlebook.sources.schemas import FEEDS, MARTS
 from settlebook.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -33,13 +37,33 @@ _THROWAWAY_PREFIX = "scratch_"
 
 def control_totals(marts: Marts) -> DataFrame:
     """Each mart's row count and money total, to tie one build to another."""
-    return union_all(
-        rows.agg(
-            F.lit(name).alias("mart"),
-            F.count("*").alias("row_count"),
-            money_total(_CONTROL_COLUMNS[name]).alias("control_total"),
-        )
-        for name, rows in marts._asdict().items()
+    return union_all(_control_total(name, rows) for name, rows in marts._asdict().items())
+
+
+def _control_total(mart: str, rows: DataFrame) -> DataFrame:
+    return rows.agg(
+        F.lit(mart).alias("mart"),
+        F.count("*").alias("row_count"),
+        money_total(_CONTROL_COLUMNS[mart]).alias("control_total"),
+    )
+
+
+def publish_and_report(raw: RawTables, warehouse: Warehouse) -> DataFrame:
+    """Publish what can be built, and record what a reader finds in each mart right afterwards."""
+    run = attempt_marts(raw, warehouse)
+    return materialize(union_all(_as_found(mart, run, warehouse) for mart in MARTS))
+
+
+def _as_found(mart: str, run: Run, warehouse: Warehouse) -> DataFrame:
+    edition = warehouse.edition(mart)
+    rows = warehouse.read_mart(mart) if edition else no_rows(warehouse.spark, MARTS[mart])
+    return _control_total(mart, rows).select(
+        F.lit(run.number).alias("run_no"),
+        "mart",
+        F.lit(run.outcome(mart)).alias("outcome"),
+        F.lit(edition and edition.number).cast("int").alias("visible_run_no"),
+        "row_count",
+        "control_total",
     )
 
 
@@ -67,7 +91,7 @@ def build_all_marts(
     """Rebuild the views and the four marts, publish them, and report what was stored.
 
     Returns each mart's row count and a control total of its main amount, by which two builds can be
-    compared. Nothing of an earlier build survives.
+    compared. No row of an earlier build stays visible, unless this one fails.
     """
     warehouse = Warehouse.at(spark, out_dir)
     marts = build_marts(read_raw(spark, data_dir), warehouse)
@@ -75,6 +99,16 @@ def build_all_marts(
     return control_totals(marts)
 
 
+def publish_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the marts that can be built, and report what Finance now sees in each of the four.
+
+    A mart's `outcome` is 'published', 'failed', or 'skipped' if one that it is built from failed.
+    Unless it was published it keeps all its previous rows; `visible_run_no` is the run that built
+    them, and null if none has.
+    """
+    return publish_and_report(read_raw(spark, data_dir), Warehouse.at(spark, out_dir))
+
+
 def run_from_files(
     spark: SparkSession, charges: str, activity: str, journal: str, out_dir: str, prefix: str = ""
 ) -> DataFrame:

@@ -1,20 +1,21 @@
 """The model in the SQL catalog, so that anyone can `SELECT * FROM marts.revenue_monthly`.
 
-There is one database per layer. Raw tables and marts are external tables over their files;
-staging and intermediate models are views, which are recomputed on every read. A view cannot
-salt hot keys, so read the stored ledger rather than all of `activity_classified`.
+There is one database per layer. Raw tables are external tables over their files. Staging and
+intermediate models are views, which are recomputed on every read, and each mart is a view of its
+published edition.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from settlebook.domain import SUCCEEDED
 from settlebook.models import enrichment, staging
+from settlebook.operators.skew import salted_left_join_sql
 from settlebook.runtime.files import qualified
+from settlebook.sources.catalog_entries import register_table
 from settlebook.sources.raw import RAW_TABLE_NAMES, table_path
-from settlebook.sources.schemas import INPUT_TABLES, MARTS
+from settlebook.sources.schemas import INPUT_TABLES
 from settlebook.sources.warehouse import Warehouse
 
 LAYERS = ("raw", "staging", "intermediate", "marts")
@@ -29,11 +30,10 @@ def publish_catalog(data_dir: str, warehouse: Warehouse, prefix: str = "") -> No
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{path}}", path=location)
     for name in RAW_TABLE_NAMES:
         path = table_path(data_dir, name)
-        _register(spark, f"{databases['raw']}.{name}", path, INPUT_TABLES[name])
-    for name, query in _views(databases).items():
+        register_table(spark, f"{databases['raw']}.{name}", path, INPUT_TABLES[name])
+    for name, query in _views(spark, databases):
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-    for name, schema in MARTS.items():
-        _register(spark, f"{databases['marts']}.{name}", warehouse.path(f"marts/{name}"), schema)
+    warehouse.show_marts(f"{prefix}marts")
 
 
 def query_catalog(
@@ -44,35 +44,25 @@ def query_catalog(
     return spark.sql(query)
 
 
-def _views(databases: Mapping[str, str]) -> dict[str, str]:
-    """The view definitions, each after those that it reads."""
+def _views(spark: SparkSession, databases: Mapping[str, str]) -> Iterator[tuple[str, str]]:
+    """The names and definitions of the views. Each must be created before the next is asked for."""
     raw, staged, intermediate = (databases[layer] for layer in LAYERS[:3])
 
-    def select(columns: list[str]) -> str:
-        return "SELECT " + ", ".join(columns)
+    def select(columns: list[str], source: str) -> str:
+        return f"SELECT {', '.join(columns)} FROM {source}"
 
-    return {
-        f"{staged}.charges": f"{select(staging.CHARGE_COLUMNS)} FROM {raw}.raw_charges",
-        f"{staged}.activity": f"{select(staging.ACTIVITY_COLUMNS)} FROM {raw}.raw_activity",
-        f"{staged}.journal": f"{select(staging.JOURNAL_COLUMNS)} FROM {raw}.raw_journal_entries",
-        f"{intermediate}.charges_enriched": f"""
-            {select(enrichment.ENRICHED_COLUMNS)}
-            FROM {staged}.charges
-            LEFT JOIN (
-                {select(["charge_id", *enrichment.ROLLUP_AGGREGATES])}
-                FROM {staged}.journal GROUP BY charge_id
-            ) USING (charge_id)
-            WHERE charge_status = '{SUCCEEDED}'""",
-        f"{intermediate}.activity_classified": f"""
-            {select(enrichment.CLASSIFIED_COLUMNS)}
-            FROM {staged}.activity LEFT JOIN {intermediate}.charges_enriched USING (charge_id)""",
-    }
+    yield f"{staged}.charges", select(staging.CHARGE_COLUMNS, f"{raw}.raw_charges")
+    yield f"{staged}.activity", select(staging.ACTIVITY_COLUMNS, f"{raw}.raw_activity")
+    yield f"{staged}.journal", select(staging.JOURNAL_COLUMNS, f"{raw}.raw_journal_entries")
 
+    rollup = select(["charge_id", *enrichment.ROLLUP_AGGREGATES], f"{staged}.journal")
+    charges = f"""
+        {staged}.charges LEFT JOIN ({rollup} GROUP BY charge_id) USING (charge_id)
+        WHERE charge_status = '{SUCCEEDED}'"""
+    enriched = f"{intermediate}.charges_enriched"
+    yield enriched, select(enrichment.ENRICHED_COLUMNS, charges)
 
-def _register(spark: SparkSession, table: str, path: str, schema: StructType) -> None:
-    """Point an external table at `path`. Only the catalog entry is replaced, never any file."""
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not an external table; use another prefix")
-        spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, qualified(spark, path), "parquet", schema)
+    events = salted_left_join_sql(
+        spark, f"{staged}.activity", enriched, key="charge_id", row_id="balance_transaction_id"
+    )
+    yield f"{intermediate}.activity_classified", select(enrichment.CLASSIFIED_COLUMNS, events)

@@ -14,9 +14,9 @@ from settlebook.sources.csv_feeds import (
     parse_lines,
     rejected_lines,
 )
-from settlebook.sources.line_archive import record_lines, unpack_feed
+from settlebook.sources.line_archive import record_lines
 from settlebook.sources.raw import RAW_TABLE_NAMES, read_table, table_path
-from settlebook.sources.schemas import FEEDS
+from settlebook.sources.schemas import FEEDS, INPUT_TABLES
 from settlebook.sources.warehouse import Warehouse
 
 _RAW_TABLES = dict(zip(FEEDS, RAW_TABLE_NAMES))
@@ -26,15 +26,21 @@ def _quarantine_of(feed: str) -> str:
     return f"quarantine/{feed}_lines"
 
 
-def _store(feed: str, lines: DataFrame, traceable: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store the good `lines`, and the bad ones from `traceable`, which says where they stood."""
-    accepted = accepted_records(parse_lines(lines, FEEDS[feed]))
-    rejected = rejected_lines(parse_lines(traceable, FEEDS[feed]))
-    table, _ = run_together(
-        warehouse.spark,
-        lambda: warehouse.replace(table_path("raw", _RAW_TABLES[feed]), accepted),
-        lambda: warehouse.replace(_quarantine_of(feed), rejected),
-    )
+def _load_lines(feed: str, lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Parse each line once, and store it in either the raw table or the quarantine."""
+    name = _RAW_TABLES[feed]
+    stamps = [column for column in INPUT_TABLES[name].names if column in lines.columns]
+    # Only a rejected line needs its text any longer.
+    parsed = parse_lines(lines, FEEDS[feed])
+    parsed = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).persist()
+    try:
+        table, _ = run_together(
+            warehouse.spark,
+            lambda: warehouse.replace(table_path("raw", name), accepted_records(parsed, *stamps)),
+            lambda: warehouse.replace(_quarantine_of(feed), rejected_lines(parsed)),
+        )
+    finally:
+        parsed.unpersist()
     return table
 
 
@@ -42,9 +48,9 @@ def load_feed(feed: str, files: CsvFiles, warehouse: Warehouse) -> DataFrame:
     """Replace a feed's raw table and its quarantine with the contents of the CSV files.
 
     The warehouse's `raw` layer is laid out like a `data_dir`, so other jobs can read from it.
+    Charges and events get the time of their file as `loaded_at`, which a rerun does not change.
     """
-    lines = files.read_lines(warehouse.spark, FEEDS[feed])
-    return _store(feed, lines, lines, warehouse)
+    return _load_lines(feed, files.read_lines(warehouse.spark, FEEDS[feed]), warehouse)
 
 
 def load_files(
@@ -65,10 +71,9 @@ def load_files(
 
 
 def load_archived_feed(feed: str, data_dir: str, warehouse: Warehouse) -> DataFrame:
-    """`load_feed` for the files in `export_lines`, whose rejects keep their line numbers."""
+    """`load_feed` for the files in `export_lines`, which have line numbers but no times."""
     archive = read_table(warehouse.spark, data_dir, "export_lines")
-    lines = unpack_feed(archive, feed).read_lines(warehouse.spark, FEEDS[feed])
-    return _store(feed, lines, record_lines(archive, feed), warehouse)
+    return _load_lines(feed, record_lines(archive, feed), warehouse)
 
 
 def validate_archive(archive: DataFrame) -> DataFrame:

@@ -1,38 +1,21 @@
-"""The health of the charge and activity feeds: are they fresh, punctual and steady?"""
-
-from datetime import datetime
+"""The health of the charge and activity feeds: are they punctual and steady?"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from settlebook.functions.dates import date_of, hours_between, month_start, timestamp
-from settlebook.functions.events import in_utc
+from settlebook.functions.dates import date_of, hours_between, month_start
+from settlebook.functions.events import in_utc, load_time
 from settlebook.functions.text import first_label
 from settlebook.operators.unions import union_all
 from settlebook.sources.raw import read_table
+from settlebook.sources.schemas import FEED_TIMES
 
-# The column that dates each feed's rows. The journal has none.
-_FEED_TIMES = {"raw_charges": "created_at", "raw_activity": "event_at"}
-
-# The age in hours beyond which a feed's newest row gives each status.
-_STALE_AFTER_HOURS = {"error": 48, "warn": 24}
 # The longest delay, in hours, of each band.
 _DELAY_BANDS = {"hour": 1, "day": 24, "week": 168, "month": 720}
 _BASELINE_DAYS = 28
 _ANOMALY_DEVIATIONS = 3
 
 
-def freshness(rows: DataFrame, time_column: str, as_of: datetime) -> DataFrame:
-    """The age of the newest row. A feed without any dated row is in error."""
-    age = F.col("age_hours")
-    too_old = {status: age.isNull() | (age > limit) for status, limit in _STALE_AFTER_HOURS.items()}
-    return (
-        rows.agg(F.max(time_column).alias("newest_at"))
-        .withColumn("age_hours", hours_between("newest_at", timestamp(as_of)))
-        .withColumn("status", first_label(too_old, "pass"))
-    )
-
-
 def arrival_delays(activity: DataFrame) -> DataFrame:
     """Each month's events by how long their first delivery took."""
     delay = F.col("delay_hours")
@@ -40,7 +23,7 @@ def arrival_delays(activity: DataFrame) -> DataFrame:
     month_total = F.sum("event_count").over(Window.partitionBy("event_month"))
     return (
         activity.groupBy("balance_transaction_id")
-        .agg(F.min("event_at").alias("event_at"), F.min("loaded_at").alias("loaded_at"))
+        .agg(F.min("event_at").alias("event_at"), F.min(load_time()).alias("loaded_at"))
         .dropna(subset="event_at")
         .withColumn("delay_hours", hours_between(in_utc("event_at"), "loaded_at"))
         .groupBy(month_start("event_at").alias("event_month"), band.alias("delay_band"))
@@ -85,22 +68,6 @@ def volume_anomalies(dated: DataFrame) -> DataFrame:
     )
 
 
-def source_freshness(
-    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2026, 1, 1, 22)
-) -> DataFrame:
-    """Check the age of the newest charge and event: over 24 hours warns, over 48 is an error.
-
-    Ages run from the rows' own times, as stored, to `as_of`. The journal has no time and is not
-    checked.
-    """
-    return union_all(
-        freshness(read_table(spark, data_dir, name), time_column, as_of).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name, time_column in _FEED_TIMES.items()
-    )
-
-
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long events take to land, to choose how long a month must stay open.
 
@@ -120,6 +87,6 @@ def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, name).select(
             F.lit(name).alias("table_name"), date_of(time_column).alias("day")
         )
-        for name, time_column in _FEED_TIMES.items()
+        for name, time_column in FEED_TIMES.items()
     )
     return volume_anomalies(dated)

@@ -5,9 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.models.enrichment import classify_activity, enrich_charges
-from settlebook.models.marts import build_detail_marts
-from settlebook.models.staging import clean_activity, clean_charges, clean_journal
+from settlebook.models.marts import MODELS, build_detail_marts
 from settlebook.operators.unions import union_all
 from settlebook.quality.declared import MODEL_TESTS, NOT_NULL, RAW_TESTS, UNIQUE, ColumnTest
 from settlebook.sources.raw import RawTables, read_raw
@@ -71,15 +69,8 @@ def check_raw_tables(raw: RawTables) -> DataFrame:
 
 def check_models(raw: RawTables, ledger: DataFrame, pnl: DataFrame) -> DataFrame:
     """The results of the tests on the five views over `raw` and on the two given marts."""
-    models = {
-        "stage_charges": clean_charges(raw.charges),
-        "stage_activity": clean_activity(raw.activity),
-        "stage_journal": clean_journal(raw.journal),
-        "charges_enriched": enrich_charges(raw.charges, raw.journal),
-        "activity_classified": classify_activity(raw),
-        "ledger_events": ledger,
-        "charge_pnl": pnl,
-    }
+    marts = {"ledger_events": ledger, "charge_pnl": pnl}
+    models = {name: MODELS[name](raw) for name in MODEL_TESTS.keys() - marts.keys()} | marts
     return _run_suite("model", models, MODEL_TESTS)
 
 

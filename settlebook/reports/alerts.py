@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.dates import month_start
 from settlebook.functions.money import money_total
-from settlebook.models.marts import open_mart
+from settlebook.models.marts import open_table
 
 
 def summarize_alerts(alerts: DataFrame) -> DataFrame:
@@ -21,4 +21,4 @@ def summarize_alerts(alerts: DataFrame) -> DataFrame:
 
 def alert_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show how many issues of each kind every month has, and how much money they touch."""
-    return summarize_alerts(open_mart("quality_alerts", spark, data_dir, out_dir))
+    return summarize_alerts(open_table("quality_alerts", spark, data_dir, out_dir))

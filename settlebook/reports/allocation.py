@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.money import cents, dollars, even_share, zero_if_null
 from settlebook.models.enrichment import succeeded_charges
-from settlebook.models.marts import open_mart
+from settlebook.models.marts import open_table
 from settlebook.models.pnl import if_settled, in_flight_cents
 from settlebook.operators.running import number_rows
 from settlebook.operators.skew import balanced_join, hot_keys
@@ -75,7 +75,7 @@ def addon_revenue_allocation(
     A charge's shares add up to its amounts exactly: leftover cents go to its first addons in byte
     order.
     """
-    pnl = open_mart("charge_pnl", spark, data_dir, out_dir)
+    pnl = open_table("charge_pnl", spark, data_dir, out_dir)
     return allocate_to_addons(pnl, read_raw(spark, data_dir))
 
 
@@ -87,5 +87,5 @@ def tenant_monthly_revenue(
     A charge of several tenants is split evenly to the cent, and one without any goes to the null
     tenant. So each month adds up to the attributed part of the monthly mart.
     """
-    pnl = open_mart("charge_pnl", spark, data_dir, out_dir)
+    pnl = open_table("charge_pnl", spark, data_dir, out_dir)
     return allocate_to_tenants(pnl, read_raw(spark, data_dir))

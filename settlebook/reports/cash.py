@@ -14,6 +14,7 @@ from settlebook.models.enrichment import roll_up_journal, succeeded_charges
 from settlebook.operators.running import running_sum
 from settlebook.operators.skew import balanced_join, hot_keys
 from settlebook.operators.slices import Ordering
+from settlebook.runtime import clock
 from settlebook.sources.raw import RawTables, read_raw, read_table
 
 # Costs are expected for this many months after the month of their charge.
@@ -144,11 +145,12 @@ def recognition_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_cost_reserve(
-    spark: SparkSession, data_dir: str, last_month: date = date(2025, 12, 1)
+    spark: SparkSession, data_dir: str, last_month: date | None = None
 ) -> DataFrame:
     """Estimate the fees, refunds and disputes still to land on recent months' charges.
 
     A month is reserved for what older months of its addons still cost in the first three months
-    after their own. From the age of three months its reserve is 0.
+    after their own. From the age of three months its reserve is 0. The books end with `last_month`,
+    by default the last one that is over.
     """
-    return cost_reserves(read_raw(spark, data_dir), last_month)
+    return cost_reserves(read_raw(spark, data_dir), last_month or clock.months_ago(1))

@@ -7,7 +7,7 @@ from settlebook.domain import COLLECTED_STATUSES, SUCCEEDED
 from settlebook.functions.dates import month_from_number, month_number, period_start
 from settlebook.functions.events import signed
 from settlebook.functions.money import cents, dollars, money_total, share_of, zero_if_null
-from settlebook.models.marts import open_mart
+from settlebook.models.marts import open_table
 from settlebook.models.monthly import summarize_months, tally_orphans
 from settlebook.models.pnl import build_pnl
 from settlebook.operators.running import number_rows
@@ -133,7 +133,7 @@ def revenue_subtotals(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Rows with `is_all_addons` are totals, which tells them from the rows of a null addon type.
     """
-    return subtotal(open_mart("revenue_monthly", spark, data_dir, out_dir))
+    return subtotal(open_table("revenue_monthly", spark, data_dir, out_dir))
 
 
 def revenue_growth(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -141,12 +141,12 @@ def revenue_growth(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Months without revenue count as 0. A growth is null if the earlier figure is 0 or unknown.
     """
-    return growth(open_mart("revenue_monthly", spark, data_dir, out_dir))
+    return growth(open_table("revenue_monthly", spark, data_dir, out_dir))
 
 
 def charge_pnl_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the whole charge mart in order of charge time, numbered so that it can be paged."""
-    pnl = open_mart("charge_pnl", spark, data_dir, out_dir)
+    pnl = open_table("charge_pnl", spark, data_dir, out_dir)
     return numbered_by_time(pnl if out_dir else materialize(pnl))
 
 
@@ -158,4 +158,4 @@ def approx_take_rate_quantiles(
     Seven percentiles from the 1st to the 99th are given, each off by at most 0.05% of the rows in
     rank.
     """
-    return take_rate_percentiles(open_mart("charge_pnl", spark, data_dir, out_dir))
+    return take_rate_percentiles(open_table("charge_pnl", spark, data_dir, out_dir))

@@ -14,8 +14,9 @@ from settlebook.functions.dates import (
 )
 from settlebook.functions.money import cents, dollars, money_total, zero_if_null
 from settlebook.functions.text import first_label
-from settlebook.models.marts import open_mart
+from settlebook.models.marts import open_table
 from settlebook.models.pnl import in_flight_cents
+from settlebook.runtime import clock
 
 # The greatest age in days of each band; older charges are 'over_90'.
 _AGE_BANDS = {"0-7": 7, "8-30": 30, "31-90": 90}
@@ -109,13 +110,14 @@ def lag_percentiles(pnl: DataFrame) -> DataFrame:
 
 
 def unsettled_aging(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = date(2026, 1, 1)
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Age the charges that await their transfer, with the money owed and the revenue in flight.
 
-    There is one row per tenant list and band of days before `as_of`: up to 7, 30, 90, and beyond.
+    There is one row per tenant list and band of days before `as_of`, by default today: up to 7, 30,
+    90, and beyond.
     """
-    return age_unsettled(open_mart("charge_pnl", spark, data_dir, out_dir), as_of)
+    return age_unsettled(open_table("charge_pnl", spark, data_dir, out_dir), as_of or clock.today())
 
 
 def in_flight_rollforward(
@@ -126,7 +128,7 @@ def in_flight_rollforward(
     Opening plus added less released equals closing, both in charges and in their value, which is
     gross less the expected transfer.
     """
-    return roll_forward(open_mart("charge_pnl", spark, data_dir, out_dir))
+    return roll_forward(open_table("charge_pnl", spark, data_dir, out_dir))
 
 
 def settlement_lag_percentiles(
@@ -137,4 +139,4 @@ def settlement_lag_percentiles(
     A percentile is the least number of days that at least that share of the measured charges did
     not exceed.
     """
-    return lag_percentiles(open_mart("charge_pnl", spark, data_dir, out_dir))
+    return lag_percentiles(open_table("charge_pnl", spark, data_dir, out_dir))

@@ -8,11 +8,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders in `parent` that carry the marker of a completed write."""
-    file_system, pattern = _resolve(spark, f"{parent}/*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern, in order."""
+    file_system, resolved = _resolve(spark, pattern)
+    return sorted(entry.getPath().toString() for entry in file_system.globStatus(resolved) or [])
 
 
 def folder_names(spark: SparkSession, parent: str) -> list[str]:
@@ -22,6 +21,11 @@ def folder_names(spark: SparkSession, parent: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in found if entry.isDirectory())
 
 
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders in `parent` that carry the marker of a completed write."""
+    return [marker.split("/")[-2] for marker in matching_paths(spark, f"{parent}/*/_SUCCESS")]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless they exist."""
     file_system, folder = _resolve(spark, path)
@@ -30,8 +34,35 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Give a folder that several writes have filled the marker that Spark gives to a single one."""
-    file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")
-    file_system.create(marker).close()
+    write_text(spark, f"{folder}/_SUCCESS")
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Store a small text file."""
+    file_system, resolved = _resolve(spark, path)
+    stream = file_system.create(resolved)
+    try:
+        stream.write(bytearray(text, "utf-8"))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The contents of a small text file; None if there is none."""
+    file_system, resolved = _resolve(spark, path)
+    if not file_system.exists(resolved):
+        return None
+    stream = file_system.open(resolved)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a path."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.getContentSummary(resolved).getLength()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -40,14 +71,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(resolved).toString()
 
 
-class TransientFolder:
-    """A new, uniquely named folder in `parent` that goes away when the application ends."""
+class OwnFolder:
+    """A new, uniquely named folder in `parent`: the only kind that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self.path = f"{parent}/settlebook-{label}-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent}/{prefix}{uuid.uuid4().hex}"
         self._file_system, self._made = _resolve(spark, self.path)
         self._file_system.mkdirs(self._made)
-        self._file_system.deleteOnExit(self._made)
 
     def remove(self) -> None:
         """Let the folder go now."""
@@ -55,6 +85,14 @@ class TransientFolder:
         self._file_system.cancelDeleteOnExit(self._made)
 
 
+class TransientFolder(OwnFolder):
+    """A folder of our own that goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, parent, f"settlebook-{label}-")
+        self._file_system.deleteOnExit(self._made)
+
+
 def _resolve(spark: SparkSession, path: str):
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

@@ -7,6 +7,8 @@ SMALL_INPUT_BYTES = "spark.settlebook.skew.smallInputBytes"
 # Keys with about this many rows or more are spread over several tasks.
 HOT_KEY_ROWS = "spark.settlebook.skew.hotKeyRows"
 
+_BROADCAST_BYTES, _BROADCAST_ROWS = 2**23, 20_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is cut into."""
@@ -28,6 +30,11 @@ def will_be_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_in_every_task(stored: DataFrame) -> bool:
+    """Whether stored rows are safe to broadcast. They are counted too, as copies compress well."""
+    return _estimated_bytes(stored) <= _BROADCAST_BYTES and stored.count() <= _BROADCAST_ROWS
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The size that `explain("cost")` prints; PySpark has no other call that returns it."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType
 
 from settlebook.functions import computed_once
+from settlebook.functions.dates import as_utc
 from settlebook.sources.raw import file_stream_reader
 from settlebook.sources.schemas import MONEY, TEXT
 
@@ -35,16 +36,15 @@ def header_of(schema: StructType) -> str:
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """One CSV file or all files under a folder. Without a `line_end`, any usual one is taken."""
+    """One CSV file or all files under a folder, each with a header."""
 
     path: str
-    has_header: bool = True
-    line_end: str | None = None
 
     def read_lines(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The `file_name` and `line` of all lines but the headers and the empty ones.
+        """The `file_name`, `loaded_at` and `line` of all lines but headers and empty ones.
 
-        Fields are taken by position. Spark logs a warning for a header with other names.
+        The load time is when the file was last written, in UTC. Fields are taken by position, and
+        Spark logs a warning for a header with other names.
         """
         return self._lines(lambda: spark.read, schema)
 
@@ -59,13 +59,11 @@ class CsvFiles:
 
         def load(source: str, **options: str | bool) -> DataFrame:
             reader = new_reader().format(source).schema(whole_line)
-            if self.line_end:
-                reader = reader.option("lineSep", self.line_end)
             lines = reader.options(recursiveFileLookup=True, **options).load(self.path)
-            return lines.select("_metadata.file_path", "*").toDF("file_name", "line")
+            written_at = as_utc("_metadata.file_modification_time")
+            described = lines.select("_metadata.file_path", written_at, "*")
+            return described.toDF("file_name", "loaded_at", "line")
 
-        if not self.has_header:
-            return load("text").where(F.col("line") != "")
         # Only the CSV reader can skip each file's first line while splitting large files. With a
         # separator that no line contains, it hands over whole lines.
         filled = load("csv", header=True, sep="\n\n", quote="", escape="")
@@ -95,9 +93,9 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def accepted_records(parsed: DataFrame) -> DataFrame:
-    """The typed rows of the lines that fit."""
-    return parsed.where(F.col("reason").isNull()).select("record.*")
+def accepted_records(parsed: DataFrame, *also: str) -> DataFrame:
+    """The typed rows of the lines that fit, with any further columns of those lines."""
+    return parsed.where(F.col("reason").isNull()).select("record.*", *also)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

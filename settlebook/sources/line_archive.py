@@ -3,26 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.runtime.scratch import scratch_folder
-from settlebook.sources.csv_feeds import CsvFiles
-
 
 def record_lines(archive: DataFrame, feed: str) -> DataFrame:
-    """A feed's archived lines, without headers and empty lines."""
+    """The lines of a feed's archived files, without their headers and empty lines."""
     return archive.where((F.col("feed") == feed) & (F.col("line_no") != 1) & (F.col("line") != ""))
-
-
-def unpacked_files(folder: str) -> CsvFiles:
-    """The files to which `record_lines` were written. A carriage return in a line is data."""
-    return CsvFiles(folder, has_header=False, line_end="\n")
-
-
-def unpack_feed(archive: DataFrame, feed: str) -> CsvFiles:
-    """Write a feed's records as CSV files in a scratch folder.
-
-    Each task writes one file, so a great many small exports become few large ones and no line is
-    shuffled.
-    """
-    folder = f"{scratch_folder(archive.sparkSession, 'landing')}/{feed}"
-    record_lines(archive, feed).select("line").write.text(folder)
-    return unpacked_files(folder)

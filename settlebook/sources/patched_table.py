@@ -1,13 +1,16 @@
 """Upserts on plain Parquet, at a cost that follows the batch and not the table.
 
-Each batch is written to a new folder, holding the rows it adds and the keys whose earlier rows
-it withdraws. A folder counts once it is marked as finished, and is never touched again. So a
-stopped write leaves the table as it was, and a batch that is offered a second time is recognised
-by its number. A table has one writer at a time.
+Each batch is written to a new folder, holding the rows it adds, the keys whose earlier rows it
+withdraws, and a receipt for its input. A folder counts once it is marked as finished, and is never
+changed. So a stopped write leaves the table as it was, and a batch that is offered a second time is
+recognised by its number or its receipt. A table has one writer at a time.
+
+When the folders get many, the newest are merged with each other. An older one is only rewritten
+once those after it have reached half its size, so small batches leave a large base alone.
 """
 
-import uuid
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,132 +18,218 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from settlebook.operators.skew import balanced_join
-from settlebook.runtime.files import finished_folders, mark_finished
-
-_PATCHES_PER_SNAPSHOT = 24
+from settlebook.runtime.files import (
+    OwnFolder,
+    finished_folders,
+    mark_finished,
+    read_text,
+    stored_bytes,
+    write_text,
+)
+
+Receipt = Mapping[str, str]
+Reshaping = Callable[[DataFrame], DataFrame]
+
+_MOST_LIVE_FOLDERS = 12
+_REWRITE_AT_SHARE = 0.5
 # The kinds of folder: only new rows, new rows and withdrawn keys, or the whole table.
 _APPEND, _PATCH, _SNAPSHOT = "append", "patch", "snapshot"
 
+# The folders that this application has written, by path. No others are ever removed.
+_written: dict[str, OwnFolder] = {}
+
 
 class _Folder(NamedTuple):
+    """A finished folder, which stands for the batches from `first` to `batch`."""
+
     batch: int
+    first: int
     kind: str
     path: str
 
 
 class PatchedTable:
-    """A table made of its newest snapshot and the batches since. Null keys equal each other.
+    """A table made of a snapshot and the batches since. Null keys equal each other.
 
     A write without a batch number takes the next. Repeating the last number does nothing, and
-    going back further is an error. `key` is only needed for replacing rows.
+    going back further is an error. `key` is only needed for replacing rows. `arrange` is applied to
+    the rows of snapshots and merged folders, to combine or to sort them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
-        self._spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        arrange: Reshaping | None = None,
+    ) -> None:
+        self.spark = spark
         self._path = path
         self._key = list(key)
+        self._arrange = arrange or (lambda rows: rows)
         self._schema: StructType | None = None
 
     def last_batch(self) -> int | None:
         """The number of the newest finished batch; None if nothing is stored yet."""
         return max((folder.batch for folder in self._folders()), default=None)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+    def receipts(self) -> dict[str, str]:
+        """The entries of all batches' receipts, the later in place of the earlier."""
+        return self._receipts_of(self._live_folders())
+
+    def append(
+        self, rows: DataFrame, batch: int | None = None, receipt: Receipt | None = None
+    ) -> None:
         """Add rows."""
-        self._commit(_APPEND, rows, None, batch)
+        self._commit(_APPEND, rows, None, batch, receipt)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows in place of the earlier rows with the same keys."""
-        self._commit(_PATCH, rows, None, batch)
-
-    def replace(self, keys: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
+        self._commit(_PATCH, rows, None, batch, None)
+
+    def replace(
+        self,
+        keys: DataFrame,
+        rows: DataFrame,
+        batch: int | None = None,
+        receipt: Receipt | None = None,
+    ) -> None:
         """Withdraw the earlier rows of `keys` and add `rows`, in one step."""
-        self._commit(_PATCH, rows, keys, batch)
+        self._commit(_PATCH, rows, keys, batch, receipt)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The rows that have not been withdrawn: now, or as they stood after batch `through`."""
         folders = self._live_folders(through)
         if not folders:
             raise FileNotFoundError(f"nothing has been stored in {self._path}")
-        rows = self._scan_rows([folder.path for folder in folders])
-        patches = [f"{folder.path}/withdrawn" for folder in folders if folder.kind == _PATCH]
-        return (self._without(rows, patches) if patches else rows).drop("_batch")
+        return self._surviving_rows(folders)
 
     def added_by(self, batch: int) -> DataFrame:
-        """The rows that one stored batch has added."""
-        paths = [folder.path for folder in self._folders() if folder.batch == batch]
-        return self._scan_rows(paths[:1]).drop("_batch")
+        """The rows that the newest batch has added."""
+        paths = [folder.path for folder in self._folders() if folder.first == folder.batch == batch]
+        return self._scan_rows(paths).drop("_batch")
 
     def compact(self) -> None:
-        """Fold the batches into a snapshot, so that reading is a plain scan again."""
-        folders = self._live_folders()
-        if len(folders) > 1:
-            self._write(_SNAPSHOT, self.read(), None, folders[-1].batch)
+        """Fold all batches into a snapshot, so that reading is a plain scan again."""
+        self._merge(self._live_folders())
 
     def superseded_folders(self) -> list[str]:
-        """Folders that a snapshot has made redundant, for a retention policy to expire."""
+        """Folders that a merge has made redundant.
+
+        An application removes its own at its next merge, which leaves readers time to finish. Those
+        of earlier applications stay for a retention policy to expire.
+        """
         live = self._live_folders()
         return [folder.path for folder in self._folders() if folder not in live]
 
-    def _without(self, rows: DataFrame, withdrawn_paths: Sequence[str]) -> DataFrame:
-        reader = self._spark.read
-        if self._key:
-            reader = reader.schema(rows.select(*self._key, "_batch").schema)
-        withdrawn = reader.parquet(*withdrawn_paths)
-        key = F.struct(*withdrawn.drop("_batch").columns).alias("_key")
-        latest = withdrawn.groupBy(key).agg(F.max("_batch").alias("_withdrawn_in"))
-        return (
-            balanced_join(rows.select("*", key), latest, "_key", "left")
-            .where("_withdrawn_in IS NULL OR _withdrawn_in <= _batch")
-            .select(*rows.columns)
-        )
-
     def _commit(
-        self, kind: str, rows: DataFrame, keys: DataFrame | None, batch: int | None
+        self,
+        kind: str,
+        rows: DataFrame,
+        keys: DataFrame | None,
+        batch: int | None,
+        receipt: Receipt | None,
     ) -> None:
         if kind == _PATCH and not self._key:
             raise ValueError(f"rows of {self._path} cannot be replaced without naming a key")
         live = self._live_folders()
         if not live:
-            self._write(_SNAPSHOT, rows, None, batch or 0)
+            self._write(_SNAPSHOT, batch or 0, batch or 0, self._arrange(rows), None, receipt)
             return
         last = live[-1].batch
         batch = last + 1 if batch is None else batch
         if batch < last:
             raise ValueError(f"{self._path} is past batch {batch}; was its checkpoint lost?")
         if batch > last:
-            if len(live) > _PATCHES_PER_SNAPSHOT:
-                self.compact()
-            self._write(kind, rows, keys, batch)
-
-    def _write(self, kind: str, rows: DataFrame, keys: DataFrame | None, batch: int) -> None:
+            if len(live) > _MOST_LIVE_FOLDERS:
+                self._merge(self._worth_merging(live))
+            self._write(kind, batch, batch, rows, keys, receipt)
+
+    def _worth_merging(self, live: Sequence[_Folder]) -> Sequence[_Folder]:
+        """The two newest folders, and each older one that those after it have caught up with."""
+        sizes = [stored_bytes(self.spark, folder.path) for folder in live]
+        start = len(live) - 2
+        while start > 0 and sum(sizes[start:]) >= _REWRITE_AT_SHARE * sizes[start - 1]:
+            start -= 1
+        return live[start:]
+
+    def _merge(self, folders: Sequence[_Folder]) -> None:
+        """Write one folder that stands for these consecutive ones."""
+        if len(folders) < 2:
+            return
+        for path in _written.keys() & self.superseded_folders():
+            _written.pop(path).remove()
+        kinds = {folder.kind for folder in folders}
+        kind = next(kind for kind in (_SNAPSHOT, _PATCH, _APPEND) if kind in kinds)
+        rows = self._arrange(self._surviving_rows(folders))
+        keys = self._scan_withdrawn(folders).drop("_batch").distinct() if kind == _PATCH else None
+        receipt = self._receipts_of(folders)
+        self._write(kind, folders[0].first, folders[-1].batch, rows, keys, receipt)
+
+    def _write(
+        self,
+        kind: str,
+        first: int,
+        batch: int,
+        rows: DataFrame,
+        keys: DataFrame | None,
+        receipt: Receipt | None,
+    ) -> None:
         """Store a folder. A patch without `keys` withdraws those of its own rows."""
-        path = f"{self._path}/{batch}_{kind}_{uuid.uuid4().hex}"
+        folder = OwnFolder(self.spark, self._path, f"{batch}_{kind}_{first}_")
+        _written[folder.path] = folder
         stamp = F.lit(batch).cast("long").alias("_batch")
         stamped = rows.select("*", stamp)
-        stamped.write.parquet(f"{path}/rows")
+        stamped.write.parquet(f"{folder.path}/rows")
         self._schema = stamped.schema
         if kind == _PATCH:
-            withdrawn = self._scan_rows([path]) if keys is None else keys
-            withdrawn.select(*self._key, stamp).write.parquet(f"{path}/withdrawn")
-        mark_finished(self._spark, path)
+            withdrawn = self._scan_rows([folder.path]) if keys is None else keys
+            withdrawn.select(*self._key, stamp).write.parquet(f"{folder.path}/withdrawn")
+        if receipt:
+            write_text(self.spark, f"{folder.path}/receipt.json", json.dumps(receipt))
+        mark_finished(self.spark, folder.path)
 
     def _folders(self) -> list[_Folder]:
-        """All finished folders, oldest first."""
+        """All finished folders, oldest first, each merged one after those that it stands for."""
         folders = []
-        for name in finished_folders(self._spark, self._path):
-            batch, kind, _ = name.split("_")
-            folders.append(_Folder(int(batch), kind, f"{self._path}/{name}"))
-        return sorted(folders, key=lambda folder: (folder.batch, folder.kind == _SNAPSHOT))
+        for name in finished_folders(self.spark, self._path):
+            batch, kind, first, _ = name.split("_")
+            folders.append(_Folder(int(batch), int(first), kind, f"{self._path}/{name}"))
+        return sorted(folders, key=lambda folder: (folder.batch, -folder.first))
 
     def _live_folders(self, through: int | None = None) -> list[_Folder]:
-        """The newest snapshot and the later batches."""
-        folders = [f for f in self._folders() if through is None or f.batch <= through]
-        snapshots = [i for i, folder in enumerate(folders) if folder.kind == _SNAPSHOT]
-        return folders[max(snapshots, default=0) :]
+        """The fewest folders that stand for all batches, oldest first."""
+        live: list[_Folder] = []
+        for folder in self._folders():
+            if through is None or folder.batch <= through:
+                live = [*(earlier for earlier in live if earlier.batch < folder.first), folder]
+        return live
+
+    def _receipts_of(self, folders: Sequence[_Folder]) -> dict[str, str]:
+        texts = (read_text(self.spark, f"{folder.path}/receipt.json") for folder in folders)
+        return {name: note for text in texts for name, note in json.loads(text or "{}").items()}
+
+    def _surviving_rows(self, folders: Sequence[_Folder]) -> DataFrame:
+        rows = self._scan_rows([folder.path for folder in folders])
+        if all(folder.kind != _PATCH for folder in folders):
+            return rows.drop("_batch")
+        withdrawn = self._scan_withdrawn(folders)
+        key = F.struct(*withdrawn.drop("_batch").columns).alias("_key")
+        latest = withdrawn.groupBy(key).agg(F.max("_batch").alias("_withdrawn_in"))
+        return (
+            balanced_join(rows.select("*", key), latest, "_key", "left")
+            .where("_withdrawn_in IS NULL OR _withdrawn_in <= _batch")
+            .select(*rows.drop("_batch").columns)
+        )
+
+    def _scan_withdrawn(self, folders: Sequence[_Folder]) -> DataFrame:
+        reader = self.spark.read
+        if self._key:
+            reader = reader.schema(StructType([self._schema[n] for n in (*self._key, "_batch")]))
+        return reader.parquet(*(f"{f.path}/withdrawn" for f in folders if f.kind == _PATCH))
 
     def _scan_rows(self, paths: Sequence[str]) -> DataFrame:
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         rows = reader.parquet(*(f"{path}/rows" for path in paths))
         self._schema = rows.schema
         return rows

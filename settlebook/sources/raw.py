@@ -1,13 +1,19 @@
-"""The input tables: `<data_dir>/<name>.parquet`, each a Parquet file or a folder of them."""
+"""The input tables: `<data_dir>/<name>.parquet`, each a Parquet file or a folder of them.
 
-from collections.abc import Callable, Collection
+A folder may be partitioned, by a declared column or by any other; only declared ones are read.
+"""
+
+import re
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from settlebook.operators.unions import union_all
+from settlebook.runtime.files import qualified
 from settlebook.sources.schemas import INPUT_TABLES
 
 RAW_TABLE_NAMES = ("raw_charges", "raw_activity", "raw_journal_entries")
@@ -34,6 +40,14 @@ class RawTables(NamedTuple):
         )
 
 
+class InputFile(NamedTuple):
+    """A file of an input table. Its `identity` changes when it is written anew."""
+
+    table: str
+    path: str
+    identity: str
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"
@@ -41,7 +55,43 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    stored = spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    return _declared_columns(stored, name)
+
+
+def list_files(spark: SparkSession, data_dir: str, names: Sequence[str]) -> list[InputFile]:
+    """The files that the named tables consist of now. None of them is opened."""
+    root = qualified(spark, data_dir).rstrip("/") + "/"
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listing = reader.load([table_path(data_dir, name) for name in names])
+    facts = listing.select("path", "length", F.unix_millis("modificationTime"))
+    files = []
+    for path, size, time in facts.collect():
+        place = path.removeprefix(root)
+        files.append(InputFile(place.partition(".parquet")[0], path, f"{place} {size} {time}"))
+    return files
+
+
+def read_files(spark: SparkSession, data_dir: str, name: str, paths: Sequence[str]) -> DataFrame:
+    """`read_table` for just these files of the table, which may be none."""
+    if not paths:
+        return no_rows(spark, INPUT_TABLES[name])
+    reader, folder = spark.read.schema(INPUT_TABLES[name]), table_path(data_dir, name)
+    if paths[0] != qualified(spark, folder):
+        reader = reader.option("basePath", folder)
+    literal_paths = (re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", path) for path in paths)
+    return _declared_columns(reader.parquet(*literal_paths), name)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*columns).limit(0)
+
+
+def _declared_columns(stored: DataFrame, name: str) -> DataFrame:
+    names = INPUT_TABLES[name].names
+    return stored if stored.columns == names else stored.select(*names)
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> RawTables:
@@ -57,8 +107,14 @@ def file_stream_reader(spark: SparkSession) -> DataStreamReader:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the files of an input table as they arrive."""
-    reader = file_stream_reader(spark).schema(INPUT_TABLES[name])
-    # A file stream wants a folder or a pattern; as a pattern, the name also finds a single file.
+    schema, path = INPUT_TABLES[name], table_path(data_dir, name)
+    stored = spark.read.schema(schema).parquet(path)
+    inner_paths = [file.rpartition(f"/{name}.parquet")[2] for file in stored.inputFiles()[:1]]
+    if any(f"/{column}=" in inner for inner in inner_paths for column in schema.names):
+        return file_stream_reader(spark).schema(stored.schema).parquet(path).select(*schema.names)
+    # Folder names hold nothing that is needed, so any may come. A file stream wants a folder or a
+    # pattern; as a pattern, the name also finds a single file.
+    reader = file_stream_reader(spark).schema(schema).option("recursiveFileLookup", True)
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 

@@ -59,6 +59,9 @@ INPUT_TABLES = {
     "export_lines": _schema(line_id=WHOLE, feed=TEXT, file_name=TEXT, line_no=WHOLE, line=TEXT),
 }
 
+# The column that dates each feed's rows. The journal has none.
+FEED_TIMES = {"raw_charges": "created_at", "raw_activity": "event_at"}
+
 # The doubles of the marts that are not money.
 RATE_COLUMNS = ("net_take_rate", "net_take_rate_settled")
 

@@ -1,14 +1,25 @@
-"""The output location of the jobs: one folder per layer, one Parquet table per folder in it."""
+"""The output location of the jobs: one folder per layer, one Parquet table per folder in it.
 
+A mart has two slots, of which readers use the one with the higher edition number. A rebuild writes
+the other, in place of whatever an older or a failed run has left there, and gives it its number
+last. So a published mart is never missing or partial, and needs no renaming, which object stores
+cannot do in one step.
+"""
+
+import dataclasses
 import logging
 from dataclasses import dataclass
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from settlebook.runtime.files import finished_folders
+from settlebook.runtime.files import finished_folders, folder_names, matching_paths, write_text
 from settlebook.runtime.scratch import scratch_folder
-from settlebook.sources.patched_table import PatchedTable
+from settlebook.sources.catalog_entries import show_slot, shows_folder
+from settlebook.sources.patched_table import PatchedTable, Reshaping
+from settlebook.sources.raw import no_rows
 from settlebook.sources.schemas import MARTS
 
 logger = logging.getLogger(__name__)
@@ -18,14 +29,24 @@ _WHOLE_TABLE_OPTIONS = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
+# Empty files whose names say which edition a slot holds, and which databases show the marts.
+_EDITION_MARKER, _DATABASE_MARKER = "_EDITION_", "_SHOWN_IN_"
+
+
+class Edition(NamedTuple):
+    """A published build of a mart: the number of its run, and its slot."""
+
+    number: int
+    slot: str
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables under `root`, addressed as `<layer>/<name>`."""
+    """Tables under `root`, addressed as `<layer>/<name>`. Editions are numbered from `run_no`."""
 
     spark: SparkSession
     root: str
+    run_no: int = 1
 
     @classmethod
     def at(cls, spark: SparkSession, out_dir: str | None) -> "Warehouse":
@@ -50,6 +71,12 @@ class Warehouse:
             self.path(table), mode="overwrite", partitionBy=partition_by
         )
 
+    def empty_partition(self, table: str, schema: StructType, column: str, value: str) -> None:
+        """Store no rows as the partition in which `column` reads `value`, if there is one."""
+        for name in folder_names(self.spark, self.path(table)):
+            if unquote(name) == f"{column}={value}":
+                self.replace(f"{table}/{name}", no_rows(self.spark, schema).drop(column))
+
     def holds(self, table: str) -> bool:
         """Whether a write of the table has run to its end."""
         layer, _, name = table.rpartition("/")
@@ -57,12 +84,56 @@ class Warehouse:
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """A stored table, with its columns in the schema's order even if it is partitioned."""
-        return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.names)
-
-    def read_mart(self, name: str) -> DataFrame:
-        """One of the four stored marts."""
-        return self.read(f"marts/{name}", MARTS[name])
+        return self.spark.read.schema(schema).parquet(self.path(table)).selectExpr(*schema.names)
 
-    def patched(self, table: str, *key: str) -> PatchedTable:
+    def patched(self, table: str, *key: str, arrange: Reshaping | None = None) -> PatchedTable:
         """A table that is kept current batch by batch."""
-        return PatchedTable(self.spark, self.path(table), key)
+        return PatchedTable(self.spark, self.path(table), key, arrange)
+
+    def edition(self, mart: str) -> Edition | None:
+        """The build of a mart that readers see; None if it has never been published."""
+        markers = matching_paths(self.spark, self.path(f"marts/{mart}/*/{_EDITION_MARKER}*"))
+        places = (marker.split("/")[-2:] for marker in markers)
+        found = (Edition(int(name.removeprefix(_EDITION_MARKER)), slot) for slot, name in places)
+        return max(found, default=None)
+
+    def for_next_run(self) -> "Warehouse":
+        """This warehouse for a run in which all marts get the same, new edition number."""
+        numbers = [edition.number for edition in map(self.edition, MARTS) if edition]
+        return dataclasses.replace(self, run_no=max(numbers, default=0) + 1)
+
+    def mart_table(self, mart: str) -> str:
+        """The table that holds a mart's published edition."""
+        edition = self.edition(mart)
+        if edition is None:
+            raise FileNotFoundError(f"{mart} has not been published in {self.root}")
+        return f"marts/{mart}/{edition.slot}"
+
+    def read_mart(self, mart: str) -> DataFrame:
+        """One of the four marts as it is published now. The frame outlasts one rebuild."""
+        return self.read(self.mart_table(mart), MARTS[mart])
+
+    def publish_mart(
+        self, mart: str, rows: DataFrame, partition_by: str | None = None
+    ) -> DataFrame:
+        """Store a mart beside its published edition, switch readers over, and read it back."""
+        number, slot = self.edition(mart) or Edition(0, "")
+        table = f"marts/{mart}/{'b' if slot == 'a' else 'a'}"
+        stored = self.replace(table, rows, partition_by)
+        marker = f"{_EDITION_MARKER}{max(number + 1, self.run_no)}"
+        write_text(self.spark, self.path(f"{table}/{marker}"))
+        for shown in matching_paths(self.spark, self.path(f"marts/{_DATABASE_MARKER}*")):
+            database = shown.rpartition(_DATABASE_MARKER)[2]
+            if shows_folder(self.spark, f"`{database}`.{mart}", self.path(f"marts/{mart}")):
+                self._show_mart(mart, database)
+        return stored
+
+    def show_marts(self, database: str) -> None:
+        """Give each mart a view in a database of the catalog, which follows later editions too."""
+        write_text(self.spark, self.path(f"marts/{_DATABASE_MARKER}{database}"))
+        for mart in MARTS:
+            self._show_mart(mart, database)
+
+    def _show_mart(self, mart: str, database: str) -> None:
+        folder, _, slot = self.path(self.mart_table(mart)).rpartition("/")
+        show_slot(self.spark, f"`{database}`.{mart}", folder, slot, MARTS[mart])

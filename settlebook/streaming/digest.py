@@ -6,7 +6,8 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from settlebook.models.facts import charge_ids_in
-from settlebook.operators.skew import restrict
+from settlebook.models.pnl import merge_event_totals
+from settlebook.operators.skew import restrict, scattering_salt
 from settlebook.runtime.parallel import run_together
 from settlebook.runtime.scratch import materialize
 from settlebook.sources.patched_table import PatchedTable
@@ -17,7 +18,8 @@ class Digest:
     """A job's append-only side tables, each with a `charge_id`, as one batch sees them.
 
     A batch that is run again finds its rows already stored and still takes only lower batch
-    numbers for the past, so it is never counted twice.
+    numbers for the past, so it is never counted twice. Old batches are kept in order of charge id,
+    so that a scan for a few charges skips most of them, and their `totals` as one row per charge.
     """
 
     def __init__(self, tables: Mapping[str, PatchedTable], batch: int) -> None:
@@ -28,7 +30,10 @@ class Digest:
     @classmethod
     def extend(cls, warehouse: Warehouse, job: str, batch: int, **rows: DataFrame) -> "Digest":
         """Store what the batch adds to each side table."""
-        tables = {name: warehouse.patched(f"digests/{job}/{name}") for name in rows}
+        tables = {
+            name: warehouse.patched(f"digests/{job}/{name}", arrange=partial(_arrange, name))
+            for name in rows
+        }
         appends = [partial(tables[name].append, added, batch) for name, added in rows.items()]
         run_together(warehouse.spark, *appends)
         return cls(tables, batch)
@@ -59,3 +64,9 @@ class Digest:
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Spare a join the untouched charges. The first batch is the backlog, and has few."""
         return restrict(rows, self.touched) if self.has_past else rows
+
+
+def _arrange(name: str, rows: DataFrame) -> DataFrame:
+    if name == "totals":
+        return merge_event_totals(rows).orderBy("charge_id")
+    return rows.orderBy("charge_id", scattering_salt(rows.sparkSession))

@@ -1,45 +1,52 @@
 """Ingesting activity CSV files as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from settlebook.sources.csv_feeds import CsvFiles, accepted_records, parse_lines, rejected_lines
-from settlebook.sources.line_archive import record_lines, unpacked_files
+from settlebook.sources.csv_feeds import CsvFiles, parse_lines
+from settlebook.sources.line_archive import record_lines
 from settlebook.sources.raw import stream_table
 from settlebook.sources.schemas import ACTIVITY
 from settlebook.sources.warehouse import Warehouse
-from settlebook.streaming.runner import LiveTable, first_deliveries, start
+from settlebook.streaming.runner import LiveTable, first_deliveries, record_digest, start
 
+_TABLE = "live/activity"
 
-def ingest_activity_files(
-    files: CsvFiles, warehouse: Warehouse, interval: str | None = None
+
+def ingest_activity_lines(
+    lines: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> LiveTable:
-    """Append new records to `live/activity` and bad lines to `live/activity_rejects`."""
-    parsed = parse_lines(files.stream_lines(warehouse.spark, ACTIVITY), ACTIVITY)
-    outputs = {
-        "activity": first_deliveries(accepted_records(parsed)),
-        "activity_rejects": rejected_lines(parsed),
-    }
-    queries = []
-    for name, rows in outputs.items():
-        writer = rows.writeStream.format("parquet").option("path", warehouse.path(f"live/{name}"))
-        queries.append(start(writer, name, warehouse, interval))
-    return LiveTable(lambda: warehouse.read("live/activity", ACTIVITY), queries)
-
-
-def unpack_new_lines(archive: DataFrame, feed: str, warehouse: Warehouse) -> CsvFiles:
-    """Add the lines of a streamed archive to the feed's landing folder, each of them once."""
-    folder = warehouse.path(f"landing/{feed}")
-    writer = record_lines(archive, feed).select("line").writeStream.format("text")
-    start(writer.option("path", folder), f"{feed}_landing", warehouse, None).awaitTermination()
-    return unpacked_files(folder)
+    """Append a stream's new records and its bad lines to `live/activity`, and read the former.
+
+    The table has one partition per `verdict`, 'accepted' and 'rejected'. Each line is parsed once,
+    and both kinds are committed together, so neither can fall behind the other.
+    """
+    fits = F.col("reason").isNull()
+    judged = parse_lines(lines, ACTIVITY).select(
+        *(F.when(fits, F.col("record")[name]).alias(name) for name in ACTIVITY.names),
+        *(F.when(~fits, F.col(name)).alias(name) for name in lines.columns),
+        "reason",
+        "bad_field",
+        F.when(fits, "accepted").otherwise("rejected").alias("verdict"),
+    )
+    # Every bad line is kept, however many are alike, so that the lines still add up.
+    identity = F.when(fits, record_digest(ACTIVITY)).otherwise(F.uuid().cast("binary"))
+    writer = first_deliveries(judged, identity).writeStream.format("parquet").partitionBy("verdict")
+    query = start(writer.option("path", warehouse.path(_TABLE)), "activity", warehouse, interval)
+
+    def read_records() -> DataFrame:
+        stored = warehouse.read(_TABLE, judged.schema)
+        return stored.where(F.col("verdict") == "accepted").select(*ACTIVITY.names)
+
+    return LiveTable(read_records, query)
 
 
 def ingest_folder(
     spark: SparkSession, activity: str, out_dir: str, interval: str | None = None
 ) -> DataFrame:
     """Ingest a folder's new activity CSV files, once or every `interval`, such as '5 minutes'."""
-    warehouse = Warehouse.at(spark, out_dir)
-    return ingest_activity_files(CsvFiles(activity), warehouse, interval).result()
+    lines = CsvFiles(activity).stream_lines(spark, ACTIVITY)
+    return ingest_activity_lines(lines, Warehouse.at(spark, out_dir), interval).result()
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,6 +55,5 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     Records are the same if all their typed values are, however they were written. Records that only
     share an id both stay.
     """
-    warehouse = Warehouse.at(spark, out_dir)
-    files = unpack_new_lines(stream_table(spark, data_dir, "export_lines"), "activity", warehouse)
-    return ingest_activity_files(files, warehouse).result()
+    lines = record_lines(stream_table(spark, data_dir, "export_lines"), "activity")
+    return ingest_activity_lines(lines, Warehouse.at(spark, out_dir)).result()

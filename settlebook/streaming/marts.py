@@ -51,7 +51,7 @@ def maintain_pnl(raw: RawTables, warehouse: Warehouse, interval: str | None = No
         table.upsert(pnl, batch)
 
     writer = batch_writer(inputs.stream, apply)
-    return LiveTable(table.read, [start(writer, "charge_pnl", warehouse, interval)])
+    return LiveTable(table.read, start(writer, "charge_pnl", warehouse, interval))
 
 
 def maintain_monthly(
@@ -88,7 +88,7 @@ def maintain_monthly(
         table.upsert(_net_movements(movements.read()).unionByName(unattributed), batch)
 
     writer = batch_writer(raw.activity.select(*TOTALLED_COLUMNS), apply)
-    return LiveTable(table.read, [start(writer, "revenue_monthly", warehouse, interval)])
+    return LiveTable(table.read, start(writer, "revenue_monthly", warehouse, interval))
 
 
 def _movements(pnl: DataFrame, sign: int) -> DataFrame:
@@ -127,7 +127,7 @@ def maintain_alerts(raw: RawTables, warehouse: Warehouse, interval: str | None =
         table.replace(*_alert_changes(activity, digest), batch)
 
     writer = batch_writer(inputs.stream, read_once(apply))
-    return LiveTable(table.read, [start(writer, "quality_alerts", warehouse, interval)])
+    return LiveTable(table.read, start(writer, "quality_alerts", warehouse, interval))
 
 
 def _alert_changes(activity: DataFrame, digest: Digest) -> tuple[DataFrame, DataFrame]:

@@ -7,15 +7,23 @@ from pyspark.sql import functions as F
 
 from settlebook.domain import TRANSFER
 from settlebook.functions.dates import date_of, hours, timestamp
-from settlebook.functions.events import in_utc, is_subtype, revenue_category, signed
+from settlebook.functions.events import in_utc, is_subtype, load_time, revenue_category, signed
 from settlebook.functions.money import money_total
 from settlebook.functions.text import first_label
 from settlebook.models.enrichment import succeeded_charges
 from settlebook.models.staging import CONVERSION_FAILED, DERIVED_FLOW
+from settlebook.runtime import clock
 from settlebook.sources.raw import stream_table
 from settlebook.sources.schemas import ACTIVITY
 from settlebook.sources.warehouse import Warehouse
-from settlebook.streaming.runner import LiveTable, batch_writer, first_deliveries, read_once, start
+from settlebook.streaming.runner import (
+    LiveTable,
+    batch_writer,
+    first_deliveries,
+    read_once,
+    record_digest,
+    start,
+)
 
 _SETTLEMENT_TERM_HOURS = 168
 _LATE_AFTER_HOURS = 24
@@ -26,7 +34,7 @@ def watch_cash_flow(
 ) -> LiveTable:
     """Keep the signed money per day and revenue category, counting redeliveries once."""
     totals = (
-        first_deliveries(activity.select(*ACTIVITY.names).dropna(subset="event_at"))
+        first_deliveries(activity.dropna(subset="event_at"), record_digest(ACTIVITY))
         .groupBy(
             date_of("event_at").alias("event_date"), revenue_category().alias("revenue_category")
         )
@@ -34,7 +42,7 @@ def watch_cash_flow(
     )
     table = warehouse.patched("live/daily_cash_flow", "event_date", "revenue_category")
     writer = batch_writer(totals, read_once(table.upsert))
-    return LiveTable(table.read, [start(writer, "daily_cash_flow", warehouse, interval)])
+    return LiveTable(table.read, start(writer, "daily_cash_flow", warehouse, interval))
 
 
 def watch_loads(
@@ -49,13 +57,13 @@ def watch_loads(
     }
     counts = (
         activity.withColumns(faults)
-        .groupBy(F.window("loaded_at", "24 hours", "6 hours"))
+        .groupBy(F.window(load_time(), "24 hours", "6 hours"))
         .agg(F.count("*").alias("row_count"), *[F.count_if(name).alias(name) for name in faults])
         .select(F.col("window.start").alias("window_start"), "row_count", *faults)
     )
     table = warehouse.patched("live/load_monitor", "window_start")
     writer = batch_writer(counts, read_once(table.upsert))
-    return LiveTable(table.read, [start(writer, "load_monitor", warehouse, interval)])
+    return LiveTable(table.read, start(writer, "load_monitor", warehouse, interval))
 
 
 def watch_settlements(
@@ -87,7 +95,7 @@ def watch_settlements(
         table.replace(updated, updated.dropna(subset="settlement_state"), batch)
 
     writer = batch_writer(progress, read_once(apply))
-    return LiveTable(table.read, [start(writer, "open_settlements", warehouse, interval)])
+    return LiveTable(table.read, start(writer, "open_settlements", warehouse, interval))
 
 
 def stream_daily_cash_flow(
@@ -119,14 +127,14 @@ def stream_overdue_settlements(
     data_dir: str,
     out_dir: str | None = None,
     interval: str | None = None,
-    as_of: datetime = datetime(2026, 1, 1),
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """List the succeeded charges whose transfer to the tenant did not land within seven days.
 
-    Of the charges that were due before `as_of`, those without any transfer are 'missing' and the
-    others 'late'.
+    Of the charges that were due before `as_of`, by default now, those without any transfer are
+    'missing' and the others 'late'.
     """
     charges = stream_table(spark, data_dir, "raw_charges")
     activity = stream_table(spark, data_dir, "raw_activity")
     watched = watch_settlements(charges, activity, Warehouse.at(spark, out_dir), interval).result()
-    return watched.where(F.col("due_at") < timestamp(as_of))
+    return watched.where(F.col("due_at") < timestamp(as_of or clock.now()))

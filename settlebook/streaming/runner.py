@@ -1,13 +1,14 @@
 """Starting streams so that they can be stopped at any point and resumed from a checkpoint."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from settlebook.functions.dates import EXACT_JSON_TIMES
 from settlebook.operators.unions import union_all
 from settlebook.runtime.scratch import scratch_scope
 from settlebook.sources.schemas import MONEY
@@ -21,24 +22,22 @@ _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateSto
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stored table and the running queries that maintain it."""
+    """A stored table and the running query that maintains it."""
 
     read: Callable[[], DataFrame]
-    queries: Sequence[StreamingQuery]
+    query: StreamingQuery
 
     def result(self) -> DataFrame:
-        """Wait until the queries have ended, and read the table."""
+        """Wait until the query has ended and read the table, or raise what has made it fail."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            self.query.awaitTermination()
         finally:
             self.stop()
         return self.read()
 
     def stop(self) -> None:
-        """Stop the queries; starting the job again resumes them."""
-        for query in self.queries:
-            query.stop()
+        """Stop the query; starting the job again resumes it."""
+        self.query.stop()
 
 
 def start(
@@ -104,16 +103,13 @@ class Interleaved:
         ]
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Drop the rows that were seen before, in whichever batch."""
+def record_digest(schema: StructType) -> Column:
+    """256 bits that are equal for two rows only if their values in these columns are."""
+    # Adding zero makes -0.0 and 0.0 the same amount.
+    values = [F.col(f.name) + 0.0 if f.dataType == MONEY else f.name for f in schema]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), EXACT_JSON_TIMES), 256))
 
-    # A stream's `dropDuplicates` has no step before its shuffle, so without this one a flood of
-    # copies would all travel to the same task.
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).cast(batch.schema).to_batches()
 
-    # The state store compares bytes; adding zero makes -0.0 and 0.0 the same amount.
-    amounts = {f.name: F.col(f.name) + 0.0 for f in stream.schema if f.dataType == MONEY}
-    return stream.withColumns(amounts).mapInArrow(thin_out, stream.schema).dropDuplicates()
+def first_deliveries(stream: DataFrame, identity: Column) -> DataFrame:
+    """Drop the rows whose identity was seen before, in any batch. Only that is kept as state."""
+    return stream.withColumn("_identity", identity).dropDuplicates(["_identity"]).drop("_identity")

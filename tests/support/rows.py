@@ -1,7 +1,7 @@
 """Made-up input rows with sensible defaults, so that a test only states what it is about."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
 
@@ -105,7 +105,7 @@ def export(feed: str, *records: str, file_name: str = "export.csv") -> list[dict
     ]
 
 
-def land(data_dir: str, **tables: Sequence[dict]) -> str:
+def land(data_dir: str, **tables: Iterable[dict]) -> str:
     """Add a file to each given table, create the others empty, and return the folder."""
     given = {_SHORT_NAMES.get(name, name): rows for name, rows in tables.items()}
     assert given.keys() <= INPUT_TABLES.keys(), given.keys()

@@ -1,10 +1,13 @@
 """The command line, from made-up CSV files to an answer in SQL."""
 
+from datetime import date, timedelta
+from inspect import signature
+
 import pytest
 
 from settlebook.cli import build_parser, main, moment
 from settlebook.jobs import find_jobs
-from tests.support.rows import at
+from tests.support.rows import at, charge, event, land
 
 FILES = {
     "charges": ["a,account,payer,80,succeeded,2025-03-10 12:00:00,e1,60"],
@@ -48,6 +51,20 @@ def test_a_stale_feed_fails_the_command(spark, messy_dir, as_of, status):
     assert main(command, spark) == status
 
 
+def test_without_a_time_a_dead_feed_fails_against_the_clock(spark, data_dir):
+    def status_with_rows_of(time) -> int:
+        land(data_dir, charges=[charge("a", created_at=time)], activity=[event("a", event_at=time)])
+        return main(["source_freshness", f"--data-dir={data_dir}"], spark)
+
+    assert status_with_rows_of(moment("now") - timedelta(days=3)) == 1
+    assert status_with_rows_of(moment("now")) == 0
+
+
+def test_no_job_has_a_fixed_date_as_a_default():
+    parameters = [p for job in find_jobs().values() for p in signature(job).parameters.values()]
+    assert not any(isinstance(parameter.default, date) for parameter in parameters)
+
+
 def test_missing_input_is_reported_with_a_status_of_its_own(spark, data_dir, caplog):
     assert main(["charge_pnl", f"--data-dir={data_dir}"], spark) == 2
     assert "raw_charges.parquet" in caplog.text

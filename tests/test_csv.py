@@ -1,16 +1,17 @@
 """Reading the CSV feeds and writing the exports. All lines are made up, many corrupt on purpose."""
 
 import gzip
+import os
 from itertools import product
 
 import pytest
 
-from settlebook.plans.load import load_feed
+from settlebook.plans.load import load_feed, load_journal_csv
 from settlebook.sources.csv_export import read_csv, write_csv
 from settlebook.sources.csv_feeds import CsvFiles, accepted_records, parse_lines
 from settlebook.sources.schemas import CHARGES, JOURNAL
 from tests.support.compare import assert_same_frames, assert_same_rows, rows_of
-from tests.support.rows import at
+from tests.support.rows import at, export, land
 from tests.support.sessions import QUICK, session_with
 
 
@@ -94,6 +95,23 @@ def test_a_load_skips_only_first_and_empty_lines(warehouse, tmp_path):
     assert_same_rows(places, [("a.csv", " "), ("b.csv.gz", "x")])
 
 
+def test_a_line_with_a_byte_order_mark_is_either_loaded_or_rejected(spark, data_dir, warehouse):
+    for line in ("\ufeffe1,c,t,payments", '\ufeff"e1",c,t,payments'):
+        land(data_dir, export_lines=export("journal", line))
+    loaded = load_journal_csv(spark, data_dir, warehouse.root)
+    rejected = spark.read.parquet(warehouse.path("quarantine/journal_lines"))
+    assert rows_of(loaded, "journalentry_id") == [("\ufeffe1",)]
+    assert rows_of(rejected, "line") == [(line,)]
+
+
+def test_loaded_rows_carry_the_time_of_their_file_in_utc(warehouse, tmp_path):
+    path = tmp_path / "charges.csv"
+    path.write_text(f"header\n{charge_line()}")
+    os.utime(path, (0, 1_000_000_000))
+    loaded = load_feed("charges", CsvFiles(str(path)), warehouse)
+    assert rows_of(loaded, "loaded_at") == [(at("2001-09-09 01:46:40"),)]
+
+
 def test_a_file_that_is_split_among_tasks_loses_only_its_header(spark, tmp_path):
     path = tmp_path / "large.csv"
     path.write_text("\n".join(["header", *map(str, range(2000))]))

@@ -6,15 +6,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.models.alerts import in_triage_order
+from settlebook.models.alerts import alert_orphan, in_triage_order
+from settlebook.models.enrichment import classify_activity
 from settlebook.models.ledger import build_ledger, ledger_events
+from settlebook.models.monthly import build_monthly
 from settlebook.models.pnl import build_pnl
 from settlebook.operators.running import running_sum
-from settlebook.operators.skew import balanced_join
+from settlebook.operators.skew import balanced_join, look_up
 from settlebook.operators.slices import Ordering
 from settlebook.quality.suites import check_raw_tables
 from settlebook.runtime.sizing import HOT_KEY_ROWS
 from settlebook.sources.raw import read_raw
+from tests.support.compare import assert_meets_spec
 from tests.support.sessions import SPREADING, session_with
 
 ROW_COUNT = 60_000
@@ -66,6 +69,24 @@ def test_detail_marts_read_and_shuffle_each_input_once(large_raw, plan_of, build
     assert "loaded_at" not in plan and "tenant_customer_id" not in plan
 
 
+def test_monthly_revenue_reads_each_input_once(large_raw, plan_of):
+    plan = plan_of(build_monthly(large_raw))
+    assert (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (3, 5)
+
+
+def test_orphan_alerts_need_no_journal(spark, messy_dir, tmp_path):
+    for name in ("raw_charges.parquet", "raw_activity.parquet"):
+        (tmp_path / name).symlink_to(f"{messy_dir}/{name}")
+    assert_meets_spec(alert_orphan(spark, str(tmp_path)), "alert_orphan", messy_dir)
+
+
+def test_a_hot_charge_neither_blocks_filters_nor_adds_a_shuffle(default_spark, sample_dir, plan_of):
+    raw = read_raw(session_with(default_spark, SPREADING | {HOT_KEY_ROWS: "1000"}), sample_dir)
+    plan = plan_of(classify_activity(raw).where("event_subtype = 'refund'"))
+    assert (steps(plan, "Exchange"), steps(plan, "BroadcastExchange")) == (3, 1)
+    assert plan.count("EqualTo(event_subtype,refund)") == plan.count("raw_activity.parquet") == 2
+
+
 def test_all_tests_of_a_table_share_one_scan(large_raw, plan_of):
     assert steps(plan_of(check_raw_tables(large_raw)), "Scan parquet") == 3
 
@@ -80,6 +101,7 @@ def test_a_hot_key_does_not_pile_up_in_a_join_even_from_one_task_or_as_copies(sk
     assert largest_task_share(skewed.join(details, "key")) > 1 / 3
     for rows in (skewed, skewed.coalesce(1), skewed.select("key")):
         assert largest_task_share(balanced_join(rows, details, "key")) < 1 / 8
+    assert largest_task_share(look_up(skewed, details, "key")) < 1 / 8
 
 
 @pytest.mark.parametrize(

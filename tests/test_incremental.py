@@ -1,17 +1,19 @@
 """Stored tables under late, repeated and disordered batches, and under runs that stop midway."""
 
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
 
 import pytest
 
+from settlebook import close_2025
+from settlebook.incremental.arrivals import Arrivals
 from settlebook.incremental.batches import in_batches
 from settlebook.incremental.history import charge_status_history
 from settlebook.incremental.ledger import (
     advance_ledger,
     backfill_ledger_month,
     incremental_ledger_events,
-    landed_between,
+    landed_before,
     open_ledger,
 )
 from settlebook.incremental.merges import (
@@ -22,8 +24,9 @@ from settlebook.incremental.merges import (
 from settlebook.incremental.pnl import incremental_charge_pnl
 from settlebook.incremental.restatement import revenue_restatement
 from settlebook.models.ledger import build_ledger, ledger_events
-from settlebook.sources.raw import read_raw
+from settlebook.sources.raw import RAW_TABLE_NAMES, read_raw
 from tests.support.compare import assert_meets_spec, assert_same_frames, assert_same_rows, rows_of
+from tests.support.messy import messy_tables
 from tests.support.rows import at, change, charge, entry, event, land, transfer
 from tests.support.sessions import stopped_at_commit
 
@@ -32,7 +35,7 @@ RESUMABLE = {
     "merge_journal_changes": merge_journal_changes,
     "upsert_activity": upsert_activity,
     "incremental_charge_pnl": incremental_charge_pnl,
-    "ledger_events": incremental_ledger_events,
+    "ledger_events": close_2025.incremental_ledger_events,
 }
 
 
@@ -45,6 +48,48 @@ def test_stopping_and_repeating_a_run_changes_nothing(spark, messy_dir, warehous
         assert_meets_spec(job(spark, messy_dir, warehouse.root), spec, messy_dir)
 
 
+@pytest.mark.parametrize("spec", RESUMABLE)
+def test_files_that_land_between_runs_count_whatever_their_load_times(
+    spark, data_dir, warehouse, spec
+):
+    job, tables = RESUMABLE[spec], messy_tables(seed=3)
+    for part in range(2):
+        land(data_dir, **{name: rows[part::2] for name, rows in tables.items()})
+        assert_meets_spec(job(spark, data_dir, warehouse.root), spec, data_dir)
+    stored = set(Path(warehouse.root).rglob("*"))
+    assert_meets_spec(job(spark, data_dir, warehouse.root), spec, data_dir)
+    assert set(Path(warehouse.root).rglob("*")) == stored
+
+
+@pytest.mark.parametrize("job", [incremental_ledger_events, upsert_activity])
+def test_rows_behind_on_and_without_the_last_load_time_are_kept(spark, data_dir, warehouse, job):
+    mark = {"loaded_at": "2025-03-11 10:00"}
+    land(data_dir, charges=[charge("a", **mark)], activity=[event("a", **mark)])
+    job(spark, data_dir, warehouse.root)
+    times = ["2025-03-11 09:30", "2025-03-11 10:00", "2025-03-11 10:30", None]
+    land(data_dir, activity=[event("a", loaded_at=time) for time in times])
+    assert job(spark, data_dir, warehouse.root).count() == 5
+
+
+def test_a_refresh_settles_charges_with_and_without_notices_alike(spark, data_dir, warehouse):
+    notice = change(1, "2025-05-01", charge("a"))
+    land(data_dir, charges=map(charge, "ab"), activity=map(event, "ab"), charge_changes=[notice])
+    incremental_charge_pnl(spark, data_dir, warehouse.root)
+    land(data_dir, activity=map(transfer, "ab"))
+    pnl = incremental_charge_pnl(spark, data_dir, warehouse.root)
+    assert_same_rows(rows_of(pnl, "charge_id", "net_revenue"), [("a", 30.0), ("b", 30.0)])
+
+
+@pytest.mark.parametrize("job", [incremental_ledger_events, incremental_charge_pnl])
+def test_an_applied_file_that_is_rewritten_stops_the_job(spark, data_dir, warehouse, job):
+    job(spark, land(data_dir, activity=[event("a")]), warehouse.root)
+    land(data_dir, activity=[event("a"), event("b")])
+    first, second = sorted(Path(data_dir).glob("raw_activity.parquet/*"))
+    first.write_bytes(second.read_bytes())
+    with pytest.raises(ValueError, match="changed or gone"):
+        job(spark, data_dir, warehouse.root)
+
+
 @pytest.mark.parametrize("spec", list(RESUMABLE)[:3])
 def test_batch_borders_do_not_matter(spark, messy_dir, spec):
     for batch_count in (1, 5):
@@ -53,7 +98,7 @@ def test_batch_borders_do_not_matter(spark, messy_dir, spec):
 
 
 def test_batches_cover_the_whole_range_of_a_number(spark):
-    extremes = [(-(2**63),), (-1,), (0,), (2**63 - 1,)]
+    extremes = [(None,), (-(2**63),), (-1,), (0,), (2**63 - 1,)]
     rows = spark.createDataFrame(extremes, "id long")
     batches = in_batches(rows, rows["id"], 3)
     assert [row for batch in batches for row in rows_of(batch)] == extremes
@@ -90,16 +135,18 @@ def test_status_periods_merge_runs_and_keep_zero_lengths(spark, data_dir):
 
 def test_the_ledger_equals_a_rebuild_after_every_batch(spark, messy_dir, warehouse):
     raw, ledger = read_raw(spark, messy_dir), open_ledger(warehouse)
+    arrivals = Arrivals(ledger, messy_dir, RAW_TABLE_NAMES)
     for until in map(at, ("2025-01-01", "2025-06-01", "2025-07-02")):
-        advance_ledger(ledger, raw, until)
-        assert_same_frames(ledger.read(), build_ledger(landed_between(raw, datetime.min, until)))
+        advance_ledger(ledger, arrivals.next_delivery(until))
+        assert arrivals.next_delivery(until) is None
+        assert_same_frames(ledger.read(), build_ledger(landed_before(raw, until)))
 
 
 def test_a_load_does_not_rewrite_the_earlier_events_of_a_busy_charge(spark, data_dir, warehouse):
     late = {"loaded_at": "2025-10-05"}
     activity = [*(event("busy") for _ in range(50)), event("late"), event("busy", **late)]
     land(data_dir, charges=[charge("busy"), charge("late", **late)], activity=activity)
-    ledger = incremental_ledger_events(spark, data_dir, warehouse.root)
+    ledger = incremental_ledger_events(spark, data_dir, warehouse.root, [at("2025-10-01")])
     assert rows_of(ledger.groupBy("is_orphan_activity").count()) == [(False, 52)]
     patches = spark.read.parquet(warehouse.path("current/ledger_events/*_patch_*/rows"))
     assert_same_rows(rows_of(patches, "charge_id"), [("busy",), ("late",)])
@@ -137,6 +184,14 @@ def test_a_backfill_touches_no_file_of_another_month(spark, data_dir, warehouse)
     assert other_files() == before
 
 
+def test_a_backfill_empties_a_month_that_has_lost_its_events(spark, tmp_path, warehouse):
+    may, june = (event("a", event_at=time) for time in ("2025-05-20", "2025-06-20"))
+    ledger_events(spark, land(str(tmp_path / "before"), activity=[may, june]), warehouse.root)
+    corrected = land(str(tmp_path / "after"), activity=[may])
+    months = backfill_ledger_month(spark, corrected, warehouse.root, month=date(2025, 6, 1))
+    assert rows_of(months, "event_month", "event_count") == [(at("2025-05-01"), 1)]
+
+
 def test_an_event_is_an_orphan_at_a_close_that_its_charge_missed(spark, data_dir):
     land(
         data_dir,

@@ -6,18 +6,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from settlebook.domain import COLLECTED_STATUSES
-from settlebook.learning.anomalies import ledger_anomaly_scores
-from settlebook.learning.classifiers import (
+from settlebook.close_2025 import (
     addon_type_prediction,
     dispute_risk_scores,
-    predict_addons,
-    score_dispute_risk,
+    revenue_forecast,
+    revenue_forecast_backtest,
+    transfer_amount_prediction,
 )
+from settlebook.domain import COLLECTED_STATUSES
+from settlebook.learning.anomalies import ledger_anomaly_scores
+from settlebook.learning.classifiers import predict_addons, score_dispute_risk
 from settlebook.learning.features import dated_charges
-from settlebook.learning.forecast import revenue_forecast, revenue_forecast_backtest
 from settlebook.learning.segments import tenant_segments
-from settlebook.learning.transfers import predict_transfers, transfer_amount_prediction
+from settlebook.learning.transfers import predict_transfers
 from settlebook.sources.raw import read_raw
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import at, charge, entry, event, land, transfer

@@ -7,14 +7,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from settlebook.operators import skew
 from settlebook.operators.components import connected_components
 from settlebook.operators.latest import latest_per_key
 from settlebook.operators.medians import exact_medians
 from settlebook.operators.running import number_rows, previous_value, running_min, running_sum
-from settlebook.operators.skew import balanced_join, hot_keys, restrict
+from settlebook.operators.skew import balanced_join, hot_keys, look_up, restrict
 from settlebook.operators.slices import Ordering, assign_slices, choose_cuts
+from settlebook.runtime.scratch import materialize
+from settlebook.runtime.sizing import SMALL_INPUT_BYTES
 from tests.support.compare import assert_same_frames, assert_same_rows, rows_of
 from tests.support.graphs import least_connected
+from tests.support.sessions import QUICK, session_with
 
 IN_GROUP = Ordering(["place"], ["name"])
 
@@ -63,6 +67,21 @@ def test_balanced_join_spreads_hot_keys_of_both_sides(sides, how):
     assert_same_frames(joined, left.join(right, "key", how))
 
 
+@pytest.mark.parametrize("partners_fit", [True, False])
+def test_a_look_up_gives_the_rows_of_a_left_join(sides, monkeypatch, partners_fit):
+    left, right = sides
+    monkeypatch.setattr(skew, "fits_in_every_task", lambda _: partners_fit)
+    found = look_up(left, right, "key", hot_keys(right, "key"))
+    assert_same_frames(found, left.join(right, "key", "left"))
+
+
+@pytest.mark.parametrize("key_count", [0, 256, 257])
+def test_a_large_table_is_restricted_to_any_number_of_keys(spark, key_count):
+    session = session_with(spark, QUICK | {SMALL_INPUT_BYTES: "0"})
+    kept = restrict(session.range(-5, 1000), materialize(session.range(key_count)))
+    assert sorted(rows_of(kept)) == [(key,) for key in range(key_count)]
+
+
 def test_balanced_join_refuses_joins_that_salting_would_falsify(sides):
     with pytest.raises(ValueError, match="cannot balance"):
         balanced_join(*sides, "key", "full")
@@ -119,13 +138,14 @@ def test_medians_are_exact(spreading_spark):
     assert exact_medians(frame, "name", F.col("x")) == expected
 
 
-def test_the_latest_row_is_whole_and_ties_go_to_the_greatest(spark):
-    rows = spark.createDataFrame(
-        [("k", "z", 9, 1), ("k", None, 8, 2), ("k", "a", None, 2), ("j", None, None, 1)],
+@pytest.mark.parametrize("settings", [{}, {SMALL_INPUT_BYTES: "0"}], ids=["all", "repeats only"])
+def test_the_latest_row_is_whole_and_ties_go_to_the_greatest(spark, settings):
+    winners = [("k", "a", None, 2), ("j", None, None, 1), (None, "b", 0, 5)]
+    rows = session_with(spark, QUICK | settings).createDataFrame(
+        [("k", "z", 9, 1), ("k", None, 8, 2), (None, "c", 0, 4), *winners],
         "key string, word string, number int, version int",
     )
-    latest = latest_per_key(rows, "key", ["version"])
-    assert_same_rows(rows_of(latest), [("k", "a", None, 2), ("j", None, None, 1)])
+    assert_same_rows(rows_of(latest_per_key(materialize(rows), "key", ["version"])), winners)
 
 
 def test_components_follow_long_chains_and_large_hubs(spark):

@@ -1,13 +1,16 @@
 """Whole runs: what they store and publish, and that they can be run again."""
 
+import os
+
 import pytest
 
 from settlebook.models import marts
-from settlebook.plans.build import build_all_marts, files_to_monthly_report
+from settlebook.models.pnl import build_pnl, charge_pnl
+from settlebook.plans.build import build_all_marts, files_to_monthly_report, publish_marts
 from settlebook.plans.export import export_marts_csv
 from settlebook.sources.csv_export import read_csv
 from settlebook.sources.schemas import MARTS
-from tests.support.compare import assert_meets_spec
+from tests.support.compare import assert_meets_spec, rows_of
 from tests.support.rows import charge, event, land
 
 CATALOG = {
@@ -38,9 +41,48 @@ def rebuilt(spark, messy_dir, tmp_path_factory):
 @pytest.mark.usefixtures("rebuilt")
 @pytest.mark.parametrize(("table", "spec"), CATALOG.items())
 def test_the_catalog_shows_only_the_last_build(spark, messy_dir, table, spec):
-    # The catalog lists a partition column last, so the marts' columns are asked for by name.
-    columns = ", ".join(MARTS[spec].names) if spec in MARTS else "*"
-    assert_meets_spec(spark.sql(f"SELECT {columns} FROM rebuilt_{table}"), spec, messy_dir)
+    assert_meets_spec(spark.table(f"rebuilt_{table}"), spec, messy_dir)
+
+
+def test_a_rebuild_that_fails_midway_leaves_the_old_mart_readable(spark, data_dir, warehouse):
+    def run_with_charge(name: str) -> dict:
+        land(data_dir, charges=[charge(name)], activity=[event(name)])
+        report = publish_marts(spark, data_dir, warehouse.root)
+        return {row[0]: row[1:] for row in rows_of(report, "mart", "outcome", "visible_run_no")}
+
+    def failing_pnl(raw):
+        return build_pnl(raw).where("assert_true(charge_id = 'a') IS NULL")
+
+    assert set(run_with_charge("a").values()) == {("published", 1)}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(marts, "build_pnl", failing_pnl)
+        assert run_with_charge("b") == {
+            "ledger_events": ("published", 2),
+            "charge_pnl": ("failed", 1),
+            "revenue_monthly": ("skipped", 1),
+            "quality_alerts": ("skipped", 1),
+        }
+    earlier_reader = warehouse.read_mart("charge_pnl")
+    assert set(run_with_charge("c").values()) == {("published", 3)}
+    assert rows_of(earlier_reader, "charge_id") == [("a",)]
+    for name in MARTS:
+        assert_meets_spec(warehouse.read_mart(name), name, data_dir)
+        assert sorted(os.listdir(warehouse.path(f"marts/{name}"))) == ["a", "b"]
+
+
+def test_the_catalog_follows_a_mart_that_is_rebuilt_alone(spark, data_dir, warehouse):
+    build_all_marts(spark, land(data_dir), warehouse.root, prefix="alone_")
+    for count, name in enumerate("ab", start=1):
+        land(data_dir, charges=[charge(name)], activity=[event(name)])
+        charge_pnl(spark, data_dir, warehouse.root)
+        assert spark.table("alone_marts.charge_pnl").count() == count
+
+
+def test_the_view_of_classified_events_salts_hot_charges(spreading_spark, messy_dir, warehouse):
+    build_all_marts(spreading_spark, messy_dir, warehouse.root, prefix="hot_")
+    view = "hot_intermediate.activity_classified"
+    assert "_salt" in spreading_spark.sql(f"SHOW CREATE TABLE {view}").first()[0]
+    assert_meets_spec(spreading_spark.table(view), "activity_classified", messy_dir)
 
 
 def test_publishing_never_drops_a_managed_table(spark, empty_dir, warehouse):

@@ -8,7 +8,8 @@ from settlebook.models.marts import build_marts
 from settlebook.models.pnl import charge_pnl
 from settlebook.quality.declared import one_of, primary_key
 from settlebook.quality.failures import quarantine
-from settlebook.quality.feeds import daily_volume_anomalies, source_freshness
+from settlebook.quality.feeds import daily_volume_anomalies
+from settlebook.quality.freshness import source_freshness
 from settlebook.quality.profile import approx_heavy_keys
 from settlebook.quality.suites import check_raw_tables, run_tests
 from settlebook.quality.tie_outs import mart_tie_outs

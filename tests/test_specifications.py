@@ -5,11 +5,13 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from settlebook import close_2025
 from settlebook.jobs import find_jobs
 from tests.support.compare import assert_meets_spec, rows_of
 from tests.support.sessions import FILE_BY_FILE, QUICK, SPREADING, session_with
 
-JOBS = find_jobs()
+# The specifications of dated jobs are written for the books of 2025.
+JOBS = {name: getattr(close_2025, name, job) for name, job in find_jobs().items()}
 
 # Jobs that reach another job's result by other means.
 SAME_RESULT_AS = {

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from settlebook.runtime.parallel import run_together
-from settlebook.runtime.scratch import materialize, scratch_folder, scratch_scope
+from settlebook.runtime.scratch import materialize, materialize_steps, scratch_folder, scratch_scope
 from settlebook.sources import patched_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.sessions import stopped_at_commit
@@ -54,8 +54,23 @@ def test_a_stopped_write_leaves_the_table_as_it_was(table, frame):
     assert_same_rows(rows_of(table.read()), [*before, ("c", 3)])
 
 
-def test_many_batches_are_folded_into_a_snapshot_and_nothing_is_removed(table, frame, monkeypatch):
-    monkeypatch.setattr(patched_table, "_PATCHES_PER_SNAPSHOT", 2)
+def test_small_batches_leave_a_large_base_alone_and_do_not_pile_up(spark, warehouse, frame):
+    table, root = warehouse.patched("table", "key"), Path(warehouse.path("table"))
+    base = spark.range(100_000, numPartitions=1).selectExpr("md5(string(id)) AS key", "0 AS value")
+    table.append(base, receipt={"base": "applied"})
+    (snapshot,), most_folders = root.iterdir(), 0
+    for number in range(1, 51):
+        rows = spark.sql(f"SELECT string({number % 7}) AS key, {number} AS value")
+        table.replace(rows, rows.where("value % 5 > 0"), receipt={str(number): "applied"})
+        most_folders = max(most_folders, len(list(root.iterdir())))
+    assert list(root.glob("*_snapshot_*")) == [snapshot] and most_folders <= 26
+    assert len(table.receipts()) == 51 and table.read().count() == 100_005
+    expected = [(str(number % 7), number) for number in (44, 46, 47, 48, 49)]
+    assert_same_rows(rows_of(table.read().where("value > 0")), expected)
+
+
+def test_batches_that_outgrow_the_base_are_folded_into_it(table, frame, monkeypatch):
+    monkeypatch.setattr(patched_table, "_MOST_LIVE_FOLDERS", 2)
     for value in (2, 3, 4):
         table.upsert(frame(("a", value)))
     assert_same_rows(rows_of(table.read()), [("a", 4), ("b", 1), (None, 1)])
@@ -64,6 +79,15 @@ def test_many_batches_are_folded_into_a_snapshot_and_nothing_is_removed(table, f
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
+def test_folders_of_an_earlier_application_are_never_removed(table, frame, monkeypatch, warehouse):
+    (earlier,) = Path(warehouse.path("table")).iterdir()
+    monkeypatch.setattr(patched_table, "_written", {})
+    for value in (2, 3, 4):
+        table.upsert(frame(("a", value)))
+        table.compact()
+    assert str(earlier) in table.superseded_folders() and len(table.superseded_folders()) == 3
+
+
 def test_reading_before_the_first_write_is_an_error(warehouse):
     with pytest.raises(FileNotFoundError):
         warehouse.patched("table", "key").read()
@@ -97,6 +121,17 @@ def test_a_scope_discards_only_what_was_stored_inside_it(spark, frame):
     assert not any(file.exists() for file in inside)
 
 
+def test_only_the_result_of_several_steps_is_kept(spark, frame):
+    between = []
+
+    def steps():
+        between.append(materialize(frame(("a", 1))))
+        return between[0].groupBy("key").count()
+
+    assert rows_of(materialize_steps(spark, steps)) == [("a", 1)]
+    assert not Path(urlparse(between[0].inputFiles()[0]).path).exists()
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -1,9 +1,12 @@
 """Live tables as files arrive one after another, and across stops."""
 
 import os
+from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from settlebook.close_2025 import stream_overdue_settlements
 from settlebook.sources import patched_table
 from settlebook.sources.raw import stream_table
 from settlebook.streaming.ingest import ingest_folder, stream_csv_ingest
@@ -15,7 +18,6 @@ from settlebook.streaming.marts import (
 from settlebook.streaming.monitors import (
     stream_daily_cash_flow,
     stream_load_monitor,
-    stream_overdue_settlements,
     watch_cash_flow,
 )
 from tests.support.compare import assert_meets_spec, assert_same_rows, rows_of
@@ -38,6 +40,11 @@ def activity_line(transaction: str, amount: str) -> str:
     return f"{transaction},a,2025-03-11 09:00:00,fee,refund,{amount},outflow,USD,"
 
 
+def rejects_in(warehouse):
+    stored = warehouse.spark.read.parquet(warehouse.path("live/activity"))
+    return stored.where("verdict = 'rejected'")
+
+
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_a_batch_that_is_replayed_after_a_stop_counts_once(spark, messy_dir, warehouse, job):
     spec, commits = STREAMS[job]
@@ -55,7 +62,7 @@ def test_a_stream_can_stop_while_its_tables_are_being_compacted(
     spark, data_dir, warehouse, monkeypatch, job
 ):
     spec, commits = STREAMS[job]
-    monkeypatch.setattr(patched_table, "_PATCHES_PER_SNAPSHOT", 1)
+    monkeypatch.setattr(patched_table, "_MOST_LIVE_FOLDERS", 1)
     session = session_with(spark, QUICK | FILE_BY_FILE)
     land_in_parts(data_dir, messy_tables(seed=2), 3)
     with stopped_at_commit(2 * commits + 1, after=True):
@@ -112,9 +119,9 @@ def test_a_running_stream_picks_up_new_files(spark, data_dir, warehouse):
     land(data_dir, activity=[refund])
     live = watch_cash_flow(stream_table(spark, data_dir, "raw_activity"), warehouse, "0 seconds")
     try:
-        live.queries[0].processAllAvailable()
+        live.query.processAllAvailable()
         land(data_dir, activity=[refund, event("a", "refund", 2.0)])
-        live.queries[0].processAllAvailable()
+        live.query.processAllAvailable()
         assert rows_of(live.read(), "event_count", "net_amount") == [(2, -7.0)]
     finally:
         live.stop()
@@ -135,8 +142,7 @@ def test_ingest_drops_redeliveries_however_they_are_written(warehouse, tmp_path)
         stored = ingest_folder(warehouse.spark, str(folder), warehouse.root)
     records = rows_of(stored, "balance_transaction_id", "amount")
     assert_same_rows(records, [("t1", 5.5), ("t1", 6.0), ("t2", 0.0)])
-    rejects = warehouse.spark.read.parquet(warehouse.path("live/activity_rejects"))
-    assert rows_of(rejects, "line", "reason") == [("made-up corrupt line", "shape")]
+    assert rows_of(rejects_in(warehouse), "line", "reason") == [("made-up corrupt line", "shape")]
 
 
 def test_ingesting_a_grown_archive_takes_only_its_new_lines(spark, data_dir, warehouse):
@@ -144,4 +150,22 @@ def test_ingesting_a_grown_archive_takes_only_its_new_lines(spark, data_dir, war
         lines = export("activity", activity_line(name, "1"), activity_line(name, "N/A"))
         stored = stream_csv_ingest(spark, land(data_dir, export_lines=lines), warehouse.root)
     assert stored.count() == 2
-    assert spark.read.parquet(warehouse.path("live/activity_rejects")).count() == 2
+    assert rejects_in(warehouse).count() == 2
+
+
+def test_ingest_keeps_every_bad_line_and_judges_each_line_once(spark, data_dir, warehouse):
+    lines = [activity_line("\ufefft1", "1"), activity_line('\ufeff"t1"', "1"), "bad", "bad"]
+    land(data_dir, export_lines=export("activity", *lines))
+    stored = stream_csv_ingest(spark, data_dir, warehouse.root)
+    assert rows_of(stored, "balance_transaction_id") == [("\ufefft1",)]
+    assert sorted(rows_of(rejects_in(warehouse), "line_no")) == [(3,), (4,), (5,)]
+
+
+def test_a_running_ingest_fails_when_its_rejects_cannot_be_stored(warehouse, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.csv").write_text("header\nmade-up corrupt line")
+    obstacle = Path(warehouse.path("live/activity/verdict=rejected"))
+    obstacle.parent.mkdir(parents=True)
+    obstacle.touch()
+    with pytest.raises(StreamingQueryException):
+        ingest_folder(warehouse.spark, str(tmp_path / "in"), warehouse.root, interval="1 second")
