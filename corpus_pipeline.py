@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in `sf_dir`, storing each result as Parquet for the next."""
+    """Apply the stages to the documents in `sf_dir`, storing each result as Parquet."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize_steps(spark, lambda: stage(spark, docs, sf_dir))
