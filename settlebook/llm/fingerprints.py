@@ -78,7 +78,7 @@ def compare(old: ColumnOrName, new: ColumnOrName) -> Column:
             F.sort_array(outcome.added).alias("added"),
             F.coalesce(share, F.lit(1.0)).alias("likeness"),
         )
-        return F.when(outcome.is_whole, result).otherwise(F.raise_error("no sketch was wide enough"))
+        return F.when(outcome.is_whole, result).otherwise(F.raise_error("peeling is stuck"))
 
     first = _peel(_subtract(old.cells, new.cells), F.lit(_WIDTH))
     return F.aggregate(F.lit(_WIDER), first, retry, conclude)

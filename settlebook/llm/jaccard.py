@@ -37,7 +37,11 @@ class SimilarPairs(NamedTuple):
 
 
 class _Index(NamedTuple):
-    """`sets` are the distinct ones that can have a link, and `prefixes` their first shingles."""
+    """`sets` are the distinct ones that can have a link, and `prefixes` their first shingles.
+
+    A row of `prefixes` has its set's `size`, a shingle's `rank`, and as `rest` the number of the
+    set's shingles from that one on.
+    """
 
     members: DataFrame
     sets: DataFrame
@@ -104,7 +108,8 @@ def _build_index(docs: DataFrame, width: int, threshold: float) -> _Index:
     prefix = F.posexplode(F.slice("ranks", 1, (spare + 1).cast("int"))).alias("position", "rank")
     prefixes = sets.select("set_id", "size", F.size("ranks").alias("shared"), prefix)
     rest = (F.col("shared") - F.col("position")).alias("rest")
-    return _Index(members, sets, materialize(prefixes.select("set_id", "size", "rank", rest)), share)
+    prefixes = materialize(prefixes.select("set_id", "size", "rank", rest))
+    return _Index(members, sets, prefixes, share)
 
 
 def _pairs_with_hubs(prefixes: DataFrame, threshold: Fraction) -> DataFrame:

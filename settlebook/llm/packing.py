@@ -161,7 +161,9 @@ def _segment_encoder(spec: str) -> Memo:
     return Memo(encode_all)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and list each piece with a checksum."""
     path = vocabulary_file("byte_bpe_50k.json", tokenizer_dir)
     pieces = pack_documents(read_documents(spark, data_dir), path)

@@ -48,7 +48,8 @@ def test_every_token_comes_back_from_the_sequences(spark, tokenizer_path, encode
     columns = ("doc_id", "copy", "piece", "start", "length", "sequence_id", "offset")
     for doc_id, copy, piece, start, length, sequence, offset in sorted(rows_of(pieces, *columns)):
         assert start == len(restored[doc_id, copy]) and (piece == 0 or length == 64)
-        restored[doc_id, copy] += np.frombuffer(sequences[sequence], "<u4")[offset:][:length].tolist()
+        ids = np.frombuffer(sequences[sequence], "<u4")
+        restored[doc_id, copy] += ids[offset : offset + length].tolist()
     expected = {(doc_id, 0): [*encode(text), 0] for doc_id, text in enumerate(texts)}
     assert restored == expected | {(3, 1): expected[3, 0]}
     pieces.unpersist()

@@ -82,7 +82,8 @@ def test_an_empty_table_gives_no_rows(scan):
 
 def test_the_query_lists_spans_by_start_for_every_row(spark, data_dir):
     text = f"😀 q7Zx9Kp2Vw8Jm4Rt6Yb1Nc3H secret: {'0f' * 12}"
-    table(spark, [(1, text), (1, text), (None, None)]).write.parquet(f"{data_dir}/documents.parquet")
+    docs = table(spark, [(1, text), (1, text), (None, None)])
+    docs.write.parquet(f"{data_dir}/documents.parquet")
     base = "assign:27:59,hex:35:59"
     found = (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"random:2:26,{base}", 1)
     nothing = (None, 0, 0, 0, hashlib.sha256().hexdigest(), "", 0)

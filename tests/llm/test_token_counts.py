@@ -21,7 +21,8 @@ def test_counts_equal_the_length_of_the_encoding(spark, tokenizer_path, encode):
     rng = random.Random(0)
     jumbles = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(12))) for _ in range(5000)]
     unbroken = prose(1, 30_000).replace(" ", "")
-    rows = [*enumerate([*ODD_TEXTS, *jumbles, prose(0, 100_000), unbroken]), (3, "one"), (None, "a")]
+    texts = [*ODD_TEXTS, *jumbles, prose(0, 100_000), unbroken]
+    rows = [*enumerate(texts), (3, "one"), (None, "a")]
     counts = count_tokens(with_clashing_columns(table(spark, rows)), tokenizer_path)
     expected = [(i, len((text or "").encode()), len(encode(text))) for i, text in rows]
     assert_same_rows(rows_of(counts), expected)
