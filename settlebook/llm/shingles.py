@@ -31,7 +31,8 @@ from settlebook.operators.skew import balanced_join
 from settlebook.runtime.scratch import materialize
 from settlebook.runtime.sizing import hot_key_rows, shuffle_partitions
 
-_SHINGLE_BYTES = 7
+_SHINGLE_BYTES, _RANK_BYTES = 7, 8
+_PACKED = "bucket long, keys binary, doc_ids binary"
 _SHINGLES_PER_BUCKET = 2**20
 _COMMONEST = 127
 _MOST_HOT_SHINGLES = 2**20
@@ -62,17 +63,20 @@ def identify_sets(texts: DataFrame, width: int) -> DataFrame:
 def rank_shared_shingles(texts: DataFrame, width: int, total_shingles: int) -> DataFrame:
     """For each `doc_id` that shares shingles with another row, their sorted `ranks`.
 
-    All shingles are dealt by hash into buckets of bounded size and counted there. They travel
-    packed, at seven bytes each plus a well-compressing id, since a row each would cost several
-    times the corpus.
+    All shingles are dealt by hash into buckets of bounded size and counted there, and the shared
+    ones are dealt back by document. They travel packed both ways, with an id that compresses well,
+    since a row each would cost several times the corpus.
     """
     partitions = shuffle_partitions(texts.sparkSession)
-    buckets = max(total_shingles // _SHINGLES_PER_BUCKET, 2 * partitions)
+    buckets = max(total_shingles // _SHINGLES_PER_BUCKET, partitions)
     deal = partial(_deal, width=width, buckets=buckets, hot=_hot_shingles(texts, width))
-    dealt = map_chunks(texts, deal, "bucket long, shingles binary, doc_ids binary", LARGE_CHUNK)
-    ranked = dealt.groupBy("bucket").applyInArrow(_rank_bucket, "doc_id long, ranks array<long>")
-    ranks = F.sort_array(F.array_distinct(F.flatten(F.collect_list("ranks"))))
-    return ranked.groupBy("doc_id").agg(ranks.alias("ranks"))
+    return (
+        map_chunks(texts, deal, _PACKED, LARGE_CHUNK)
+        .groupBy("bucket")
+        .applyInArrow(lambda bucket: _rank(bucket, buckets), _PACKED)
+        .groupBy("bucket")
+        .applyInArrow(_gather, "doc_id long, ranks array<long>")
+    )
 
 
 def _hot_shingles(texts: DataFrame, width: int) -> pa.Array:
@@ -100,32 +104,53 @@ def _deal(chunk: pa.RecordBatch, width: int, buckets: int, hot: pa.Array) -> lis
     pieces = [(piece["doc_id"], *_shingle(piece["text"], width)) for piece in chunks([chunk])]
     doc_ids = np.concatenate([ids.to_numpy()[owners] for ids, owners, _ in pieces])
     shingles = np.concatenate([found for _, _, found in pieces])
-    homes = (shingles % np.uint64(buckets)).astype(np.min_scalar_type(-buckets))
+    homes = _homes(shingles, buckets)
     is_hot = pc.is_in(shingles, hot).to_numpy(zero_copy_only=False)
-    salts = scramble(doc_ids[is_hot].view(np.uint64)) % np.uint64(buckets)
-    homes[is_hot] = -1 - salts.astype(np.int64)
-
-    order = np.argsort(homes, kind="stable")
-    bounds = run_bounds(homes[order])
-    packed = shingles[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_SHINGLE_BYTES]
-    return [homes[order[bounds[:-1]]], binaries(packed, bounds), binaries(doc_ids[order], bounds)]
+    homes[is_hot] = -1 - _homes(doc_ids[is_hot], buckets)
+    return _pack(homes, shingles, _SHINGLE_BYTES, doc_ids).columns
 
 
-def _rank_bucket(bucket: pa.Table) -> pa.Table:
-    packed, ids = (utf8_bytes(bucket[name].combine_chunks())[0] for name in ("shingles", "doc_ids"))
-    doc_ids = ids.view(np.int64)
-    shingles = np.pad(packed.reshape(-1, _SHINGLE_BYTES), [(0, 0), (0, 1)]).view("<i8").ravel()
+def _rank(bucket: pa.Table, buckets: int) -> pa.Table:
+    """Count a bucket's shingles, and pack the ranks of the shared ones by document."""
+    shingles, doc_ids = _unpack(bucket, _SHINGLE_BYTES)
     if bucket["bucket"][0].as_py() < 0:
         commonness = np.full(len(shingles), _COMMONEST)
     else:
         _, kinds, frequencies = np.unique(shingles, return_inverse=True, return_counts=True)
         commonness = np.minimum(4 * np.log2(frequencies), _COMMONEST).astype(np.int64)[kinds]
-
     shared = np.flatnonzero(commonness)
-    shared = shared[np.argsort(doc_ids[shared], kind="stable")]
-    bounds = run_bounds(doc_ids[shared])
     ranks = commonness[shared] << (8 * _SHINGLE_BYTES) | shingles[shared]
-    return pa.table({"doc_id": doc_ids[shared[bounds[:-1]]], "ranks": lists(ranks, bounds)})
+    return pa.table(_pack(_homes(doc_ids[shared], buckets), ranks, _RANK_BYTES, doc_ids[shared]))
+
+
+def _gather(bucket: pa.Table) -> pa.Table:
+    ranks, doc_ids = _unpack(bucket, _RANK_BYTES)
+    order = np.lexsort([ranks, doc_ids])
+    order = order[run_bounds(doc_ids[order], ranks[order])[:-1]]
+    bounds = run_bounds(doc_ids[order])
+    return pa.table({"doc_id": doc_ids[order[bounds[:-1]]], "ranks": lists(ranks[order], bounds)})
+
+
+def _homes(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket for each key, in the narrowest signed type, which sorts fastest."""
+    numbers = scramble(keys.view(np.uint64)) % np.uint64(buckets)
+    return numbers.astype(np.min_scalar_type(-buckets))
+
+
+def _pack(homes: np.ndarray, keys: np.ndarray, size: int, doc_ids: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with the low `size` bytes of its keys and their documents."""
+    order = np.argsort(homes, kind="stable")
+    bounds = run_bounds(homes[order])
+    low_bytes = keys[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size]
+    packed = {"keys": binaries(low_bytes, bounds), "doc_ids": binaries(doc_ids[order], bounds)}
+    columns = {name: column.cast(pa.binary()) for name, column in packed.items()}
+    return pa.record_batch({"bucket": homes[order[bounds[:-1]]].astype(np.int64), **columns})
+
+
+def _unpack(bucket: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
+    keys, doc_ids = (utf8_bytes(bucket[name].combine_chunks())[0] for name in ("keys", "doc_ids"))
+    widened = np.pad(keys.reshape(-1, size), [(0, 0), (0, 8 - size)])
+    return widened.view("<i8").ravel(), doc_ids.view(np.int64)
 
 
 def _shingle(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
