@@ -21,6 +21,8 @@ from settlebook.llm.tokenizing import Memo, cut_segments, read_byte_level_bpe, v
 
 _PIECE = "doc_id long, piece int, start long, length long, token_ids binary"
 _SEQUENCE_BITS = 32
+# Each shard is a partition of a shuffle. Beyond this many, shards grow instead of multiplying.
+_MOST_SHARDS = 2**15
 _SEGMENTS_PER_CALL = 200
 
 
@@ -97,7 +99,7 @@ def pack_documents(
 
     texts = texts_of(identified(docs))
     count = max(texts.count(), 1)
-    shards = -(-count // documents_per_shard)
+    shards = min(-(-count // documents_per_shard), _MOST_SHARDS)
     # Pieces arrive in waves that the open bins can hold, each from long to short, which leaves
     # far fewer gaps than a random order. A document's copies come in different waves.
     wave = F.pmod(F.xxhash64("doc_id"), F.lit(-(-count // (shards * open_bins))))

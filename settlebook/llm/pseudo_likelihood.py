@@ -116,9 +116,15 @@ def _count_vocabulary(texts: DataFrame, size: int) -> tuple[Vocabulary, np.ndarr
     with scratch_scope(texts.sparkSession):
         partial = map_chunks(texts, count, "token long, occurrences long", 4 * LARGE_CHUNK)
         counted = materialize(partial.groupBy("token").agg(F.sum("occurrences").alias("n")))
-        distinct, total = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-        commonest = counted.orderBy(F.desc("n"), "token").limit(size).toArrow()
-
+        # How many tokens have each count tells which can be among the commonest. Without that,
+        # every task would send its own `size` best to one place.
+        spectrum = counted.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+        levels, tokens_at = spectrum["n"].to_numpy(), spectrum["count"].to_numpy()
+        missed = levels[np.cumsum(tokens_at) - tokens_at >= size].max(initial=0)
+        eligible = counted.where(F.col("n") > int(missed))
+        commonest = eligible.orderBy(F.desc("n"), "token").limit(size).toArrow()
+
+    distinct, total = tokens_at.sum(), levels @ tokens_at
     known = commonest["n"].to_numpy()
     ranks = np.arange(len(known))
     shared = _OWN_SYMBOLS + ranks % _SHARED_SYMBOLS

@@ -11,7 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from settlebook.llm.arrays import (
@@ -34,6 +34,7 @@ from settlebook.runtime.sizing import hot_key_rows, shuffle_partitions
 _SHINGLE_BYTES, _RANK_BYTES = 7, 8
 _PACKED = "bucket long, keys binary, doc_ids binary"
 _SHINGLES_PER_BUCKET = 2**20
+_MOST_PACKS_PER_CHUNK = 2**13
 _COMMONEST = 127
 _MOST_HOT_SHINGLES = 2**20
 _SAMPLED_TEXTS_PER_HOT_SHINGLE = 20
@@ -67,16 +68,22 @@ def rank_shared_shingles(texts: DataFrame, width: int, total_shingles: int) -> D
     ones are dealt back by document. They travel packed both ways, with an id that compresses well,
     since a row each would cost several times the corpus.
     """
-    partitions = shuffle_partitions(texts.sparkSession)
-    buckets = max(total_shingles // _SHINGLES_PER_BUCKET, partitions)
-    deal = partial(_deal, width=width, buckets=buckets, hot=_hot_shingles(texts, width))
-    return (
-        map_chunks(texts, deal, _PACKED, LARGE_CHUNK)
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _rank(bucket, buckets), _PACKED)
-        .groupBy("bucket")
-        .applyInArrow(_gather, "doc_id long, ranks array<long>")
-    )
+    needed = max(total_shingles // _SHINGLES_PER_BUCKET, shuffle_partitions(texts.sparkSession))
+    packs = min(needed, _MOST_PACKS_PER_CHUNK)
+    buckets = -(-needed // packs) * packs
+
+    def by_bucket(packed: DataFrame, size: int) -> GroupedData:
+        # Dealt into very many buckets at once, a chunk would give tiny packs. Two steps do not.
+        if buckets > packs:
+            coarse = packed.repartition("bucket").sortWithinPartitions("bucket")
+            repack = partial(_repack, size=size, buckets=buckets)
+            packed = map_chunks(coarse, repack, _PACKED, LARGE_CHUNK)
+        return packed.groupBy("bucket")
+
+    deal = partial(_deal, width=width, buckets=packs, hot=_hot_shingles(texts, width))
+    dealt = by_bucket(map_chunks(texts, deal, _PACKED, LARGE_CHUNK), _SHINGLE_BYTES)
+    ranked = by_bucket(dealt.applyInArrow(lambda rows: _rank(rows, packs), _PACKED), _RANK_BYTES)
+    return ranked.applyInArrow(_gather, "doc_id long, ranks array<long>")
 
 
 def _hot_shingles(texts: DataFrame, width: int) -> pa.Array:
@@ -100,14 +107,12 @@ def _hot_shingles(texts: DataFrame, width: int) -> pa.Array:
 
 
 def _deal(chunk: pa.RecordBatch, width: int, buckets: int, hot: pa.Array) -> list:
-    """Pack a chunk's shingles by bucket. Hot ones are spread by document, in negative buckets."""
+    """Pack a chunk's shingles by bucket. Hot ones are spread by document."""
     pieces = [(piece["doc_id"], *_shingle(piece["text"], width)) for piece in chunks([chunk])]
     doc_ids = np.concatenate([ids.to_numpy()[owners] for ids, owners, _ in pieces])
     shingles = np.concatenate([found for _, _, found in pieces])
-    homes = _homes(shingles, buckets)
     is_hot = pc.is_in(shingles, hot).to_numpy(zero_copy_only=False)
-    homes[is_hot] = -1 - _homes(doc_ids[is_hot], buckets)
-    return _pack(homes, shingles, _SHINGLE_BYTES, doc_ids).columns
+    return _pack(shingles.view(np.int64), doc_ids, is_hot, _SHINGLE_BYTES, buckets).columns
 
 
 def _rank(bucket: pa.Table, buckets: int) -> pa.Table:
@@ -120,7 +125,7 @@ def _rank(bucket: pa.Table, buckets: int) -> pa.Table:
         commonness = np.minimum(4 * np.log2(frequencies), _COMMONEST).astype(np.int64)[kinds]
     shared = np.flatnonzero(commonness)
     ranks = commonness[shared] << (8 * _SHINGLE_BYTES) | shingles[shared]
-    return pa.table(_pack(_homes(doc_ids[shared], buckets), ranks, _RANK_BYTES, doc_ids[shared]))
+    return pa.table(_pack(ranks, doc_ids[shared], True, _RANK_BYTES, buckets))
 
 
 def _gather(bucket: pa.Table) -> pa.Table:
@@ -131,14 +136,23 @@ def _gather(bucket: pa.Table) -> pa.Table:
     return pa.table({"doc_id": doc_ids[order[bounds[:-1]]], "ranks": lists(ranks[order], bounds)})
 
 
-def _homes(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """A bucket for each key, in the narrowest signed type, which sorts fastest."""
-    numbers = scramble(keys.view(np.uint64)) % np.uint64(buckets)
-    return numbers.astype(np.min_scalar_type(-buckets))
+def _repack(chunk: pa.RecordBatch, size: int, buckets: int) -> list:
+    counts = pc.binary_length(chunk["keys"]).to_numpy() // size
+    by_document = np.repeat(chunk["bucket"].to_numpy() < 0, counts)
+    return _pack(*_unpack(pa.table(chunk), size), by_document, size, buckets).columns
 
 
-def _pack(homes: np.ndarray, keys: np.ndarray, size: int, doc_ids: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, with the low `size` bytes of its keys and their documents."""
+def _pack(
+    keys: np.ndarray, doc_ids: np.ndarray, by_document: np.ndarray | bool, size: int, buckets: int
+) -> pa.RecordBatch:
+    """One row per bucket, with the low `size` bytes of its keys and their documents.
+
+    A key's bucket follows from the key itself or, with a negative number, from its document.
+    """
+    homes = scramble(np.where(by_document, doc_ids, keys).view(np.uint64)) % np.uint64(buckets)
+    # The narrowest type sorts fastest.
+    homes = homes.astype(np.min_scalar_type(-buckets))
+    homes = np.where(by_document, ~homes, homes)
     order = np.argsort(homes, kind="stable")
     bounds = run_bounds(homes[order])
     low_bytes = keys[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size]

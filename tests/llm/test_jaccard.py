@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from settlebook.llm import jaccard
+from settlebook.llm import jaccard, shingles
 from settlebook.llm.jaccard import drop_near_copies, near_copies, near_copy_classes, similar_pairs
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -65,6 +65,12 @@ def test_classes_stay_exact_when_most_shingles_count_as_hot(spreading_spark):
     assert_classes_match_brute_force(spreading_spark, family_tree(60), width=2, threshold=0.9)
 
 
+def test_classes_stay_exact_when_shingles_are_dealt_in_two_steps(spreading_spark, monkeypatch):
+    monkeypatch.setattr(shingles, "_SHINGLES_PER_BUCKET", 100)
+    monkeypatch.setattr(shingles, "_MOST_PACKS_PER_CHUNK", 4)
+    assert_classes_match_brute_force(spreading_spark, family_tree(40))
+
+
 @pytest.mark.parametrize("width, threshold", [(5, 0.75), (1, 0.6)])
 def test_every_link_between_different_sets_is_found_once(spark, width, threshold):
     texts = family_tree(150)
