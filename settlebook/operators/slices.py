@@ -1,7 +1,7 @@
 """Cutting ordered groups that are too large for one task into slices of similar size.
 
-The cuts are keys from a sample. Their number follows the number of shuffle partitions and not
-the data, so they travel with the plan as constants.
+The cuts are keys from a sample. Their number follows the number of shuffle partitions up to a
+limit, and not the data, so they travel with the plan as constants.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from settlebook.functions.dates import EXACT_JSON_TIMES
 from settlebook.runtime.sizing import is_small, shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
+_MOST_SLICES = 2**14
 _SAMPLED_ROWS_PER_SLICE = 20
 
 
@@ -47,8 +48,8 @@ def choose_cuts(rows: DataFrame, ordering: Ordering) -> list[str]:
         return []
     keys = rows.select(ordering.key().alias("key"))
     step = _SAMPLED_ROWS_PER_SLICE
-    sample_size = step * _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sample = F.col("sample")
+    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_SLICES)
+    sample, sample_size = F.col("sample"), step * slices
 
     def ends_full_slice(key: Column, index: Column) -> Column:
         return (F.pmod(index, step) == 0) & (F.get(sample, index - step)["group"] == key["group"])
@@ -71,19 +72,24 @@ def assign_slices(rows: DataFrame, ordering: Ordering, cuts: Sequence[str]) -> D
     key, passed = F.col("_key"), F.col("_passed")
     keys_type = ArrayType(keyed.schema["_key"].dataType)
 
-    def pick(choices: Sequence[str], index: Column) -> Column:
-        listed = F.lit(f"[{','.join(choices)}]")
-        return F.get(F.from_json(listed, keys_type, EXACT_JSON_TIMES), index)
+    def constants(texts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(texts)}]"), keys_type, EXACT_JSON_TIMES)
 
-    # A binary search for the number of cuts below the key. With one projection per step it stays
-    # in generated code, which a loop in a lambda function would not.
+    # A binary search for the number of cuts below the key, in which each cut is named once. With
+    # one projection per step it stays in generated code, which a loop in a lambda would not.
     for depth in reversed(range(len(cuts).bit_length())):
-        pivot = pick(cuts[2**depth - 1 :: 2 ** (depth + 1)], passed)
+        pivot = F.get(constants(cuts[2**depth - 1 :: 2 ** (depth + 1)]), passed)
         keyed = keyed.withColumn("_passed", 2 * passed + F.when(pivot < key, 1).otherwise(0))
 
-    below, above = pick(cuts, passed - 1), pick(cuts, passed)
+    # One row per gap between cuts, so never more than `_MOST_SLICES`.
+    gaps = rows.sparkSession.range(1, numPartitions=1).select(
+        F.posexplode(F.arrays_zip(constants(["null", *cuts]), constants([*cuts, "null"])))
+    )
+    gaps = gaps.select("pos", "col.*").toDF("_passed", "_below", "_above")
+    below, above = F.col("_below"), F.col("_above")
     group_is_cut = (below["group"] == key["group"]) | (above["group"] == key["group"])
-    return keyed.withColumn("_passed", computed_once(passed)).select(
+    placed = keyed.withColumn("_passed", computed_once(passed))
+    return placed.join(F.broadcast(gaps), "_passed", "left").select(
         *rows.columns,
         (2 * passed + above.eqNullSafe(key).cast("int")).alias("_slice"),
         F.when(group_is_cut, key["group"]).alias("_cut_group"),
