@@ -4,6 +4,7 @@ Document frequencies are counted over all labelled texts. The classifier is then
 bounded sample of them, and applied to whole texts without any shuffle.
 """
 
+import math
 import string
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -76,9 +77,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, with all their columns, whose language is known with at least this probability."""
-    # As a deterministic call in a filter, the prediction could be copied and made twice.
-    best = F.array(_prediction(model))
-    return docs.where(F.exists(best, lambda p: (p.score > 0) & (p.score >= min_score)))
+    # Undetermined texts score 0, and go even if any probability is welcome.
+    return docs.where(_prediction(model).score >= max(min_score, math.ulp(0)))
 
 
 def _prediction(model: LanguageModel) -> Column:
