@@ -109,6 +109,7 @@ def _report(result: DataFrame, show: int, save: str | None) -> int:
     elif faults:
         result = materialize(result)
     result.show(show, truncate=60)
+    # An incident that is over is history, and no reason to stop a run.
     if "is_open" in result.columns:
         result = result.where("is_open")
     return int(any(not result.where(fault).isEmpty() for fault in faults))

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.runtime.files import TransientFolder
@@ -61,11 +62,11 @@ def _new_path(spark: SparkSession) -> str:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    """The checkpoint folder; on a single machine, the session's warehouse will do instead."""
+    """The checkpoint folder; in local mode, the application's own folder will do instead."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return spark.conf.get("spark.sql.warehouse.dir")
+    return f"file:{SparkFiles.getRootDirectory()}"
