@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ class AlertRule:
     condition: str
     explanation: str
 
+    @cached_property
     def alert(self) -> Column:
         """The alert's own columns as a struct, with whether the rule `applies`."""
         description = F.lit(self.explanation)
@@ -175,9 +177,9 @@ def _raise(subjects: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
     """Apply all rules in one pass; a row gives one alert for each rule that it meets."""
     return (
         subjects.where(" OR ".join(f"({rule.condition})" for rule in rules))
-        .select("*", F.inline(F.array(*[rule.alert() for rule in rules])))
+        .select("*", F.inline(F.array(*[rule.alert for rule in rules])))
         .where("applies")
-        .select(*MARTS["quality_alerts"].names)
+        .selectExpr(*MARTS["quality_alerts"].names)
     )
 
 

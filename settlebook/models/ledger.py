@@ -24,7 +24,7 @@ def build_ledger(raw: RawTables) -> DataFrame:
         "revenue_category": revenue_category(),
         "has_original_currency_amount": F.col("amount_original_currency").isNotNull(),
     }
-    return classify_activity(raw).withColumns(derived).select(*MARTS["ledger_events"].names)
+    return classify_activity(raw).withColumns(derived).selectExpr(*MARTS["ledger_events"].names)
 
 
 def in_month_files(ledger: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ Charges count in the month in which they were made, whenever their fees land. Or
 in their own month, under the addon type 'unattributed', so that their cost is never left out.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ _SUMMED_FROM = {
 _ORPHAN_COLUMNS = ("dispute_fees", "refunds", "net_revenue_settled")
 
 
-def revenue_terms() -> dict[str, Column]:
+@cache
+def revenue_terms() -> Mapping[str, Column]:
     """What a row of the charge mart adds to each money column, in cents."""
     return {
         **{name: cents(source) for name, source in _SUMMED_FROM.items()},
@@ -62,9 +64,14 @@ def tally_charges(pnl: DataFrame, *extra: Column) -> DataFrame:
 
 def report_tallies(tallies: DataFrame) -> DataFrame:
     """Turn tallies in cents into rows of the mart."""
+    return tallies.select(*_reported_columns())
+
+
+@cache
+def _reported_columns() -> Sequence[Column]:
     figures = {name: dollars(name) for name in revenue_terms()}
     figures["net_take_rate_settled"] = share_of("net_revenue_settled", "gross_charges_settled")
-    return tallies.withColumns(figures).select(*_SCHEMA.names)
+    return [figures.get(name, F.col(name)).alias(name) for name in _SCHEMA.names]
 
 
 def attributed_revenue(pnl: DataFrame) -> DataFrame:
@@ -132,21 +139,29 @@ def build_monthly(raw: RawTables) -> DataFrame:
         "charged_at", F.when(is_orphan, F.col("month")).otherwise(F.col("charged_at"))
     )
 
-    as_orphan = _orphan_terms(lambda subtype: F.col(f"{subtype}_cents"), F.col("all_cents"))
-    as_charge = {**revenue_terms(), "settled_charge_count": F.col("is_settled").cast("int")}
-    sums = [
-        F.sum(F.when(is_orphan, as_orphan.get(name, 0)).otherwise(term)).alias(name)
-        for name, term in as_charge.items()
-    ]
     month = F.col("charge_month").alias("recognized_month")
     addon = F.when(is_orphan, UNATTRIBUTED).otherwise(F.col("addon_types")).alias("addon_type")
     # The rows still lie by charge id, so this step to a distinct count of ids costs no shuffle.
     priced = price_groups(paired, raw.journal, hot, "is_orphan")
-    per_charge = priced.groupBy("charge_id", month, addon, is_orphan).agg(*sums)
-    tallies = per_charge.groupBy("recognized_month", "addon_type", is_orphan).agg(
-        F.count_if(~is_orphan).alias("charge_count"), *[F.sum(n).alias(n) for n in as_charge]
+    of_rows, of_sums = _sums_of_charges_and_orphans()
+    return report_tallies(
+        priced.groupBy("charge_id", month, addon, is_orphan)
+        .agg(*of_rows)
+        .groupBy("recognized_month", "addon_type", is_orphan)
+        .agg(F.count_if(~is_orphan).alias("charge_count"), *of_sums)
     )
-    return report_tallies(tallies)
+
+
+@cache
+def _sums_of_charges_and_orphans() -> tuple[Sequence[Column], Sequence[Column]]:
+    """The aggregates over priced rows of either kind, and those that combine their results."""
+    as_orphan = _orphan_terms(lambda subtype: F.col(f"{subtype}_cents"), F.col("all_cents"))
+    as_charge = {**revenue_terms(), "settled_charge_count": F.col("is_settled").cast("int")}
+    of_rows = [
+        F.sum(F.when(F.col("is_orphan"), as_orphan.get(name, 0)).otherwise(term)).alias(name)
+        for name, term in as_charge.items()
+    ]
+    return of_rows, [F.sum(name).alias(name) for name in as_charge]
 
 
 def in_report_order(monthly: DataFrame) -> DataFrame:

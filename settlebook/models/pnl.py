@@ -6,7 +6,8 @@ collapses a charge with millions of them before the shuffle. Every input is then
 on the charge id. Event totals can be merged, so streams keep them batch by batch.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,14 +46,16 @@ _TOTALS: dict[str, Callable[[ColumnOrName], Column]] = {
 }
 
 
-def _merged_totals() -> list[Column]:
+# Building an expression takes many calls into the JVM, and streams need these in every batch.
+@cache
+def _merged_totals() -> Sequence[Column]:
     return [total(name).alias(name) for name, total in _TOTALS.items()]
 
 
-def event_totals(activity: DataFrame, *also_by: str) -> DataFrame:
-    """What each charge id's events add up to, with money in cents."""
+@cache
+def _totals_of_one_event() -> Mapping[str, Column]:
     is_transfer = is_subtype(TRANSFER)
-    of_one_event = {
+    return {
         **{f"{subtype}_cents": cents(amount_of(subtype)) for subtype in OUTFLOW_SUBTYPES},
         "all_cents": cents("amount"),
         "event_count": F.lit(1),
@@ -60,7 +63,26 @@ def event_totals(activity: DataFrame, *also_by: str) -> DataFrame:
         "first_transfer_at": F.when(is_transfer, F.col("event_at")),
         "is_original_currency_amount_missing": F.expr(CONVERSION_FAILED),
     }
-    return merge_event_totals(activity.withColumns(of_one_event), *also_by)
+
+
+@cache
+def _priced_columns() -> Mapping[str, Column]:
+    outflows = {column: F.col(f"{subtype}_cents") for subtype, column in OUTFLOW_COLUMNS.items()}
+    gross = cents("gross_charge_amount")
+    net = gross - sum(outflows.values())
+    return {
+        **{column: dollars(amount) for column, amount in outflows.items()},
+        "charge_month": month_start("charged_at"),
+        "charge_status": F.lit(SUCCEEDED),
+        "net_revenue": dollars(net),
+        "net_take_rate": share_of(net, gross),
+        "days_to_first_transfer": midnights_between("charged_at", "first_transfer_at"),
+    }
+
+
+def event_totals(activity: DataFrame, *also_by: str) -> DataFrame:
+    """What each charge id's events add up to, with money in cents."""
+    return merge_event_totals(activity.withColumns(_totals_of_one_event()), *also_by)
 
 
 def merge_event_totals(totals: DataFrame, *also_by: str) -> DataFrame:
@@ -86,21 +108,10 @@ def price_groups(
         F.max("expected_transfer_amount").alias("expected_transfer_amount"),
         *_merged_totals(),
     )
-    outflows = {column: F.col(f"{subtype}_cents") for subtype, column in OUTFLOW_COLUMNS.items()}
-    gross = cents("gross_charge_amount")
-    net = gross - sum(outflows.values())
-    derived = {
-        **{column: dollars(amount) for column, amount in outflows.items()},
-        "charge_month": month_start("charged_at"),
-        "charge_status": F.lit(SUCCEEDED),
-        "net_revenue": dollars(net),
-        "net_take_rate": share_of(net, gross),
-        "days_to_first_transfer": midnights_between("charged_at", "first_transfer_at"),
-    }
     return (
         balanced_join(charges, roll_up_journal(journal), "charge_id", "left", hot=hot)
         .selectExpr("*", HAS_MULTIPLE_ADDONS)
-        .withColumns(derived)
+        .withColumns(_priced_columns())
     )
 
 
