@@ -1,4 +1,4 @@
-"""Whole jobs against results worked out by hand, each with a tie, a null and a boundary."""
+"""Whole jobs against results worked out by hand, with ties, nulls and boundaries."""
 
 from datetime import date
 
@@ -6,10 +6,26 @@ from settlebook.audits.orphans import orphan_causes
 from settlebook.audits.postings import fx_missing_amount_estimate
 from settlebook.audits.statuses import charge_status_conflicts
 from settlebook.incremental.pnl import charge_pnl_diff
+from settlebook.models.enrichment import journal_rollup
+from settlebook.models.monthly import (
+    revenue_monthly,
+    revenue_monthly_attributed,
+    revenue_monthly_orphan,
+)
 from settlebook.quality.freshness import feed_staleness_incidents
 from settlebook.reports.allocation import tenant_monthly_revenue
-from settlebook.reports.cash import late_cost_reserve, ledger_running_balance
-from settlebook.reports.settlement import in_flight_rollforward, settlement_lag_percentiles
+from settlebook.reports.cash import (
+    late_cost_reserve,
+    ledger_running_balance,
+    recognition_lag_triangle,
+)
+from settlebook.reports.revenue import revenue_monthly_corrected, revenue_subtotals
+from settlebook.reports.settlement import (
+    in_flight_rollforward,
+    settlement_lag_percentiles,
+    unsettled_aging,
+)
+from settlebook.reports.tenants import tenant_cohort_retention, tenant_dispute_refund_rates
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import at, change, charge, entry, event, land, transfer
 from tests.support.sessions import QUICK, session_with
@@ -255,3 +271,100 @@ def test_a_feed_is_stale_from_the_hour_after_its_limit_until_a_fresh_row_lands(s
             ("raw_charges", at("2025-03-01 08:00"), at("2025-03-01 09:00"), 3.5, "warn", True),
         ],
     )
+
+
+def test_the_journal_lists_distinct_values_in_byte_order(spark, data_dir):
+    entries = [entry("a", "é"), entry("a", "Z", ""), entry("a", "Z", None), entry(None, None, None)]
+    assert_same_rows(
+        rows_of(journal_rollup(spark, land(data_dir, journal=entries))),
+        [("a", "Z,é", ",payments", 3, 2), (None, "", "", 1, 0)],
+    )
+
+
+def test_orphans_stay_apart_from_an_addon_that_is_named_like_them(spark, data_dir):
+    land(
+        data_dir,
+        charges=[charge("a"), charge("a", created_at=MARCH), charge("b", charge_status="refunded")],
+        activity=[transfer("a"), event("b", "refund", 8.0), event(None, amount=3.0)],
+        journal=[entry("a", addon="unattributed"), entry("b")],
+    )
+
+    def figures(job) -> list[tuple]:
+        columns = ("addon_type", "charge_count", "settled_charge_count", "net_revenue_settled")
+        return rows_of(job(spark, data_dir), *columns)
+
+    attributed, orphans = ("unattributed", 1, 2, 60.0), ("unattributed", 0, 0, -11.0)
+    assert_same_rows(figures(revenue_monthly), [attributed, orphans])
+    assert figures(revenue_monthly_attributed) == [attributed]
+    assert figures(revenue_monthly_orphan) == [orphans]
+    corrected = [attributed, ("payments", 1, 0, 0.0), ("unattributed", 0, 0, 3.0)]
+    assert_same_rows(figures(revenue_monthly_corrected), corrected)
+
+
+def test_subtotals_tell_the_null_addon_from_all_addons(spark, data_dir):
+    land(
+        data_dir,
+        charges=[charge("a", created_at="2025-03-31"), charge("b", 300.0, created_at="2025-04-01")],
+        activity=[transfer("a", 50.0), transfer("b", 270.0)],
+        journal=[entry("a")],
+    )
+    subtotals = revenue_subtotals(spark, data_dir).where("period_level = 'year' OR is_all_addons")
+    assert_same_rows(
+        rows_of(subtotals, "period_level", "is_all_addons", "addon_type", "net_take_rate_settled"),
+        [
+            ("quarter", True, None, 0.5),
+            ("quarter", True, None, 0.1),
+            ("year", False, "payments", 0.5),
+            ("year", False, None, 0.1),
+            ("year", True, None, 0.2),
+            ("all", True, None, 0.2),
+        ],
+    )
+
+
+def test_backdated_outflows_land_in_the_month_of_their_charge(spark, data_dir):
+    refunds = {"2025-01-01": 1.0, "2025-03-31 23:59": None, "2025-05-01": 3.0, None: 50.0}
+    activity = [event("a", "refund", amount, event_at=time) for time, amount in refunds.items()]
+    land(data_dir, charges=[charge("a")], activity=[event("a"), *activity])
+    assert_same_rows(
+        rows_of(recognition_lag_triangle(spark, data_dir)),
+        [(MARCH, "refund", 0, 2, 1.0, 1.0, 0.25), (MARCH, "refund", 2, 1, 3.0, 4.0, 1.0)],
+    )
+
+
+def test_unsettled_charges_change_band_on_their_eighth_day(spark, data_dir):
+    times = ["2025-04-09", "2025-04-01", "2025-03-31 23:59", None]
+    charges = [charge("a", created_at=time) for time in times]
+    land(data_dir, charges=[*charges, charge("paid")], activity=[event("a"), transfer("paid")])
+    aging = unsettled_aging(spark, data_dir, as_of=date(2025, 4, 8))
+    assert_same_rows(
+        rows_of(aging, "age_band", "charge_count", "net_revenue_in_flight"),
+        [("0-7", 2, 60.0), ("8-30", 1, 30.0), ("unknown", 1, 30.0)],
+    )
+
+
+def test_a_tenant_that_returns_after_a_pause_counts_as_retained(spark, data_dir):
+    times = {"first": "2025-03-31 23:59", "again": "2025-05-01", "undated": None}
+    land(
+        data_dir,
+        charges=[charge(name, created_at=time) for name, time in times.items()],
+        journal=[*map(entry, times), entry("first", "south"), entry("undated", "west")],
+    )
+    cohorts = tenant_cohort_retention(spark, data_dir)
+    assert_same_rows(
+        rows_of(cohorts, "months_since", "cohort_size", "retention"),
+        [(0, 2, 1.0), (1, 2, 0.0), (2, 2, 0.5)],
+    )
+
+
+def test_trailing_rates_cover_three_calendar_months_and_not_three_rows(spark, data_dir):
+    charges = [
+        charge("jan", charge_status="disputed", created_at="2025-01-31"),
+        charge("mar"),
+        charge("apr", created_at="2025-04-01"),
+    ]
+    journal = [entry(name) for name in ("jan", "mar", "mar", "apr")]
+    land(data_dir, charges=charges, activity=[event("mar", "refund", None)], journal=journal)
+    rates = tenant_dispute_refund_rates(spark, data_dir).orderBy("charge_month")
+    expected = [(1.0, 0.0), (0.5, 0.5), (0.0, 0.5)]
+    assert rows_of(rates, "dispute_rate_3m", "refund_rate_3m") == expected
