@@ -95,16 +95,9 @@ def _build_index(docs: DataFrame, width: int, threshold: float) -> _Index:
     share = Fraction(threshold).limit_denominator(10**6)
     texts = texts_of(identified(docs))
     members = materialize(identify_sets(texts, width))
-    total = members.agg(F.sum("n_shingles")).first()[0] or 0
-
     # How many of a set's shared shingles another set may lack and still be similar to it.
     spare = F.size("ranks") - _at_least(share, F.col("size"))
-    sets = materialize(
-        rank_shared_shingles(texts, width, total)
-        .join(members.where("doc_id = set_id"), "doc_id")
-        .select("set_id", F.col("n_shingles").alias("size"), "ranks")
-        .where(spare >= 0)
-    )
+    sets = materialize(rank_shared_shingles(texts, members, width).where(spare >= 0))
     prefix = F.posexplode(F.slice("ranks", 1, (spare + 1).cast("int"))).alias("position", "rank")
     prefixes = sets.select("set_id", "size", F.size("ranks").alias("shared"), prefix)
     rest = (F.col("shared") - F.col("position")).alias("rest")

@@ -61,14 +61,15 @@ def identify_sets(texts: DataFrame, width: int) -> DataFrame:
     return named.select("doc_id", "n_shingles", F.coalesce("set_id", "doc_id").alias("set_id"))
 
 
-def rank_shared_shingles(texts: DataFrame, width: int, total_shingles: int) -> DataFrame:
-    """For each `doc_id` that shares shingles with another row, their sorted `ranks`.
+def rank_shared_shingles(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    """The `set_id`, `size` and sorted `ranks` of each set of `members` that shares a shingle.
 
     All shingles are dealt by hash into buckets of bounded size and counted there, and the shared
     ones are dealt back by document. They travel packed both ways, with an id that compresses well,
     since a row each would cost several times the corpus.
     """
-    needed = max(total_shingles // _SHINGLES_PER_BUCKET, shuffle_partitions(texts.sparkSession))
+    total = members.agg(F.sum("n_shingles")).first()[0] or 0
+    needed = max(total // _SHINGLES_PER_BUCKET, shuffle_partitions(texts.sparkSession))
     packs = min(needed, _MOST_PACKS_PER_CHUNK)
     buckets = -(-needed // packs) * packs
 
@@ -80,10 +81,16 @@ def rank_shared_shingles(texts: DataFrame, width: int, total_shingles: int) -> D
             packed = map_chunks(coarse, repack, _PACKED, LARGE_CHUNK)
         return packed.groupBy("bucket")
 
+    def pack_sizes(chunk: pa.RecordBatch) -> list:
+        columns = (column.to_numpy() for column in chunk.columns)
+        return _pack(*columns, True, _RANK_BYTES, packs).columns
+
     deal = partial(_deal, width=width, buckets=packs, hot=_hot_shingles(texts, width))
     dealt = by_bucket(map_chunks(texts, deal, _PACKED, LARGE_CHUNK), _SHINGLE_BYTES)
     ranked = by_bucket(dealt.applyInArrow(lambda rows: _rank(rows, packs), _PACKED), _RANK_BYTES)
-    return ranked.applyInArrow(_gather, "doc_id long, ranks array<long>")
+    sets = members.where("doc_id = set_id").select("n_shingles", "set_id")
+    sizes = by_bucket(map_chunks(sets, pack_sizes, _PACKED, LARGE_CHUNK), _RANK_BYTES)
+    return ranked.cogroup(sizes).applyInArrow(_gather, "set_id long, size long, ranks array<long>")
 
 
 def _hot_shingles(texts: DataFrame, width: int) -> pa.Array:
@@ -128,12 +135,16 @@ def _rank(bucket: pa.Table, buckets: int) -> pa.Table:
     return pa.table(_pack(ranks, doc_ids[shared], True, _RANK_BYTES, buckets))
 
 
-def _gather(bucket: pa.Table) -> pa.Table:
-    ranks, doc_ids = _unpack(bucket, _RANK_BYTES)
-    order = np.lexsort([ranks, doc_ids])
-    order = order[run_bounds(doc_ids[order], ranks[order])[:-1]]
-    bounds = run_bounds(doc_ids[order])
-    return pa.table({"doc_id": doc_ids[order[bounds[:-1]]], "ranks": lists(ranks[order], bounds)})
+def _gather(ranked: pa.Table, sized: pa.Table) -> pa.Table:
+    """Sort a bucket's ranks into sets, leaving out the documents that only repeat another's."""
+    (ranks, doc_ids), (sizes, set_ids) = _unpack(ranked, _RANK_BYTES), _unpack(sized, _RANK_BYTES)
+    owners = pc.index_in(doc_ids, pa.array(set_ids)).fill_null(-1).to_numpy()
+    order = np.lexsort([ranks, owners])[np.count_nonzero(owners < 0) :]
+    order = order[run_bounds(owners[order], ranks[order])[:-1]]
+    bounds = run_bounds(owners[order])
+    found = owners[order[bounds[:-1]]]
+    columns = [set_ids[found], sizes[found], lists(ranks[order], bounds)]
+    return pa.table(columns, ["set_id", "size", "ranks"])
 
 
 def _repack(chunk: pa.RecordBatch, size: int, buckets: int) -> list:
