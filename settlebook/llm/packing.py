@@ -6,7 +6,6 @@ than First" (2001). Token ids are held as little-endian unsigned 32-bit integers
 """
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,6 @@ _PIECE = "doc_id long, piece int, start long, length long, token_ids binary"
 _SEQUENCE_BITS = 32
 # Each shard is a partition of a shuffle. Beyond this many, shards grow instead of multiplying.
 _MOST_SHARDS = 2**15
-_SEGMENTS_PER_CALL = 200
 
 
 class BestFit:
@@ -132,8 +130,7 @@ def _cut_pieces(texts: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     def cut(chunk: pa.RecordBatch) -> list:
         segments = cut_segments(chunk["text"])
-        encoded = pa.array(encoder()(segments.distinct), pa.large_binary())
-        data, bounds = utf8_bytes(encoded.take(segments.codes))
+        data, bounds = utf8_bytes(encoder()(segments.distinct).take(segments.codes))
         bounds = bounds[segments.bounds] // 4
         ids, sizes = np.insert(data.view("<u4"), bounds[1:], end_id), np.diff(bounds) + 1
 
@@ -150,17 +147,13 @@ def _cut_pieces(texts: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 def _segment_encoder(spec: str) -> Memo:
     tokenizer = Tokenizer.from_str(spec)
 
-    def encode(segments: list[str]) -> list[bytes]:
+    def encode(segments: list[str]) -> pa.Array:
         """One call for many segments is twice as quick as a call for each."""
         encoding = tokenizer.encode(segments, is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(segments) + 1))
-        return binaries(np.array(encoding.ids, "<u4"), bounds).to_numpy(False).tolist()
+        return binaries(np.array(encoding.ids, "<u4"), bounds)
 
-    def encode_all(segments: list[str]) -> list[bytes]:
-        starts = range(0, len(segments), _SEGMENTS_PER_CALL)
-        return list(chain(*(encode(segments[at : at + _SEGMENTS_PER_CALL]) for at in starts)))
-
-    return Memo(encode_all)
+    return Memo(encode, pa.binary())
 
 
 def packed_pieces(

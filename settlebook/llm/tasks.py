@@ -37,6 +37,8 @@ def map_chunks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, size):
             yield pa.record_batch(list(columns_for(chunk)), schema=arrow_schema)
+        # An idle worker would otherwise hold on to all that Arrow has ever needed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

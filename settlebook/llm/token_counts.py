@@ -34,7 +34,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def count(chunk: pa.RecordBatch) -> list:
         segments = cut_segments(chunk["text"])
-        counts = np.array(counter()(segments.distinct), np.int64)
+        counts = counter()(segments.distinct).to_numpy()
         per_text = np.diff(bounds_of(counts[segments.codes])[segments.bounds])
         return [chunk["doc_id"], pc.binary_length(chunk["text"]), per_text]
 
@@ -81,7 +81,7 @@ def _segment_counter(spec: dict) -> Memo:
         words = [word for part in parts for word, _ in split(part)]
         return len(parts) - 1 + sum(len(word) - count_merges(word, ranks) for word in words)
 
-    return Memo(lambda segments: [count(segment) for segment in segments])
+    return Memo(lambda segments: pa.array(map(count, segments)), pa.int32())
 
 
 def document_token_counts(

@@ -6,24 +6,24 @@ those places, each distinct segment handled once, and the results laid end to en
 
 import json
 import os
-from collections.abc import Callable, Sequence
-from itertools import islice
+from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from settlebook.llm.arrays import binaries, is_white_space, utf8_bytes
 
-_REMEMBERED_SEGMENTS = 10**6
-_LONGEST_REMEMBERED_SEGMENT = 40
+_MEMO_BYTES = 2**25
+_SEGMENTS_PER_CALL = 500
 
 
 class Segments(NamedTuple):
     """The `distinct` segments, the texts as `codes` into them, and the texts' `bounds` in those."""
 
-    distinct: list[str]
+    distinct: pa.Array
     codes: np.ndarray
     bounds: np.ndarray
 
@@ -31,21 +31,31 @@ class Segments(NamedTuple):
 class Memo:
     """A function of many segments that remembers its results, in bounded memory.
 
-    The common words turn up first, so a full memo just stops growing.
+    The common words turn up first, so a full memo just stops growing. It is held in Arrow arrays,
+    which take a fifth of the room of a dictionary.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Sequence]) -> None:
-        self._compute = compute
-        self._known: dict = {}
-
-    def __call__(self, segments: list[str]) -> list:
-        results = list(map(self._known.get, segments))
-        missing = [segment for segment, result in zip(segments, results) if result is None]
-        computed = self._compute(missing)
-        short = (p for p in zip(missing, computed) if len(p[0]) <= _LONGEST_REMEMBERED_SEGMENT)
-        self._known.update(islice(short, _REMEMBERED_SEGMENTS - len(self._known)))
-        fresh = iter(computed)
-        return [next(fresh) if result is None else result for result in results]
+    def __init__(self, compute: Callable[[list[str]], pa.Array], kind: pa.DataType) -> None:
+        self._compute, self._kind = compute, kind
+        self._known = self._work_out(pa.array([], pa.string()))
+
+    def __call__(self, segments: pa.Array) -> pa.Array:
+        """The result for each of some distinct segments."""
+        asked_at = pc.index_in(self._known["segment"], segments)
+        answered = asked_at.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(segments)), answered)
+        fresh = self._work_out(segments.take(missing))
+        answers = pa.concat_tables([self._known.filter(asked_at.is_valid()), fresh])
+        if len(fresh) and self._known.nbytes + fresh.nbytes <= _MEMO_BYTES:
+            self._known = pa.concat_tables([self._known, fresh])
+        return answers["result"].combine_chunks().take(np.argsort(np.append(answered, missing)))
+
+    def _work_out(self, segments: pa.Array) -> pa.Table:
+        starts = range(0, len(segments), _SEGMENTS_PER_CALL)
+        calls = (segments[at : at + _SEGMENTS_PER_CALL].to_numpy(False).tolist() for at in starts)
+        results = [self._compute(some).cast(self._kind) for some in calls]
+        combined = pa.chunked_array(results, self._kind).combine_chunks()
+        return pa.table({"segment": segments, "result": combined})
 
 
 def cut_segments(texts: pa.Array) -> Segments:
@@ -59,7 +69,7 @@ def cut_segments(texts: pa.Array) -> Segments:
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     coded = binaries(data, cuts).dictionary_encode()
-    distinct = coded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+    distinct = coded.dictionary.cast(pa.string())
     return Segments(distinct, coded.indices.to_numpy(), np.searchsorted(cuts, text_bounds))
 
 

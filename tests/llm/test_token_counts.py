@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from settlebook.llm import tokenizing
@@ -36,11 +37,17 @@ def test_the_lowest_rank_merges_first_and_ties_go_left():
 
 
 def test_a_full_memo_still_answers(monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_SEGMENTS", 2)
+    monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 40)
     asked = []
-    memo = tokenizing.Memo(lambda segments: asked.extend(segments) or list(map(len, segments)))
-    assert memo(["a", "bb", "ccc"]) == memo(["a", "bb", "ccc"]) == [1, 2, 3]
-    assert asked == ["a", "bb", "ccc", "ccc"]
+
+    def lengths(segments: list[str]) -> pa.Array:
+        asked.extend(segments)
+        return pa.array(map(len, segments))
+
+    memo = tokenizing.Memo(lengths, pa.int64())
+    for segments in (["a", "bb"], ["c" * 9, "bb", "a"], ["a", "c" * 9], []):
+        assert memo(pa.array(segments, pa.string())).to_pylist() == list(map(len, segments))
+    assert asked == ["a", "bb", "c" * 9, "c" * 9]
 
 
 def test_a_tokenizer_of_another_kind_is_refused(spark):
