@@ -41,11 +41,13 @@ class Ftrl:
         self, rows: SparseRows, labels: np.ndarray, order: np.ndarray, shape: tuple[int, int]
     ) -> LinearModel:
         """Learn from the rows named in `order`; `shape` counts the features and the classes."""
-        seen, columns = np.unique(rows.features, return_inverse=True)
+        is_seen = np.zeros(shape[0], bool)
+        is_seen[rows.features] = True
+        seen, columns = np.flatnonzero(is_seen), np.cumsum(is_seen) - 1
         pulls, squares = np.zeros((2, len(seen), shape[1]), np.float32)
         for row in np.tile(order, self.epochs):
             span = slice(rows.bounds[row], rows.bounds[row + 1])
-            used, values = columns[span], rows.values[span]
+            used, values = columns[rows.features[span]], rows.values[span]
             pull, square = pulls[used], squares[used]
             weights = self._leader(pull, square)
             error = softmax(values @ weights)

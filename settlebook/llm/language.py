@@ -58,12 +58,21 @@ def fit_language_model(
 
     languages = sorted(sizes)
     idf = _inverse_frequencies(labelled, sum(sizes.values()))
-    rows, names = _training_sample(labelled, sizes, idf, max_training_rows)
-    labels = np.array([languages.index(name) for name in names], np.int64)
-    held_back, taught = np.split(np.arange(len(labels)), [int(len(labels) * _CALIBRATION_SHARE)])
-    classifier = learner.fit(rows, labels, taught, (_FEATURES, len(languages)))
-    temperature = best_temperature(logits(classifier, rows)[held_back], labels[held_back])
-    return LanguageModel(languages, idf, classifier, temperature)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            classifier, temperature = _train(pa.Table.from_batches(parts), languages, learner)
+            arrays = {name: [array.tobytes()] for name, array in classifier._asdict().items()}
+            yield pa.record_batch({**arrays, "temperature": [temperature]})
+
+    # One task holds the sample and learns from it, and only the weights come back.
+    sample = _training_sample(labelled, sizes, idf, max_training_rows).coalesce(1)
+    fitted = sample.mapInArrow(train, "slots binary, weights binary, temperature double").first()
+    if fitted is None:
+        raise ValueError(f"a sample of at most {max_training_rows} rows is empty; allow more")
+    weights = np.frombuffer(fitted.weights, np.float32).reshape(len(languages), -1)
+    classifier = LinearModel(np.frombuffer(fitted.slots, np.int32), weights)
+    return LanguageModel(languages, idf, classifier, fitted.temperature)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -121,8 +130,8 @@ def _inverse_frequencies(texts: DataFrame, total: int) -> np.ndarray:
 
 def _training_sample(
     labelled: DataFrame, sizes: Mapping[str, int], idf: np.ndarray, max_rows: int
-) -> tuple[SparseRows, list[str]]:
-    """The vectors and labels of a sample, in an order that is random but repeatable."""
+) -> DataFrame:
+    """The vectors and labels of a sample, each with a `place` that is random but repeatable."""
 
     def vectorise(chunk: pa.RecordBatch) -> list:
         rows = _tf_idf(chunk["text"], idf)
@@ -133,11 +142,19 @@ def _training_sample(
     place = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52
     drawn = labelled.withColumn("place", place).where(place * size < max_rows / len(sizes))
     schema = "place double, lang string, features array<int>, weights array<float>"
-    sample = map_chunks(drawn, vectorise, schema).orderBy("place").limit(max_rows).toArrow()
+    return map_chunks(drawn, vectorise, schema).orderBy("place").limit(max_rows)
+
+
+def _train(sample: pa.Table, languages: list[str], learner: Ftrl) -> tuple[LinearModel, float]:
+    """A classifier from most of the sample, and its temperature from the rest."""
     features, values = (sample[name].combine_chunks() for name in ("features", "weights"))
     bounds = bounds_of(features.value_lengths().to_numpy())
     rows = SparseRows(features.flatten().to_numpy(), values.flatten().to_numpy(), bounds)
-    return rows, sample["lang"].to_pylist()
+    labels = np.array([languages.index(name) for name in sample["lang"].to_pylist()], np.int64)
+    order = np.argsort(sample["place"].to_numpy())
+    held_back, taught = np.split(order, [int(len(order) * _CALIBRATION_SHARE)])
+    classifier = learner.fit(rows, labels, taught, (_FEATURES, len(languages)))
+    return classifier, best_temperature(logits(classifier, rows)[held_back], labels[held_back])
 
 
 def _tf_idf(texts: pa.Array, idf: np.ndarray) -> SparseRows:
