@@ -15,7 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from settlebook.runtime.files import finished_folders, folder_names, matching_paths, write_text
+from settlebook.runtime.files import folder_names, matching_paths, write_text
 from settlebook.runtime.scratch import scratch_folder
 from settlebook.sources.catalog_entries import show_slot, shows_folder
 from settlebook.sources.patched_table import PatchedTable, Reshaping
@@ -77,11 +77,6 @@ class Warehouse:
             if unquote(name) == f"{column}={value}":
                 self.replace(f"{table}/{name}", no_rows(self.spark, schema).drop(column))
 
-    def holds(self, table: str) -> bool:
-        """Whether a write of the table has run to its end."""
-        layer, _, name = table.rpartition("/")
-        return name in finished_folders(self.spark, self.path(layer))
-
     def read(self, table: str, schema: StructType) -> DataFrame:
         """A stored table, with its columns in the schema's order even if it is partitioned."""
         return self.spark.read.schema(schema).parquet(self.path(table)).selectExpr(*schema.names)

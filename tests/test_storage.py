@@ -100,7 +100,6 @@ def test_replacing_rows_needs_a_key(warehouse, frame):
 
 def test_replacing_a_partitioned_table_drops_its_old_partitions(warehouse, frame):
     warehouse.replace("layer/table", frame(("a", 1), (None, 2)), partition_by="key")
-    assert warehouse.holds("layer/table") and not warehouse.holds("layer/other")
     assert rows_of(warehouse.replace("layer/table", frame(("b", 3)), "key")) == [("b", 3)]
 
 
