@@ -6,7 +6,9 @@ Eppstein et al., "What's the Difference? Efficient Set Reconciliation without Pr
 
 Everything here is a column expression of built-in functions, so it needs no shuffle and treats each
 row by itself, repeated or not. A paragraph is a trimmed line that is not blank; their order and
-their repeats do not count. A null text counts as empty. Only occupied cells are stored.
+their repeats do not count. A line of over 512 characters may be a whole text that has lost its
+breaks, so each of its sentences counts as a paragraph. A null text counts as empty. Only occupied
+cells are stored.
 """
 
 from collections.abc import Callable
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 
 from settlebook.functions import ColumnOrName, as_column
 
+_LONGEST_PARAGRAPH = 512
+_SENTENCE_GAP = r"(?<=[.!?]) |(?<=[。！？])"
 _TABLES = 3
 # Three tables of this many cells reveal up to about thirty differences.
 _WIDTH = 16
@@ -27,7 +31,7 @@ _CELL = "struct<place: long, count: long, digests: long, checks: long>"
 def sketch(text: ColumnOrName) -> Column:
     """A text's `cells`, and the `digests` of its paragraphs, from which wider cells can be made."""
     lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _trimmed)
-    paragraphs = F.filter(lines, lambda line: line != "")
+    paragraphs = F.filter(F.flatten(F.transform(lines, _cut_if_long)), lambda line: line != "")
     digests = F.array_distinct(F.transform(paragraphs, lambda line: F.xxhash64(line)))
 
     def with_cells(found: Column) -> Column:
@@ -182,6 +186,11 @@ def _check(digest: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(digest), 16)
 
 
+def _cut_if_long(line: Column) -> Column:
+    sentences = F.transform(F.split(line, _SENTENCE_GAP), _trimmed)
+    return F.when(F.length(line) > _LONGEST_PARAGRAPH, sentences).otherwise(F.array(line))
+
+
 def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r"))
 

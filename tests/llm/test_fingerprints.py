@@ -47,6 +47,16 @@ def test_fingerprints_are_bounded_and_ignore_order_repeats_and_margins(spark):
     assert found[0][1] == found[3][2] and len(found[3][1]) < 2000
 
 
+def test_an_edit_to_a_text_without_line_breaks_costs_one_sentence(spark):
+    def run_on(first: int, count: int, stop: str) -> str:
+        return "".join(f"sentence {number}{stop}" for number in range(first, first + count))
+
+    shapes = [(99, ". "), (99, "?  "), (99, "。"), (3, ". "), (99, ", ")]
+    pairs = [(run_on(0, *shape), run_on(1, *shape)) for shape in shapes]
+    found = sorted(rows_of(compared(spark, pairs), "doc_id", "likeness"))
+    assert [likeness for _, likeness in found] == [0.98, 0.98, 0.98, 0, 0]
+
+
 def test_stored_fingerprints_alone_reveal_a_small_change_and_admit_a_large_one(spark):
     pairs = [(lines(range(3000)), lines(range(shift, 3001))) for shift in (2, 500)]
     stored = spark.createDataFrame(compared(spark, pairs).toArrow())
