@@ -2,7 +2,7 @@
 
 The index is a Parquet table of digests, bucketed and sorted by them. A new delivery is reduced to
 one row per digest, merged against the buckets without shuffling them, and what is new is appended.
-Texts are never shuffled.
+No text is shuffled to reach the verdicts.
 """
 
 import hashlib
@@ -15,7 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.llm.documents import identified, keep_documents, read_documents, texts_of
+from settlebook.llm.documents import (
+    identified,
+    keep_documents,
+    one_row_per_id,
+    read_documents,
+    texts_of,
+)
 from settlebook.llm.tasks import LARGE_CHUNK, map_chunks
 from settlebook.operators.skew import balanced_join
 from settlebook.runtime.files import folder_names, make_folder, qualified
@@ -105,8 +111,12 @@ class DigestIndex:
 
 
 def drop_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """Admit the documents and return those that stay, once each and with all their columns."""
-    return keep_documents(docs, index.admit(docs).where("kept"))
+    """Admit the documents and return those that stay, once each and with all their columns.
+
+    Of rows that share an id only the greatest text is offered, so the index never vouches for a
+    text that was not kept.
+    """
+    return keep_documents(docs, index.admit(one_row_per_id(docs)).where("kept"))
 
 
 def _digests(docs: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.functions import ColumnOrName
+from settlebook.operators.skew import balanced_join
+from settlebook.runtime.scratch import materialize
 from settlebook.sources.raw import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -29,6 +31,23 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull())
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """One row, with all its columns, for each non-null `doc_id`: the one with the greatest text.
+
+    Among equal texts the other columns decide, so every run and every retry picks the same row.
+    The repeated ids are found from the ids alone, and only their rows are compared.
+    """
+    docs = identified(docs)
+    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    single = balanced_join(rows, repeated, "doc_id", "left_anti")
+    rivals = balanced_join(rows, repeated, "doc_id", "left_semi")
+    greatest = F.max_by("row", F.struct("text", F.col("row").cast("string"))).alias("row")
+    return single.select("row.*").union(rivals.groupBy("doc_id").agg(greatest).select("row.*"))
+
+
 def words_of(text: ColumnOrName) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)
@@ -36,7 +55,7 @@ def words_of(text: ColumnOrName) -> Column:
 
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of `docs`, with all its columns, for each `doc_id` in `chosen`."""
-    kept = docs.join(chosen.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = one_row_per_id(docs).join(chosen.select("doc_id"), "doc_id", "left_semi")
     return with_columns_of(kept, docs)
 
 

@@ -7,7 +7,8 @@ Similarity Joins for Near Duplicate Detection" (2008).
 
 A document's set holds its distinct runs of `width` words, with A-Z lower-cased. A shorter text is
 one shingle, and a null or wordless one has an empty set and no link. A pair exactly at the
-threshold links. Repeated rows count once, and rows without an id are left out.
+threshold links. Rows that share an id count once, with the greatest text, and rows without an id
+are left out.
 """
 
 from fractions import Fraction
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.llm.documents import identified, keep_documents, read_documents, texts_of
+from settlebook.llm.documents import keep_documents, one_row_per_id, read_documents, texts_of
 from settlebook.llm.shingles import identify_sets, rank_shared_shingles
 from settlebook.llm.tasks import LARGE_CHUNK, map_chunks
 from settlebook.operators.components import connected_components
@@ -93,7 +94,7 @@ def _build_index(docs: DataFrame, width: int, threshold: float) -> _Index:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("the width must be positive, and the threshold above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(10**6)
-    texts = texts_of(identified(docs))
+    texts = texts_of(one_row_per_id(docs))
     members = materialize(identify_sets(texts, width))
     # How many of a set's shared shingles another set may lack and still be similar to it.
     spare = F.size("ranks") - _at_least(share, F.col("size"))

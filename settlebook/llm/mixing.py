@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlebook.llm.documents import (
-    identified,
+    one_row_per_id,
     read_documents,
     texts_of,
     with_columns_of,
@@ -73,8 +73,8 @@ def mix_sources(
     Sources share the budget by weight, and what one cannot supply is shared among the others. A
     null source is a source of its own, and one without a positive weight gives nothing. A null or
     wordless text has size 0 and is never taken; a long one is taken whole or not at all. Ties in
-    finish time go to the lesser `doc_id`. Repeated rows count once, and rows without an id are
-    left out. The plan depends on the rows and the seed alone.
+    finish time go to the lesser `doc_id`. Rows that share an id count once, with the greatest
+    text, and rows without an id are left out. The plan depends on the rows and the seed alone.
     """
     if budget < 0 or epochs < 1:
         raise ValueError("the budget must not be negative, and there must be an epoch")
@@ -93,15 +93,13 @@ def mix_sources(
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each document, with all its columns, as many times as the mix takes it."""
-    taken = docs.dropDuplicates(["doc_id"]).join(mix.schedule.select("doc_id"), "doc_id")
+    taken = one_row_per_id(docs).join(mix.schedule.select("doc_id"), "doc_id")
     return with_columns_of(taken, docs)
 
 
 def _measure(docs: DataFrame) -> DataFrame:
-    facts = F.struct(F.size(words_of("text")).cast("long").alias("size"), "source")
-    measured = texts_of(identified(docs), "source").select("doc_id", facts.alias("facts"))
-    once = measured.groupBy("doc_id").agg(F.max("facts").alias("facts"))
-    return once.select("doc_id", "facts.source", "facts.size")
+    size = F.size(words_of("text")).cast("long").alias("size")
+    return texts_of(one_row_per_id(docs), "source").select("doc_id", "source", size)
 
 
 def _target(sources: DataFrame, words: float, epochs: int) -> Column:

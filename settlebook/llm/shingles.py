@@ -43,7 +43,7 @@ _SAMPLED_TEXTS_PER_HOT_SHINGLE = 20
 def identify_sets(texts: DataFrame, width: int) -> DataFrame:
     """Give each `doc_id` its `n_shingles` and as `set_id` the least document with the same set.
 
-    A document without shingles is alone in having its set.
+    `texts` has one row per id. A document without shingles is alone in having its set.
     """
 
     def summarise(chunk: pa.RecordBatch) -> list:
@@ -54,8 +54,7 @@ def identify_sets(texts: DataFrame, width: int) -> DataFrame:
         digests = binaries(sums, np.arange(chunk.num_rows + 1))
         return [chunk["doc_id"], np.bincount(owners, minlength=chunk.num_rows), digests]
 
-    sets = map_chunks(texts, summarise, "doc_id long, n_shingles long, digest binary")
-    sets = materialize(sets.dropDuplicates(["doc_id"]))
+    sets = materialize(map_chunks(texts, summarise, "doc_id long, n_shingles long, digest binary"))
     firsts = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("set_id"))
     named = balanced_join(sets, materialize(firsts), "digest", "left")
     return named.select("doc_id", "n_shingles", F.coalesce("set_id", "doc_id").alias("set_id"))
@@ -140,7 +139,6 @@ def _gather(ranked: pa.Table, sized: pa.Table) -> pa.Table:
     (ranks, doc_ids), (sizes, set_ids) = _unpack(ranked, _RANK_BYTES), _unpack(sized, _RANK_BYTES)
     owners = pc.index_in(doc_ids, pa.array(set_ids)).fill_null(-1).to_numpy()
     order = np.lexsort([ranks, owners])[np.count_nonzero(owners < 0) :]
-    order = order[run_bounds(owners[order], ranks[order])[:-1]]
     bounds = run_bounds(owners[order])
     found = owners[order[bounds[:-1]]]
     columns = [set_ids[found], sizes[found], lists(ranks[order], bounds)]

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from settlebook.llm.documents import identified, read_documents, texts_of, words_of
+from settlebook.llm.documents import one_row_per_id, read_documents, texts_of, words_of
 from settlebook.llm.factoring import cut_blocks, cut_spans, parse_blocks, quote_blocks, split_blocks
 from settlebook.llm.tasks import map_chunks
 from settlebook.operators.skew import balanced_join
@@ -40,12 +40,12 @@ def remove_repeated_passages(
     Returns per row `doc_id`, `n_words`, `n_removed`, the removed `spans` of word positions, and
     the remaining `text` in its original layout. Runs are judged on the input, and a repeat within
     one document stays. Null counts as empty, and a text shorter than a window is never touched.
-    Repeated rows each get the document's result; rows without an id are left out.
+    Rows that share an id each get the result of the greatest text; rows without one are left out.
     `blocks_per_anchor` bounds what one task parses together and has no effect on the result.
     """
     if window < 1:
         raise ValueError("a window must hold at least one word")
-    texts = texts_of(identified(docs))
+    texts = texts_of(one_row_per_id(docs))
     index = materialize_steps(docs.sparkSession, partial(_index_blocks, texts, window))
     # The three joins with the texts read one and the same shuffle of them.
     sparse = _quote(texts, index.where(F.col("rivals") <= blocks_per_anchor))
@@ -63,7 +63,8 @@ def remove_repeated_passages(
         )
     )
     per_text = factors.groupBy("doc_id").agg(F.sort_array(F.collect_set("factor")).alias("factors"))
-    return map_chunks(texts.join(per_text, "doc_id", "left"), cut_spans, _RESULT)
+    per_row = texts_of(docs).select("doc_id").join(per_text, "doc_id", "left")
+    return map_chunks(texts.join(per_row, "doc_id"), cut_spans, _RESULT)
 
 
 def _index_blocks(texts: DataFrame, window: int) -> DataFrame:
