@@ -86,16 +86,20 @@ def _flag_copies(blocks: DataFrame) -> DataFrame:
     """Replace each block's digest by `is_copy`: whether an earlier document has the same block.
 
     Equal blocks are first compared in salted heats, and only the heats' winners meet afterwards,
-    so a block that a third of all documents have is no burden.
+    so a block that a third of all documents have is no burden. A document enters once, however
+    often it repeats the block.
     """
     heat = F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_partitions(blocks.sparkSession)))
     earliest = F.min("doc_id").over(Window.partitionBy("anchor", "digest", "heat"))
     is_beaten = F.col("doc_id") > earliest
     return (
         blocks.withColumn("heat", heat)
+        .repartition("anchor", "digest", "heat")
+        .groupBy("anchor", "digest", "heat", "doc_id")
+        .agg(F.collect_list(F.struct("start", "end")).alias("places"))
         .withColumn("heat", F.when(is_beaten, F.col("heat")))
         .withColumn("is_copy", F.col("heat").isNotNull() | is_beaten)
-        .drop("heat", "digest")
+        .select("doc_id", F.inline("places"), "anchor", "is_copy")
     )
 
 
