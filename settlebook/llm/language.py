@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from settlebook.llm.arrays import bounds_of, lists, run_bounds, utf8_bytes
 from settlebook.llm.documents import read_documents, texts_of, whole_text
 from settlebook.llm.ftrl import Ftrl, LinearModel, SparseRows, best_temperature, logits, softmax
-from settlebook.llm.tasks import chunks, map_chunks
+from settlebook.llm.tasks import bound_batches, chunks, map_chunks
 
 UNDETERMINED = "und"
 
@@ -56,6 +56,7 @@ def fit_language_model(
     if not sizes:
         return LanguageModel([])
 
+    bound_batches(docs.sparkSession)
     languages = sorted(sizes)
     idf = _inverse_frequencies(labelled, sum(sizes.values()))
 

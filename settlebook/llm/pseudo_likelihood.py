@@ -114,7 +114,7 @@ def _count_vocabulary(texts: DataFrame, size: int) -> tuple[Vocabulary, np.ndarr
         return np.unique(np.concatenate(hashes), return_counts=True)
 
     with scratch_scope(texts.sparkSession):
-        partial = map_chunks(texts, count, "token long, occurrences long", 4 * LARGE_CHUNK)
+        partial = map_chunks(texts, count, "token long, occurrences long", LARGE_CHUNK)
         counted = materialize(partial.groupBy("token").agg(F.sum("occurrences").alias("n")))
         # How many tokens have each count tells which can be among the commonest. Without that,
         # every task would send its own `size` best to one place.

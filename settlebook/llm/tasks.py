@@ -13,6 +13,17 @@ Value = TypeVar("Value")
 # Array code needs some tens of bytes per byte of text. Small chunks stay in the processor's cache;
 # large ones are for code that gains from what a chunk's rows have in common.
 SMALL_CHUNK, LARGE_CHUNK = 2**19, 2**23
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python in batches that fit a large chunk, unless a size is set.
+
+    A task holds several copies of a batch outside the heap. At Spark's default size they take more
+    memory than the work on them, and the size can only be chosen for a whole session.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, LARGE_CHUNK // 2)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = SMALL_CHUNK) -> Iterator[pa.RecordBatch]:
@@ -40,6 +51,7 @@ def map_chunks(
         # An idle worker would otherwise hold on to all that Arrow has ever needed.
         pa.default_memory_pool().release_unused()
 
+    bound_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
