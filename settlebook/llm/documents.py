@@ -55,10 +55,14 @@ def words_of(text: ColumnOrName) -> Column:
 
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of `docs`, with all its columns, for each `doc_id` in `chosen`."""
-    kept = one_row_per_id(docs).join(chosen.select("doc_id"), "doc_id", "left_semi")
-    return with_columns_of(kept, docs)
+    return fetch_documents(docs, chosen, "left_semi")
 
 
-def with_columns_of(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """The rows with the columns of `docs` in their order, whatever characters their names hold."""
+def fetch_documents(docs: DataFrame, wanted: DataFrame, how: str = "inner") -> DataFrame:
+    """The document for each row of `wanted`, with its columns in order, whatever their names.
+
+    The ids grow with the corpus, so they are never broadcast. They are small beside the texts of
+    their partition, though, and hashing them there spares the texts a sort.
+    """
+    rows = one_row_per_id(docs).join(wanted.select("doc_id").hint("shuffle_hash"), "doc_id", how)
     return rows.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlebook.llm.documents import (
+    fetch_documents,
     one_row_per_id,
     read_documents,
     texts_of,
-    with_columns_of,
     words_of,
 )
 from settlebook.operators.running import number_rows
@@ -93,8 +93,7 @@ def mix_sources(
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each document, with all its columns, as many times as the mix takes it."""
-    taken = one_row_per_id(docs).join(mix.schedule.select("doc_id"), "doc_id")
-    return with_columns_of(taken, docs)
+    return fetch_documents(docs, mix.schedule)
 
 
 def _measure(docs: DataFrame) -> DataFrame:

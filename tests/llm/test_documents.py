@@ -27,10 +27,11 @@ def test_the_greatest_text_stands_for_an_id_whatever_the_other_columns(request,
     assert found == [(1, "b", "y"), (2, None, None), (3, "c", None)]
 
 
-def test_texts_with_unique_ids_pass_through_no_aggregate(spark):
+def test_texts_with_unique_ids_are_neither_aggregated_nor_sorted(spark):
     kept = keep_documents(numbered(spark, ["a", "b", "c"]), spark.range(2).toDF("doc_id"))
     assert sorted(rows_of(kept, "text")) == [("a",), ("b",)]
-    assert "Aggregate" not in kept._jdf.queryExecution().executedPlan().toString()
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert not any(node in plan for node in ("Aggregate", "Sort", "Broadcast"))
 
 
 def test_a_superseded_text_links_nothing(spark):
