@@ -2,7 +2,8 @@
 
 Tokens are lower-cased words and single punctuation marks. The network of `window_network` works on
 symbols: the commonest tokens have one each, and the others share some. A token's probability is
-that of its symbol times its share of the symbol's occurrences in the corpus.
+that of its symbol times its share of the symbol's occurrences in the corpus. Every task holds the
+shares of a bounded vocabulary, and those of all other tokens come from a join with their counts.
 
 Both the counts and the training cover every token of every document. Each task trains a copy of
 the network on its partition, and the copies are averaged (McMahan et al., "Communication-Efficient
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.llm.arrays import find_words, hash_words
+from settlebook.llm.arrays import find_words, hash_words, lists, run_bounds
 from settlebook.llm.documents import read_documents, texts_of
 from settlebook.llm.tasks import LARGE_CHUNK, chunks, map_chunks
 from settlebook.llm.window_network import (
@@ -30,7 +31,7 @@ from settlebook.llm.window_network import (
     initial_parameters,
     log_chances,
 )
-from settlebook.runtime.scratch import materialize, scratch_scope
+from settlebook.runtime.scratch import materialize
 
 _SHARED_SYMBOLS = 46
 _OWN_SYMBOLS = SYMBOLS - _SHARED_SYMBOLS - 2
@@ -40,7 +41,10 @@ _TOKENS_PER_STEP = 4000
 
 
 class Vocabulary(NamedTuple):
-    """Hashed tokens, their symbols and log-shares of them. A last entry serves all other tokens."""
+    """Hashed tokens, their symbols and log-shares of them.
+
+    A last entry serves all other tokens, with the share of a single occurrence.
+    """
 
     tokens: pd.Index
     symbols: np.ndarray
@@ -48,14 +52,16 @@ class Vocabulary(NamedTuple):
 
 
 class MaskedModel(NamedTuple):
-    """A trained scorer. Its size depends on `vocabulary_size`, not on the corpus."""
+    """A trained scorer. Only `token_counts`, the stored `n` of every `token`, has no bound."""
 
     vocabulary: Vocabulary
     parameters: np.ndarray
+    token_counts: DataFrame
 
 
 class _Windows(NamedTuple):
     owners: np.ndarray
+    tokens: np.ndarray
     neighbours: np.ndarray
     targets: np.ndarray
     log_shares: np.ndarray
@@ -72,11 +78,13 @@ def fit_masked_model(
     """Train on all texts, averaging the tasks' networks `averagings` times in each epoch.
 
     The weights depend slightly on how the documents are partitioned. Without any token the
-    network stays untrained and finds all symbols equally likely.
+    network stays untrained and finds all symbols equally likely. The model's token counts are an
+    intermediate result, so it can be used until the application or the `scratch_scope` ends.
     """
     texts = texts_of(docs)
-    vocabulary, symbol_counts = _count_vocabulary(texts, vocabulary_size)
-    model = MaskedModel(vocabulary, initial_parameters(symbol_counts, seed))
+    token_counts = _count_tokens(texts)
+    vocabulary, symbol_counts = _choose_vocabulary(token_counts, vocabulary_size)
+    model = MaskedModel(vocabulary, initial_parameters(symbol_counts, seed), token_counts)
     for epoch in range(epochs):
         turn = F.pmod(F.xxhash64("doc_id", F.lit(seed + epoch)), F.lit(averagings))
         for number in range(averagings):
@@ -89,66 +97,95 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     The log-likelihood is the sum of all tokens' conditional natural log-probabilities. A text that
     is null or has no token sums to 0 and has no perplexity. Equal texts score the same up to
-    rounding; repeated rows and null ids pass through.
+    rounding; repeated rows and null ids pass through. A token that the model has never seen counts
+    as seen once.
     """
+    vocabulary, parameters, token_counts = model
 
     def score(chunk: pa.RecordBatch) -> list:
-        windows = _windows(chunk["text"], model.vocabulary)
+        windows = _windows(chunk["text"], vocabulary)
         per_token = windows.log_shares.copy()
         for step in _steps(windows):
             masked = windows.neighbours[step], windows.targets[step]
-            per_token[step] += log_chances(model.parameters, *masked)
+            per_token[step] += log_chances(parameters, *masked)
         counts = np.bincount(windows.owners, minlength=chunk.num_rows)
-        return [chunk["doc_id"], counts, np.bincount(windows.owners, per_token, chunk.num_rows)]
-
-    scores = map_chunks(texts_of(docs), score, "doc_id long, n_tokens long, log_likelihood double")
+        sums = np.bincount(windows.owners, per_token, chunk.num_rows)
+        return [chunk["doc_id"], counts, sums, *_rare_tokens(windows, chunk.num_rows)]
+
+    schema = "doc_id long, n_tokens long, base double, token array<long>, times array<long>"
+    partial = map_chunks(texts_of(docs), score, schema)
+    # Ids may be repeated or null, so the rows are numbered, and stored to keep their numbers.
+    rows = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
+    # `base` takes each rare token as seen once. One that was seen n times is n times as likely.
+    gains = (
+        rows.select("row", F.inline(F.arrays_zip("token", "times")))
+        .join(token_counts.where(F.col("n") > 1), "token")
+        .groupBy("row")
+        .agg(F.sum(F.col("times") * F.log("n")).alias("gain"))
+    )
+    total = (F.col("base") + F.coalesce("gain", F.lit(0.0))).alias("log_likelihood")
+    scores = rows.join(gains, "row", "left").select("doc_id", "n_tokens", total)
     mean = F.try_divide("log_likelihood", "n_tokens")
     return scores.withColumn("pseudo_perplexity", F.exp(-mean))
 
 
-def _count_vocabulary(texts: DataFrame, size: int) -> tuple[Vocabulary, np.ndarray]:
-    """The `size` commonest tokens of the corpus, and how often each symbol occurs in it."""
+def _rare_tokens(windows: _Windows, texts: int) -> tuple[pa.Array, pa.Array]:
+    """For each text, its distinct tokens outside the vocabulary and how often it has them."""
+    rare = np.flatnonzero(windows.targets == _UNKNOWN)
+    rare = rare[np.lexsort((windows.tokens[rare], windows.owners[rare]))]
+    runs = run_bounds(windows.owners[rare], windows.tokens[rare])
+    firsts = rare[runs[:-1]]
+    bounds = np.searchsorted(windows.owners[firsts], np.arange(texts + 1))
+    return lists(windows.tokens[firsts], bounds), lists(np.diff(runs), bounds)
+
+
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    """Every `token` of the corpus with its number of occurrences `n`."""
 
     def count(chunk: pa.RecordBatch) -> tuple:
         hashes = [_tokenize(piece["text"])[0] for piece in chunks([chunk])]
         return np.unique(np.concatenate(hashes), return_counts=True)
 
-    with scratch_scope(texts.sparkSession):
-        partial = map_chunks(texts, count, "token long, occurrences long", LARGE_CHUNK)
-        counted = materialize(partial.groupBy("token").agg(F.sum("occurrences").alias("n")))
-        # How many tokens have each count tells which can be among the commonest. Without that,
-        # every task would send its own `size` best to one place.
-        spectrum = counted.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-        levels, tokens_at = spectrum["n"].to_numpy(), spectrum["count"].to_numpy()
-        missed = levels[np.cumsum(tokens_at) - tokens_at >= size].max(initial=0)
-        eligible = counted.where(F.col("n") > int(missed))
-        commonest = eligible.orderBy(F.desc("n"), "token").limit(size).toArrow()
-
-    distinct, total = tokens_at.sum(), levels @ tokens_at
+    partial = map_chunks(texts, count, "token long, occurrences long", LARGE_CHUNK)
+    return materialize(partial.groupBy("token").agg(F.sum("occurrences").alias("n")))
+
+
+def _choose_vocabulary(counted: DataFrame, size: int) -> tuple[Vocabulary, np.ndarray]:
+    """The `size` commonest tokens of the corpus, and how often each symbol occurs in it."""
+    # How many tokens have each count tells which can be among the commonest. Without that,
+    # every task would send its own `size` best to one place.
+    spectrum = counted.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    levels, tokens_at = spectrum["n"].to_numpy(), spectrum["count"].to_numpy()
+    missed = levels[np.cumsum(tokens_at) - tokens_at >= size].max(initial=0)
+    eligible = counted.where(F.col("n") > int(missed))
+    commonest = eligible.orderBy(F.desc("n"), "token").limit(size).toArrow()
+
     known = commonest["n"].to_numpy()
+    rest = levels @ tokens_at - known.sum()
     ranks = np.arange(len(known))
     shared = _OWN_SYMBOLS + ranks % _SHARED_SYMBOLS
     symbols = np.append(np.where(ranks < _OWN_SYMBOLS, ranks, shared), _UNKNOWN)
-    symbol_counts = np.bincount(symbols, np.append(known, total - known.sum()), SYMBOLS)
-    # The tokens that missed the vocabulary, and one never seen, share their symbol evenly.
-    shares = np.append(known / symbol_counts[symbols[:-1]], 1 / (distinct - len(known) + 1))
+    symbol_counts = np.bincount(symbols, np.append(known, rest), SYMBOLS)
+    # The occurrences outside the vocabulary share their symbol with one of a token never seen.
+    shares = np.append(known / symbol_counts[symbols[:-1]], 1 / (rest + 1))
     tokens = pd.Index(commonest["token"].to_numpy())
     return Vocabulary(tokens, symbols, np.log(shares)), symbol_counts
 
 
 def _train(model: MaskedModel, texts: DataFrame, rate: float) -> MaskedModel:
     """One pass over the texts; each task's change counts by the tokens that it has seen."""
+    vocabulary, start = model.vocabulary, model.parameters
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parameters, seen = model.parameters.copy(), 0
+        parameters, seen = start.copy(), 0
         optimiser = Adam(parameters, rate)
         for chunk in chunks(batches):
-            windows = _windows(chunk["text"], model.vocabulary)
+            windows = _windows(chunk["text"], vocabulary)
             seen += len(windows.targets)
             for step in _steps(windows):
                 masked = windows.neighbours[step], windows.targets[step]
                 optimiser.step(gradient(parameters, *masked))
-        vote = seen * np.append(parameters - model.parameters, 1).astype(np.float32)
+        vote = seen * np.append(parameters - start, 1).astype(np.float32)
         yield pa.record_batch({"vote": [vote.tobytes()]})
 
     votes = texts.mapInArrow(train_copy, "vote binary").rdd
@@ -157,7 +194,7 @@ def _train(model: MaskedModel, texts: DataFrame, rate: float) -> MaskedModel:
     )
     if not total[-1]:
         return model
-    return model._replace(parameters=model.parameters + total[:-1] / total[-1])
+    return model._replace(parameters=start + total[:-1] / total[-1])
 
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -174,7 +211,8 @@ def _windows(texts: pa.Array, vocabulary: Vocabulary) -> _Windows:
     spaced = np.full(len(tokens) + REACH * (len(texts) + 1), _VOID)
     spaced[places] = targets = vocabulary.symbols[entries]
     sides = [spaced[places + shift] for shift in range(-REACH, REACH + 1) if shift]
-    return _Windows(owners, np.stack(sides, axis=1), targets, vocabulary.log_shares[entries])
+    neighbours = np.stack(sides, axis=1)
+    return _Windows(owners, tokens, neighbours, targets, vocabulary.log_shares[entries])
 
 
 def _steps(windows: _Windows) -> list[slice]:

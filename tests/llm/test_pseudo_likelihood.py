@@ -64,6 +64,25 @@ def test_tokens_beyond_the_vocabulary_share_what_is_left_of_the_probability(spar
     assert np.exp(unigram.vocabulary.log_shares) == pytest.approx([1, 1, 1 / 3])
 
 
+def test_a_token_beyond_the_vocabulary_is_scored_by_its_own_count(spark):
+    docs = numbered(spark, ["a " * 9 + "b " * 8, "often " * 4 + "twice", "often twice once"])
+    unigram = fit_masked_model(docs, vocabulary_size=2, epochs=0)
+    often, twice, once = perplexities(spark, unigram, ["often"], ["twice"], ["once"])
+    assert [once / often, once / twice] == pytest.approx([5, 2], rel=1e-4)
+
+
+def test_rows_that_share_an_id_keep_their_own_rare_tokens(spark):
+    counts = {"a": 9000, "b": 5000, "c": 3000, "d": 2, "e": 1}
+    corpus = numbered(spark, [f"{token} " * n for token, n in counts.items()])
+    unigram = fit_masked_model(corpus, vocabulary_size=1, epochs=0)
+    rows = [(1, "b a b c"), (1, "b a b c"), (1, "d e"), (None, "c"), (None, "new d d"), (2, "a")]
+    total = sum(counts.values()) + 0.1 * network.SYMBOLS
+    sums = [sum(math.log(counts.get(t, 1) / total) for t in text.split()) for _, text in rows]
+    found = rows_of(score_documents(table(spark, rows), unigram), "log_likelihood", "doc_id")
+    expected = sorted(zip(sums, (doc_id for doc_id, _ in rows)))
+    assert sorted(found) == [(pytest.approx(value, abs=1e-3), i) for value, i in expected]
+
+
 def test_every_sample_document_gets_a_finite_score(spark, sample_root):
     scores = rows_of(document_likelihoods(spark, str(sample_root / "sf0.001")))
     assert len(scores) == len({row[0] for row in scores}) > 0
