@@ -46,8 +46,8 @@ def fit_language_model(
     """Learn to tell `lang` from `text`, using the rows that have a label and a letter.
 
     The classifier sees at most `max_training_rows` whole texts, drawn by a hash of `doc_id` in
-    equal parts from each language; a fifth of them is held back to calibrate its probabilities.
-    Without any usable row the model knows no language.
+    equal parts from each language; a fifth of each part is held back to calibrate its
+    probabilities. Without any usable row the model knows no language.
     """
     labelled = texts_of(docs, "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\pL"))
     sizes = dict(labelled.groupBy("lang").count().limit(_MOST_LANGUAGES + 1).collect())
@@ -132,28 +132,36 @@ def _inverse_frequencies(texts: DataFrame, total: int) -> np.ndarray:
 def _training_sample(
     labelled: DataFrame, sizes: Mapping[str, int], idf: np.ndarray, max_rows: int
 ) -> DataFrame:
-    """The vectors and labels of a sample, each with a `place` that is random but repeatable."""
+    """The vectors and labels of a sample, each with a `turn` that is random but repeatable."""
 
     def vectorise(chunk: pa.RecordBatch) -> list:
         rows = _tf_idf(chunk["text"], idf)
         vectors = lists(rows.features, rows.bounds), lists(rows.values, rows.bounds)
-        return [chunk["place"], chunk["lang"], *vectors]
+        return [chunk["place"], chunk["turn"], chunk["lang"], *vectors]
 
     size = F.create_map(*(F.lit(item) for pair in sizes.items() for item in pair))[F.col("lang")]
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52
-    drawn = labelled.withColumn("place", place).where(place * size < max_rows / len(sizes))
-    schema = "place double, lang string, features array<int>, weights array<float>"
+    # A place is about the row's rank in its language, so a surplus is taken from all alike.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52 * size
+    # The hashes of the drawn rows are smaller in larger languages, so the turn needs its own.
+    turn = F.xxhash64(F.lit("turn"), "doc_id")
+    placed = labelled.withColumns({"place": place, "turn": turn})
+    drawn = placed.where(F.col("place") < max_rows / len(sizes))
+    schema = "place double, turn long, lang string, features array<int>, weights array<float>"
     return map_chunks(drawn, vectorise, schema).orderBy("place").limit(max_rows)
 
 
 def _train(sample: pa.Table, languages: list[str], learner: Ftrl) -> tuple[LinearModel, float]:
-    """A classifier from most of the sample, and its temperature from the rest."""
+    """A classifier from most of each language's rows, and its temperature from the rest."""
     features, values = (sample[name].combine_chunks() for name in ("features", "weights"))
     bounds = bounds_of(features.value_lengths().to_numpy())
     rows = SparseRows(features.flatten().to_numpy(), values.flatten().to_numpy(), bounds)
     labels = np.array([languages.index(name) for name in sample["lang"].to_pylist()], np.int64)
-    order = np.argsort(sample["place"].to_numpy())
-    held_back, taught = np.split(order, [int(len(order) * _CALIBRATION_SHARE)])
+    order = np.argsort(sample["turn"].to_numpy())
+    is_held_back = np.zeros(len(order), bool)
+    for label in range(len(languages)):
+        own = np.flatnonzero(labels[order] == label)
+        is_held_back[own[: int(len(own) * _CALIBRATION_SHARE)]] = True
+    held_back, taught = order[is_held_back], order[~is_held_back]
     classifier = learner.fit(rows, labels, taught, (_FEATURES, len(languages)))
     return classifier, best_temperature(logits(classifier, rows)[held_back], labels[held_back])
 

@@ -1,5 +1,6 @@
 """Language identification on held-out texts, and its learner."""
 
+import random
 import zlib
 
 import numpy as np
@@ -62,6 +63,22 @@ def test_the_training_sample_is_bounded_and_has_room_for_rare_languages(spark):
     assert [language for _, language, _ in found] == list(SYLLABLES)
 
 
+@pytest.mark.parametrize("count, largest, others", [(10, 11_000, 1000), (16, 9000, 500)])
+def test_a_dominant_language_among_many_is_learnt_above_the_bound(spark, count, largest, others):
+    def text(seed: int, language: int) -> str:
+        # Made up for the test: each language has eight letters of its own.
+        letters = [chr(0x4E00 + 8 * language + i) for i in range(8)]
+        return "".join(random.Random(seed).choices([*letters, " "], k=40))
+
+    labels = [0] * largest + list(range(1, count)) * others
+    rows = [(i, text(i, n), str(n)) for i, n in enumerate(labels)]
+    model = fit_language_model(table(spark, rows))
+    unseen = numbered(spark, [text(10**6, n) for n in range(count)])
+    found = sorted(rows_of(identify_languages(unseen, model), "doc_id", "lang_pred"))
+    assert found == [(n, str(n)) for n in range(count)]
+    assert drop_unidentified(unseen, model).count() == count
+
+
 @pytest.mark.parametrize(
     "rows, expected",
     [
