@@ -2,7 +2,7 @@
 
 A BPE vocabulary has long tokens for whatever people write, so random characters stand out by taking
 almost a token each. Digests and identifiers look random too but are no secrets, and are set aside
-before the test.
+before the test, as are names whose parts tokenize like words.
 """
 
 import base64
@@ -21,6 +21,10 @@ from settlebook.llm.tasks import LARGE_CHUNK, map_chunks, once_per_worker
 from settlebook.llm.tokenizing import vocabulary_file
 
 RANDOM = "random"
+# Below these lengths, ordinary codes and rare words tokenize as badly as random characters do.
+_FEWEST_CHARACTERS, _FEWEST_LETTERS = 12, 16
+# Candidates are printable ASCII without quotes, less the brackets and punctuation around them.
+_INNER, _OUTER = r"[!#-&(-_a-~]", r"[A-Za-z0-9!#$%&*+/=?@^_~-]"
 # The forms of secrets, each with the least length of its value, which is its last group. All but
 # the last are findings as they stand; the last gives the candidates for the token test.
 _FORMS = {
@@ -31,19 +35,27 @@ _FORMS = {
     ),
     "access": (r"(AKIA[A-Z0-9]{16,})", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
-    RANDOM: (r"([A-Za-z0-9+/_-]{20,})={0,2}", 20),
+    RANDOM: (rf"({_OUTER}{_INNER}{{{_FEWEST_CHARACTERS - 2},}}{_OUTER})", _FEWEST_CHARACTERS),
 }
-# Digests and identifiers: hexadecimal numbers, UUIDs, ULIDs, integrity hashes, and content ids.
+# A run of base64 characters within a candidate, which is judged apart from its surroundings.
+_KEY = re.compile(rf"([A-Za-z0-9+/_-]{{{_FEWEST_CHARACTERS},}})={{0,2}}")
+# One field of a number, a character escape, a network address or a time.
+_NUMBER = re.compile(r"\b((0?x|u)?[0-9A-Fa-f]+|[0-9]+(T[0-9]+)?Z?)\b")
+# Digests and identifiers: hexadecimal numbers, UUIDs, ULIDs, integrity hashes, and content ids;
+# then times, and numbers with an exponent.
 _KNOWN = re.compile(
     r"(0x)?[0-9A-Fa-f]+"
     r"|.*[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}.*"
     r"|[0-7][0-9A-HJKMNP-TV-Z]{25}"
     r"|(md5|sha1|sha256|sha384|sha512)-.*"
     r"|Qm[1-9A-HJ-NP-Za-km-z]{44}|baf[a-z2-7]{56}"
+    r"|[0-9-]+T[0-9-]+Z?|[0-9]+[eE][+-][0-9]+"
 )
 # One part of a name or a path: a word in one case or in camel case, and perhaps a number.
 _NAME_PART = re.compile(r"([A-Z]+|[a-z]*([A-Z][a-z]{2,})*)[0-9]*")
-_NAME_SEPARATOR = re.compile(r"[+/_-]")
+_NAME_SEPARATOR = re.compile(r"[^A-Za-z0-9]+")
+# Shorter runs of letters take a token or two, whether they are random or not.
+_WORD = re.compile(r"[a-z]{4,}")
 # How tiktoken splits a text before it applies the ranks of a byte-level vocabulary.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -55,20 +67,38 @@ def scan_secrets(docs: DataFrame, ranks_path: str, max_chars_per_token: float =
     id), 'hex', and 'random' for other strings with at most `max_chars_per_token` under the tiktoken
     vocabulary in `ranks_path`. Spans count code points and are ordered by start, then by kind as
     listed. Null and empty texts have none. Repeated rows and null ids pass through.
+
+    A random string needs 12 characters, or 16 letters if it has the shape of a word or a name.
     """
     ranks = Path(ranks_path).read_bytes()
     encoding = once_per_worker(docs.sparkSession, lambda: _encoding(ranks))
 
+    def tokenize_badly(parts: list[str]) -> bool:
+        tokens = sum(len(encoding().encode_ordinary(part)) for part in parts)
+        return sum(map(len, parts)) <= max_chars_per_token * tokens
+
     def looks_random(value: str) -> bool:
-        if _KNOWN.fullmatch(value) or all(map(_NAME_PART.fullmatch, _NAME_SEPARATOR.split(value))):
-            return False
-        return len(value) <= max_chars_per_token * len(encoding().encode_ordinary(value))
+        if all(map(_NAME_PART.fullmatch, _NAME_SEPARATOR.split(value))):
+            words = _WORD.findall(value.lower())
+            if sum(map(len, words)) < _FEWEST_LETTERS or not tokenize_badly(words):
+                return False
+        return tokenize_badly([value])
+
+    def unless_explained(key: re.Match) -> str:
+        return "" if _KNOWN.fullmatch(key[1]) or looks_random(key[1]) else key[0]
+
+    def random_strings(candidate: re.Match) -> list[re.Match]:
+        """All of it if it looks random even without its keys and numbers, or else just its keys."""
+        if looks_random(_NUMBER.sub("", _KEY.sub(unless_explained, candidate[0]))):
+            return [candidate]
+        keys = _KEY.finditer(candidate.string, *candidate.span())
+        return [key for key in keys if not _KNOWN.fullmatch(key[1]) and looks_random(key[1])]
 
     def scan(chunk: pa.RecordBatch) -> list:
         spans = [[] for _ in range(chunk.num_rows)]
         for row, kind, match in _matches(chunk["text"]):
-            if kind != RANDOM or looks_random(match[1]):
-                spans[row].append({"kind": kind, "start": match.start(), "end": match.end()})
+            for secret in random_strings(match) if kind == RANDOM else [match]:
+                spans[row].append({"kind": kind, "start": secret.start(), "end": secret.end()})
         return [chunk["doc_id"], [list(_in_order(found)) for found in spans]]
 
     schema = "doc_id long, spans array<struct<kind string, start int, end int>>"

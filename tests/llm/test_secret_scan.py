@@ -59,6 +59,41 @@ def test_random_strings_without_any_telling_form_are_found(scan):
     assert sum(spans == [("random", 6, 6 + len(key))] for key, spans in zip(keys, found)) >= 190
 
 
+@pytest.mark.parametrize(
+    "alphabet, length, least",
+    [
+        (string.ascii_lowercase, 32, 160),
+        (string.ascii_uppercase, 32, 160),
+        (string.ascii_letters + string.digits, 16, 190),
+        (string.ascii_letters + string.digits + "!#$%&*@^", 12, 180),
+    ],
+    ids=["lower", "upper", "short", "symbols"],
+)
+def test_keys_in_one_case_short_keys_and_passwords_are_found(scan, alphabet, length, least):
+    # The keys are made up for the test.
+    rng = random.Random(2)
+    keys = ["".join(rng.choices(alphabet, k=length)) for _ in range(200)]
+    found = scan([f"é use ({key}), here" for key in keys])
+    assert found.count([("random", 7, 7 + length)]) >= least
+
+
+def test_a_key_among_symbols_keeps_its_own_span(scan):
+    key = "q7Zx9Kp2Vw8Jm4Rt6Yb1Nc3H"  # Made up for the test.
+    texts = [f"https://example.com/reports?id={key}&page=2", f'{{"a":"{key}"}}', f"k={key}."]
+    starts = [text.index(key) for text in texts]
+    assert scan(texts) == [[("random", start, start + len(key))] for start in starts]
+
+
+def test_addresses_times_numbers_and_code_are_left_alone(scan):
+    harmless = [
+        "192.0.2.146:8080 2001:db8::8a2e:370:7334 00:1A:2B:3C:4D:5E",
+        "2025-01-05T12:30:45Z x=1.2345678e-10 $1,234,567.89",
+        "f(x[i],y[j])+g(2*k) 0x1F,0x2A,0x3B",
+        f"sha1:{hashlib.sha1(b'').hexdigest().upper()}",
+    ]
+    assert scan(harmless) == [[]] * len(harmless)
+
+
 def test_words_names_digests_and_identifiers_are_left_alone(scan):
     harmless = [
         "Donaudampfschifffahrtsgesellschaft thwhndntshthwhndntshth",
