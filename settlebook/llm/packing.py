@@ -11,12 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from settlebook.llm.arrays import binaries, bounds_of, ranges, utf8_bytes
 from settlebook.llm.documents import identified, read_documents, texts_of
-from settlebook.llm.tasks import LARGE_CHUNK, map_chunks, once_per_worker
-from settlebook.llm.tokenizing import Memo, cut_segments, read_byte_level_bpe, vocabulary_file
+from settlebook.llm.encoding import SegmentEncoder, narrowest_id_type
+from settlebook.llm.tasks import LARGE_CHUNK, chunks, map_chunks, once_per_worker
+from settlebook.llm.tokenizing import ArrayMemo, cut_segments, read_byte_level_bpe, vocabulary_file
 
 _PIECE = "doc_id long, piece int, start long, length long, token_ids binary"
 _SEQUENCE_BITS = 32
@@ -85,14 +85,18 @@ def pack_documents(
     """
     if min(capacity, open_bins, documents_per_shard) < 1:
         raise ValueError("the capacity and the numbers of bins and documents must be positive")
+    spec = read_byte_level_bpe(tokenizer_path)
+    # The ids are shuffled and sorted in as few bytes as hold them, and widened once placed.
+    id_type = narrowest_id_type(spec, end_id)
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = BestFit(capacity, open_bins)
-        for batch in batches:
+        for batch in chunks(batches):
             places = [packer.place(length) for length in batch["length"].to_pylist()]
             numbers, offsets = np.array(places, np.int64).reshape(-1, 2).T
             sequence_ids = batch["shard"].to_numpy() << _SEQUENCE_BITS | numbers
-            placed = batch.drop_columns("shard").append_column("sequence_id", sequence_ids)
+            pieces = _with_wide_ids(batch.drop_columns("shard"), id_type)
+            placed = pieces.append_column("sequence_id", sequence_ids)
             yield placed.append_column("offset", pa.array(offsets))
 
     texts = texts_of(identified(docs))
@@ -103,7 +107,7 @@ def pack_documents(
     wave = F.pmod(F.xxhash64("doc_id"), F.lit(-(-count // (shards * open_bins))))
     copy = F.row_number().over(Window.partitionBy("doc_id", "piece").orderBy("token_ids")) - 1
     return (
-        _cut_pieces(texts, tokenizer_path, capacity, end_id)
+        _cut_pieces(texts, spec, id_type, capacity, end_id)
         .repartition(shards, "doc_id")
         .withColumn("copy", copy)
         .sortWithinPartitions("copy", wave, F.desc("length"), "doc_id", "piece")
@@ -124,15 +128,16 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _cut_pieces(texts: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
-    spec = read_byte_level_bpe(tokenizer_path)
-    encoder = once_per_worker(texts.sparkSession, lambda: _segment_encoder(spec))
+def _cut_pieces(texts: DataFrame, spec: str, id_type: str, capacity: int, end_id: int) -> DataFrame:
+    encoder = once_per_worker(
+        texts.sparkSession, lambda: ArrayMemo(SegmentEncoder(spec, id_type), pa.binary())
+    )
 
     def cut(chunk: pa.RecordBatch) -> list:
         segments = cut_segments(chunk["text"])
         data, bounds = utf8_bytes(encoder()(segments.distinct).take(segments.codes))
-        bounds = bounds[segments.bounds] // 4
-        ids, sizes = np.insert(data.view("<u4"), bounds[1:], end_id), np.diff(bounds) + 1
+        bounds = bounds[segments.bounds] // np.dtype(id_type).itemsize
+        ids, sizes = np.insert(data.view(id_type), bounds[1:], end_id), np.diff(bounds) + 1
 
         counts = -(-sizes // capacity)
         owners, pieces = np.repeat(np.arange(len(sizes)), counts), ranges(0 * counts, counts)
@@ -144,16 +149,11 @@ def _cut_pieces(texts: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     return map_chunks(texts, cut, _PIECE, LARGE_CHUNK)
 
 
-def _segment_encoder(spec: str) -> Memo:
-    tokenizer = Tokenizer.from_str(spec)
-
-    def encode(segments: list[str]) -> pa.Array:
-        """One call for many segments is twice as quick as a call for each."""
-        encoding = tokenizer.encode(segments, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(segments) + 1))
-        return binaries(np.array(encoding.ids, "<u4"), bounds)
-
-    return Memo(encode, pa.binary())
+def _with_wide_ids(pieces: pa.RecordBatch, id_type: str) -> pa.RecordBatch:
+    data, _ = utf8_bytes(pieces["token_ids"])
+    ids = binaries(data.view(id_type).astype("<u4"), bounds_of(pieces["length"].to_numpy()))
+    field = pieces.field("token_ids")
+    return pieces.set_column(pieces.column_names.index(field.name), field, ids.cast(field.type))
 
 
 def packed_pieces(

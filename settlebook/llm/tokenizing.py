@@ -14,10 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from settlebook.llm.arrays import binaries, is_white_space, utf8_bytes
+from settlebook.llm.arrays import Words, binaries, hash_words, is_white_space, utf8_bytes
+from settlebook.llm.tasks import SMALL_CHUNK, chunks
 
-_MEMO_BYTES = 2**25
-_SEGMENTS_PER_CALL = 500
+_MEMO_BYTES, _MEMO_SLOTS = 2**25, 2**22
 
 
 class Segments(NamedTuple):
@@ -28,34 +28,56 @@ class Segments(NamedTuple):
     bounds: np.ndarray
 
 
-class Memo:
-    """A function of many segments that remembers its results, in bounded memory.
+class ArrayMemo:
+    """A function of an array of segments that remembers its results, in bounded memory.
 
     The common words turn up first, so a full memo just stops growing. It is held in Arrow arrays,
-    which take a fifth of the room of a dictionary.
+    which take a fifth of the room of a dictionary. A segment's hash leads to the one row that may
+    hold it, so a call costs the same however much is remembered.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], kind: pa.DataType) -> None:
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], kind: pa.DataType) -> None:
         self._compute, self._kind = compute, kind
         self._known = self._work_out(pa.array([], pa.string()))
+        self._rows = np.full(_MEMO_SLOTS, -1, np.int32)
 
     def __call__(self, segments: pa.Array) -> pa.Array:
-        """The result for each of some distinct segments."""
-        asked_at = pc.index_in(self._known["segment"], segments)
-        answered = asked_at.drop_null().to_numpy()
-        missing = np.delete(np.arange(len(segments)), answered)
-        fresh = self._work_out(segments.take(missing))
-        answers = pa.concat_tables([self._known.filter(asked_at.is_valid()), fresh])
+        """The result for each of some distinct, non-empty segments."""
+        data, bounds = utf8_bytes(segments)
+        words = Words(data, bounds[:-1], bounds[1:], np.arange(len(bounds)))
+        slots = hash_words(words) % len(self._rows)
+        rows = self._rows[slots]
+        found = self._known.take(pa.array(rows, mask=rows < 0))
+        is_missing = np.array(pc.not_equal(found["segment"], segments).fill_null(True), bool)
+        fresh = self._work_out(segments.filter(is_missing))
+        self._remember(fresh.filter(rows[is_missing] < 0), slots[rows < 0])
+        answers, others = (part["result"].combine_chunks() for part in (found, fresh))
+        return pc.replace_with_mask(answers, is_missing, others)
+
+    def _remember(self, fresh: pa.Table, slots: np.ndarray) -> None:
         if len(fresh) and self._known.nbytes + fresh.nbytes <= _MEMO_BYTES:
-            self._known = pa.concat_tables([self._known, fresh])
-        return answers["result"].combine_chunks().take(np.argsort(np.append(answered, missing)))
+            self._rows[slots] = len(self._known) + np.arange(len(fresh))
+            self._known = pa.concat_tables([self._known, fresh]).combine_chunks()
 
     def _work_out(self, segments: pa.Array) -> pa.Table:
-        starts = range(0, len(segments), _SEGMENTS_PER_CALL)
-        calls = (segments[at : at + _SEGMENTS_PER_CALL].to_numpy(False).tolist() for at in starts)
-        results = [self._compute(some).cast(self._kind) for some in calls]
-        combined = pa.chunked_array(results, self._kind).combine_chunks()
-        return pa.table({"segment": segments, "result": combined})
+        results = map_slices(segments, self._compute, self._kind, SMALL_CHUNK)
+        return pa.table({"segment": segments, "result": results})
+
+
+class Memo(ArrayMemo):
+    """The same for a function of a list of segments."""
+
+    def __init__(self, compute: Callable[[list[str]], pa.Array], kind: pa.DataType) -> None:
+        super().__init__(lambda segments: compute(segments.to_numpy(False).tolist()), kind)
+
+
+def map_slices(
+    segments: pa.Array, compute: Callable[[pa.Array], pa.Array], kind: pa.DataType, size: int
+) -> pa.Array:
+    """The results for all segments, computed for at most `size` bytes or one segment at a time."""
+    slices = chunks([pa.record_batch({"segment": segments})], size)
+    results = [compute(some["segment"]).cast(kind) for some in slices]
+    return pa.chunked_array(results, kind).combine_chunks()
 
 
 def cut_segments(texts: pa.Array) -> Segments:

@@ -61,6 +61,13 @@ def test_tied_pieces_are_placed_alike_however_the_input_is_split(spark, tokenize
     assert sorted(rows_of(one)) == sorted(rows_of(other))
 
 
+@pytest.mark.parametrize("end_id", [2**16 - 1, 2**16])
+def test_ids_come_out_in_32_bits_however_they_travel(spark, tokenizer_path, encode, end_id):
+    pieces = pack_documents(table(spark, [(1, "two words")]), tokenizer_path, end_id=end_id)
+    [(token_ids,)] = rows_of(pieces, "token_ids")
+    assert np.frombuffer(token_ids, "<u4").tolist() == [*encode("two words"), end_id]
+
+
 def test_an_empty_table_gives_no_pieces(spark, tokenizer_path):
     assert rows_of(pack_documents(table(spark, []), tokenizer_path)) == []
 

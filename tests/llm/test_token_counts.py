@@ -50,6 +50,13 @@ def test_a_full_memo_still_answers(monkeypatch):
     assert asked == ["a", "bb", "c" * 9, "c" * 9]
 
 
+def test_segments_that_share_a_slot_of_the_memo_keep_their_own_results(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMO_SLOTS", 3)
+    memo = tokenizing.Memo(lambda segments: pa.array(map(len, segments)), pa.int64())
+    for lengths in (range(1, 20), range(40, 0, -1)):
+        assert memo(pa.array(["a" * n for n in lengths])).to_pylist() == list(lengths)
+
+
 def test_a_tokenizer_of_another_kind_is_refused(spark):
     with pytest.raises(ValueError, match="not a plain byte-level BPE"):
         count_tokens(table(spark, []), tokenizing.vocabulary_file("word_bpe_49k.json"))
