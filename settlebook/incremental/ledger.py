@@ -74,8 +74,9 @@ def backfill_month(raw: RawTables, warehouse: Warehouse, month: date) -> None:
         warehouse.empty_partition(table, MARTS["ledger_events"], "event_month", first_moment)
         return
     with scratch_scope(warehouse.spark):
-        rows = _ledger_of(events, materialize(charge_ids_in(events)), raw)
-        warehouse.replace_partitions(table, in_month_files(rows), "event_month")
+        ledger = _ledger_of(events, materialize(charge_ids_in(events)), raw)
+        with in_month_files(ledger) as rows:
+            warehouse.replace_partitions(table, rows, "event_month")
 
 
 def incremental_ledger_events(

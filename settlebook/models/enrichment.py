@@ -84,7 +84,11 @@ def classify_activity(raw: RawTables) -> DataFrame:
     """Every event with its signed amount and, unless it is an orphan, its charge's context."""
     hot_charges = hot_keys(succeeded_charges(raw.charges), "charge_id")
     charges = enrich_charges(raw.charges, raw.journal, hot_charges)
-    joined = look_up(clean_activity(raw.activity), charges, "charge_id", hot_charges)
+    events = clean_activity(raw.activity)
+    # Shuffled rows compress better with the numbers, which differ in each, side by side at the end.
+    numbers = ("amount_original_currency", "amount", "event_at")
+    events = events.select(*events.drop(*numbers).columns, *numbers)
+    joined = look_up(events, charges, "charge_id", hot_charges)
     return joined.selectExpr(*CLASSIFIED_COLUMNS)
 
 

@@ -1,18 +1,22 @@
 """The event ledger: every balance transaction, signed, categorised and placed in the calendar."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.functions.dates import midnights_between, month_start
 from settlebook.functions.events import revenue_category
 from settlebook.models.enrichment import classify_activity
-from settlebook.runtime.sizing import shuffle_partitions
+from settlebook.runtime.session import changed_setting
 from settlebook.sources.raw import RawTables, read_raw
 from settlebook.sources.schemas import MARTS
 from settlebook.sources.warehouse import Warehouse
 
-# About as many months as hold the bulk of a ledger.
-_BUSY_MONTHS = 24
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# Each open file takes memory. A task that meets more months than this sorts the rest of its rows.
+_MOST_OPEN_MONTHS = 40
 
 
 def build_ledger(raw: RawTables) -> DataFrame:
@@ -27,16 +31,22 @@ def build_ledger(raw: RawTables) -> DataFrame:
     return classify_activity(raw).withColumns(derived).selectExpr(*MARTS["ledger_events"].names)
 
 
-def in_month_files(ledger: DataFrame) -> DataFrame:
-    """Regroup rows into evenly sized tasks per month, or every task would write to every month."""
-    shares = max(shuffle_partitions(ledger.sparkSession) // _BUSY_MONTHS, 1)
-    shared = ledger.withColumn("_share", F.pmod(F.hash("balance_transaction_id"), F.lit(shares)))
-    return shared.hint("rebalance", "event_month", "_share").drop("_share")
+@contextmanager
+def in_month_files(ledger: DataFrame) -> Iterator[DataFrame]:
+    """The rows, for a write in which each task deals its own to one open file per month.
+
+    The finished rows are the widest of a build. Regrouping them by month would move more bytes than
+    all their inputs together, and a sort by month would spill them.
+    """
+    spark = ledger.sparkSession
+    with changed_setting(spark, _OPEN_FILES, int(spark.conf.get(_OPEN_FILES)) or _MOST_OPEN_MONTHS):
+        yield ledger
 
 
 def store_ledger(ledger: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the stored ledger, partitioned so that one month can be read or rebuilt alone."""
-    return warehouse.publish_mart("ledger_events", in_month_files(ledger), "event_month")
+    with in_month_files(ledger) as rows:
+        return warehouse.publish_mart("ledger_events", rows, "event_month")
 
 
 def ledger_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

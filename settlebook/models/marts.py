@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
@@ -12,6 +13,7 @@ from settlebook.models.enrichment import classify_activity, enrich_charges, roll
 from settlebook.models.ledger import build_ledger, store_ledger
 from settlebook.models.monthly import build_monthly, monthly_from_marts, store_monthly
 from settlebook.models.pnl import build_pnl, store_pnl
+from settlebook.models.shared_inputs import shared_by_marts
 from settlebook.models.staging import clean_activity, clean_charges, clean_journal
 from settlebook.runtime.parallel import run_together
 from settlebook.runtime.scratch import scratch_scope
@@ -84,7 +86,12 @@ def attempt_marts(raw: RawTables, warehouse: Warehouse) -> Run:
     def attempt_together(**steps: Callable[[], DataFrame]) -> None:
         run_together(warehouse.spark, *(partial(attempt, *step) for step in steps.items()))
 
-    with scratch_scope(warehouse.spark):
+    with scratch_scope(warehouse.spark), ExitStack() as held:
+        try:
+            raw = held.enter_context(shared_by_marts(raw))
+        except Exception as error:
+            # An unreadable input is the failure of the marts that read it, and reported as theirs.
+            logger.warning("the marts will each read their own input: %s", error)
         attempt_together(**_detail_steps(raw, warehouse))
         if not run.failed:
             ledger, pnl = run.published["ledger_events"], run.published["charge_pnl"]

@@ -18,6 +18,7 @@ from settlebook.models.enrichment import succeeded_charges
 from settlebook.models.facts import charge_ids_in
 from settlebook.models.pnl import build_pnl, event_totals, if_settled, in_flight_cents, price_groups
 from settlebook.operators.skew import balanced_join, hot_keys
+from settlebook.operators.unions import union_all
 from settlebook.sources.raw import RawTables, read_raw, read_table
 from settlebook.sources.schemas import MARTS, MONEY, RATE, WHOLE
 from settlebook.sources.warehouse import Warehouse
@@ -74,9 +75,18 @@ def _reported_columns() -> Sequence[Column]:
     return [figures.get(name, F.col(name)).alias(name) for name in _SCHEMA.names]
 
 
-def attributed_revenue(pnl: DataFrame) -> DataFrame:
-    """The charge mart per month and addon list; a multi-addon list is a group of its own."""
-    return report_tallies(tally_charges(pnl))
+def attributed_revenue(pnl: DataFrame, is_stored: bool = False) -> DataFrame:
+    """The charge mart per month and addon list; a multi-addon list is a group of its own.
+
+    Counting the distinct ids of a stored mart takes a shuffle. They are counted apart, or all the
+    sums would travel with every id.
+    """
+    tallies, keys = tally_charges(pnl), ("recognized_month", "addon_type")
+    if is_stored:
+        parts = [tallies.select(*keys, "charge_count"), tallies.drop("charge_count")]
+        figures = [F.max(name).alias(name) for name in tallies.drop(*keys).columns]
+        tallies = union_all(parts, fill_missing=True).groupBy(*keys).agg(*figures)
+    return report_tallies(tallies)
 
 
 def _orphan_terms(cents_of: Callable[[str], Column], all_cents: Column) -> dict[str, Column]:
@@ -115,14 +125,17 @@ def unattributed_revenue(tallies: DataFrame) -> DataFrame:
     return tallies.withColumns(figures).select(*_SCHEMA.names)
 
 
-def summarize_months(pnl: DataFrame, orphan_tallies: DataFrame) -> DataFrame:
+def summarize_months(
+    pnl: DataFrame, orphan_tallies: DataFrame, is_stored: bool = False
+) -> DataFrame:
     """The monthly mart's rows, from the charge mart and the orphans' monthly tallies."""
-    return attributed_revenue(pnl).unionByName(unattributed_revenue(orphan_tallies))
+    return attributed_revenue(pnl, is_stored).unionByName(unattributed_revenue(orphan_tallies))
 
 
 def monthly_from_marts(ledger: DataFrame, pnl: DataFrame) -> DataFrame:
-    """The monthly mart's rows, from the event ledger and the charge mart."""
-    return summarize_months(pnl, tally_as_orphans(ledger.where("is_orphan_activity")))
+    """The monthly mart's rows, from the stored event ledger and charge mart."""
+    orphans = tally_as_orphans(ledger.where("is_orphan_activity"))
+    return summarize_months(pnl, orphans, is_stored=True)
 
 
 def build_monthly(raw: RawTables) -> DataFrame:

@@ -8,6 +8,8 @@ SMALL_INPUT_BYTES = "spark.settlebook.skew.smallInputBytes"
 HOT_KEY_ROWS = "spark.settlebook.skew.hotKeyRows"
 
 _BROADCAST_BYTES, _BROADCAST_ROWS = 2**23, 20_000
+# As rows in a sort, stored bytes take some ten times the room.
+_STORED_BYTES_PER_TASK, _MOST_TASKS = 2**25, 2**15
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -15,6 +17,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(*stored: DataFrame) -> int:
+    """How many tasks keep all cores busy and can each join their share of the tables in memory."""
+    needed = sum(map(_estimated_bytes, stored)) // _STORED_BYTES_PER_TASK + 1
+    spark = stored[0].sparkSession
+    # Spark gives an enormous size to rows that it knows nothing about.
+    tasks = needed if needed <= _MOST_TASKS else shuffle_partitions(spark)
+    return max(tasks, spark.sparkContext.defaultParallelism)
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which a key counts as hot."""
     return int(spark.conf.get(HOT_KEY_ROWS, "100000"))

@@ -29,6 +29,12 @@ _WHOLE_TABLE_OPTIONS = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
+# Ids and times only repeat in neighbouring rows, so a dictionary of them just costs memory.
+_HARDLY_REPEATED = ("balance_transaction_id", "charge_id", "event_at", "charged_at")
+_MART_OPTIONS = {
+    "compression": "zstd",
+    **{f"parquet.enable.dictionary#{name}": "false" for name in _HARDLY_REPEATED},
+}
 # Empty files whose names say which edition a slot holds, and which databases show the marts.
 _EDITION_MARKER, _DATABASE_MARKER = "_EDITION_", "_SHOWN_IN_"
 
@@ -57,9 +63,11 @@ class Warehouse:
         """Where a table or a layer lies."""
         return f"{self.root}/{table}"
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, **options: str
+    ) -> DataFrame:
         """Store `rows` in place of the table's earlier contents and read them back."""
-        rows.write.options(**_WHOLE_TABLE_OPTIONS).parquet(
+        rows.write.options(**_WHOLE_TABLE_OPTIONS, **options).parquet(
             self.path(table), mode="overwrite", partitionBy=partition_by
         )
         logger.info("stored %s", self.path(table))
@@ -114,7 +122,7 @@ class Warehouse:
         """Store a mart beside its published edition, switch readers over, and read it back."""
         number, slot = self.edition(mart) or Edition(0, "")
         table = f"marts/{mart}/{'b' if slot == 'a' else 'a'}"
-        stored = self.replace(table, rows, partition_by)
+        stored = self.replace(table, rows, partition_by, **_MART_OPTIONS)
         marker = f"{_EDITION_MARKER}{max(number + 1, self.run_no)}"
         write_text(self.spark, self.path(f"{table}/{marker}"))
         for shown in matching_paths(self.spark, self.path(f"marts/{_DATABASE_MARKER}*")):

@@ -2,25 +2,30 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.models.alerts import alert_orphan, in_triage_order
+from settlebook.models.alerts import alert_orphan, in_triage_order, journal_alerts
 from settlebook.models.enrichment import classify_activity
-from settlebook.models.ledger import build_ledger, ledger_events
+from settlebook.models.ledger import build_ledger, ledger_events, store_ledger
+from settlebook.models.marts import attempt_marts, build_marts
 from settlebook.models.monthly import build_monthly
 from settlebook.models.pnl import build_pnl
+from settlebook.models.shared_inputs import shared_by_marts
 from settlebook.operators.running import running_sum
 from settlebook.operators.skew import balanced_join, look_up
 from settlebook.operators.slices import Ordering
 from settlebook.quality.suites import check_raw_tables
-from settlebook.runtime.sizing import HOT_KEY_ROWS
+from settlebook.runtime.sizing import HOT_KEY_ROWS, shuffle_partitions
 from settlebook.sources.raw import read_raw
+from settlebook.sources.warehouse import Warehouse
 from tests.support.compare import assert_meets_spec
-from tests.support.sessions import SPREADING, session_with
+from tests.support.sessions import QUICK, SPREADING, session_with
 
 ROW_COUNT = 60_000
+LARGE_AND_EVEN = SPREADING | {HOT_KEY_ROWS: "100000", "spark.sql.shuffle.partitions": "97"}
 
 
 @pytest.fixture
@@ -69,6 +74,49 @@ def test_detail_marts_read_and_shuffle_each_input_once(large_raw, plan_of, build
     assert "loaded_at" not in plan and "tenant_customer_id" not in plan
 
 
+def test_the_ledger_is_stored_compactly_and_without_another_shuffle(
+    large_raw, plan_of, tmp_path, monkeypatch
+):
+    spark, publish, plans = large_raw.charges.sparkSession, Warehouse.publish_mart, []
+
+    def explain_and_publish(warehouse, mart, rows, *layout):
+        plans.append(plan_of(rows))
+        return publish(warehouse, mart, rows, *layout)
+
+    monkeypatch.setattr(Warehouse, "publish_mart", explain_and_publish)
+    store_ledger(build_ledger(large_raw), Warehouse(spark, str(tmp_path)))
+    assert [steps(plan, "Exchange") for plan in plans] == [3]
+    files = map(pq.read_metadata, tmp_path.glob("marts/ledger_events/a/event_month=*/*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_the_marts_share_one_shuffle_of_charges_and_journal(default_spark, messy_dir, plan_of):
+    raw = read_raw(session_with(default_spark, LARGE_AND_EVEN), messy_dir)
+    with shared_by_marts(raw) as shared:
+        alerts = journal_alerts(shared.charges, shared.journal)
+        plans = [plan_of(rows) for rows in (build_ledger(shared), build_pnl(shared), alerts)]
+    assert [plan.count("ENSURE_REQUIREMENTS") for plan in plans] == [1, 1, 0]
+    assert "InMemoryRelation" not in plan_of(build_pnl(shared))
+    assert shuffle_partitions(raw.charges.sparkSession) == 97
+
+
+@pytest.mark.parametrize("settings", [LARGE_AND_EVEN, SPREADING], ids=["even", "hot charges"])
+def test_a_rebuild_of_large_tables_gives_the_same_marts(spark, messy_dir, tmp_path, settings):
+    session = session_with(spark, QUICK | settings)
+    marts = build_marts(read_raw(session, messy_dir), Warehouse(session, str(tmp_path)))
+    for name, rows in marts._asdict().items():
+        assert_meets_spec(rows, name, messy_dir)
+
+
+def test_an_unreadable_large_input_is_reported_by_its_marts(spark, messy_dir, tmp_path):
+    session = session_with(spark, QUICK | LARGE_AND_EVEN)
+    raw = read_raw(session, messy_dir)
+    broken = raw._replace(journal=raw.journal.where("assert_true(charge_id = '') IS NULL"))
+    run = attempt_marts(broken, Warehouse(session, str(tmp_path)))
+    assert set(run.failed) == {"ledger_events", "charge_pnl"} and not run.published
+
+
 def test_monthly_revenue_reads_each_input_once(large_raw, plan_of):
     plan = plan_of(build_monthly(large_raw))
     assert (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (3, 5)
