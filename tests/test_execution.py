@@ -1,6 +1,7 @@
 """How the work is laid out: what is read, what is shuffled, and how evenly."""
 
 import re
+from threading import Lock
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,8 +19,10 @@ from settlebook.operators.running import running_sum
 from settlebook.operators.skew import balanced_join, look_up
 from settlebook.operators.slices import Ordering
 from settlebook.quality.suites import check_raw_tables
+from settlebook.plans.export import export_marts_csv
 from settlebook.runtime.sizing import HOT_KEY_ROWS, shuffle_partitions
 from settlebook.sources.raw import read_raw
+from settlebook.sources.schemas import MARTS
 from settlebook.sources.warehouse import Warehouse
 from tests.support.compare import assert_meets_spec
 from tests.support.sessions import QUICK, SPREADING, session_with
@@ -37,6 +40,20 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def published(plan_of, monkeypatch) -> dict[str, str]:
+    """The plan of each mart that the test publishes."""
+    publish, plans, printing = Warehouse.publish_mart, {}, Lock()
+
+    def explain_and_publish(warehouse: Warehouse, mart: str, rows: DataFrame, *layout: str):
+        with printing:
+            plans[mart] = plan_of(rows)
+        return publish(warehouse, mart, rows, *layout)
+
+    monkeypatch.setattr(Warehouse, "publish_mart", explain_and_publish)
+    return plans
+
+
 @pytest.fixture(scope="module")
 def large_raw(default_spark, sample_dir):
     """The sample tables as if they were too large to broadcast."""
@@ -74,18 +91,10 @@ def test_detail_marts_read_and_shuffle_each_input_once(large_raw, plan_of, build
     assert "loaded_at" not in plan and "tenant_customer_id" not in plan
 
 
-def test_the_ledger_is_stored_compactly_and_without_another_shuffle(
-    large_raw, plan_of, tmp_path, monkeypatch
-):
-    spark, publish, plans = large_raw.charges.sparkSession, Warehouse.publish_mart, []
-
-    def explain_and_publish(warehouse, mart, rows, *layout):
-        plans.append(plan_of(rows))
-        return publish(warehouse, mart, rows, *layout)
-
-    monkeypatch.setattr(Warehouse, "publish_mart", explain_and_publish)
+def test_the_ledger_is_stored_compactly_and_without_another_shuffle(large_raw, tmp_path, published):
+    spark = large_raw.charges.sparkSession
     store_ledger(build_ledger(large_raw), Warehouse(spark, str(tmp_path)))
-    assert [steps(plan, "Exchange") for plan in plans] == [3]
+    assert steps(published["ledger_events"], "Exchange") == 3
     files = map(pq.read_metadata, tmp_path.glob("marts/ledger_events/a/event_month=*/*.parquet"))
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
@@ -117,6 +126,17 @@ def test_an_unreadable_large_input_is_reported_by_its_marts(spark, messy_dir, tm
     assert set(run.failed) == {"ledger_events", "charge_pnl"} and not run.published
 
 
+def test_an_export_moves_little_besides_its_plain_csv_files(spark, messy_dir, tmp_path, published):
+    export_marts_csv(session_with(spark, QUICK | LARGE_AND_EVEN), messy_dir, str(tmp_path))
+    by_charge = r"Input \[(\d+)\].*\nArguments: hashpartitioning\(.*charge_id.*ENSURE_REQUIREMENTS"
+    widths = {mart: re.findall(by_charge, plan) for mart, plan in published.items()}
+    assert [len(widths[mart]) for mart in MARTS] == [1, 1, 1, 0]
+    assert widths["revenue_monthly"] == ["3"]
+    for mart, schema in MARTS.items():
+        files = tmp_path.glob(f"export/{mart}/part-*")
+        assert {file.read_text().partition("\n")[0] for file in files} == {",".join(schema.names)}
+
+
 def test_monthly_revenue_reads_each_input_once(large_raw, plan_of):
     plan = plan_of(build_monthly(large_raw))
     assert (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (3, 5)
