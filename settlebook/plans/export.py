@@ -14,13 +14,16 @@ from settlebook.sources.raw import read_raw
 from settlebook.sources.schemas import MARTS, RATE_COLUMNS, TEXT
 from settlebook.sources.warehouse import Warehouse
 
+# What a spreadsheet has room for below the header.
+_SPREADSHEET_ROWS = 2**20 - 1
 
-def export_marts(marts: Marts, warehouse: Warehouse) -> DataFrame:
+
+def export_marts(marts: Marts, warehouse: Warehouse, compression: str | None = None) -> DataFrame:
     """Write one folder per mart under `export`, then count what the files hold, per column."""
     spark = warehouse.spark
     folders = {name: warehouse.path(f"export/{name}") for name in Marts._fields}
     writes = [
-        partial(write_csv, _with_plain_amounts(rows), folders[name])
+        partial(_write_mart, rows, folders[name], compression)
         for name, rows in marts._asdict().items()
     ]
     run_together(spark, *writes)
@@ -29,6 +32,13 @@ def export_marts(marts: Marts, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _write_mart(rows: DataFrame, folder: str, compression: str | None) -> None:
+    """As plain text, a large mart takes several times the room of its stored table."""
+    if compression is None:
+        compression = "gzip" if rows.count() > _SPREADSHEET_ROWS else "none"
+    write_csv(_with_plain_amounts(rows), folder, compression)
+
+
 def _with_plain_amounts(rows: DataFrame) -> DataFrame:
     """Money with two decimals; as a double, ten million would be written as 1.0E7."""
     amounts = [name for name, kind in rows.dtypes if kind == "double" and name not in RATE_COLUMNS]
@@ -50,11 +60,16 @@ def _manifest(mart: str, rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def export_marts_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_marts_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Rebuild the four marts, export them as CSV and describe what reads back.
 
     Returns one row per mart and column with the rows, nulls and empty texts found in the files, so
     that the receiver can check a delivery.
+
+    A mart with more rows than a spreadsheet holds (1,048,575) is written as `.csv.gz`, any other as
+    `.csv`. A `compression` of 'none' or 'gzip' gives all marts that form, whatever their size.
     """
     warehouse = Warehouse.at(spark, out_dir)
-    return export_marts(build_marts(read_raw(spark, data_dir), warehouse), warehouse)
+    return export_marts(build_marts(read_raw(spark, data_dir), warehouse), warehouse, compression)

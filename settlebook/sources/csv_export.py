@@ -13,11 +13,14 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# The usual level of gzip takes over twice as long, for files that are only a sixth smaller.
+_QUICK_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, compression: str = "none") -> None:
     """Replace the folder's files. Null is an empty field and empty text is two quotes."""
-    rows.write.options(**_DIALECT, nullValue="", emptyValue='""').csv(folder, mode="overwrite")
+    writer = rows.write.options(**_DIALECT, **_QUICK_GZIP, nullValue="", emptyValue='""')
+    writer.csv(folder, mode="overwrite", compression=compression)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

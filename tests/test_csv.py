@@ -134,6 +134,13 @@ def test_an_export_reads_back_as_it_was_written(spark, awkward_rows, tmp_path):
     assert_same_frames(read_csv(spark, str(tmp_path), awkward_rows.schema), awkward_rows)
 
 
+def test_a_compressed_export_reads_back_as_it_was_written(spark, awkward_rows, tmp_path):
+    write_csv(awkward_rows.limit(1), str(tmp_path))
+    write_csv(awkward_rows, str(tmp_path), "gzip")
+    assert {path.suffix for path in tmp_path.glob("part-*")} == {".gz"}
+    assert_same_frames(read_csv(spark, str(tmp_path), awkward_rows.schema), awkward_rows)
+
+
 def test_an_export_tells_null_from_empty_text(awkward_rows, tmp_path):
     write_csv(awkward_rows.where("coalesce(text, '') = ''").drop("amount"), str(tmp_path))
     files = [path.read_text().splitlines() for path in tmp_path.glob("*.csv")]
